@@ -517,3 +517,46 @@ def run_validate_occurrence_objects(spark, data_dir, type_name: str = config.OBJ
 def run_dataset_publication_report(spark, data_dir):
     sch = schemas(spark, data_dir)[config.OBJECT_TYPE]
     return jobs.dataset_report(jobs.specimen_validation(occurrence(spark, data_dir), sch))
+
+
+# ---------------------------------------------------------- streaming
+
+def _stream_of(spark, data_dir, table):
+    from objectloom.streaming.sources import file_stream
+
+    schema = read_table(spark, data_dir, table).schema
+    return file_stream(spark, data_dir, schema, f"{table}.parquet", max_files_per_trigger=1)
+
+
+def run_stream_occurrence_publish(spark, data_dir):
+    from objectloom.streaming.publish import published, start_publish
+
+    root = new_work_dir(spark, "stream-publish")
+    q = start_publish(_stream_of(spark, data_dir, OCCURRENCE), os.path.join(root, "pairs"), os.path.join(root, "checkpoint"))
+    q.awaitTermination()
+    return published(spark, os.path.join(root, "pairs"))
+
+
+def _request_sync(spark, data_dir, with_index):
+    from objectloom.streaming.requests import start_request_sync
+
+    root = new_work_dir(spark, "stream-requests")
+    base = store(spark, data_dir)
+    q = start_request_sync(spark, base, _stream_of(spark, data_dir, "object_requests"), root,
+                           os.path.join(root, "checkpoint"), with_index=with_index)
+    q.awaitTermination()
+    return base, root
+
+
+def run_stream_object_requests(spark, data_dir):
+    from objectloom.streaming.requests import current_store
+
+    base, root = _request_sync(spark, data_dir, False)
+    return current_store(spark, base, root)
+
+
+def run_stream_index_sync(spark, data_dir):
+    from objectloom.streaming.requests import current_index
+
+    _, root = _request_sync(spark, data_dir, True)
+    return current_index(spark, root)

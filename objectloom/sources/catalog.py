@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 def register_table(spark: SparkSession, database: str, table: str, path: str, fmt: str = "parquet") -> None:
     """Create ``database`` if needed and an external table over ``path``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    if not spark.catalog.tableExists(table, database):
+    if not spark.catalog.tableExists(f"`{database}`.`{table}`"):
         spark.sql(f"CREATE TABLE `{database}`.`{table}` USING {fmt} OPTIONS (path '{path}')")
 
 
@@ -21,7 +21,7 @@ def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """
     if not spark.catalog.databaseExists(database):
         raise LookupError(f"database {database!r} does not exist")
-    if not spark.catalog.tableExists(table, database):
+    if not spark.catalog.tableExists(f"`{database}`.`{table}`"):
         raise LookupError(f"table {table!r} does not exist in database {database!r}")
     spark.catalog.setCurrentDatabase(database)
     return spark.table(f"`{database}`.`{table}`")
