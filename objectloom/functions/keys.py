@@ -52,3 +52,26 @@ def key_salt_strict(row_key: Column) -> Column:
     """Like ``key_salt`` but fails the job on the first bad key."""
     salt = key_salt(row_key)
     return F.when(salt.isNull(), F.raise_error(F.concat(F.lit("row key has no integer salt: "), row_key))).otherwise(salt)
+
+
+# Row-key parsing written as SQL, independent checks of ``unsalt`` and
+# ``key_salt`` over a dump of the store.
+UNSALT_ROW_KEYS_SQL = """
+SELECT row_key,
+       CASE WHEN strpos(row_key, ':') > 0 THEN substr(row_key, strpos(row_key, ':') + 1) ELSE row_key END AS handle
+FROM stored_cells
+"""
+
+PARSE_ROW_KEY_SALTS_SQL = """
+SELECT row_key,
+       CASE WHEN strpos(row_key, ':') > 0 AND regexp_full_match(split_part(row_key, ':', 1), '[0-9]+')
+            THEN CAST(split_part(row_key, ':', 1) AS INTEGER) END AS salt,
+       CASE WHEN strpos(row_key, ':') > 0 AND regexp_full_match(split_part(row_key, ':', 1), '[0-9]+')
+            THEN NULL ELSE 'bad_key' END AS error
+FROM stored_cells
+"""
+
+LIST_HANDLES_SQL = """
+SELECT CASE WHEN strpos(row_key, ':') > 0 THEN substr(row_key, strpos(row_key, ':') + 1) ELSE row_key END AS handle
+FROM stored_cells
+"""

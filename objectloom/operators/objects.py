@@ -167,3 +167,18 @@ def decode_objects(df: DataFrame, value_col: str = "value", keep: tuple[str, ...
     metadata columns, without failing on unparseable values."""
     cols = decode_object_json(F.col(value_col))
     return df.select(*[F.col(k) for k in keep], *[c.alias(n) for n, c in cols.items()])
+
+
+# Handles and load metadata written as SQL, independent checks of
+# ``assign_handles`` and ``stamp_metadata`` with the default stamp.
+ASSIGN_HANDLES_SQL = """
+SELECT DISTINCT recordKey, '20.5000.123.TEST/' || CAST(recordKey AS VARCHAR) AS id
+FROM occurrence WHERE basisOfRecord = 'PRESERVED_SPECIMEN'
+"""
+
+STAMP_METADATA_SQL = """
+SELECT DISTINCT recordKey, 'admin' AS created_by, CAST(1643375628829 AS BIGINT) AS created_on,
+       'admin' AS modified_by, CAST(1643375628829 AS BIGINT) AS modified_on,
+       CAST(1643375628829011 AS BIGINT) AS txn_id, MAP {}::MAP(VARCHAR, VARCHAR) AS internal_metadata
+FROM occurrence WHERE basisOfRecord = 'PRESERVED_SPECIMEN'
+"""

@@ -223,3 +223,75 @@ def store_after_updates(store: DataFrame, outcomes: DataFrame) -> DataFrame:
 def store_after_deletes(store: DataFrame, outcomes: DataFrame) -> DataFrame:
     gone = outcomes.where(F.col("outcome") == "deleted").select("handle")
     return store.join(gone, "handle", "left_anti").select("row_key", "handle", "value")
+
+
+# The request semantics written as SQL over a dump of the store and a
+# request batch; independent checks of the operators above.
+_STORE_SQL = """store AS (
+  SELECT CASE WHEN strpos(row_key, ':') > 0 THEN substr(row_key, strpos(row_key, ':') + 1) ELSE row_key END AS handle,
+         row_key, value
+  FROM stored_cells)"""
+
+GET_OBJECTS_SQL = f"""
+WITH {_STORE_SQL}
+SELECT r.request_id, r.handle, s.value FROM object_requests r LEFT JOIN store s USING (handle) WHERE r.op = 'get'
+"""
+
+OBJECTS_EXIST_SQL = f"""
+WITH {_STORE_SQL}
+SELECT r.request_id, r.handle, s.handle IS NOT NULL AS present
+FROM object_requests r LEFT JOIN (SELECT DISTINCT handle FROM store) s USING (handle) WHERE r.op = 'exists'
+"""
+
+CREATE_OBJECTS_SQL = f"""
+WITH {_STORE_SQL},
+c AS (SELECT *, min(seq) OVER (PARTITION BY handle) AS first_seq FROM object_requests WHERE op = 'create')
+SELECT c.request_id, c.handle,
+       CASE WHEN s.handle IS NULL AND c.seq = c.first_seq THEN 'created' ELSE 'conflict' END AS outcome
+FROM c LEFT JOIN (SELECT DISTINCT handle FROM store) s USING (handle)
+"""
+
+UPDATE_OBJECTS_SQL = f"""
+WITH {_STORE_SQL},
+u AS (SELECT *, max(seq) OVER (PARTITION BY handle) AS last_seq FROM object_requests WHERE op = 'update')
+SELECT u.request_id, u.handle,
+       CASE WHEN s.handle IS NOT NULL THEN 'updated' ELSE 'not_found' END AS outcome,
+       s.handle IS NOT NULL AND u.seq = u.last_seq AS final
+FROM u LEFT JOIN (SELECT DISTINCT handle FROM store) s USING (handle)
+"""
+
+DELETE_OBJECTS_SQL = f"""
+WITH {_STORE_SQL},
+d AS (SELECT *, min(seq) OVER (PARTITION BY handle) AS first_seq FROM object_requests WHERE op = 'delete')
+SELECT d.request_id, d.handle,
+       CASE WHEN s.handle IS NOT NULL AND d.seq = d.first_seq THEN 'deleted' ELSE 'not_found' END AS outcome
+FROM d LEFT JOIN (SELECT DISTINCT handle FROM store) s USING (handle)
+"""
+
+MERGE_OBJECTS_SQL = f"""
+WITH {_STORE_SQL},
+b AS (SELECT handle, arg_max_null(object_json, seq) AS value FROM object_requests WHERE op IN ('create', 'update') GROUP BY handle)
+SELECT handle, value FROM b
+UNION ALL
+SELECT handle, value FROM store WHERE handle NOT IN (SELECT handle FROM b)
+"""
+
+REQUEST_OUTCOMES_SQL = f"""
+WITH {_STORE_SQL},
+r AS (SELECT request_id, seq, handle, op,
+             CASE op WHEN 'create' THEN true WHEN 'delete' THEN false END AS pset
+      FROM object_requests),
+b AS (SELECT r.*, coalesce(last_value(pset IGNORE NULLS) OVER (
+                    PARTITION BY r.handle ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                  s.handle IS NOT NULL) AS before
+      FROM r LEFT JOIN (SELECT DISTINCT handle FROM store) s USING (handle))
+SELECT request_id, seq, handle, op,
+       CASE op
+         WHEN 'get' THEN CASE WHEN before THEN 'found' ELSE 'missing' END
+         WHEN 'exists' THEN CASE WHEN before THEN 'true' ELSE 'false' END
+         WHEN 'create' THEN CASE WHEN before THEN 'conflict' ELSE 'created' END
+         WHEN 'update' THEN CASE WHEN before THEN 'updated' ELSE 'not_found' END
+         WHEN 'delete' THEN CASE WHEN before THEN 'deleted' ELSE 'not_found' END
+       END AS outcome
+FROM b
+"""

@@ -281,3 +281,33 @@ def approx_distinct_handles(source: DataFrame, modulus: int = config.DEFAULT_MOD
     return h.groupBy(salt_of(F.col("handle"), modulus).alias("salt")).agg(
         F.approx_count_distinct("handle", rsd).alias("distinct_estimate")
     )
+
+
+# Per-dataset publication counts as SQL, an independent check of
+# ``dataset_report`` for the Occurrence type (required name of at most 512
+# characters).
+DATASET_REPORT_SQL = """
+WITH s AS (SELECT DISTINCT ON (recordKey) recordKey, datasetKey, scientificName
+           FROM occurrence WHERE basisOfRecord = 'PRESERVED_SPECIMEN')
+SELECT datasetKey, count(*) AS specimens,
+       sum(CASE WHEN scientificName IS NULL OR length(scientificName) > 512 THEN 1 ELSE 0 END) AS invalid
+FROM s GROUP BY datasetKey
+"""
+
+# Store and source compared as SQL, an independent check of ``reconcile``.
+RECONCILE_SQL = """
+WITH spec AS (SELECT '20.5000.123.TEST/' || CAST(recordKey AS VARCHAR) AS handle, max(lastInterpreted) AS li
+              FROM occurrence WHERE basisOfRecord = 'PRESERVED_SPECIMEN' GROUP BY recordKey),
+st AS (SELECT substr(row_key, strpos(row_key, ':') + 1) AS handle,
+              CASE WHEN json_valid(value) AND starts_with(ltrim(value), '{')
+                   THEN TRY_CAST(json_extract_string(value, '$.metadata.modifiedOn') AS BIGINT) END AS mod,
+              json_valid(value) AND starts_with(ltrim(value), '{') AS parsed
+       FROM stored_cells WHERE starts_with(substr(row_key, strpos(row_key, ':') + 1), '20.5000.123.TEST/'))
+SELECT coalesce(spec.handle, st.handle) AS handle,
+       TRY_CAST(substr(coalesce(spec.handle, st.handle), 18) AS BIGINT) AS recordKey,
+       CASE WHEN st.handle IS NULL THEN 'missing'
+            WHEN spec.handle IS NULL THEN 'orphan'
+            WHEN NOT st.parsed OR st.mod IS NULL OR epoch_ms(spec.li) > st.mod THEN 'stale'
+            ELSE 'current' END AS status
+FROM spec FULL OUTER JOIN st ON spec.handle = st.handle
+"""
