@@ -54,32 +54,38 @@ def _cut(values: Column, limit: int) -> Column:
     return F.transform(values, lambda x: F.substring(x, 1, limit))
 
 
-def system_fields(obj: ObjectColumns, indexed_ms: Column, version: str) -> list[tuple[str, Column, bool]]:
-    """``(field, values, has_sort_twin)`` for the identity, time and marker fields."""
+def system_texts(obj: ObjectColumns, indexed_ms: Column, version: str) -> list[tuple[str, Column, bool]]:
+    """``(field, text, has_sort_twin)`` for the identity, time and marker
+    fields; every system field holds one value."""
     m = obj.metadata
     created = m["createdOn"].cast("string")
     modified = m["modifiedOn"].cast("string")
     return [
-        ("id", _one(obj.id), True),
-        ("type", _one(obj.type), True),
-        ("objatt_type", _one(obj.type), True),
-        ("metadata/createdOn", _one(created), True),
-        ("objatt_internal.created", _one(created), True),
-        ("metadata/modifiedOn", _one(modified), True),
-        ("objatt_internal.modified", _one(modified), True),
-        ("objcreated", _one(epoch_ms_to_compact(m["createdOn"])), True),
-        ("objmodified", _one(epoch_ms_to_compact(m["modifiedOn"])), True),
-        ("dtindexed", _one(epoch_ms_to_compact(indexed_ms)), True),
-        ("metadata/createdBy", _one(m["createdBy"].cast("string")), True),
-        ("metadata/modifiedBy", _one(m["modifiedBy"].cast("string")), True),
-        ("metadata/txnId", _one(m["txnId"].cast("string")), True),
-        ("aclRead", F.array(F.lit("missing")), False),
-        ("aclWrite", F.array(F.lit("missing")), False),
-        ("valid", F.array(F.lit("true")), False),
-        ("indexVersion", F.array(F.lit(version)), False),
+        ("id", obj.id, True),
+        ("type", obj.type, True),
+        ("objatt_type", obj.type, True),
+        ("metadata/createdOn", created, True),
+        ("objatt_internal.created", created, True),
+        ("metadata/modifiedOn", modified, True),
+        ("objatt_internal.modified", modified, True),
+        ("objcreated", epoch_ms_to_compact(m["createdOn"]), True),
+        ("objmodified", epoch_ms_to_compact(m["modifiedOn"]), True),
+        ("dtindexed", epoch_ms_to_compact(indexed_ms), True),
+        ("metadata/createdBy", m["createdBy"].cast("string"), True),
+        ("metadata/modifiedBy", m["modifiedBy"].cast("string"), True),
+        ("metadata/txnId", m["txnId"].cast("string"), True),
+        ("aclRead", F.lit("missing"), False),
+        ("aclWrite", F.lit("missing"), False),
+        ("valid", F.lit("true"), False),
+        ("indexVersion", F.lit(version), False),
     ]
 
 
+def system_fields(obj: ObjectColumns, indexed_ms: Column, version: str) -> list[tuple[str, Column, bool]]:
+    """``(field, values, has_sort_twin)`` for the identity, time and marker fields."""
+    return [(n, _one(t), twin) for n, t, twin in system_texts(obj, indexed_ms, version)]
+
+
 def metadata_texts(obj: ObjectColumns) -> list[Column]:
     return [obj.metadata[k].cast("string") for k in METADATA_KEYS]
 
@@ -89,6 +95,18 @@ def content_texts(content: Column, schema: StructType) -> list[tuple[str, Column
     return [(f.name, number_text(content.getField(f.name), f.dataType)) for f in schema.fields]
 
 
+def _cut_one(text: Column, limit: int) -> Column:
+    """A one-string list of ``text`` cut to ``limit`` characters."""
+    return F.when(text.isNotNull(), F.array(F.substring(text, 1, limit)))
+
+
+def _compact(texts: list[Column]) -> Column:
+    """The non-null texts as one list, in order, without a lambda so the
+    expression stays in generated code."""
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.coalesce(F.when(t.isNotNull(), F.array(t)), empty) for t in texts])
+
+
 def struct_path_fields(
     content: Column,
     schema: StructType,
@@ -97,14 +115,18 @@ def struct_path_fields(
     version: str = config.INDEX_VERSION,
     limit: int = config.SORT_LIMIT,
 ) -> dict[str, list[tuple[str, Column]]]:
-    """All fields of a struct-content object, grouped by kind."""
+    """All fields of a struct-content object, grouped by kind.
+
+    Every field of this path holds one value, so lists are built straight
+    from the scalar texts.
+    """
     texts = content_texts(content, schema)
+    system = system_texts(obj, indexed_ms, version)
     content_f = [("/" + k, _one(t)) for k, t in texts]
-    system = system_fields(obj, indexed_ms, version)
-    system_f = [(n, v) for n, v, _ in system]
-    twins = [(n, v) for n, v, t in system if t]
-    sort_f = [(SORT_PREFIX + n, F.when(v.isNotNull(), _cut(v, limit))) for n, v in content_f + twins]
-    catch_all = F.array_compact(F.array(*[t for _, t in texts], *metadata_texts(obj)))
+    system_f = [(n, _one(t)) for n, t, _ in system]
+    twins = [("/" + k, t) for k, t in texts] + [(n, t) for n, t, twin in system if twin]
+    sort_f = [(SORT_PREFIX + n, _cut_one(t, limit)) for n, t in twins]
+    catch_all = _compact([t for _, t in texts] + metadata_texts(obj))
     return {"content": content_f, "system": system_f, "sort": sort_f, "all": [(CATCH_ALL, catch_all)]}
 
 

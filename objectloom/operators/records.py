@@ -95,15 +95,23 @@ def require_record_key(df: DataFrame, key: str = config.RECORD_KEY) -> DataFrame
     return df.withColumn(key, guarded)
 
 
-def distinct_specimens(df: DataFrame, basis: str = config.SPECIMEN_BASIS, key: str = config.RECORD_KEY) -> DataFrame:
-    """One row per specimen record id.
-
-    Rows that share a record id are exact copies, so any one of them stands
-    for the record. ``dropDuplicates`` aggregates with partial (map-side)
-    aggregation, so a record copied many times is collapsed before the
-    shuffle rather than landing in one task.
+def distinct_specimens(df: DataFrame, basis: str = config.SPECIMEN_BASIS, key: str = config.RECORD_KEY,
+                       columns: list[str] | None = None) -> DataFrame:
+    """One row per specimen record id, holding ``columns`` (by default the
+    published source columns).
+
+    Rows that share a record id are exact copies, so removing repeated rows
+    leaves one row per id. That is a hash aggregation on the row itself,
+    combined map-side before the shuffle: a record copied many times is
+    collapsed in every task before anything moves, and only the columns the
+    job needs are read and shuffled. (``dropDuplicates`` on the id would
+    keep the first value of every other column, whose text buffers force a
+    sort-based aggregation.)
     """
-    return require_record_key(filter_specimens(df, basis), key).dropDuplicates([key])
+    cols = columns if columns is not None else [src for src, _ in config.PUBLISHED_COLUMNS]
+    if key not in cols:
+        cols = [key] + list(cols)
+    return require_record_key(filter_specimens(df, basis), key).select(*cols).distinct()
 
 
 def format_event_dates(df: DataFrame) -> DataFrame:

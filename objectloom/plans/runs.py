@@ -262,7 +262,7 @@ def run_bulk_load_occurrences(spark, data_dir):
 # ------------------------------------------------------------- keys
 
 def _handles(spark, data_dir):
-    return distinct_specimens(occurrence(spark, data_dir)).select(
+    return distinct_specimens(occurrence(spark, data_dir), columns=["recordKey"]).select(
         F.concat(F.lit(config.HANDLE_PREFIX + "/"), F.col("recordKey").cast("string")).alias("id")
     )
 
