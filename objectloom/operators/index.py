@@ -234,9 +234,10 @@ def documents_from_json(
 
 
 def field_census(documents: DataFrame, es_col: str = "es") -> DataFrame:
-    """``field, documents, max_chars`` over a set of JSON documents.
+    """``field, documents, max_chars`` over a set of JSON documents whose
+    fields are not known in advance (documents already staged or indexed).
 
-    Each document is exploded into its fields and the counts are plain
+    Each document is exploded into its fields; the counts are plain
     aggregations with map-side combining, so a field present in every
     document costs one partial count per task before the shuffle.
     """
@@ -244,5 +245,37 @@ def field_census(documents: DataFrame, es_col: str = "es") -> DataFrame:
     exploded = documents.select(F.explode(m).alias("field", "values"))
     return exploded.groupBy("field").agg(
         F.count(F.lit(1)).alias("documents"),
-        F.max(F.aggregate(F.col("values"), F.lit(0), lambda acc, x: F.greatest(acc, F.coalesce(F.length(x), F.lit(0))))).cast("int").alias("max_chars"),
+        F.max(F.array_max(F.transform(F.col("values"), lambda x: F.length(x)))).cast("int").alias("max_chars"),
+    )
+
+
+def index_field_census(objects: DataFrame, indexed_ms=config.LOAD_TIME_MS, version=config.INDEX_VERSION,
+                       limit: int = config.SORT_LIMIT) -> DataFrame:
+    """``field, documents, max_chars`` over the documents of struct-content
+    objects, without building or exploding the documents.
+
+    Every field of these documents is known from the content schema and
+    holds one text, so the census is one aggregation with two columns per
+    field (non-null count and longest text), combined map-side; only its
+    single result row is turned into one row per field.
+    """
+    schema = objects.schema["content"].dataType
+    obj = object_columns(objects)
+    texts = content_texts(F.col("content"), schema)
+    system = system_texts(obj, _indexed(objects, indexed_ms), version)
+    fields = [("/" + k, t) for k, t in texts] + [(n, t) for n, t, _ in system]
+    twins = [("/" + k, t) for k, t in texts] + [(n, t) for n, t, twin in system if twin]
+    fields += [(SORT_PREFIX + n, F.substring(t, 1, limit)) for n, t in twins]
+    all_texts = [t for _, t in texts] + metadata_texts(obj)
+    aggs = []
+    for i, (_, t) in enumerate(fields):
+        aggs += [F.count(t).alias(f"d{i}"), F.max(F.length(t)).alias(f"m{i}")]
+    aggs += [F.count(F.lit(1)).alias("d_all"), F.max(F.greatest(*[F.coalesce(F.length(t), F.lit(0)) for t in all_texts])).alias("m_all")]
+    one = objects.agg(*aggs)
+    rows = [F.struct(F.lit(n).alias("field"), F.col(f"d{i}").alias("documents"), F.col(f"m{i}").alias("max_chars"))
+            for i, (n, _) in enumerate(fields)]
+    rows.append(F.struct(F.lit(CATCH_ALL).alias("field"), F.col("d_all").alias("documents"), F.col("m_all").alias("max_chars")))
+    out = one.select(F.inline(F.array(*rows)))
+    return out.where(F.col("documents") > 0).select(
+        "field", F.col("documents").cast("long"), F.col("max_chars").cast("int")
     )

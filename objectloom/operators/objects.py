@@ -135,38 +135,47 @@ def _vget(v: Column, path: str, type_: str) -> Column:
     return F.try_variant_get(v, path, type_)
 
 
-def decode_object_json(value: Column) -> dict[str, Column]:
-    """Columns of a stored object JSON; all null when it does not parse.
+# Column holding a stored value parsed once into a variant, null unless the
+# value is a JSON object.
+PARSED = "_object"
 
-    The text is parsed once into a variant and every field is read from it.
-    A value counts as parsed when it is valid JSON whose top level is an
-    object.
-    """
-    v = F.try_parse_json(value)
-    parsed = v.isNotNull() & F.ltrim(value).startswith("{")
-    pv = F.when(parsed, v)
-    meta = {
-        "created_by": _vget(pv, "$.metadata.createdBy", "string"),
-        "created_on": _vget(pv, "$.metadata.createdOn", "bigint"),
-        "modified_by": _vget(pv, "$.metadata.modifiedBy", "string"),
-        "modified_on": _vget(pv, "$.metadata.modifiedOn", "bigint"),
-        "txn_id": _vget(pv, "$.metadata.txnId", "bigint"),
-    }
-    content_v = _vget(pv, "$.content", "variant")
+
+def is_object(v: Column) -> Column:
+    """Whether a variant holds a JSON object (casting to an empty struct
+    succeeds only for objects and reads no fields)."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+
+
+def with_parsed(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``PARSED``: the value parsed once into a variant when it is a JSON
+    object, else null. Later expressions read fields from this column, so
+    the text is never parsed twice."""
+    df = df.withColumn(PARSED, F.try_parse_json(F.col(value_col)))
+    return df.withColumn(PARSED, F.when(is_object(F.col(PARSED)), F.col(PARSED)))
+
+
+def decoded_columns(obj: Column | None = None) -> dict[str, Column]:
+    """Object columns read from a parsed value (see ``with_parsed``)."""
+    obj = F.col(PARSED) if obj is None else obj
+    content_v = _vget(obj, "$.content", "variant")
     return {
-        "parsed": parsed,
-        "id": _vget(pv, "$.id", "string"),
-        "type": _vget(pv, "$.type", "string"),
+        "parsed": obj.isNotNull(),
+        "id": _vget(obj, "$.id", "string"),
+        "type": _vget(obj, "$.type", "string"),
         "content": F.when(content_v.isNotNull(), F.to_json(content_v)),
-        **meta,
+        "created_by": _vget(obj, "$.metadata.createdBy", "string"),
+        "created_on": _vget(obj, "$.metadata.createdOn", "bigint"),
+        "modified_by": _vget(obj, "$.metadata.modifiedBy", "string"),
+        "modified_on": _vget(obj, "$.metadata.modifiedOn", "bigint"),
+        "txn_id": _vget(obj, "$.metadata.txnId", "bigint"),
     }
 
 
 def decode_objects(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("row_key",)) -> DataFrame:
     """Parse stored object JSON into ``parsed, id, type, content`` and the
     metadata columns, without failing on unparseable values."""
-    cols = decode_object_json(F.col(value_col))
-    return df.select(*[F.col(k) for k in keep], *[c.alias(n) for n, c in cols.items()])
+    cols = decoded_columns()
+    return with_parsed(df, value_col).select(*[F.col(k) for k in keep], *[c.alias(n) for n, c in cols.items()])
 
 
 # Handles and load metadata written as SQL, independent checks of

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from objectloom.operators.objects import PARSED, is_object, with_parsed
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -104,7 +105,7 @@ def struct_content_errors(content: Column, content_type: StructType, schema: Obj
 
 
 def _variant_kind(v: Column) -> Column:
-    """JSON kind of a variant: STRING, BIGINT, DOUBLE, OBJECT<...>, VOID, ..."""
+    """JSON kind of a scalar variant: STRING, BIGINT, DOUBLE, VOID, ..."""
     return F.schema_of_variant(v)
 
 
@@ -127,18 +128,19 @@ def _kind_ok(want: str, kind: Column) -> Column:
 
 
 def variant_content_errors(content: Column, schema: ObjectSchema) -> Column:
-    """Errors of content held as a variant (parsed JSON)."""
-    root_kind = _variant_kind(content)
-    is_object = root_kind.startswith("OBJECT")
+    """Errors of content held as a variant column (parsed JSON)."""
+    obj = is_object(content)
     checks: list[tuple[Column, str]] = []
-    if schema.root_type:
-        checks.append((~F.coalesce(_kind_ok(schema.root_type, root_kind), F.lit(False)), "type:"))
+    if schema.root_type == "object":
+        checks.append((~obj, "type:"))
+    elif schema.root_type:
+        checks.append((~F.coalesce(_kind_ok(schema.root_type, _variant_kind(content)), F.lit(False)), "type:"))
     for name in schema.required:
         present = F.try_variant_get(content, f"$['{name}']", "variant").isNotNull()
-        checks.append((is_object & ~present, f"required:{name}"))
+        checks.append((obj & ~present, f"required:{name}"))
     for name, rules in schema.properties.items():
         v = F.try_variant_get(content, f"$['{name}']", "variant")
-        present = is_object & v.isNotNull()
+        present = obj & v.isNotNull()
         want = rules.get("type")
         kind = _variant_kind(v)
         if want:
@@ -150,25 +152,31 @@ def variant_content_errors(content: Column, schema: ObjectSchema) -> Column:
     return _errors(checks)
 
 
-def json_content_errors(content_text: Column, schema: ObjectSchema) -> Column:
-    """Errors of content given as JSON text; unparseable text fails ``parse``."""
-    v = F.try_parse_json(content_text)
-    return F.when(v.isNull(), F.array(F.lit("parse"))).otherwise(variant_content_errors(v, schema))
-
-
-def stored_object_errors(value: Column, schemas: dict[str, ObjectSchema]) -> Column:
-    """Errors of a stored object JSON, checked against the schema of the
-    type it names."""
-    v = F.try_parse_json(value)
-    obj_ok = v.isNotNull() & F.ltrim(value).startswith("{")
-    type_name = F.try_variant_get(v, "$.type", "string")
-    content = F.try_variant_get(v, "$.content", "variant")
-    # Content that is missing is checked as an empty object.
-    content = F.coalesce(content, F.parse_json(F.lit("{}")))
+def json_content_validity(df: DataFrame, content_col: str, schema: ObjectSchema) -> DataFrame:
+    """Add ``valid`` and ``errors`` for content given as JSON text;
+    unparseable text fails ``parse``. The text is parsed once."""
+    parsed = df.withColumn("_content", F.try_parse_json(F.col(content_col)))
+    errors = F.when(F.col("_content").isNull(), F.array(F.lit("parse"))).otherwise(
+        variant_content_errors(F.col("_content"), schema)
+    )
+    return with_validity(parsed, errors).drop("_content")
+
+
+def stored_object_validity(df: DataFrame, schemas: dict[str, ObjectSchema], value_col: str = "value") -> DataFrame:
+    """Add ``valid`` and ``errors`` for stored object JSON, checked against
+    the schema of the type it names. Each value is parsed once; content that
+    is missing is checked as an empty object."""
+    parsed = with_parsed(df, value_col)
+    parsed = parsed.withColumn("_type", F.try_variant_get(F.col(PARSED), "$.type", "string"))
+    parsed = parsed.withColumn(
+        "_content",
+        F.coalesce(F.try_variant_get(F.col(PARSED), "$.content", "variant"), F.parse_json(F.lit("{}"))),
+    )
     by_type = F.array(F.lit("unknown_type"))
     for name, schema in schemas.items():
-        by_type = F.when(type_name == F.lit(name), variant_content_errors(content, schema)).otherwise(by_type)
-    return F.when(~obj_ok, F.array(F.lit("parse"))).otherwise(by_type)
+        by_type = F.when(F.col("_type") == F.lit(name), variant_content_errors(F.col("_content"), schema)).otherwise(by_type)
+    errors = F.when(F.col(PARSED).isNull(), F.array(F.lit("parse"))).otherwise(by_type)
+    return with_validity(parsed, errors).drop(PARSED, "_type", "_content")
 
 
 def with_validity(df: DataFrame, errors: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from objectloom import config
 from objectloom.functions.hashing import salt_of
 from objectloom.functions.keys import padded_row_key
 from objectloom.operators.index import document_of
-from objectloom.operators.objects import LoadStamp, build_objects, content_json, decode_object_json, object_json
+from objectloom.operators.objects import LoadStamp, build_objects, content_json, decoded_columns, object_json, with_parsed
 from objectloom.operators.records import check_source_columns
 from objectloom.operators.requests import merge_objects
 from objectloom.operators.validate import ObjectSchema, struct_content_errors, with_validity
@@ -194,8 +194,8 @@ def reconcile(store: DataFrame, source: DataFrame, prefix: str = config.HANDLE_P
         .groupBy("recordKey").agg(F.max("lastInterpreted").alias("li"))
         .select(F.concat(F.lit(prefix + "/"), F.col("recordKey").cast("string")).alias("handle"), "li")
     )
-    parsed = decode_object_json(F.col("value"))
-    stored = store.where(F.col("handle").startswith(prefix + "/")).select(
+    parsed = decoded_columns()
+    stored = with_parsed(store.where(F.col("handle").startswith(prefix + "/")), "value").select(
         "handle", F.lit(True).alias("stored"), parsed["parsed"].alias("parsed"), parsed["modified_on"].alias("mod")
     )
     j = specimens.join(stored, "handle", "full_outer")

@@ -27,7 +27,8 @@ from objectloom.operators.objects import (
     LoadStamp,
     build_objects,
     content_json,
-    decode_object_json,
+    decoded_columns,
+    with_parsed,
     key_documents,
     key_objects,
     object_json,
@@ -40,9 +41,8 @@ from objectloom.operators.records import (
     project_occurrence,
 )
 from objectloom.operators.validate import (
-    json_content_errors,
     load_schemas,
-    stored_object_errors,
+    stored_object_validity,
     with_validity,
 )
 from objectloom.plans import jobs
@@ -186,14 +186,7 @@ def run_index_documents(spark, data_dir):
 
 
 def run_index_field_census(spark, data_dir):
-    o = objects(spark, data_dir)
-    f = idx.object_fields(o, F.lit(config.LOAD_TIME_MS).cast("long"))
-    longf = o.select(F.inline(idx.fields_long(f["content"] + f["system"] + f["sort"] + f["all"])))
-    longf = longf.where(F.col("values").isNotNull())
-    return longf.groupBy("field").agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.max(F.array_max(F.transform("values", lambda v: F.length(v)))).cast("int").alias("max_chars"),
-    )
+    return idx.index_field_census(objects(spark, data_dir))
 
 
 # ------------------------------------------------------------ staging
@@ -310,8 +303,8 @@ def run_list_handles(spark, data_dir):
 
 
 def run_list_objects(spark, data_dir):
-    d = decode_object_json(F.col("value"))
-    rows = _cells(spark, data_dir).select(
+    d = decoded_columns()
+    rows = with_parsed(_cells(spark, data_dir)).select(
         unsalt(F.col("row_key")).alias("handle"), d["parsed"].alias("parsed"), d["type"].alias("type"),
         d["content"].alias("content"), d["modified_on"].alias("modified_on"),
     )
@@ -320,13 +313,13 @@ def run_list_objects(spark, data_dir):
 
 def unparseable_count(spark, data_dir) -> int:
     """Stored values that do not parse as a JSON object (the listing's report)."""
-    d = decode_object_json(F.col("value"))
-    return _cells(spark, data_dir).where(~d["parsed"]).count()
+    d = decoded_columns()
+    return with_parsed(_cells(spark, data_dir)).where(~d["parsed"]).count()
 
 
 def run_decode_objects(spark, data_dir):
-    d = decode_object_json(F.col("value"))
-    return _cells(spark, data_dir).select(
+    d = decoded_columns()
+    return with_parsed(_cells(spark, data_dir)).select(
         "row_key", *[d[n].alias(n) for n in (
             "parsed", "id", "type", "content", "created_by", "created_on", "modified_by", "modified_on", "txn_id")]
     )
@@ -358,9 +351,7 @@ def run_region_split_points(spark, data_dir, regions: int = 12):
 
 def run_validate_stored_objects(spark, data_dir):
     sch = schemas(spark, data_dir)
-    return with_validity(_cells(spark, data_dir).select("row_key", "value"), stored_object_errors(F.col("value"), sch)).select(
-        "row_key", "valid", "errors"
-    )
+    return stored_object_validity(_cells(spark, data_dir).select("row_key", "value"), sch).select("row_key", "valid", "errors")
 
 
 def run_reconcile_store_with_source(spark, data_dir):

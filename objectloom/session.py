@@ -28,25 +28,29 @@ def build_session(master: str | None = None, app: str = "objectloom", **conf: st
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder jobs write into.
 
-    Jobs write snapshots and staged files under it so every executor can
-    read them back. When the setting is absent and Spark runs in local mode
-    (tests, a laptop), a fresh folder is made and recorded in the session;
-    on a cluster the setting is required.
+    It is the folder the cluster names in ``spark.checkpoint.dir``, or the
+    checkpoint folder the application set with ``setCheckpointDir``. When
+    neither exists and Spark runs in local mode (tests, a laptop), a fresh
+    folder is made and set as the checkpoint folder; on a cluster one of
+    the two is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="objectloom-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="objectloom-")
+    sc.setCheckpointDir(root)
     return root
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from objectloom import config
 from objectloom.operators.index import METADATA_KEYS, documents_from_json
-from objectloom.operators.objects import decode_object_json
+from objectloom.operators.objects import decoded_columns, with_parsed
 from objectloom.operators.requests import final_store, sequence_requests
 
 REQUEST_COLUMNS = ("request_id", "seq", "handle", "op", "object_json")
@@ -46,8 +46,8 @@ def _index_deltas(root: str) -> str:
 def documents_of_store(store: DataFrame) -> DataFrame:
     """``doc_id, es`` of every stored object that parses as a JSON object,
     indexed at its own modification time."""
-    d = decode_object_json(F.col("value"))
-    rows = store.select(F.col("handle"), *[c.alias(n) for n, c in d.items()])
+    d = decoded_columns()
+    rows = with_parsed(store, "value").select(F.col("handle"), *[c.alias(n) for n, c in d.items()])
     meta = {
         "createdBy": F.col("created_by"), "createdOn": F.col("created_on"),
         "modifiedBy": F.col("modified_by"), "modifiedOn": F.col("modified_on"), "txnId": F.col("txn_id"),

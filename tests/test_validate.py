@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from objectloom.operators.validate import ObjectSchema, json_content_errors, stored_object_errors, struct_content_errors
+from objectloom.operators.validate import ObjectSchema, json_content_validity, stored_object_validity, struct_content_errors
 
 OCCURRENCE = ObjectSchema.parse(json.dumps({
     "type": "object",
@@ -28,7 +28,7 @@ def test_json_content_cases(spark):
         ('{"scientificName":"","id":5}', ["type:id"]),
     ]
     df = spark.createDataFrame([(c,) for c, _ in cases], "c string")
-    got = [list(r[0]) for r in df.select(json_content_errors(F.col("c"), OCCURRENCE)).collect()]
+    got = [list(r.errors) for r in json_content_validity(df, "c", OCCURRENCE).collect()]
     assert got == [e for _, e in cases]
 
 
@@ -43,7 +43,7 @@ def test_stored_objects_by_type(spark):
         ('{"id":"x","type":"Occurrence"}', ["required:scientificName"]),
     ]
     df = spark.createDataFrame([(v,) for v, _ in values], "v string")
-    got = [list(r[0]) for r in df.select(stored_object_errors(F.col("v"), schemas)).collect()]
+    got = [list(r.errors) for r in stored_object_validity(df, schemas, "v").collect()]
     assert got == [e for _, e in values]
 
 
