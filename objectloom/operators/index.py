@@ -26,7 +26,6 @@ from pyspark.sql.types import StructType
 
 from objectloom import config
 from objectloom.functions.dates import epoch_ms_to_compact
-from objectloom.functions.text import number_text
 
 _JSON_OPTS = {"ignoreNullFields": "true"}
 CATCH_ALL = "internal.all"
@@ -90,54 +89,121 @@ def metadata_texts(obj: ObjectColumns) -> list[Column]:
     return [obj.metadata[k].cast("string") for k in METADATA_KEYS]
 
 
-def content_texts(content: Column, schema: StructType) -> list[tuple[str, Column]]:
-    """``(key, text)`` of each scalar content field of a struct."""
-    return [(f.name, number_text(content.getField(f.name), f.dataType)) for f in schema.fields]
+# The bulk path writes its expressions as Spark SQL text: a document has a
+# hundred or more fields, and one SQL expression is parsed by Spark in one
+# call, where the same tree built from Column objects takes thousands of
+# round trips between Python and the JVM. The expressions are the same.
 
+def _q(name: str) -> str:
+    return "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def _cut_one(text: Column, limit: int) -> Column:
-    """A one-string list of ``text`` cut to ``limit`` characters."""
-    return F.when(text.isNotNull(), F.array(F.substring(text, 1, limit)))
 
+def _ref(path: str, name: str) -> str:
+    return f"{path}.`{name.replace('`', '``')}`"
 
-def _compact(texts: list[Column]) -> Column:
-    """The non-null texts as one list, in order, without a lambda so the
-    expression stays in generated code."""
-    empty = F.array().cast("array<string>")
-    return F.concat(*[F.coalesce(F.when(t.isNotNull(), F.array(t)), empty) for t in texts])
 
+def text_sql(ref: str, data_type) -> str:
+    """SQL text of a scalar value: numbers in JSON form, text verbatim;
+    doubles below 1e-3 in plain decimals rather than scientific form."""
+    from pyspark.sql.types import DoubleType, FloatType, StringType
 
-def struct_path_fields(
-    content: Column,
-    schema: StructType,
-    obj: ObjectColumns,
-    indexed_ms: Column,
-    version: str = config.INDEX_VERSION,
-    limit: int = config.SORT_LIMIT,
-) -> dict[str, list[tuple[str, Column]]]:
-    """All fields of a struct-content object, grouped by kind.
+    if isinstance(data_type, (DoubleType, FloatType)):
+        x = f"CAST({ref} AS DOUBLE)"
+        plain = (f"regexp_replace(regexp_replace(CAST(CAST({x} AS DECIMAL(38,20)) AS STRING), '0+$', ''), "
+                 r"'\\.$', '.0')")
+        return f"CASE WHEN abs({x}) < 0.001 AND {x} != 0 THEN {plain} ELSE CAST({x} AS STRING) END"
+    if isinstance(data_type, StringType):
+        return ref
+    return f"CAST({ref} AS STRING)"
 
-    Every field of this path holds one value, so lists are built straight
-    from the scalar texts.
-    """
-    texts = content_texts(content, schema)
-    system = system_texts(obj, indexed_ms, version)
-    content_f = [("/" + k, _one(t)) for k, t in texts]
-    system_f = [(n, _one(t)) for n, t, _ in system]
-    twins = [("/" + k, t) for k, t in texts] + [(n, t) for n, t, twin in system if twin]
-    sort_f = [(SORT_PREFIX + n, _cut_one(t, limit)) for n, t in twins]
-    catch_all = _compact([t for _, t in texts] + metadata_texts(obj))
-    return {"content": content_f, "system": system_f, "sort": sort_f, "all": [(CATCH_ALL, catch_all)]}
+
+def compact_time_sql(ms: str) -> str:
+    """``yyyyMMddHHmmssSSS`` in UTC of epoch milliseconds, as SQL."""
+    sec = f"CAST(({ms} - pmod({ms}, 1000)) / 1000 AS BIGINT)"
+    day = f"CAST(({sec} - pmod({sec}, 86400)) / 86400 AS INT)"
+    sod = f"pmod({sec}, 86400)"
+    return (
+        f"CASE WHEN {ms} IS NOT NULL THEN concat("
+        f"replace(CAST(date_add(DATE'1970-01-01', {day}) AS STRING), '-', ''), "
+        f"lpad(CAST(CAST({sod} / 3600 AS INT) AS STRING), 2, '0'), "
+        f"lpad(CAST(pmod(CAST({sod} / 60 AS BIGINT), 60) AS STRING), 2, '0'), "
+        f"lpad(CAST(pmod({sod}, 60) AS STRING), 2, '0'), "
+        f"lpad(CAST(pmod({ms}, 1000) AS STRING), 3, '0')) END"
+    )
 
 
-def fields_long(fields: list[tuple[str, Column]]) -> Column:
-    """Field list as an array of ``(field, values)`` structs, for ``inline``."""
-    return F.array(*[F.struct(F.lit(n).alias("field"), v.alias("values")) for n, v in fields])
+def _one_sql(t: str) -> str:
+    return f"CASE WHEN ({t}) IS NOT NULL THEN array({t}) END"
 
 
-def document_json(fields: list[tuple[str, Column]]) -> Column:
+def _cut_sql(t: str, limit: int) -> str:
+    return f"CASE WHEN ({t}) IS NOT NULL THEN array(substring({t}, 1, {limit})) END"
+
+
+def _compact_sql(texts: list[str]) -> str:
+    parts = [f"CASE WHEN ({t}) IS NOT NULL THEN array({t}) ELSE CAST(array() AS ARRAY<STRING>) END" for t in texts]
+    return "concat(" + ", ".join(parts) + ")"
+
+
+def _ms_sql(indexed_ms) -> str:
+    if indexed_ms is None:
+        return "metadata.createdOn"
+    if isinstance(indexed_ms, int):
+        return f"CAST({indexed_ms} AS BIGINT)"
+    return indexed_ms
+
+
+def struct_texts_sql(schema: StructType, indexed_ms=None, version: str = config.INDEX_VERSION):
+    """``(content, system, metadata)`` texts of a struct-content object row
+    as SQL: content and system entries are ``(field, text, has_twin)``."""
+    content = [("/" + f.name, text_sql(_ref("content", f.name), f.dataType), True) for f in schema.fields]
+    created, modified = "CAST(metadata.createdOn AS STRING)", "CAST(metadata.modifiedOn AS STRING)"
+    system = [
+        ("id", "id", True),
+        ("type", "type", True),
+        ("objatt_type", "type", True),
+        ("metadata/createdOn", created, True),
+        ("objatt_internal.created", created, True),
+        ("metadata/modifiedOn", modified, True),
+        ("objatt_internal.modified", modified, True),
+        ("objcreated", compact_time_sql("metadata.createdOn"), True),
+        ("objmodified", compact_time_sql("metadata.modifiedOn"), True),
+        ("dtindexed", compact_time_sql(_ms_sql(indexed_ms)), True),
+        ("metadata/createdBy", "CAST(metadata.createdBy AS STRING)", True),
+        ("metadata/modifiedBy", "CAST(metadata.modifiedBy AS STRING)", True),
+        ("metadata/txnId", "CAST(metadata.txnId AS STRING)", True),
+        ("aclRead", "'missing'", False),
+        ("aclWrite", "'missing'", False),
+        ("valid", "'true'", False),
+        ("indexVersion", _q(version), False),
+    ]
+    meta = [f"CAST(metadata.{k} AS STRING)" for k in METADATA_KEYS]
+    return content, system, meta
+
+
+def struct_fields_sql(schema: StructType, indexed_ms=None, version=config.INDEX_VERSION,
+                      limit: int = config.SORT_LIMIT) -> dict[str, list[tuple[str, str]]]:
+    """All fields of struct-content objects as ``(field, values SQL)``, by kind."""
+    content, system, meta = struct_texts_sql(schema, indexed_ms, version)
+    twins = [(n, t) for n, t, twin in content + system if twin]
+    return {
+        "content": [(n, _one_sql(t)) for n, t, _ in content],
+        "system": [(n, _one_sql(t)) for n, t, _ in system],
+        "sort": [(SORT_PREFIX + n, _cut_sql(t, limit)) for n, t in twins],
+        "all": [(CATCH_ALL, _compact_sql([t for _, t, _ in content] + meta))],
+    }
+
+
+def fields_long_sql(fields: list[tuple[str, str]]) -> str:
+    """Fields as ``inline`` rows of ``(field, values)``."""
+    rows = [f"named_struct('field', {_q(n)}, 'values', {v})" for n, v in fields]
+    return "inline(array(" + ", ".join(rows) + "))"
+
+
+def document_sql(fields: list[tuple[str, str]]) -> str:
     """One JSON object from field name to list of strings; null fields left out."""
-    return F.to_json(F.struct(*[v.alias(n) for n, v in fields]), _JSON_OPTS)
+    pairs = ", ".join(f"{_q(n)}, {v}" for n, v in fields)
+    return f"to_json(named_struct({pairs}), map('ignoreNullFields', 'true'))"
 
 
 def object_columns(objects: DataFrame) -> ObjectColumns:
@@ -145,22 +211,21 @@ def object_columns(objects: DataFrame) -> ObjectColumns:
     return ObjectColumns(F.col("id"), F.col("type"), {k: md.getField(k) for k in METADATA_KEYS})
 
 
-def _indexed(objects: DataFrame, indexed_ms: int | Column | None) -> Column:
-    if indexed_ms is None:
-        return F.col("metadata").getField("createdOn")
-    return indexed_ms if isinstance(indexed_ms, Column) else F.lit(indexed_ms).cast("long")
+def _indexed_sql(indexed_ms) -> str | None:
+    if indexed_ms is None or isinstance(indexed_ms, (int, str)):
+        return indexed_ms
+    raise TypeError("indexed_ms must be epoch milliseconds, a SQL expression or None")
 
 
 def object_fields(objects: DataFrame, indexed_ms=None, version=config.INDEX_VERSION, limit=config.SORT_LIMIT):
+    """All fields of struct-content objects as ``(field, values SQL)``."""
     schema = objects.schema["content"].dataType
-    return struct_path_fields(
-        F.col("content"), schema, object_columns(objects), _indexed(objects, indexed_ms), version, limit
-    )
+    return struct_fields_sql(schema, _indexed_sql(indexed_ms), version, limit)
 
 
-def _long(objects: DataFrame, fields: list[tuple[str, Column]]) -> DataFrame:
+def _long(objects: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
     return (
-        objects.select(F.col("id"), F.inline(fields_long(fields)))
+        objects.select(F.col("id"), F.expr(fields_long_sql(fields)))
         .where(F.col("values").isNotNull())
         .select("id", "field", "values")
     )
@@ -184,13 +249,13 @@ def index_sort_fields(objects: DataFrame, indexed_ms=None, version=config.INDEX_
 def index_catch_all(objects: DataFrame) -> DataFrame:
     """``id, all_values``: content values uncut, then metadata values."""
     (_, all_values), = object_fields(objects)["all"]
-    return objects.select(F.col("id"), all_values.alias("all_values"))
+    return objects.select(F.col("id"), F.expr(all_values).alias("all_values"))
 
 
 def document_of(objects: DataFrame, indexed_ms=None, version=config.INDEX_VERSION, limit=config.SORT_LIMIT) -> Column:
     """The ``es`` JSON document of each struct-content object row."""
     f = object_fields(objects, indexed_ms, version, limit)
-    return document_json(f["content"] + f["system"] + f["sort"] + f["all"])
+    return F.expr(document_sql(f["content"] + f["system"] + f["sort"] + f["all"]))
 
 
 def index_documents(objects: DataFrame, indexed_ms=config.LOAD_TIME_MS, version=config.INDEX_VERSION, limit=config.SORT_LIMIT) -> DataFrame:
@@ -260,22 +325,17 @@ def index_field_census(objects: DataFrame, indexed_ms=config.LOAD_TIME_MS, versi
     single result row is turned into one row per field.
     """
     schema = objects.schema["content"].dataType
-    obj = object_columns(objects)
-    texts = content_texts(F.col("content"), schema)
-    system = system_texts(obj, _indexed(objects, indexed_ms), version)
-    fields = [("/" + k, t) for k, t in texts] + [(n, t) for n, t, _ in system]
-    twins = [("/" + k, t) for k, t in texts] + [(n, t) for n, t, twin in system if twin]
-    fields += [(SORT_PREFIX + n, F.substring(t, 1, limit)) for n, t in twins]
-    all_texts = [t for _, t in texts] + metadata_texts(obj)
-    aggs = []
-    for i, (_, t) in enumerate(fields):
-        aggs += [F.count(t).alias(f"d{i}"), F.max(F.length(t)).alias(f"m{i}")]
-    aggs += [F.count(F.lit(1)).alias("d_all"), F.max(F.greatest(*[F.coalesce(F.length(t), F.lit(0)) for t in all_texts])).alias("m_all")]
-    one = objects.agg(*aggs)
-    rows = [F.struct(F.lit(n).alias("field"), F.col(f"d{i}").alias("documents"), F.col(f"m{i}").alias("max_chars"))
-            for i, (n, _) in enumerate(fields)]
-    rows.append(F.struct(F.lit(CATCH_ALL).alias("field"), F.col("d_all").alias("documents"), F.col("m_all").alias("max_chars")))
-    out = one.select(F.inline(F.array(*rows)))
+    content, system, meta = struct_texts_sql(schema, _indexed_sql(indexed_ms), version)
+    fields = [(n, t) for n, t, _ in content + system]
+    fields += [(SORT_PREFIX + n, f"substring({t}, 1, {limit})") for n, t, twin in content + system if twin]
+    all_texts = [t for _, t, _ in content] + meta
+    longest = "greatest(" + ", ".join(f"coalesce(length({t}), 0)" for t in all_texts) + ")"
+    texts = objects.selectExpr(*[f"{t} AS t{i}" for i, (_, t) in enumerate(fields)], f"{longest} AS t_all")
+    aggs = [a for i in range(len(fields)) for a in (f"count(t{i}) AS d{i}", f"max(length(t{i})) AS m{i}")]
+    one = texts.selectExpr(*aggs, "count(1) AS d_all", "max(t_all) AS m_all")
+    rows = [f"named_struct('field', {_q(n)}, 'documents', d{i}, 'max_chars', m{i})" for i, (n, _) in enumerate(fields)]
+    rows.append(f"named_struct('field', {_q(CATCH_ALL)}, 'documents', d_all, 'max_chars', m_all)")
+    out = one.select(F.expr("inline(array(" + ", ".join(rows) + "))"))
     return out.where(F.col("documents") > 0).select(
         "field", F.col("documents").cast("long"), F.col("max_chars").cast("int")
     )

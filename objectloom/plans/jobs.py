@@ -56,7 +56,7 @@ def generate_pairs(
     return objects.select(
         F.col("id"),
         object_json(objects).alias("co"),
-        document_of(objects, F.lit(stamp.time_ms).cast("long"), version).alias("es"),
+        document_of(objects, stamp.time_ms, version).alias("es"),
     )
 
 
@@ -142,7 +142,7 @@ def publish_valid(source: DataFrame, schema: ObjectSchema, staged_path: str, qua
         valid = checked.where(F.col("valid"))
         pairs = valid.select(
             object_json(valid).alias("co"),
-            document_of(valid, F.lit(stamp.time_ms).cast("long")).alias("es"),
+            document_of(valid, stamp.time_ms).alias("es"),
         )
         staged_io.write_staged(pairs, staged_path, fmt)
         bad = checked.where(~F.col("valid")).select("id", "errors", content_json(F.col("content")).alias("content"))
