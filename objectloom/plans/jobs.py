@@ -311,3 +311,14 @@ SELECT coalesce(spec.handle, st.handle) AS handle,
             ELSE 'current' END AS status
 FROM spec FULL OUTER JOIN st ON spec.handle = st.handle
 """
+
+
+def import_archive_files(spark: SparkSession, paths, store: DataFrame, schema: ObjectSchema,
+                         object_type: str = config.OBJECT_TYPE, stamp: LoadStamp = LoadStamp(),
+                         modulus: int = config.DEFAULT_MODULUS) -> tuple[DataFrame, DataFrame]:
+    """``import_archives`` over zipped Darwin Core archives at ``paths``,
+    unpacked on the executors."""
+    from objectloom.sources.archive_files import read_archive_files
+
+    meta, lines = read_archive_files(spark, paths)
+    return import_archives(meta, lines, store, schema, object_type, stamp, modulus)
