@@ -117,6 +117,13 @@ def rejected(sequenced: DataFrame) -> DataFrame:
     )
 
 
+def strict(outcomes: DataFrame, rejected_values: tuple[str, ...] = REJECTIONS) -> DataFrame:
+    """Fail the job at the first rejected request instead of reporting it."""
+    bad = F.col("outcome").isin(*rejected_values)
+    message = F.concat(F.lit("request rejected: "), F.col("outcome"), F.lit(" for handle "), F.col("handle"))
+    return outcomes.withColumn("outcome", F.when(bad, F.raise_error(message)).otherwise(F.col("outcome")))
+
+
 def requests_of(requests: DataFrame, op: str) -> DataFrame:
     return requests.where(F.col("op") == op)
 

@@ -90,6 +90,19 @@ def load_table(spark: SparkSession, staged_path: str, table_path: str, fmt: str
     write_object_table(one, table_path, modulus, pad)
 
 
+def load_staged(spark: SparkSession, staged_path: str, index_target: str | None, table_path: str | None,
+                modulus: int = config.DEFAULT_MODULUS, fmt: str = "avro") -> None:
+    """Load the index and the object table from the same staged pairs.
+
+    Pass ``None`` for either target to run only the other half, for example
+    to rerun one load after a stop; each half replaces what it wrote before.
+    """
+    if index_target:
+        load_index(spark, staged_path, index_target, fmt)
+    if table_path:
+        load_table(spark, staged_path, table_path, fmt, modulus)
+
+
 def bulk_load(spark: SparkSession, database: str, table: str, staged_path: str, index_target: str,
               table_path: str, modulus: int = config.DEFAULT_MODULUS, fmt: str = "avro",
               stamp: LoadStamp = LoadStamp()) -> None:
@@ -97,8 +110,7 @@ def bulk_load(spark: SparkSession, database: str, table: str, staged_path: str,
     index and the object table from them."""
     if not path_exists(spark, staged_path):
         generate(spark, database, table, staged_path, fmt, stamp)
-    load_index(spark, staged_path, index_target, fmt)
-    load_table(spark, staged_path, table_path, fmt, modulus)
+    load_staged(spark, staged_path, index_target, table_path, modulus, fmt)
 
 
 def load_report(spark: SparkSession, index_target: str, table_path: str, modulus: int = config.DEFAULT_MODULUS) -> DataFrame:

@@ -103,3 +103,15 @@ def test_random_batches_match_model(spark, reqs, stored):
     exp_out, exp_final = model(base, rows)
     assert out == exp_out
     assert final == exp_final
+
+
+def test_strict_mode_fails_on_conflict(spark):
+    import pytest
+
+    base = {"a": "A"}
+    creates = spark.createDataFrame([(1, 1, "a", "create", "A2"), (2, 2, "b", "create", "B")], REQ)
+    out = rq.strict(rq.create_objects(store_of(spark, base), creates))
+    with pytest.raises(Exception, match="request rejected: conflict for handle a"):
+        out.collect()
+    ok = rq.strict(rq.create_objects(store_of(spark, base), creates.where("handle = 'b'")))
+    assert [r.outcome for r in ok.collect()] == ["created"]
