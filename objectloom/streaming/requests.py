@@ -11,7 +11,8 @@ Requests may arrive out of ``seq`` order. Each micro-batch (epoch):
 
 Every epoch folder is overwritten when an epoch is replayed after a stop,
 and its content depends only on the log, so a restart gives the same store.
-Requests logged twice are applied once (de-duplicated by ``request_id``).
+Requests logged twice are applied once (a request id names one request, so
+repeated log rows are removed with a hash distinct).
 Readers merge the base with the newest delta of each handle.
 """
 
@@ -63,7 +64,7 @@ def _apply_epoch(spark: SparkSession, base_store: DataFrame, root: str, batch: D
     batch.write.mode("overwrite").parquet(os.path.join(_log(root), f"epoch={epoch}"))
     log = spark.read.parquet(_log(root)).where(F.col("epoch") <= epoch).drop("epoch")
     touched = batch.select("handle").distinct()
-    history = log.join(touched, "handle", "left_semi").dropDuplicates(["request_id"])
+    history = log.join(touched, "handle", "left_semi").distinct()
     base = base_store.join(touched, "handle", "left_semi")
     state = final_store(base, sequence_requests(base.select("handle"), history, chunks=4), modulus)
     state = state.join(touched, "handle", "left_semi")
