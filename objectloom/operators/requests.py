@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from objectloom import config
 from objectloom.functions.hashing import salt_of
 from objectloom.functions.keys import padded_row_key
+from objectloom.operators.joins import store_rows_except, store_rows_for
 
 OUTCOMES = {
     "get": ("found", "missing"),
@@ -69,7 +70,7 @@ def sequence_requests(store_handles: DataFrame, requests: DataFrame, chunks: int
     r = r.withColumn("chunk", seq_chunks(r, chunks))
     setter_seq = F.when(F.col("pset").isNotNull(), F.col("seq"))
     summary = r.groupBy("handle", "chunk").agg(_last_by("pset", setter_seq).alias("chunk_last"))
-    initial = store_handles.select("handle").distinct().withColumn("initial", F.lit(True))
+    initial = store_rows_for(store_handles.select("handle"), requests).distinct().withColumn("initial", F.lit(True))
     summary = summary.join(initial, "handle", "left")
     w_chunks = Window.partitionBy("handle").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
@@ -103,7 +104,7 @@ def final_store(store: DataFrame, sequenced: DataFrame, modulus: int = config.DE
         _last_by("object_json", write_seq).alias("body"),
         F.max(F.col("write_ok") | F.col("delete_ok")).alias("changed"),
     ).where(F.col("changed"))
-    kept = store.join(per_handle.select("handle"), "handle", "left_anti").select("row_key", "handle", "value")
+    kept = store_rows_except(store, per_handle).select("row_key", "handle", "value")
     written = per_handle.where(F.coalesce(F.col("last_pset"), F.lit(True))).select(
         padded_row_key(F.col("handle"), modulus).alias("row_key"), F.col("handle"), F.col("body").alias("value")
     )
@@ -148,15 +149,14 @@ def get_objects(store: DataFrame, gets: DataFrame, modulus: int | None = config.
                 if v is not None:
                     cond = cond | F.col("row_key").startswith(f"{v:0{width}d}:")
             s = store.where(cond)
-    return gets.select("request_id", "handle").join(s.select("handle", "value"), "handle", "left").select(
-        "request_id", "handle", "value"
-    )
+    found = store_rows_for(s.select("handle", "value"), gets)
+    return gets.select("request_id", "handle").join(found, "handle", "left").select("request_id", "handle", "value")
 
 
 def objects_exist(store: DataFrame, asks: DataFrame) -> DataFrame:
     """``request_id, handle, present`` for each exists request; an
     unparseable stored value still counts as present."""
-    keys = store.select("handle").distinct().withColumn("present", F.lit(True))
+    keys = store_rows_for(store.select("handle"), asks).distinct().withColumn("present", F.lit(True))
     return asks.select("request_id", "handle").join(keys, "handle", "left").select(
         "request_id", "handle", F.coalesce(F.col("present"), F.lit(False)).alias("present")
     )
@@ -170,7 +170,7 @@ def create_objects(store: DataFrame, creates: DataFrame, order: str = "seq") ->
     """``request_id, handle, outcome``: the first create of an absent handle
     is ``created``; later creates and creates of stored handles are
     ``conflict``. Computed with a per-handle minimum (map-side combined)."""
-    keys = store.select("handle").distinct().withColumn("_stored", F.lit(True))
+    keys = store_rows_for(store.select("handle"), creates).distinct().withColumn("_stored", F.lit(True))
     first = _first_seq_wins(creates, order)
     r = creates.join(first, "handle").join(keys, "handle", "left")
     created = F.col("_stored").isNull() & (F.col(order) == F.col("_first"))
@@ -180,7 +180,7 @@ def create_objects(store: DataFrame, creates: DataFrame, order: str = "seq") ->
 def update_objects(store: DataFrame, updates: DataFrame) -> DataFrame:
     """``request_id, handle, outcome, final``: updates of stored handles
     succeed; the last by ``seq`` is the body the store ends with."""
-    keys = store.select("handle").distinct().withColumn("_stored", F.lit(True))
+    keys = store_rows_for(store.select("handle"), updates).distinct().withColumn("_stored", F.lit(True))
     last = updates.groupBy("handle").agg(F.max("seq").alias("_last"))
     r = updates.join(last, "handle").join(keys, "handle", "left")
     ok = F.col("_stored").isNotNull()
@@ -195,7 +195,7 @@ def update_objects(store: DataFrame, updates: DataFrame) -> DataFrame:
 def delete_objects(store: DataFrame, deletes: DataFrame) -> DataFrame:
     """``request_id, handle, outcome``: the first delete of a stored handle
     is ``deleted``, any other delete ``not_found``."""
-    keys = store.select("handle").distinct().withColumn("_stored", F.lit(True))
+    keys = store_rows_for(store.select("handle"), deletes).distinct().withColumn("_stored", F.lit(True))
     first = _first_seq_wins(deletes)
     r = deletes.join(first, "handle").join(keys, "handle", "left")
     ok = F.col("_stored").isNotNull() & (F.col("seq") == F.col("_first"))
@@ -207,7 +207,7 @@ def merge_objects(store: DataFrame, batch: DataFrame, modulus: int = config.DEFA
     the largest ``seq`` (added if absent); other stored handles unchanged.
     Nothing is checked or rejected."""
     winners = batch.groupBy("handle").agg(F.max_by("object_json", "seq").alias("value"))
-    kept = store.join(winners.select("handle"), "handle", "left_anti").select("row_key", "handle", "value")
+    kept = store_rows_except(store, winners).select("row_key", "handle", "value")
     loaded = winners.select(padded_row_key(F.col("handle"), modulus).alias("row_key"), "handle", "value")
     return kept.unionByName(loaded)
 
@@ -221,15 +221,15 @@ def store_after_creates(store: DataFrame, outcomes: DataFrame, value_col: str =
 
 
 def store_after_updates(store: DataFrame, outcomes: DataFrame) -> DataFrame:
-    final = outcomes.where(F.col("final")).select("handle", F.col("object_json").alias("_new"))
-    return store.join(final, "handle", "left").select(
-        "row_key", "handle", F.coalesce(F.col("_new"), F.col("value")).alias("value")
-    )
+    final = outcomes.where(F.col("final")).select("handle", F.col("object_json").alias("value"))
+    kept = store_rows_except(store, final).select("row_key", "handle", "value")
+    changed = store_rows_for(store.select("row_key", "handle"), final).join(final, "handle")
+    return kept.unionByName(changed.select("row_key", "handle", "value"))
 
 
 def store_after_deletes(store: DataFrame, outcomes: DataFrame) -> DataFrame:
     gone = outcomes.where(F.col("outcome") == "deleted").select("handle")
-    return store.join(gone, "handle", "left_anti").select("row_key", "handle", "value")
+    return store_rows_except(store, gone).select("row_key", "handle", "value")
 
 
 # The request semantics written as SQL over a dump of the store and a

@@ -21,6 +21,7 @@ from objectloom.functions.keys import padded_row_key
 from objectloom.operators.index import document_of
 from objectloom.operators.objects import LoadStamp, build_objects, content_json, decoded_columns, object_json, with_parsed
 from objectloom.operators.records import check_source_columns
+from objectloom.operators.joins import store_rows_for
 from objectloom.operators.requests import merge_objects
 from objectloom.operators.validate import ObjectSchema, struct_content_errors, with_validity
 from objectloom.sources import staged as staged_io
@@ -239,7 +240,7 @@ def import_archives(meta: DataFrame, lines: DataFrame, store: DataFrame, schema:
     objs = with_validity(objs, struct_content_errors(F.col("content"), content_type, schema))
     order = F.struct("received_at", "archive_id", "line_no")
     first = objs.where(F.col("valid")).groupBy("handle").agg(F.min(order).alias("_first"))
-    keys = store.select("handle").distinct().withColumn("_stored", F.lit(True))
+    keys = store_rows_for(store.select("handle"), objs).distinct().withColumn("_stored", F.lit(True))
     r = objs.join(first, "handle", "left").join(keys, "handle", "left")
     outcome = (
         F.when(~F.col("valid"), "invalid")

@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from objectloom import config
 from objectloom.operators.index import METADATA_KEYS, documents_from_json
+from objectloom.operators.joins import store_rows_except, store_rows_for
 from objectloom.operators.objects import decoded_columns, with_parsed
 from objectloom.operators.requests import final_store, sequence_requests
 
@@ -65,7 +66,7 @@ def _apply_epoch(spark: SparkSession, base_store: DataFrame, root: str, batch: D
     log = spark.read.parquet(_log(root)).where(F.col("epoch") <= epoch).drop("epoch")
     touched = batch.select("handle").distinct()
     history = log.join(touched, "handle", "left_semi").distinct()
-    base = base_store.join(touched, "handle", "left_semi")
+    base = store_rows_for(base_store, touched)
     state = final_store(base, sequence_requests(base.select("handle"), history, chunks=4), modulus)
     state = state.join(touched, "handle", "left_semi")
     delta = touched.join(state, "handle", "left").select(
@@ -120,7 +121,7 @@ def current_store(spark: SparkSession, base_store: DataFrame, root: str) -> Data
     if not _exists(spark, path):
         return base_store.select("row_key", "handle", "value")
     latest = _latest(spark.read.parquet(path), "handle")
-    kept = base_store.join(latest.select("handle"), "handle", "left_anti").select("row_key", "handle", "value")
+    kept = store_rows_except(base_store, latest).select("row_key", "handle", "value")
     return kept.unionByName(latest.where(F.col("present")).select("row_key", "handle", "value"))
 
 
