@@ -90,13 +90,11 @@ def sequence_requests(store_handles: DataFrame, requests: DataFrame, chunks: int
     return r.withColumn("outcome", outcome).withColumn("write_ok", write_ok).withColumn("delete_ok", delete_ok).drop("chunk", "start")
 
 
-def final_store(store: DataFrame, sequenced: DataFrame, modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
-    """The store after a sequenced batch: ``row_key, handle, value``.
-
-    Handles the batch never changed keep their stored row. A changed handle
-    is present at the end unless its last create/delete was a delete, and
-    then holds the body of its last successful write.
-    """
+def batch_delta(sequenced: DataFrame, modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
+    """``handle, row_key, value, present``: one row per handle the batch
+    changed. A changed handle is present at the end unless its last
+    create/delete was a delete, and then holds the body of its last
+    successful write."""
     setter_seq = F.when(F.col("pset").isNotNull(), F.col("seq"))
     write_seq = F.when(F.col("write_ok"), F.col("seq"))
     per_handle = sequenced.groupBy("handle").agg(
@@ -104,11 +102,25 @@ def final_store(store: DataFrame, sequenced: DataFrame, modulus: int = config.DE
         _last_by("object_json", write_seq).alias("body"),
         F.max(F.col("write_ok") | F.col("delete_ok")).alias("changed"),
     ).where(F.col("changed"))
-    kept = store_rows_except(store, per_handle).select("row_key", "handle", "value")
-    written = per_handle.where(F.coalesce(F.col("last_pset"), F.lit(True))).select(
-        padded_row_key(F.col("handle"), modulus).alias("row_key"), F.col("handle"), F.col("body").alias("value")
+    present = F.coalesce(F.col("last_pset"), F.lit(True))
+    return per_handle.select(
+        "handle",
+        padded_row_key(F.col("handle"), modulus).alias("row_key"),
+        F.when(present, F.col("body")).alias("value"),
+        present.alias("present"),
     )
-    return kept.unionByName(written)
+
+
+def apply_delta(store: DataFrame, delta: DataFrame) -> DataFrame:
+    """``row_key, handle, value``: the store with one delta applied."""
+    kept = store_rows_except(store, delta).select("row_key", "handle", "value")
+    return kept.unionByName(delta.where(F.col("present")).select("row_key", "handle", "value"))
+
+
+def final_store(store: DataFrame, sequenced: DataFrame, modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
+    """The store after a sequenced batch: ``row_key, handle, value``.
+    Handles the batch never changed keep their stored row."""
+    return apply_delta(store, batch_delta(sequenced, modulus))
 
 
 def rejected(sequenced: DataFrame) -> DataFrame:
@@ -202,25 +214,52 @@ def delete_objects(store: DataFrame, deletes: DataFrame) -> DataFrame:
     return r.select("request_id", "handle", F.when(ok, "deleted").otherwise("not_found").alias("outcome"), "seq")
 
 
+def merge_delta(batch: DataFrame, modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
+    """Delta of a bulk load: each batch handle set to its object with the
+    largest ``seq``; nothing is checked or rejected."""
+    winners = batch.groupBy("handle").agg(F.max_by("object_json", "seq").alias("value"))
+    return winners.select(
+        "handle", padded_row_key(F.col("handle"), modulus).alias("row_key"), "value", F.lit(True).alias("present")
+    )
+
+
 def merge_objects(store: DataFrame, batch: DataFrame, modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
     """``row_key, handle, value``: every batch handle set to its object with
-    the largest ``seq`` (added if absent); other stored handles unchanged.
-    Nothing is checked or rejected."""
-    winners = batch.groupBy("handle").agg(F.max_by("object_json", "seq").alias("value"))
-    kept = store_rows_except(store, winners).select("row_key", "handle", "value")
-    loaded = winners.select(padded_row_key(F.col("handle"), modulus).alias("row_key"), "handle", "value")
-    return kept.unionByName(loaded)
+    the largest ``seq`` (added if absent); other stored handles unchanged."""
+    return apply_delta(store, merge_delta(batch, modulus))
+
+
+def create_delta(outcomes: DataFrame, value_col: str = "object_json", modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
+    created = outcomes.where(F.col("outcome") == "created")
+    return created.select(
+        "handle", padded_row_key(F.col("handle"), modulus).alias("row_key"), F.col(value_col).alias("value"),
+        F.lit(True).alias("present"),
+    )
+
+
+def update_delta(outcomes: DataFrame, modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
+    final = outcomes.where(F.col("final"))
+    return final.select(
+        "handle", padded_row_key(F.col("handle"), modulus).alias("row_key"), F.col("object_json").alias("value"),
+        F.lit(True).alias("present"),
+    )
+
+
+def delete_delta(outcomes: DataFrame) -> DataFrame:
+    gone = outcomes.where(F.col("outcome") == "deleted")
+    return gone.select(
+        "handle", F.lit(None).cast("string").alias("row_key"), F.lit(None).cast("string").alias("value"),
+        F.lit(False).alias("present"),
+    )
 
 
 def store_after_creates(store: DataFrame, outcomes: DataFrame, value_col: str = "object_json",
                         modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
-    created = outcomes.where(F.col("outcome") == "created").select(
-        padded_row_key(F.col("handle"), modulus).alias("row_key"), "handle", F.col(value_col).alias("value")
-    )
-    return store.select("row_key", "handle", "value").unionByName(created)
+    return apply_delta(store, create_delta(outcomes, value_col, modulus))
 
 
 def store_after_updates(store: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Updated rows keep their stored row key."""
     final = outcomes.where(F.col("final")).select("handle", F.col("object_json").alias("value"))
     kept = store_rows_except(store, final).select("row_key", "handle", "value")
     changed = store_rows_for(store.select("row_key", "handle"), final).join(final, "handle")
@@ -228,8 +267,7 @@ def store_after_updates(store: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def store_after_deletes(store: DataFrame, outcomes: DataFrame) -> DataFrame:
-    gone = outcomes.where(F.col("outcome") == "deleted").select("handle")
-    return store_rows_except(store, gone).select("row_key", "handle", "value")
+    return apply_delta(store, delete_delta(outcomes))
 
 
 # The request semantics written as SQL over a dump of the store and a

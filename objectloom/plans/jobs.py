@@ -22,7 +22,7 @@ from objectloom.operators.index import document_of
 from objectloom.operators.objects import LoadStamp, build_objects, content_json, decoded_columns, object_json, with_parsed
 from objectloom.operators.records import check_source_columns
 from objectloom.operators.joins import store_rows_for
-from objectloom.operators.requests import merge_objects
+from objectloom.operators.requests import apply_delta, create_delta, merge_delta
 from objectloom.operators.validate import ObjectSchema, struct_content_errors, with_validity
 from objectloom.sources import staged as staged_io
 from objectloom.sources.bulk import read_bulk_files, write_index
@@ -180,20 +180,31 @@ def dataset_report(validation: DataFrame) -> DataFrame:
     )
 
 
+def reload_delta(source: DataFrame, modulus: int = config.DEFAULT_MODULUS,
+                 stamp: LoadStamp = LoadStamp()) -> DataFrame:
+    """Store delta that loads every specimen's freshly generated object,
+    with no existence check."""
+    objects = build_objects(source, stamp=stamp)
+    batch = objects.select(F.col("id").alias("handle"), object_json(objects).alias("object_json"), F.lit(0).alias("seq"))
+    return merge_delta(batch, modulus)
+
+
 def reload_merge(store: DataFrame, source: DataFrame, modulus: int = config.DEFAULT_MODULUS,
                  stamp: LoadStamp = LoadStamp()) -> DataFrame:
     """The store with every specimen's freshly generated object loaded over
     it; other stored objects, even unparseable ones, stay as they are."""
-    objects = build_objects(source, stamp=stamp)
-    batch = objects.select(F.col("id").alias("handle"), object_json(objects).alias("object_json"), F.lit(0).alias("seq"))
-    return merge_objects(store, batch, modulus)
+    return apply_delta(store, reload_delta(source, modulus, stamp))
+
+
+def changed_since(source: DataFrame, since) -> DataFrame:
+    """Source rows re-interpreted after ``since`` (pushed to the scan)."""
+    return source.where(F.col("lastInterpreted") > F.lit(since).cast("timestamp"))
 
 
 def incremental_publish(store: DataFrame, source: DataFrame, since, modulus: int = config.DEFAULT_MODULUS,
                         stamp: LoadStamp = LoadStamp()) -> DataFrame:
     """The store with specimens re-interpreted after ``since`` merged in."""
-    changed = source.where(F.col("lastInterpreted") > F.lit(since).cast("timestamp"))
-    return reload_merge(store, changed, modulus, stamp)
+    return reload_merge(store, changed_since(source, since), modulus, stamp)
 
 
 def reconcile(store: DataFrame, source: DataFrame, prefix: str = config.HANDLE_PREFIX) -> DataFrame:
@@ -225,15 +236,15 @@ def reconcile(store: DataFrame, source: DataFrame, prefix: str = config.HANDLE_P
 
 def import_archives(meta: DataFrame, lines: DataFrame, store: DataFrame, schema: ObjectSchema,
                     object_type: str = config.OBJECT_TYPE, stamp: LoadStamp = LoadStamp(),
-                    modulus: int = config.DEFAULT_MODULUS) -> tuple[DataFrame, DataFrame]:
+                    modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
     """Create one object per archive core record.
 
     Records apply in order of archive arrival, archive id and line; the
     first valid record of a handle absent from the store is created, later
     ones and those of stored handles are conflicts, and records failing the
-    type's schema are invalid (kept, never stored). Returns
-    ``(outcomes, new_store)``; the first holds ``handle, archive_id,
-    line_no, outcome, errors``.
+    type's schema are invalid (kept, never stored). Returns ``handle,
+    archive_id, line_no, outcome, errors, value`` for every record, where
+    ``value`` is the stored JSON of a created object (see ``import_delta``).
     """
     objs = archive_objects(core_records(meta, lines))
     content_type = objs.schema["content"].dataType
@@ -248,8 +259,9 @@ def import_archives(meta: DataFrame, lines: DataFrame, store: DataFrame, schema:
         .otherwise("conflict")
     )
     r = r.withColumn("outcome", outcome)
-    created = r.where(F.col("outcome") == "created").select(
-        F.col("handle").alias("id"), F.lit(object_type).alias("type"), "content",
+    obj = r.select(
+        "*",
+        F.col("handle").alias("id"), F.lit(object_type).alias("type"),
         F.struct(
             F.lit(stamp.user).alias("createdBy"), F.lit(stamp.time_ms).cast("long").alias("createdOn"),
             F.lit(stamp.user).alias("modifiedBy"), F.lit(stamp.time_ms).cast("long").alias("modifiedOn"),
@@ -257,12 +269,16 @@ def import_archives(meta: DataFrame, lines: DataFrame, store: DataFrame, schema:
             F.create_map().cast("map<string,string>").alias("internalMetadata"),
         ).alias("metadata"),
     )
-    new_rows = created.select(
-        padded_row_key(F.col("id"), modulus).alias("row_key"), F.col("id").alias("handle"), object_json(created).alias("value")
+    value = F.when(F.col("outcome") == "created", object_json(obj))
+    return obj.select("handle", "archive_id", "line_no", "outcome", "errors", value.alias("value"))
+
+
+def import_delta(outcomes: DataFrame, modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
+    """Store delta adding the objects an import created."""
+    created = outcomes.where(F.col("outcome") == "created")
+    return created.select(
+        "handle", padded_row_key(F.col("handle"), modulus).alias("row_key"), "value", F.lit(True).alias("present")
     )
-    new_store = store.select("row_key", "handle", "value").unionByName(new_rows)
-    outcomes = r.select("handle", "archive_id", "line_no", "outcome", "errors")
-    return outcomes, new_store
 
 
 def salt_balance(store: DataFrame) -> DataFrame:
@@ -328,7 +344,7 @@ FROM spec FULL OUTER JOIN st ON spec.handle = st.handle
 
 def import_archive_files(spark: SparkSession, paths, store: DataFrame, schema: ObjectSchema,
                          object_type: str = config.OBJECT_TYPE, stamp: LoadStamp = LoadStamp(),
-                         modulus: int = config.DEFAULT_MODULUS) -> tuple[DataFrame, DataFrame]:
+                         modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
     """``import_archives`` over zipped Darwin Core archives at ``paths``,
     unpacked on the executors."""
     from objectloom.sources.archive_files import read_archive_files

@@ -57,7 +57,7 @@ from objectloom.sources.archive import (
 )
 from objectloom.sources.bulk import bulk_entries, read_bulk_files, write_bulk_files
 from objectloom.sources.catalog import register_table, scan_table
-from objectloom.sources.store import list_handles, read_object_table, read_store_snapshot, store_from_cells, write_store_snapshot
+from objectloom.sources.store import list_handles, merged_store, read_object_table, store_from_cells, write_delta
 from objectloom.sources.tables import read_table, table_path
 
 OCCURRENCE = "occurrence"
@@ -364,10 +364,12 @@ def _ops(spark, data_dir, op):
     return rq.requests_of(requests(spark, data_dir), op)
 
 
-def _snapshot(spark, new_store: DataFrame, name: str) -> DataFrame:
-    path = new_work_dir(spark, name)
-    write_store_snapshot(new_store, path)
-    return read_store_snapshot(spark, path)
+def _commit(spark, base: DataFrame, delta: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Write a batch's store delta as a new version and return the store as
+    readers now see it (base plus delta)."""
+    root = root or new_work_dir(spark, name)
+    write_delta(delta, root, 0)
+    return merged_store(spark, base, root)
 
 
 def run_get_objects(spark, data_dir):
@@ -380,29 +382,28 @@ def run_objects_exist(spark, data_dir):
 
 def run_create_objects(spark, data_dir):
     st = store(spark, data_dir)
-    out = rq.create_objects(st, _ops(spark, data_dir, "create")).cache()
-    _snapshot(spark, rq.store_after_creates(st, out), "create")
+    out = rq.create_objects(st, _ops(spark, data_dir, "create")).checkpoint(eager=True)
+    _commit(spark, st, rq.create_delta(out), "create")
     return out.select("request_id", "handle", "outcome")
 
 
 def run_update_objects(spark, data_dir):
     st = store(spark, data_dir)
-    out = rq.update_objects(st, _ops(spark, data_dir, "update")).cache()
-    _snapshot(spark, rq.store_after_updates(st, out), "update")
+    out = rq.update_objects(st, _ops(spark, data_dir, "update")).checkpoint(eager=True)
+    _commit(spark, st, rq.update_delta(out), "update")
     return out.select("request_id", "handle", "outcome", "final")
 
 
 def run_delete_objects(spark, data_dir):
     st = store(spark, data_dir)
-    out = rq.delete_objects(st, _ops(spark, data_dir, "delete")).cache()
-    _snapshot(spark, rq.store_after_deletes(st, out), "delete")
+    out = rq.delete_objects(st, _ops(spark, data_dir, "delete")).checkpoint(eager=True)
+    _commit(spark, st, rq.delete_delta(out), "delete")
     return out.select("request_id", "handle", "outcome")
 
 
 def run_merge_objects(spark, data_dir):
     r = requests(spark, data_dir).where(F.col("op").isin("create", "update"))
-    merged = rq.merge_objects(store(spark, data_dir), r)
-    return _snapshot(spark, merged, "merge").select("handle", "value")
+    return _commit(spark, store(spark, data_dir), rq.merge_delta(r), "merge").select("handle", "value")
 
 
 def _sequenced(spark, data_dir):
@@ -419,13 +420,11 @@ def run_apply_object_requests(spark, data_dir):
     seqd = seqd.checkpoint(eager=True)
     root = new_work_dir(spark, "apply")
     rq.rejected(seqd).write.parquet(os.path.join(root, "rejected"))
-    write_store_snapshot(rq.final_store(store(spark, data_dir), seqd), os.path.join(root, "store"))
-    return read_store_snapshot(spark, os.path.join(root, "store"))
+    return _commit(spark, store(spark, data_dir), rq.batch_delta(seqd), "apply", os.path.join(root, "store"))
 
 
 def run_reload_occurrences_merge(spark, data_dir):
-    merged = jobs.reload_merge(store(spark, data_dir), occurrence(spark, data_dir))
-    return _snapshot(spark, merged, "reload")
+    return _commit(spark, store(spark, data_dir), jobs.reload_delta(occurrence(spark, data_dir)), "reload")
 
 
 DEFAULT_SINCE = "2026-01-01 00:00:00"
@@ -433,10 +432,10 @@ DEFAULT_SINCE = "2026-01-01 00:00:00"
 
 def run_incremental_publish_since(spark, data_dir, since: str = DEFAULT_SINCE):
     occ = occurrence(spark, data_dir)
-    merged = jobs.incremental_publish(store(spark, data_dir), occ, since)
     root = new_work_dir(spark, "incremental")
-    out = _snapshot(spark, merged, "incremental")
-    mark = occ.where(F.col("lastInterpreted") > F.lit(since).cast("timestamp")).agg(
+    changed = jobs.changed_since(occ, since)
+    out = _commit(spark, store(spark, data_dir), jobs.reload_delta(changed), "incremental", os.path.join(root, "store"))
+    mark = changed.agg(
         F.coalesce(F.max("lastInterpreted"), F.lit(since).cast("timestamp")).alias("watermark")
     )
     mark.write.json(os.path.join(root, "watermark"))
@@ -486,13 +485,11 @@ def run_export_archive_as_objects(spark, data_dir, stamp: LoadStamp = LoadStamp(
 def run_import_archives(spark, data_dir):
     meta, lines = _archives(spark, data_dir)
     sch = schemas(spark, data_dir)[config.OBJECT_TYPE]
-    outcomes, new_store = jobs.import_archives(meta, lines, store(spark, data_dir), sch)
-    outcomes = outcomes.checkpoint(eager=True)
     root = new_work_dir(spark, "import")
+    jobs.import_archives(meta, lines, store(spark, data_dir), sch).write.parquet(os.path.join(root, "outcomes"))
+    outcomes = spark.read.parquet(os.path.join(root, "outcomes"))
+    write_delta(jobs.import_delta(outcomes), os.path.join(root, "store"), 0)
     outcomes.where(F.col("outcome") != "created").write.parquet(os.path.join(root, "rejected"))
-    created = outcomes.where(F.col("outcome") == "created").select("handle")
-    _ = created
-    write_store_snapshot(new_store, os.path.join(root, "store"))
     return outcomes.select("handle", "archive_id", "line_no", "outcome")
 
 

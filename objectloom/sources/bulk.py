@@ -13,10 +13,13 @@ def bulk_entries(docs: DataFrame) -> DataFrame:
     """``doc_id, entry``: ``{"index":{"_id":...}}``, a newline, the document.
 
     The action line is written by the JSON writer, so ids with quotes or
-    backslashes are escaped correctly.
+    backslashes are escaped correctly. Documents that already carry their
+    ``doc_id`` are not parsed again.
     """
-    doc_id = F.get_json_object(F.col("es"), "$.id[0]")
-    keyed = docs.select(doc_id.alias("doc_id"), F.col("es"))
+    if "doc_id" in docs.columns:
+        keyed = docs.select("doc_id", "es")
+    else:
+        keyed = docs.select(F.get_json_object(F.col("es"), "$.id[0]").alias("doc_id"), F.col("es"))
     action = F.to_json(F.struct(F.struct(F.col("doc_id").alias("_id")).alias("index")))
     return keyed.select("doc_id", F.concat(action, F.lit("\n"), F.col("es")).alias("entry"))
 
@@ -39,7 +42,7 @@ def write_bulk_files(docs: DataFrame, path: str, writers: int = config.INDEX_WRI
     The default mode fails when ``path`` exists; ``overwrite`` replaces the
     files of an earlier run, so a rerun never duplicates documents.
     """
-    entries = bulk_entries(one_per_id(docs).select("es"))
+    entries = bulk_entries(one_per_id(docs))
     entries.select("entry").repartition(writers).write.mode(mode).text(path)
 
 

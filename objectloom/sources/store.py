@@ -96,3 +96,66 @@ def read_store_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def list_handles(store_keys: DataFrame) -> DataFrame:
     """Every handle, from row keys alone: the scan reads no object JSON."""
     return store_keys.select(unsalt(F.col("row_key")).alias("handle"))
+
+
+# ------------------------------------------------------------ deltas
+#
+# A batch of changes touches few handles of a large store. Instead of
+# rewriting the store, each batch writes a delta: one row per changed
+# handle with its new row or a tombstone (``present`` false), under
+# ``<root>/deltas/version=<n>``. Readers take the newest delta row of each
+# handle over the base; ``compact`` folds all deltas into a new base.
+
+DELTA_COLUMNS = ("handle", "row_key", "value", "present")
+
+
+def delta_path(root: str, version: int) -> str:
+    return os.path.join(root, "deltas", f"version={version}")
+
+
+def write_delta(delta: DataFrame, root: str, version: int) -> None:
+    """Write one batch's changes. Rewriting the same version (a rerun after
+    a stop) replaces it, so a version is applied once."""
+    delta.select(*DELTA_COLUMNS).write.mode("overwrite").parquet(delta_path(root, version))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def latest_changes(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame | None:
+    """Newest delta row per handle (largest version), or None without deltas.
+
+    A map-side combined aggregation: a handle changed in many versions is
+    reduced in every task before the shuffle.
+    """
+    path = os.path.join(root, "deltas")
+    if not _exists(spark, path):
+        return None
+    deltas = spark.read.parquet(path)
+    if upto is not None:
+        deltas = deltas.where(F.col("version") <= upto)
+    newest = deltas.groupBy("handle").agg(
+        F.max_by(F.struct("row_key", "value", "present"), F.col("version")).alias("_d")
+    )
+    return newest.select("handle", "_d.row_key", "_d.value", "_d.present")
+
+
+def merged_store(spark: SparkSession, base: DataFrame, root: str, upto: int | None = None) -> DataFrame:
+    """``row_key, handle, value``: the base with every delta applied."""
+    from objectloom.operators.joins import store_rows_except
+
+    changes = latest_changes(spark, root, upto)
+    if changes is None:
+        return base.select("row_key", "handle", "value")
+    kept = store_rows_except(base, changes).select("row_key", "handle", "value")
+    return kept.unionByName(changes.where(F.col("present")).select("row_key", "handle", "value"))
+
+
+def compact(spark: SparkSession, base: DataFrame, root: str, target: str,
+            modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
+    """Write base plus deltas as a new base snapshot at ``target``."""
+    write_store_snapshot(merged_store(spark, base, root), target, modulus)
+    return read_store_snapshot(spark, target)

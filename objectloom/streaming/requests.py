@@ -6,8 +6,9 @@ Requests may arrive out of ``seq`` order. Each micro-batch (epoch):
 2. takes the handles the batch touches and recomputes their state from the
    base store plus every logged request of those handles, in ``seq`` order,
    with the batch request engine (so a late request is placed correctly);
-3. writes, per touched handle, the new row or a tombstone into a delta
-   folder for the epoch, and the same for index documents.
+3. writes, per touched handle, the new row or a tombstone as the store
+   delta of that epoch (see ``objectloom.sources.store``), and the same for
+   index documents.
 
 Every epoch folder is overwritten when an epoch is replayed after a stop,
 and its content depends only on the log, so a restart gives the same store.
@@ -26,7 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from objectloom import config
 from objectloom.operators.index import METADATA_KEYS, documents_from_json
-from objectloom.operators.joins import store_rows_except, store_rows_for
+from objectloom.operators.joins import store_rows_for
+from objectloom.sources.store import delta_path, merged_store, write_delta
 from objectloom.operators.objects import decoded_columns, with_parsed
 from objectloom.operators.requests import final_store, sequence_requests
 
@@ -37,10 +39,6 @@ def _log(root: str) -> str:
     return os.path.join(root, "log")
 
 
-def _store_deltas(root: str) -> str:
-    return os.path.join(root, "store_deltas")
-
-
 def _index_deltas(root: str) -> str:
     return os.path.join(root, "index_deltas")
 
@@ -72,7 +70,8 @@ def _apply_epoch(spark: SparkSession, base_store: DataFrame, root: str, batch: D
     delta = touched.join(state, "handle", "left").select(
         "handle", "row_key", "value", F.col("row_key").isNotNull().alias("present")
     )
-    delta.write.mode("overwrite").parquet(os.path.join(_store_deltas(root), f"epoch={epoch}"))
+    write_delta(delta, root, epoch)
+    delta = spark.read.parquet(delta_path(root, epoch))
     if with_index:
         present = delta.where(F.col("present")).select("handle", "value")
         docs = documents_of_store(present)
@@ -117,12 +116,7 @@ def _latest(deltas: DataFrame, key: str) -> DataFrame:
 
 def current_store(spark: SparkSession, base_store: DataFrame, root: str) -> DataFrame:
     """``row_key, handle, value``: the base store with every delta applied."""
-    path = _store_deltas(root)
-    if not _exists(spark, path):
-        return base_store.select("row_key", "handle", "value")
-    latest = _latest(spark.read.parquet(path), "handle")
-    kept = store_rows_except(base_store, latest).select("row_key", "handle", "value")
-    return kept.unionByName(latest.where(F.col("present")).select("row_key", "handle", "value"))
+    return merged_store(spark, base_store, root)
 
 
 def current_index(spark: SparkSession, root: str) -> DataFrame:

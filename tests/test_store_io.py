@@ -81,3 +81,20 @@ def test_catalog_scan(spark, scratch):
         scan_table(spark, "case_db", "missing")
     with pytest.raises(LookupError):
         scan_table(spark, "no_such_db", "occ")
+
+
+def test_deltas_merge_newest_version_and_compact(spark, scratch):
+    from objectloom.sources.store import compact, merged_store, write_delta
+
+    base = spark.createDataFrame([("0:a", "a", "A"), ("1:b", "b", "B"), ("2:c", "c", "C")], "row_key string, handle string, value string")
+    root = os.path.join(scratch, "store")
+    schema = "handle string, row_key string, value string, present boolean"
+    write_delta(spark.createDataFrame([("a", "0:a", "A1", True), ("d", "1:d", "D", True)], schema), root, 0)
+    write_delta(spark.createDataFrame([("a", None, None, False), ("b", "1:b", "B2", True)], schema), root, 1)
+    # rerunning a version replaces it rather than adding to it
+    write_delta(spark.createDataFrame([("a", None, None, False), ("b", "1:b", "B2", True)], schema), root, 1)
+    got = {r.handle: r.value for r in merged_store(spark, base, root).collect()}
+    assert got == {"b": "B2", "c": "C", "d": "D"}
+    assert {r.handle: r.value for r in merged_store(spark, base, root, upto=0).collect()} == {"a": "A1", "b": "B", "c": "C", "d": "D"}
+    snap = compact(spark, base, root, os.path.join(scratch, "base2"))
+    assert {r.handle: r.value for r in snap.collect()} == got
