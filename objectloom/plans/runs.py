@@ -303,11 +303,15 @@ def run_list_handles(spark, data_dir):
 
 
 def run_list_objects(spark, data_dir):
+    """Every stored object that parses, decoded; the number of stored values
+    that do not parse is written as the listing's report."""
     d = decoded_columns()
     rows = with_parsed(_cells(spark, data_dir)).select(
         unsalt(F.col("row_key")).alias("handle"), d["parsed"].alias("parsed"), d["type"].alias("type"),
         d["content"].alias("content"), d["modified_on"].alias("modified_on"),
     )
+    report = rows.agg(F.count(F.when(~F.col("parsed"), 1)).alias("unparseable"), F.count(F.lit(1)).alias("stored"))
+    report.write.json(os.path.join(new_work_dir(spark, "listing"), "report"))
     return rows.where(F.col("parsed")).drop("parsed")
 
 
