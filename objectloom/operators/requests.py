@@ -7,7 +7,8 @@ delete leaves it absent), or on the stored table when there is none. That
 "last non-null before me" is an associative scan, so it is computed in two
 levels instead of one ordered pass per handle:
 
-1. requests are cut into ``seq`` ranges (chunks) of about equal size;
+1. requests are cut into many ``seq`` ranges (chunks), a few per shuffle
+   partition;
 2. each (handle, chunk) reports the presence its last create/delete leaves;
 3. a running "last value" over those few summary rows gives the presence at
    the start of each chunk;
@@ -44,21 +45,31 @@ def _last_by(value: str, order: Column) -> Column:
     return F.max_by(F.col(value), order)
 
 
+def default_chunks(requests: DataFrame) -> int:
+    """Four ``seq`` ranges per shuffle partition, at least 16."""
+    parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(16, 4 * parts)
+
+
 def seq_chunks(requests: DataFrame, chunks: int, seq_col: str = "seq") -> Column:
-    """Chunk number of each request: its ``seq`` range among ``chunks``
-    ranges of about equal size, from approximate quantiles (one small
-    aggregation; only ``chunks - 1`` boundaries reach the driver)."""
+    """Chunk number of each request: which of ``chunks`` equal-width ranges
+    of ``seq`` it falls in.
+
+    Only the smallest and largest ``seq`` reach the driver. The bucket is a
+    non-decreasing function of ``seq``, which is all the two-level scan
+    needs; a handle's requests spread over as many chunks as the span of
+    request order they cover.
+    """
     if chunks <= 1:
         return F.lit(0)
-    probs = [i / chunks for i in range(1, chunks)]
-    bounds = sorted({int(b) for b in requests.approxQuantile(seq_col, probs, 0.001)})
-    chunk = F.lit(0)
-    for b in bounds:
-        chunk = chunk + F.when(F.col(seq_col) > F.lit(b), 1).otherwise(0)
-    return chunk
+    lo, hi = requests.agg(F.min(seq_col), F.max(seq_col)).first()
+    if lo is None or lo == hi:
+        return F.lit(0)
+    width = (hi - lo + 1) / chunks
+    return F.floor((F.col(seq_col) - F.lit(lo)).cast("double") / F.lit(width)).cast("int")
 
 
-def sequence_requests(store_handles: DataFrame, requests: DataFrame, chunks: int = 16) -> DataFrame:
+def sequence_requests(store_handles: DataFrame, requests: DataFrame, chunks: int | None = None) -> DataFrame:
     """Each request with ``before`` (was the handle present just before it),
     ``outcome`` and ``write_ok`` (did it store its body).
 
@@ -67,7 +78,7 @@ def sequence_requests(store_handles: DataFrame, requests: DataFrame, chunks: int
     """
     pset = F.when(F.col("op") == "create", F.lit(True)).when(F.col("op") == "delete", F.lit(False))
     r = requests.withColumn("pset", pset)
-    r = r.withColumn("chunk", seq_chunks(r, chunks))
+    r = r.withColumn("chunk", seq_chunks(r, chunks or default_chunks(requests)))
     setter_seq = F.when(F.col("pset").isNotNull(), F.col("seq"))
     summary = r.groupBy("handle", "chunk").agg(_last_by("pset", setter_seq).alias("chunk_last"))
     initial = store_rows_for(store_handles.select("handle"), requests).distinct().withColumn("initial", F.lit(True))
