@@ -336,13 +336,16 @@ def run_partition_by_salt(spark, data_dir, modulus: int = config.DEFAULT_MODULUS
 
 
 def run_sort_by_row_key(spark, data_dir, modulus: int = config.DEFAULT_MODULUS):
+    """Rank every stored row within its salt by row key and write one sorted
+    file set per salt; the rows are range-sorted once and written in that
+    order with their positions."""
     cells = _cells(spark, data_dir)
     s = cells.select("row_key", key_salt(F.col("row_key")).alias("salt"), "value")
     s = s.where(F.col("salt").isNotNull() & (F.col("salt") < modulus))
+    ranked = layout.rank_within(s, ["row_key"], group_col="salt")
     target = new_work_dir(spark, "sorted")
-    layout.range_sorted(s, ["salt", "row_key"]).write.partitionBy("salt").parquet(target)
-    ranked = layout.rank_within(spark.read.parquet(target).select("salt", "row_key"), ["row_key"], group_col="salt")
-    return ranked.select("salt", "row_key", "position")
+    ranked.write.partitionBy("salt").parquet(target)
+    return spark.read.parquet(target).select("salt", "row_key", "position")
 
 
 def run_salt_balance(spark, data_dir):
