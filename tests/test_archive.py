@@ -62,3 +62,32 @@ def test_extension_lines_and_repeats(archives):
     assert recs.count() == 6
     conflicts = {r.handle: (r.records, r.archives) for r in handle_conflicts(recs).collect()}
     assert conflicts == {"test/r1": (3, 2)}
+
+
+def _csv_line(fields, sep, quote):
+    import csv
+    import io
+
+    buf = io.StringIO()
+    csv.writer(buf, delimiter=sep, quotechar=quote, lineterminator="", quoting=csv.QUOTE_MINIMAL).writerow(fields)
+    return buf.getvalue()
+
+
+def test_split_inverts_csv_writer(spark):
+    from hypothesis import given, settings, strategies as st
+    from pyspark.sql import functions as F
+
+    from objectloom.sources.archive import split_line
+
+    field = st.text(alphabet=st.sampled_from(list('ab ,\t"é;|x')), max_size=8)
+
+    @settings(max_examples=10, deadline=None)
+    @given(st.lists(st.lists(field, min_size=2, max_size=6), min_size=1, max_size=20),
+           st.sampled_from([",", "\t", ";", "|"]))
+    def check(rows, sep):
+        lines = [(_csv_line(r, sep, '"'), sep, '"') for r in rows]
+        df = spark.createDataFrame(lines, "line string, sep string, q string")
+        got = [list(r[0]) for r in df.select(split_line(F.col("line"), F.col("sep"), F.col("q"))).collect()]
+        assert got == rows
+
+    check()

@@ -27,3 +27,25 @@ def test_filter_is_pushed_and_columns_pruned(spark, sf001):
 def test_handles_listed_from_keys_only(spark, sf001):
     plan = plan_of(runs.run_list_handles(spark, sf001))
     assert "ReadSchema: struct<row_key:string>" in plan
+
+
+def test_batch_lookups_do_not_shuffle_the_store(spark, sf001):
+    from objectloom.operators import requests as rq
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store = runs.store(spark, sf001)
+        reqs = runs.requests(spark, sf001)
+        for df in (rq.get_objects(store, reqs.where("op = 'get'")),
+                   rq.merge_objects(store, reqs.where("op IN ('create', 'update')"))):
+            plan = plan_of(df)
+            assert "BroadcastHashJoin" in plan
+            store_scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "row_key" in line]
+            assert store_scan
+            # the store is read straight into the broadcast join, never into an exchange
+            idx = plan.splitlines().index(store_scan[0])
+            above = plan.splitlines()[idx - 1]
+            assert "Exchange" not in above
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
