@@ -136,8 +136,9 @@ def _vget(v: Column, path: str, type_: str) -> Column:
 
 
 # Column holding a stored value parsed once into a variant, null unless the
-# value is a JSON object.
+# value is a JSON object; and whether the value is valid JSON at all.
 PARSED = "_object"
+VALID_JSON = "_json"
 
 
 def is_object(v: Column) -> Column:
@@ -151,6 +152,7 @@ def with_parsed(df: DataFrame, value_col: str = "value") -> DataFrame:
     object, else null. Later expressions read fields from this column, so
     the text is never parsed twice."""
     df = df.withColumn(PARSED, F.try_parse_json(F.col(value_col)))
+    df = df.withColumn(VALID_JSON, F.col(PARSED).isNotNull())
     return df.withColumn(PARSED, F.when(is_object(F.col(PARSED)), F.col(PARSED)))
 
 
@@ -173,8 +175,9 @@ def decoded_columns(obj: Column | None = None) -> dict[str, Column]:
 
 def decode_objects(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("row_key",)) -> DataFrame:
     """Parse stored object JSON into ``parsed, id, type, content`` and the
-    metadata columns, without failing on unparseable values."""
-    cols = decoded_columns()
+    metadata columns, without failing on unparseable values. ``parsed`` is
+    false only for text that is not valid JSON; fields come from objects."""
+    cols = {**decoded_columns(), "parsed": F.col(VALID_JSON)}
     return with_parsed(df, value_col).select(*[F.col(k) for k in keep], *[c.alias(n) for n, c in cols.items()])
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from objectloom.operators.objects import PARSED, is_object, with_parsed
+from objectloom.operators.objects import PARSED, VALID_JSON, is_object, with_parsed
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -176,7 +176,7 @@ def stored_object_validity(df: DataFrame, schemas: dict[str, ObjectSchema], valu
     for name, schema in schemas.items():
         by_type = F.when(F.col("_type") == F.lit(name), variant_content_errors(F.col("_content"), schema)).otherwise(by_type)
     errors = F.when(F.col(PARSED).isNull(), F.array(F.lit("parse"))).otherwise(by_type)
-    return with_validity(parsed, errors).drop(PARSED, "_type", "_content")
+    return with_validity(parsed, errors).drop(PARSED, VALID_JSON, "_type", "_content")
 
 
 def with_validity(df: DataFrame, errors: Column) -> DataFrame:

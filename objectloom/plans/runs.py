@@ -27,6 +27,7 @@ from objectloom.operators.objects import (
     LoadStamp,
     build_objects,
     content_json,
+    decode_objects,
     decoded_columns,
     with_parsed,
     key_documents,
@@ -322,10 +323,8 @@ def unparseable_count(spark, data_dir) -> int:
 
 
 def run_decode_objects(spark, data_dir):
-    d = decoded_columns()
-    return with_parsed(_cells(spark, data_dir)).select(
-        "row_key", *[d[n].alias(n) for n in (
-            "parsed", "id", "type", "content", "created_by", "created_on", "modified_by", "modified_on", "txn_id")]
+    return decode_objects(_cells(spark, data_dir).select("row_key", "value")).select(
+        "row_key", "parsed", "id", "type", "content", "created_by", "created_on", "modified_by", "modified_on", "txn_id"
     )
 
 

@@ -139,7 +139,9 @@ def test_decode_round_trip(spark, occurrence):
     stored = pairs.select(F.col("id").alias("row_key"), F.col("co").alias("value"))
     bad = spark.createDataFrame([("x", '{"id": "trunc'), ("y", "[1,2]")], "row_key string, value string")
     dec = {r.row_key: r for r in decode_objects(stored.unionByName(bad)).collect()}
-    assert not dec["x"].parsed and dec["x"].id is None and not dec["y"].parsed
+    assert not dec["x"].parsed and dec["x"].id is None
+    # valid JSON that is not an object parses, but has no object fields
+    assert dec["y"].parsed and dec["y"].id is None
     r = dec["20.5000.123.TEST/10"]
     assert r.parsed and r.id == "20.5000.123.TEST/10" and r.type == "Occurrence"
     assert r.created_on == 1643375628829 and r.txn_id == 1643375628829011 and r.created_by == "admin"
