@@ -92,20 +92,23 @@ def term_name(uri: Column) -> Column:
     return F.substring_index(uri, "/", -1)
 
 
-def record_terms(records: DataFrame) -> DataFrame:
+def record_terms(records: DataFrame, terms: list[str] | None = None) -> DataFrame:
     """``archive_id, line_no, record_id, term, value``: one row per core
-    record and declared field; a field absent from the file takes its
-    default value."""
+    record and declared field (only ``terms`` when given); a field absent
+    from the file takes its default value."""
     exploded = records.select("archive_id", "line_no", "record_id", "values", F.inline("fields"))
+    if terms is not None:
+        exploded = exploded.where(term_name(F.col("term")).isin(list(terms)))
     value = F.when(F.col("idx").isNull(), F.col("default_value")).otherwise(F.get(F.col("values"), F.col("idx")))
     return exploded.select(
         "archive_id", "line_no", "record_id", term_name(F.col("term")).alias("term"), value.alias("value")
     )
 
 
-def read_archive_records(meta: DataFrame, lines: DataFrame) -> DataFrame:
-    """Core records of every archive, one row per record and declared term."""
-    return record_terms(core_records(meta, lines))
+def read_archive_records(meta: DataFrame, lines: DataFrame, terms: list[str] | None = None) -> DataFrame:
+    """Core records of every archive, one row per record and declared term
+    (only ``terms`` when given)."""
+    return record_terms(core_records(meta, lines), terms)
 
 
 def term_value(records: DataFrame, term: str) -> tuple[Column, Column]:

@@ -98,6 +98,20 @@ def list_handles(store_keys: DataFrame) -> DataFrame:
     return store_keys.select(unsalt(F.col("row_key")).alias("handle"))
 
 
+def list_objects(store: DataFrame, value_col: str = "value") -> DataFrame:
+    """``handle, type, content, modified_on`` of every stored value that is a
+    JSON object; works on a dump (``row_key, value``) or an object table
+    (``row_key, co`` with ``value_col="co"``)."""
+    from objectloom.operators.objects import decoded_columns, with_parsed
+
+    d = decoded_columns()
+    rows = with_parsed(store, value_col).select(
+        unsalt(F.col("row_key")).alias("handle"), d["parsed"].alias("parsed"), d["type"].alias("type"),
+        d["content"].alias("content"), d["modified_on"].alias("modified_on"),
+    )
+    return rows.where(F.col("parsed")).drop("parsed")
+
+
 # ------------------------------------------------------------ deltas
 #
 # A batch of changes touches few handles of a large store. Instead of

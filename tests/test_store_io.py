@@ -98,3 +98,13 @@ def test_deltas_merge_newest_version_and_compact(spark, scratch):
     assert {r.handle: r.value for r in merged_store(spark, base, root, upto=0).collect()} == {"a": "A1", "b": "B", "c": "C", "d": "D"}
     snap = compact(spark, base, root, os.path.join(scratch, "base2"))
     assert {r.handle: r.value for r in snap.collect()} == got
+
+
+def test_list_objects_of_an_object_table(spark, scratch):
+    from objectloom.sources.store import list_objects
+
+    path = os.path.join(scratch, "table")
+    write_object_table(objects(spark, 20), path, modulus=4)
+    got = list_objects(read_object_table(spark, path), value_col="co").collect()
+    assert sorted(r.handle for r in got) == sorted(f"p/{i}" for i in range(20))
+    assert {r.type for r in got} == {"T"}
