@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,20 +97,18 @@ def register_source(spark: SparkSession, data_dir: str) -> str:
     return db
 
 
-@lru_cache(maxsize=16)
-def _staged_for(app_id: str, data_dir: str) -> str:
-    from pyspark.sql import SparkSession as S
-
-    spark = S.getActiveSession()
-    path = new_work_dir(spark, "staged")
-    jobs.generate(spark, register_source(spark, data_dir), OCCURRENCE, path)
-    return path
+_STAGED: dict[tuple[str, str], str] = {}
 
 
 def staged_path(spark: SparkSession, data_dir: str) -> str:
     """Staged pairs of the folder's occurrence table, generated once per
-    session and reused by every load that reads them."""
-    return _staged_for(spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    application and reused by every load that reads them."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    if key not in _STAGED:
+        path = new_work_dir(spark, "staged")
+        jobs.generate(spark, register_source(spark, data_dir), OCCURRENCE, path)
+        _STAGED[key] = path
+    return _STAGED[key]
 
 
 def staged(spark: SparkSession, data_dir: str, columns=("co", "es")) -> DataFrame:

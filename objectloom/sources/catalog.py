@@ -15,13 +15,17 @@ def register_table(spark: SparkSession, database: str, table: str, path: str, fm
 def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """Read ``table`` from ``database`` with its declared schema.
 
-    The database is made current first, as a session that reads several
-    tables of one database would. A missing database or table fails with a
-    message naming both.
+    The database is made current while the table is resolved by its bare
+    name, then the session's previous current database is restored. A
+    missing database or table fails with a message naming both.
     """
     if not spark.catalog.databaseExists(database):
         raise LookupError(f"database {database!r} does not exist")
     if not spark.catalog.tableExists(f"`{database}`.`{table}`"):
         raise LookupError(f"table {table!r} does not exist in database {database!r}")
+    previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(database)
-    return spark.table(f"`{database}`.`{table}`")
+    try:
+        return spark.table(f"`{table}`")
+    finally:
+        spark.catalog.setCurrentDatabase(previous)

@@ -108,3 +108,13 @@ def test_list_objects_of_an_object_table(spark, scratch):
     got = list_objects(read_object_table(spark, path), value_col="co").collect()
     assert sorted(r.handle for r in got) == sorted(f"p/{i}" for i in range(20))
     assert {r.type for r in got} == {"T"}
+
+
+def test_catalog_scan_keeps_current_database(spark, scratch):
+    path = os.path.join(scratch, "t2")
+    spark.createDataFrame([(1, "x")], "recordKey long, v string").write.parquet(path)
+    register_table(spark, "case_db2", "occ", path)
+    before = spark.catalog.currentDatabase()
+    df = scan_table(spark, "case_db2", "occ")
+    assert spark.catalog.currentDatabase() == before
+    assert df.count() == 1
