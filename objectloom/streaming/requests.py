@@ -33,6 +33,14 @@ from objectloom.operators.objects import decoded_columns, with_parsed
 from objectloom.operators.requests import final_store, sequence_requests
 
 REQUEST_COLUMNS = ("request_id", "seq", "handle", "op", "object_json")
+# Hash buckets of the request log. Each epoch's log rows are sorted by
+# bucket, so a pushed ``bucket IN (...)`` filter lets an epoch skip the row
+# groups of buckets it does not touch.
+LOG_BUCKETS = 256
+
+
+def _bucket(handle):
+    return F.pmod(F.xxhash64(handle), F.lit(LOG_BUCKETS)).cast("int")
 
 
 def _log(root: str) -> str:
@@ -59,18 +67,31 @@ def documents_of_store(store: DataFrame) -> DataFrame:
 
 def _apply_epoch(spark: SparkSession, base_store: DataFrame, root: str, batch: DataFrame, epoch: int,
                  modulus: int, with_index: bool) -> None:
-    batch = batch.select(*REQUEST_COLUMNS)
-    batch.write.mode("overwrite").parquet(os.path.join(_log(root), f"epoch={epoch}"))
-    log = spark.read.parquet(_log(root)).where(F.col("epoch") <= epoch).drop("epoch")
-    touched = batch.select("handle").distinct()
-    history = log.join(touched, "handle", "left_semi").distinct()
-    base = store_rows_for(base_store, touched)
-    state = final_store(base, sequence_requests(base.select("handle"), history, chunks=4), modulus)
-    state = state.join(touched, "handle", "left_semi")
-    delta = touched.join(state, "handle", "left").select(
-        "handle", "row_key", "value", F.col("row_key").isNotNull().alias("present")
+    batch = batch.select(*REQUEST_COLUMNS).withColumn("bucket", _bucket(F.col("handle")))
+    batch.sortWithinPartitions("bucket").write.mode("overwrite").parquet(os.path.join(_log(root), f"epoch={epoch}"))
+    batch = spark.read.parquet(os.path.join(_log(root), f"epoch={epoch}"))
+    buckets = [r[0] for r in batch.select("bucket").distinct().collect()]
+    log = (
+        spark.read.parquet(_log(root))
+        .where((F.col("epoch") <= epoch) & F.col("bucket").isin(buckets))
+        .select(*REQUEST_COLUMNS)
     )
-    write_delta(delta, root, epoch)
+    # The epoch's inputs are reused by several small jobs (bounds, size
+    # checks, the write); they are cached for the epoch and released after.
+    touched = batch.select("handle").distinct().cache()
+    history = log.join(touched, "handle", "left_semi").distinct().cache()
+    base = store_rows_for(base_store, touched).cache()
+    sequenced = sequence_requests(base.select("handle"), history, chunks=4).cache()
+    try:
+        state = final_store(base, sequenced, modulus)
+        state = state.join(touched, "handle", "left_semi")
+        delta = touched.join(state, "handle", "left").select(
+            "handle", "row_key", "value", F.col("row_key").isNotNull().alias("present")
+        )
+        write_delta(delta, root, epoch)
+    finally:
+        for df in (sequenced, base, history, touched):
+            df.unpersist()
     delta = spark.read.parquet(delta_path(root, epoch))
     if with_index:
         present = delta.where(F.col("present")).select("handle", "value")
