@@ -36,3 +36,20 @@ def store_rows_for(store: DataFrame, batch: DataFrame, max_rows: int = MAX_BROAD
 def store_rows_except(store: DataFrame, handles: DataFrame, max_rows: int = MAX_BROADCAST_HANDLES) -> DataFrame:
     """The store rows whose handle is not in ``handles``."""
     return store.join(bounded_broadcast(handles.select("handle").distinct(), max_rows), "handle", "left_anti")
+
+
+def one_row_per_key(df: DataFrame, key: str, pick: str, max_repeated: int = MAX_BROADCAST_HANDLES) -> DataFrame:
+    """One row per ``key``: rows with a unique key pass through untouched;
+    for a repeated key the row with the largest ``pick`` wins.
+
+    Only the key column is shuffled to find repeated keys (a map-side
+    combined count); the rows themselves are never shuffled for this, and
+    when the repeated keys are few they are broadcast to filter the rows.
+    """
+    repeated = (
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
+    )
+    repeated = bounded_broadcast(repeated, max_repeated)
+    unique = df.join(repeated, key, "left_anti")
+    winners = df.join(repeated, key, "left_semi").groupBy(key).agg(F.max(pick).alias(pick))
+    return unique.select(key, pick).unionByName(winners)

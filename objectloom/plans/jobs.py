@@ -21,7 +21,7 @@ from objectloom.functions.keys import padded_row_key
 from objectloom.operators.index import document_of
 from objectloom.operators.objects import LoadStamp, build_objects, content_json, decoded_columns, object_json, with_parsed
 from objectloom.operators.records import check_source_columns
-from objectloom.operators.joins import store_rows_for
+from objectloom.operators.joins import one_row_per_key, store_rows_for
 from objectloom.operators.requests import apply_delta, create_delta, merge_delta
 from objectloom.operators.validate import ObjectSchema, struct_content_errors, with_validity
 from objectloom.sources import staged as staged_io
@@ -87,8 +87,7 @@ def load_table(spark: SparkSession, staged_path: str, table_path: str, fmt: str
     read; one object is kept per id."""
     co = staged_io.read_staged(spark, staged_path, fmt, columns=("co",))
     keyed = co.select(F.get_json_object(F.col("co"), "$.id").alias("id"), F.col("co"))
-    one = keyed.groupBy("id").agg(F.max("co").alias("co"))
-    write_object_table(one, table_path, modulus, pad)
+    write_object_table(one_row_per_key(keyed, "id", "co"), table_path, modulus, pad)
 
 
 def load_staged(spark: SparkSession, staged_path: str, index_target: str | None, table_path: str | None,

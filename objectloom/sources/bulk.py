@@ -27,12 +27,14 @@ def bulk_entries(docs: DataFrame) -> DataFrame:
 def one_per_id(docs: DataFrame) -> DataFrame:
     """Keep one document per id, as an index does when an id repeats.
 
-    The winner is chosen by a plain aggregation (map-side combined), so a
-    repeated id never gathers its copies in one task. The largest text wins,
+    Only ids are shuffled to find repeated ones; documents with a unique id
+    are written as they are, and for a repeated id the largest text wins,
     which makes reruns pick the same document.
     """
+    from objectloom.operators.joins import one_row_per_key
+
     keyed = docs.select(F.get_json_object(F.col("es"), "$.id[0]").alias("doc_id"), F.col("es"))
-    return keyed.groupBy("doc_id").agg(F.max("es").alias("es"))
+    return one_row_per_key(keyed, "doc_id", "es")
 
 
 def write_bulk_files(docs: DataFrame, path: str, writers: int = config.INDEX_WRITERS, mode: str = "errorifexists") -> None:

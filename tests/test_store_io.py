@@ -118,3 +118,11 @@ def test_catalog_scan_keeps_current_database(spark, scratch):
     df = scan_table(spark, "case_db2", "occ")
     assert spark.catalog.currentDatabase() == before
     assert df.count() == 1
+
+
+def test_one_row_per_key(spark):
+    from objectloom.operators.joins import one_row_per_key
+
+    df = spark.createDataFrame([("a", "1"), ("b", "2"), ("b", "3"), ("b", "3"), ("c", None)], "k string, v string")
+    got = sorted((tuple(r) for r in one_row_per_key(df, "k", "v").collect()), key=repr)
+    assert got == sorted([("a", "1"), ("b", "3"), ("c", None)], key=repr)
