@@ -37,14 +37,18 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return one_row_per_key(keyed, "doc_id", "es")
 
 
-def write_bulk_files(docs: DataFrame, path: str, writers: int = config.INDEX_WRITERS, mode: str = "errorifexists") -> None:
+def write_bulk_files(docs: DataFrame, path: str, writers: int = config.INDEX_WRITERS, mode: str = "errorifexists",
+                     dedupe: bool = False) -> None:
     """Write the bulk entries of ``docs`` as text files over ``writers``
-    evenly filled files. One document per id is kept first.
+    evenly filled files.
 
+    An index keeps the last document it receives for an id, so documents
+    that are unique by id by construction (staged pairs) are written as
+    they are; ``dedupe`` keeps one document per id first for other inputs.
     The default mode fails when ``path`` exists; ``overwrite`` replaces the
     files of an earlier run, so a rerun never duplicates documents.
     """
-    entries = bulk_entries(one_per_id(docs))
+    entries = bulk_entries(one_per_id(docs) if dedupe else docs)
     entries.select("entry").repartition(writers).write.mode(mode).text(path)
 
 
@@ -68,7 +72,7 @@ def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_index(docs: DataFrame, target: str, fmt: str = "bulk", options: dict[str, str] | None = None,
-                writers: int = config.INDEX_WRITERS, mode: str = "overwrite") -> None:
+                writers: int = config.INDEX_WRITERS, mode: str = "overwrite", dedupe: bool = False) -> None:
     """Load documents into an index.
 
     ``fmt="bulk"`` writes bulk files to ``target`` (the default: it needs no
@@ -77,7 +81,7 @@ def write_index(docs: DataFrame, target: str, fmt: str = "bulk", options: dict[s
     take the documents directly; a repeated id then replaces the document.
     """
     if fmt == "bulk":
-        write_bulk_files(docs, target, writers, mode)
+        write_bulk_files(docs, target, writers, mode, dedupe)
         return
-    keyed = one_per_id(docs)
+    keyed = one_per_id(docs) if dedupe else docs.select(F.get_json_object(F.col("es"), "$.id[0]").alias("doc_id"), "es")
     keyed.repartition(writers).write.format(fmt).options(**(options or {})).mode("append").save(target)

@@ -64,8 +64,10 @@ def test_bulk_files_round_trip(spark, scratch):
     # ids with quotes and backslashes, made up for the test
     docs = spark.createDataFrame([(json.dumps({"id": [h], "/x": ["1"]}),) for h in ['a"b', "c\\d", "e"]], "es string")
     path = os.path.join(scratch, "bulk")
-    write_bulk_files(docs.union(docs), path, writers=4)
-    got = {r.doc_id: r.entry for r in read_bulk_files(spark, path).collect()}
+    write_bulk_files(docs.union(docs), path, writers=4, dedupe=True)
+    rows = read_bulk_files(spark, path).collect()
+    assert len(rows) == 3
+    got = {r.doc_id: r.entry for r in rows}
     want = {r.doc_id: r.entry for r in bulk_entries(docs).collect()}
     assert got == want
     action, doc = got['a"b'].split("\n")
