@@ -22,7 +22,7 @@ from objectloom.operators.index import document_of
 from objectloom.operators.objects import LoadStamp, build_objects, content_json, decoded_columns, object_json, with_parsed
 from objectloom.operators.records import check_source_columns
 from objectloom.operators.joins import one_row_per_key, store_rows_for
-from objectloom.operators.requests import apply_delta, create_delta, merge_delta
+from objectloom.operators.requests import apply_delta, merge_delta
 from objectloom.operators.validate import ObjectSchema, struct_content_errors, with_validity
 from objectloom.sources import staged as staged_io
 from objectloom.sources.bulk import read_bulk_files, write_index

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from objectloom import config
-from objectloom.functions.dates import epoch_ms_to_text
 from objectloom.functions.hashing import salt_of
 from objectloom.functions.keys import key_salt, key_salt_error, padded_row_key, unpadded_row_key, unsalt
 from objectloom.operators import index as idx
@@ -53,9 +52,8 @@ from objectloom.sources.archive import (
     core_records,
     handle_conflicts,
     read_archive_records,
-    record_terms,
 )
-from objectloom.sources.bulk import bulk_entries, read_bulk_files, write_bulk_files
+from objectloom.sources.bulk import read_bulk_files, write_bulk_files
 from objectloom.sources.catalog import register_table, scan_table
 from objectloom.sources.store import list_handles, merged_store, read_object_table, store_from_cells, write_delta
 from objectloom.sources.tables import read_table, table_path

@@ -5,10 +5,8 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from objectloom.operators import requests as rq
-from objectloom.plans import runs
 from objectloom.plans.jobs import generate_pairs
 from objectloom.sources.store import store_from_cells
 from objectloom.sources.tables import read_table
