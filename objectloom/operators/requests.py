@@ -351,3 +351,28 @@ SELECT request_id, seq, handle, op,
        END AS outcome
 FROM b
 """
+
+
+def java_hash28(text: str) -> int:
+    """The masked UTF-16 string hash of ``text``, for literal handles."""
+    h = 0
+    data = text.encode("utf-16-be", "surrogatepass")
+    for i in range(0, len(data), 2):
+        h = (31 * h + int.from_bytes(data[i:i + 2], "big")) & 0x0FFFFFFF
+    return h
+
+
+def get_objects_by_ids(table: DataFrame, ids: list[str], modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
+    """``handle, value`` for a short literal list of handles, null when absent.
+
+    Salts and row keys of literal handles are computed here, so the scan of
+    a salted table reads only those salt folders and the row-group
+    statistics that can hold those keys (a partition filter and a pushed
+    ``row_key IN`` filter). ``table`` has ``salt, row_key, handle, value``.
+    """
+    width = len(str(modulus - 1))
+    keys = {h: f"{java_hash28(h) % modulus:0{width}d}:{h}" for h in ids}
+    salts = sorted({java_hash28(h) % modulus for h in ids})
+    hit = table.where(F.col("salt").isin(salts) & F.col("row_key").isin(list(keys.values())))
+    wanted = table.sparkSession.createDataFrame([(h,) for h in ids], "handle string")
+    return wanted.join(F.broadcast(hit.select("handle", "value")), "handle", "left")

@@ -128,3 +128,17 @@ def test_one_row_per_key(spark):
     df = spark.createDataFrame([("a", "1"), ("b", "2"), ("b", "3"), ("b", "3"), ("c", None)], "k string, v string")
     got = sorted((tuple(r) for r in one_row_per_key(df, "k", "v").collect()), key=repr)
     assert got == sorted([("a", "1"), ("b", "3"), ("c", None)], key=repr)
+
+
+def test_literal_lookup_prunes_to_keys(spark, scratch):
+    from objectloom.operators.requests import get_objects_by_ids
+
+    path = os.path.join(scratch, "table")
+    write_object_table(objects(spark), path, modulus=8)
+    t = read_object_table(spark, path).select("salt", "row_key", F.col("id").alias("handle"), F.col("co").alias("value"))
+    out = get_objects_by_ids(t, ["p/7", "p/70", "nope"], modulus=8)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "salt" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "In(row_key" in plan
+    got = {r.handle: r.value for r in out.collect()}
+    assert json.loads(got["p/7"])["id"] == "p/7" and json.loads(got["p/70"])["id"] == "p/70" and got["nope"] is None
