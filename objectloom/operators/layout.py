@@ -90,10 +90,11 @@ def split_points(keys: DataFrame, regions: int = 12, key_col: str = "row_key") -
         raise ValueError("regions must be at least 1")
     ranked = rank_within(keys.select(key_col), [key_col])
     n = ranked.count()
-    targets = {(k * n) // regions: k for k in range(1, regions)} if n else {}
+    # Several ordinals share a rank when the table has fewer rows than regions.
+    targets = [((k * n) // regions, k) for k in range(1, regions)] if n else []
     if not targets:
         return keys.sparkSession.createDataFrame([], "ordinal int, split_key string")
-    mapping = keys.sparkSession.createDataFrame([(p, k) for p, k in targets.items()], "position long, ordinal int")
+    mapping = keys.sparkSession.createDataFrame(targets, "position long, ordinal int")
     return ranked.join(F.broadcast(mapping), "position").select(
         F.col("ordinal"), F.col(key_col).alias("split_key")
     )
