@@ -34,10 +34,35 @@ def sort_by_row_key(df: DataFrame, salt_col: str = "salt", key_col: str = "row_k
     return df.sortWithinPartitions(salt_col, key_col)
 
 
+# Bytes per range partition (and so per written file) the layout aims for.
+TARGET_PARTITION_BYTES = 512 * 1024 * 1024
+
+
+# Upper bound on range partitions (100 TB at the target size is ~200,000).
+MAX_PARTITIONS = 1_000_000
+
+
+def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Range partitions for ``df``: its estimated size over ``target_bytes``,
+    never fewer than the session's shuffle partitions. When the optimizer
+    cannot estimate the size, the shuffle partition setting is used."""
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    unknown = int(spark.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return base
+    if size >= unknown:
+        return base
+    return int(min(MAX_PARTITIONS, max(base, -(-size // target_bytes))))
+
+
 def range_sorted(df: DataFrame, cols: list[str], partitions: int | None = None) -> DataFrame:
     """Range-partition on ``cols`` and sort inside each partition, so that
-    partition order followed by row order is the global order."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition order followed by row order is the global order. The number
+    of partitions grows with the data (see ``partitions_for``)."""
+    n = partitions or partitions_for(df)
     return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
 
 
