@@ -127,12 +127,16 @@ def duplicate_records(df: DataFrame, key: str = config.RECORD_KEY) -> DataFrame:
     """Record ids that occur in more than one row, with their row count and
     whether all their rows are equal in every column (nulls equal).
 
-    Both counts are aggregations with map-side combining: the distinct row
-    versions are collapsed before the shuffle, so a heavily copied record
-    costs no more than its number of distinct versions.
+    Repeated ids are found by counting ids alone (a key-only shuffle with
+    map-side combining). Only the rows of those ids are then compared in
+    full, with a hash distinct that collapses exact copies before the
+    shuffle; the repeated ids are broadcast to pick those rows when few.
     """
+    from objectloom.operators.joins import bounded_broadcast
+
     copies = df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    versions = df.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
+    repeated = bounded_broadcast(copies.select(key))
+    versions = df.join(repeated, key, "left_semi").distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions"))
     return copies.join(versions, key, "inner").select(
         F.col(key), F.col("copies"), (F.col("versions") == 1).alias("identical")
     )
