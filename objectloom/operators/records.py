@@ -95,23 +95,43 @@ def require_record_key(df: DataFrame, key: str = config.RECORD_KEY) -> DataFrame
     return df.withColumn(key, guarded)
 
 
+def distinct_rows_by_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` of a table whose rows sharing a key are copies.
+
+    Repeated keys are found by counting keys alone (a key-only shuffle with
+    map-side combining). Rows with a unique key stream straight through a
+    join against the broadcast set of repeated keys, with no shuffle of the
+    rows; only the rows of repeated keys go through a hash distinct, which
+    collapses copies map-side, so a key copied a great many times is reduced
+    in every task before anything moves. When the repeated keys are too
+    many to broadcast, the same plan runs with shuffle joins.
+    """
+    from objectloom.operators.joins import bounded_broadcast
+
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
+    repeated = bounded_broadcast(repeated)
+    unique = df.join(repeated, key, "left_anti")
+    copies = df.join(repeated, key, "left_semi").distinct()
+    return unique.unionByName(copies)
+
+
 def distinct_specimens(df: DataFrame, basis: str = config.SPECIMEN_BASIS, key: str = config.RECORD_KEY,
                        columns: list[str] | None = None) -> DataFrame:
     """One row per specimen record id, holding ``columns`` (by default the
     published source columns).
 
     Rows that share a record id are exact copies, so removing repeated rows
-    leaves one row per id. That is a hash aggregation on the row itself,
-    combined map-side before the shuffle: a record copied many times is
-    collapsed in every task before anything moves, and only the columns the
-    job needs are read and shuffled. (``dropDuplicates`` on the id would
-    keep the first value of every other column, whose text buffers force a
-    sort-based aggregation.)
+    leaves one row per id (see ``distinct_rows_by_key``): the rows are never
+    shuffled for it, only the ids and the rare copies are, and only the
+    columns the job needs are read.
     """
     cols = columns if columns is not None else [src for src, _ in config.PUBLISHED_COLUMNS]
     if key not in cols:
         cols = [key] + list(cols)
-    return require_record_key(filter_specimens(df, basis), key).select(*cols).distinct()
+    specimens = require_record_key(filter_specimens(df, basis), key).select(*cols)
+    if cols == [key]:
+        return specimens.distinct()
+    return distinct_rows_by_key(specimens, key)
 
 
 def format_event_dates(df: DataFrame) -> DataFrame:

@@ -8,11 +8,15 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_generate_stays_in_the_jvm_with_one_shuffle(spark, sf001):
+def test_generate_stays_in_the_jvm_and_never_shuffles_unique_rows(spark, sf001):
     df = generate_pairs(runs.occurrence(spark, sf001))
     plan = plan_of(df)
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    assert plan.count("Exchange") == 1
+    # unique records stream through a broadcast anti-join; only keys and copies are shuffled
+    assert "BroadcastHashJoin [recordKey" in plan and "LeftAnti" in plan
+    lines = plan.splitlines()
+    anti = next(i for i, line in enumerate(lines) if "LeftAnti" in line)
+    assert "Exchange" not in lines[anti + 1]
     assert "PushedFilters: [IsNotNull(basisOfRecord), EqualTo(basisOfRecord,PRESERVED_SPECIMEN)]" in plan
     assert "recordedByID" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
