@@ -95,8 +95,9 @@ def require_record_key(df: DataFrame, key: str = config.RECORD_KEY) -> DataFrame
     return df.withColumn(key, guarded)
 
 
-def distinct_rows_by_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key`` of a table whose rows sharing a key are copies.
+def distinct_rows_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
+    """One row per ``key`` (a column or list of columns) of a table whose
+    rows sharing a key are copies.
 
     Repeated keys are found by counting keys alone (a key-only shuffle with
     map-side combining). Rows with a unique key stream straight through a
@@ -108,10 +109,11 @@ def distinct_rows_by_key(df: DataFrame, key: str) -> DataFrame:
     """
     from objectloom.operators.joins import bounded_broadcast
 
-    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
+    keys = [key] if isinstance(key, str) else list(key)
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
     repeated = bounded_broadcast(repeated)
-    unique = df.join(repeated, key, "left_anti")
-    copies = df.join(repeated, key, "left_semi").distinct()
+    unique = df.join(repeated, keys, "left_anti")
+    copies = df.join(repeated, keys, "left_semi").distinct()
     return unique.unionByName(copies)
 
 

@@ -73,9 +73,13 @@ def core_records(meta: DataFrame, lines: DataFrame) -> DataFrame:
         "archive_id", "core_file", "fields_terminated_by", "fields_enclosed_by",
         "ignore_header_lines", "id_index", "fields", "received_at",
     )
-    # A line stored twice under the same archive, file and number is a copy,
-    # so a hash distinct (combined map-side) keeps one.
-    distinct_lines = lines.select("archive_id", "file_name", "line_no", "line").distinct()
+    # A line stored twice under the same archive, file and number is a copy;
+    # only such copies are shuffled to keep one, other lines stream through.
+    from objectloom.operators.records import distinct_rows_by_key
+
+    distinct_lines = distinct_rows_by_key(
+        lines.select("archive_id", "file_name", "line_no", "line"), ["archive_id", "file_name", "line_no"]
+    )
     joined = distinct_lines.join(_meta_side(m), "archive_id")
     core = joined.where(
         (F.col("file_name") == F.col("core_file"))
