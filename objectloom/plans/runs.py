@@ -428,7 +428,7 @@ def run_reload_occurrences_merge(spark, data_dir):
     return _commit(spark, store(spark, data_dir), jobs.reload_delta(occurrence(spark, data_dir)), "reload")
 
 
-DEFAULT_SINCE = "2026-01-01 00:00:00"
+DEFAULT_SINCE = "2026-01-01T00:00:00Z"
 
 
 def run_incremental_publish_since(spark, data_dir, since: str = DEFAULT_SINCE):

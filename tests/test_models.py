@@ -178,3 +178,29 @@ def test_region_split_points_and_positions(spark, data_dir):
         per_salt[int(k.split(":", 1)[0])].append(k)
     want = {k: i for ks in per_salt.values() for i, k in enumerate(ks)}
     assert {r.row_key: r.position for r in runs.run_sort_by_row_key(spark, data_dir).collect()} == want
+
+
+def test_incremental_merge_after_watermark(spark, data_dir):
+    since = datetime.datetime(1970, 7, 1, tzinfo=datetime.timezone.utc)
+    store = {c["row_key"].split(":", 1)[1]: c["value"] for c in rows(data_dir, "stored_cells")}
+    want = {h: json.loads(v) if v and v.startswith("{") and _parses(v) else v for h, v in store.items()}
+    meta = {"createdBy": "admin", "createdOn": config.LOAD_TIME_MS, "modifiedBy": "admin",
+            "modifiedOn": config.LOAD_TIME_MS, "txnId": config.LOAD_TXN_ID, "internalMetadata": {}}
+    changed = 0
+    for k, r in specimens(data_dir).items():
+        if r["lastInterpreted"] > since:
+            want[PREFIX + str(k)] = {"id": PREFIX + str(k), "type": "Occurrence", "content": content_of(r), "metadata": meta}
+            changed += 1
+    assert changed > 0
+    got = {}
+    for r in runs.run_incremental_publish_since(spark, data_dir, since="1970-07-01T00:00:00Z").collect():
+        got[r.handle] = json.loads(r.value) if _parses(r.value) else r.value
+    assert got == want
+
+
+def _parses(v):
+    try:
+        json.loads(v)
+        return True
+    except (TypeError, ValueError):
+        return False
