@@ -131,6 +131,9 @@ def distinct_specimens(df: DataFrame, basis: str = config.SPECIMEN_BASIS, key: s
     if key not in cols:
         cols = [key] + list(cols)
     specimens = require_record_key(filter_specimens(df, basis), key).select(*cols)
+    if df.isStreaming:
+        # A stream remembers the ids it has published in its state store.
+        return specimens.dropDuplicates([key])
     if cols == [key]:
         return specimens.distinct()
     return distinct_rows_by_key(specimens, key)
