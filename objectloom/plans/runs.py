@@ -116,31 +116,38 @@ def staged(spark: SparkSession, data_dir: str, columns=("co", "es")) -> DataFram
 # ------------------------------------------------------ rows and objects
 
 def run_scan_occurrence_table(spark, data_dir):
+    """The occurrence table read by name from its catalog database, every row and column as stored."""
     return scan_table(spark, register_source(spark, data_dir), OCCURRENCE)
 
 
 def run_filter_specimens(spark, data_dir):
+    """``recordKey, basisOfRecord, datasetKey`` of rows whose basis of record is exactly PRESERVED_SPECIMEN."""
     return filter_specimens(occurrence(spark, data_dir)).select("recordKey", "basisOfRecord", "datasetKey")
 
 
 def run_project_occurrence(spark, data_dir):
+    """The 44 published columns of every row, ``order_`` as ``order``, ``eventDate`` as UTC text."""
     return project_occurrence(occurrence(spark, data_dir))
 
 
 def run_format_event_dates(spark, data_dir):
+    """``recordKey, event_ms, event_text``: each event date and its UTC text, rounded down."""
     return format_event_dates(occurrence(spark, data_dir))
 
 
 def run_encode_content(spark, data_dir):
+    """``recordKey, content``: each specimen's non-null published columns as a JSON object."""
     o = objects(spark, data_dir)
     return o.select("recordKey", content_json(F.col("content")).alias("content"))
 
 
 def run_assign_handles(spark, data_dir):
+    """``recordKey, id``: each specimen's handle, prefix slash record id."""
     return objects(spark, data_dir).select("recordKey", "id")
 
 
 def run_stamp_metadata(spark, data_dir):
+    """``recordKey`` and the load's creator, modifier, times and transaction id."""
     m = F.col("metadata")
     return objects(spark, data_dir).select(
         "recordKey",
@@ -151,48 +158,58 @@ def run_stamp_metadata(spark, data_dir):
 
 
 def run_encode_objects(spark, data_dir):
+    """``id, co``: each specimen's stored object JSON."""
     o = objects(spark, data_dir)
     return o.select("id", object_json(o).alias("co"))
 
 
 def run_duplicate_source_records(spark, data_dir):
+    """``recordKey, copies, identical`` for record ids found in more than one row."""
     return duplicate_records(occurrence(spark, data_dir))
 
 
 # ------------------------------------------------------- index documents
 
 def run_index_content_fields(spark, data_dir):
+    """``id, field, values``: one index field per non-null content value."""
     return idx.index_content_fields(objects(spark, data_dir))
 
 
 def run_index_system_fields(spark, data_dir):
+    """``id, field, values``: identity, time and marker fields of each document."""
     return idx.index_system_fields(objects(spark, data_dir))
 
 
 def run_index_sort_fields(spark, data_dir):
+    """``id, field, values``: sort twins cut to 1,024 characters."""
     return idx.index_sort_fields(objects(spark, data_dir))
 
 
 def run_index_catch_all(spark, data_dir):
+    """``id, all_values``: content values, then metadata values, of each document."""
     return idx.index_catch_all(objects(spark, data_dir))
 
 
 def run_index_documents(spark, data_dir):
+    """``id, es``: the full index document of each specimen object."""
     return idx.index_documents(objects(spark, data_dir))
 
 
 def run_index_field_census(spark, data_dir):
+    """``field, documents, max_chars`` over all specimen documents, to size an index mapping."""
     return idx.index_field_census(objects(spark, data_dir))
 
 
 # ------------------------------------------------------------ staging
 
 def run_generate_objects(spark, data_dir):
+    """``id, co, es``: the staged pairs, generated once and read back from the staging folder."""
     s = staged(spark, data_dir)
     return s.select(F.get_json_object("co", "$.id").alias("id"), "co", "es")
 
 
 def run_staged_round_trip(spark, data_dir):
+    """Staged pairs written to a new folder and read back by column name."""
     pairs = staged(spark, data_dir)
     path = new_work_dir(spark, "round-trip")
     staged_io.write_staged(pairs, path)
@@ -200,10 +217,12 @@ def run_staged_round_trip(spark, data_dir):
 
 
 def run_key_staged_documents(spark, data_dir):
+    """``doc_id, es``: the id of each staged index document."""
     return key_documents(staged(spark, data_dir, ("es",)))
 
 
 def run_key_staged_objects(spark, data_dir):
+    """``id, co``: the id of each staged object."""
     return key_objects(staged(spark, data_dir, ("co",)))
 
 
@@ -214,19 +233,23 @@ def _bulk_files(spark, data_dir):
 
 
 def run_bulk_index_entries(spark, data_dir):
+    """``doc_id, entry``: bulk index entries written as text files and read back."""
     return _bulk_files(spark, data_dir)
 
 
 def run_write_index_bulk_files(spark, data_dir):
+    """``doc_id, entry``: bulk files written to a new folder, read back per document."""
     return _bulk_files(spark, data_dir)
 
 
 def run_rebalance_documents(spark, data_dir, partitions: int = config.INDEX_WRITERS):
+    """``partition, documents``: staged documents spread over the index writers."""
     docs = staged(spark, data_dir, ("es",))
     return layout.partition_counts(layout.rebalance(docs, partitions), partitions)
 
 
 def run_index_staged_documents(spark, data_dir):
+    """``doc_id, source``: the index loaded from staged pairs, read back per id."""
     target = new_work_dir(spark, "index")
     jobs.load_index(spark, staged_path(spark, data_dir), target)
     return read_bulk_files(spark, target).select(
@@ -235,12 +258,14 @@ def run_index_staged_documents(spark, data_dir):
 
 
 def run_build_object_table(spark, data_dir, modulus: int = config.DEFAULT_MODULUS):
+    """``salt, row_key, id, co``: the salted object table loaded from staged pairs, read back."""
     target = new_work_dir(spark, "object-table")
     jobs.load_table(spark, staged_path(spark, data_dir), target, modulus=modulus)
     return read_object_table(spark, target, modulus).select("salt", "row_key", "id", "co")
 
 
 def run_bulk_load_occurrences(spark, data_dir):
+    """``id, row_key, in_index, in_table, same_stamp``: both stores after one staged load."""
     root = new_work_dir(spark, "bulk-load")
     db = register_source(spark, data_dir)
     index_target, table_target = os.path.join(root, "index"), os.path.join(root, "table")
@@ -257,15 +282,18 @@ def _handles(spark, data_dir):
 
 
 def run_assign_salts(spark, data_dir, modulus: int = config.DEFAULT_MODULUS):
+    """``id, salt``: each specimen handle's salt for modulus 3."""
     return _handles(spark, data_dir).select("id", salt_of(F.col("id"), modulus).alias("salt"))
 
 
 def run_salted_row_keys(spark, data_dir, modulus: int = config.DEFAULT_MODULUS):
+    """``id, salt, row_key``: each specimen handle's padded row key."""
     h = _handles(spark, data_dir).withColumn("salt", salt_of(F.col("id"), modulus))
     return h.select("id", "salt", padded_row_key(F.col("id"), modulus, F.col("salt")).alias("row_key"))
 
 
 def run_bulk_row_keys(spark, data_dir, modulus: int = config.DEFAULT_MODULUS):
+    """``id, bulk_key, padded_key, mismatch``: unpadded and padded keys side by side."""
     h = _handles(spark, data_dir).withColumn("salt", salt_of(F.col("id"), modulus))
     h = h.select(
         "id",
@@ -280,21 +308,25 @@ def _cells(spark, data_dir):
 
 
 def run_unsalt_row_keys(spark, data_dir):
+    """``row_key, handle``: every stored key with its salt removed."""
     return _cells(spark, data_dir).select("row_key", unsalt(F.col("row_key")).alias("handle"))
 
 
 def run_parse_row_key_salts(spark, data_dir):
+    """``row_key, salt, error``: the integer salt of every stored key, or ``bad_key``."""
     k = F.col("row_key")
     return _cells(spark, data_dir).select("row_key", key_salt(k).alias("salt"), key_salt_error(k).alias("error"))
 
 
 def run_approx_distinct_handles(spark, data_dir):
+    """``salt, distinct_estimate``: approximate distinct specimen handles per salt."""
     return jobs.approx_distinct_handles(occurrence(spark, data_dir))
 
 
 # ------------------------------------------------------------ store
 
 def run_list_handles(spark, data_dir):
+    """``handle``: every stored handle, read from row keys alone."""
     return list_handles(_cells(spark, data_dir).select("row_key"))
 
 
@@ -318,12 +350,14 @@ def unparseable_count(spark, data_dir) -> int:
 
 
 def run_decode_objects(spark, data_dir):
+    """Every stored value parsed into object columns, ``parsed`` false for invalid JSON."""
     return decode_objects(_cells(spark, data_dir).select("row_key", "value")).select(
         "row_key", "parsed", "id", "type", "content", "created_by", "created_on", "modified_by", "modified_on", "txn_id"
     )
 
 
 def run_partition_by_salt(spark, data_dir, modulus: int = config.DEFAULT_MODULUS):
+    """``row_key, salt, partition``: stored rows routed to the partition of their salt."""
     c = _cells(spark, data_dir).select("row_key", key_salt(F.col("row_key")).alias("salt"))
     parted = layout.partition_by_salt(c, modulus)
     return parted.select("row_key", "salt", F.spark_partition_id().alias("partition"))
@@ -343,19 +377,23 @@ def run_sort_by_row_key(spark, data_dir, modulus: int = config.DEFAULT_MODULUS):
 
 
 def run_salt_balance(spark, data_dir):
+    """``salt, type, objects, share``: stored objects per salt and type."""
     return jobs.salt_balance(_cells(spark, data_dir))
 
 
 def run_region_split_points(spark, data_dir, regions: int = 12):
+    """``ordinal, split_key``: row keys splitting the store into 12 equal regions."""
     return layout.split_points(_cells(spark, data_dir).select("row_key"), regions)
 
 
 def run_validate_stored_objects(spark, data_dir):
+    """``row_key, valid, errors``: every stored object checked against its type."""
     sch = schemas(spark, data_dir)
     return stored_object_validity(_cells(spark, data_dir).select("row_key", "value"), sch).select("row_key", "valid", "errors")
 
 
 def run_reconcile_store_with_source(spark, data_dir):
+    """``handle, recordKey, status``: missing, orphan, stale or current."""
     return jobs.reconcile(store(spark, data_dir), occurrence(spark, data_dir))
 
 
@@ -374,14 +412,17 @@ def _commit(spark, base: DataFrame, delta: DataFrame, name: str, root: str | Non
 
 
 def run_get_objects(spark, data_dir):
+    """``request_id, handle, value``: the stored object of each get request."""
     return rq.get_objects(store(spark, data_dir), _ops(spark, data_dir, "get"))
 
 
 def run_objects_exist(spark, data_dir):
+    """``request_id, handle, present`` for each exists request."""
     return rq.objects_exist(store(spark, data_dir), _ops(spark, data_dir, "exists"))
 
 
 def run_create_objects(spark, data_dir):
+    """``request_id, handle, outcome`` of the create requests; the store delta is written."""
     st = store(spark, data_dir)
     out = rq.create_objects(st, _ops(spark, data_dir, "create")).checkpoint(eager=True)
     _commit(spark, st, rq.create_delta(out), "create")
@@ -389,6 +430,7 @@ def run_create_objects(spark, data_dir):
 
 
 def run_update_objects(spark, data_dir):
+    """``request_id, handle, outcome, final`` of the update requests; the store delta is written."""
     st = store(spark, data_dir)
     out = rq.update_objects(st, _ops(spark, data_dir, "update")).checkpoint(eager=True)
     _commit(spark, st, rq.update_delta(out), "update")
@@ -396,6 +438,7 @@ def run_update_objects(spark, data_dir):
 
 
 def run_delete_objects(spark, data_dir):
+    """``request_id, handle, outcome`` of the delete requests; the store delta is written."""
     st = store(spark, data_dir)
     out = rq.delete_objects(st, _ops(spark, data_dir, "delete")).checkpoint(eager=True)
     _commit(spark, st, rq.delete_delta(out), "delete")
@@ -403,6 +446,7 @@ def run_delete_objects(spark, data_dir):
 
 
 def run_merge_objects(spark, data_dir):
+    """``handle, value``: the store after bulk-loading the create and update bodies."""
     r = requests(spark, data_dir).where(F.col("op").isin("create", "update"))
     return _commit(spark, store(spark, data_dir), rq.merge_delta(r), "merge").select("handle", "value")
 
@@ -413,10 +457,12 @@ def _sequenced(spark, data_dir):
 
 
 def run_request_outcomes(spark, data_dir):
+    """``request_id, seq, handle, op, outcome`` of the whole batch applied in seq order."""
     return _sequenced(spark, data_dir).select("request_id", "seq", "handle", "op", "outcome")
 
 
 def run_apply_object_requests(spark, data_dir):
+    """``row_key, handle, value``: the store after the whole batch; rejections are written."""
     seqd = _sequenced(spark, data_dir)
     seqd = seqd.checkpoint(eager=True)
     root = new_work_dir(spark, "apply")
@@ -425,6 +471,7 @@ def run_apply_object_requests(spark, data_dir):
 
 
 def run_reload_occurrences_merge(spark, data_dir):
+    """``row_key, handle, value``: the store with every specimen's new object loaded over it."""
     return _commit(spark, store(spark, data_dir), jobs.reload_delta(occurrence(spark, data_dir)), "reload")
 
 
@@ -432,6 +479,7 @@ DEFAULT_SINCE = "2026-01-01T00:00:00Z"
 
 
 def run_incremental_publish_since(spark, data_dir, since: str = DEFAULT_SINCE):
+    """``handle, value``: the store with specimens changed after ``since`` merged in."""
     occ = occurrence(spark, data_dir)
     root = new_work_dir(spark, "incremental")
     changed = jobs.changed_since(occ, since)
@@ -450,10 +498,12 @@ def _archives(spark, data_dir):
 
 
 def run_read_archive_records(spark, data_dir):
+    """``archive_id, line_no, record_id, term, value`` of every archive core record."""
     return read_archive_records(*_archives(spark, data_dir))
 
 
 def run_archive_handle_conflicts(spark, data_dir):
+    """``handle, records, archives`` for handles two or more core records would create."""
     return handle_conflicts(core_records(*_archives(spark, data_dir)))
 
 
@@ -466,10 +516,12 @@ def _archive_validation(spark, data_dir, type_name=config.OBJECT_TYPE):
 
 
 def run_validate_archive_objects(spark, data_dir):
+    """``archive_id, line_no, handle, valid, errors`` of each archive record's object."""
     return _archive_validation(spark, data_dir).select("archive_id", "line_no", "handle", "valid", "errors")
 
 
 def run_export_archive_as_objects(spark, data_dir, stamp: LoadStamp = LoadStamp()):
+    """``archive_id, line_no, handle, co, valid, errors``: archive records as full objects."""
     v = _archive_validation(spark, data_dir)
     o = v.select(
         "archive_id", "line_no", F.col("handle").alias("id"), F.lit(config.OBJECT_TYPE).alias("type"), "content",
@@ -484,6 +536,7 @@ def run_export_archive_as_objects(spark, data_dir, stamp: LoadStamp = LoadStamp(
 
 
 def run_import_archives(spark, data_dir):
+    """``handle, archive_id, line_no, outcome`` of importing every archive core record."""
     meta, lines = _archives(spark, data_dir)
     sch = schemas(spark, data_dir)[config.OBJECT_TYPE]
     root = new_work_dir(spark, "import")
@@ -497,6 +550,7 @@ def run_import_archives(spark, data_dir):
 # ------------------------------------------------------- validation
 
 def run_validate_occurrence_objects(spark, data_dir, type_name: str = config.OBJECT_TYPE):
+    """``id, valid, errors``: valid objects staged, invalid ones quarantined."""
     sch = schemas(spark, data_dir)[type_name]
     root = new_work_dir(spark, "validated")
     out = jobs.publish_valid(occurrence(spark, data_dir), sch, os.path.join(root, "staged"), os.path.join(root, "quarantine"))
@@ -504,6 +558,7 @@ def run_validate_occurrence_objects(spark, data_dir, type_name: str = config.OBJ
 
 
 def run_dataset_publication_report(spark, data_dir):
+    """``datasetKey, specimens, invalid`` per dataset."""
     sch = schemas(spark, data_dir)[config.OBJECT_TYPE]
     return jobs.dataset_report(jobs.specimen_validation(occurrence(spark, data_dir), sch))
 
@@ -518,6 +573,7 @@ def _stream_of(spark, data_dir, table):
 
 
 def run_stream_occurrence_publish(spark, data_dir):
+    """``id, co, es``: pairs published by the streaming job over the occurrence files."""
     from objectloom.streaming.publish import published, start_publish
 
     root = new_work_dir(spark, "stream-publish")
@@ -538,6 +594,7 @@ def _request_sync(spark, data_dir, with_index):
 
 
 def run_stream_object_requests(spark, data_dir):
+    """``row_key, handle, value``: the store kept current by the streamed requests."""
     from objectloom.streaming.requests import current_store
 
     base, root = _request_sync(spark, data_dir, False)
@@ -545,6 +602,7 @@ def run_stream_object_requests(spark, data_dir):
 
 
 def run_stream_index_sync(spark, data_dir):
+    """``doc_id, es``: the index kept in step with the streamed requests."""
     from objectloom.streaming.requests import current_index
 
     _, root = _request_sync(spark, data_dir, True)
