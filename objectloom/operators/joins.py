@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_HANDLES = 500_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_HANDLES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counted, up to the bound)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_HANDLES) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def batch_handles(batch: DataFrame, max_rows: int = MAX_BROADCAST_HANDLES) -> DataFrame:
@@ -49,7 +53,10 @@ def one_row_per_key(df: DataFrame, key: str, pick: str, max_repeated: int = MAX_
     repeated = (
         df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
     )
-    repeated = bounded_broadcast(repeated, max_repeated)
+    if not fits_broadcast(repeated, max_repeated):
+        # Too many repeated keys to broadcast: one aggregation over the rows.
+        return df.groupBy(key).agg(F.max(pick).alias(pick))
+    repeated = F.broadcast(repeated)
     unique = df.join(repeated, key, "left_anti")
     winners = df.join(repeated, key, "left_semi").groupBy(key).agg(F.max(pick).alias(pick))
     return unique.select(key, pick).unionByName(winners)

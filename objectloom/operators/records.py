@@ -95,7 +95,7 @@ def require_record_key(df: DataFrame, key: str = config.RECORD_KEY) -> DataFrame
     return df.withColumn(key, guarded)
 
 
-def distinct_rows_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
+def distinct_rows_by_key(df: DataFrame, key: str | list[str], max_repeated: int | None = None) -> DataFrame:
     """One row per ``key`` (a column or list of columns) of a table whose
     rows sharing a key are copies.
 
@@ -105,13 +105,16 @@ def distinct_rows_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     rows; only the rows of repeated keys go through a hash distinct, which
     collapses copies map-side, so a key copied a great many times is reduced
     in every task before anything moves. When the repeated keys are too
-    many to broadcast, the same plan runs with shuffle joins.
+    many to broadcast, one hash distinct over all rows is used instead.
     """
-    from objectloom.operators.joins import bounded_broadcast
+    from objectloom.operators.joins import MAX_BROADCAST_HANDLES, fits_broadcast
 
     keys = [key] if isinstance(key, str) else list(key)
     repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
-    repeated = bounded_broadcast(repeated)
+    if not fits_broadcast(repeated, max_repeated or MAX_BROADCAST_HANDLES):
+        # Too many repeated keys to broadcast: one hash distinct over the rows.
+        return df.distinct()
+    repeated = F.broadcast(repeated)
     unique = df.join(repeated, keys, "left_anti")
     copies = df.join(repeated, keys, "left_semi").distinct()
     return unique.unionByName(copies)

@@ -142,3 +142,14 @@ def test_literal_lookup_prunes_to_keys(spark, scratch):
     assert "In(row_key" in plan
     got = {r.handle: r.value for r in out.collect()}
     assert json.loads(got["p/7"])["id"] == "p/7" and json.loads(got["p/70"])["id"] == "p/70" and got["nope"] is None
+
+
+def test_dedupe_fallbacks_when_repeats_are_many(spark):
+    from objectloom.operators.joins import one_row_per_key
+    from objectloom.operators.records import distinct_rows_by_key
+
+    df = spark.createDataFrame([(i % 3, f"v{i % 3}") for i in range(30)] + [(9, "x")], "k long, v string")
+    want = [(0, "v0"), (1, "v1"), (2, "v2"), (9, "x")]
+    assert sorted(tuple(r) for r in distinct_rows_by_key(df, "k").collect()) == want
+    assert sorted(tuple(r) for r in distinct_rows_by_key(df, "k", max_repeated=1).collect()) == want
+    assert sorted(tuple(r) for r in one_row_per_key(df, "k", "v", max_repeated=1).collect()) == [(0, "v0"), (1, "v1"), (2, "v2"), (9, "x")]
