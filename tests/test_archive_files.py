@@ -72,3 +72,29 @@ def test_zipped_archives(spark, scratch):
     assert got[("b.zip", 1, "scientificName")] == ("p1", "Pinus, sp.")
     assert got[("b.zip", 2, "scientificName")] == ("p2", 'Say "hi"')
     assert {k[:2] for k in got} == {("a.zip", 2), ("a.zip", 3), ("a.zip", 5), ("b.zip", 1), ("b.zip", 2)}
+
+
+def test_import_from_zips(spark, scratch):
+    import json
+
+    from objectloom.operators.validate import ObjectSchema
+    from objectloom.plans.jobs import import_archive_files, import_delta
+
+    folder = os.path.join(scratch, "inbox")
+    os.makedirs(folder)
+    long_name = "x" * 513
+    make_zip(os.path.join(folder, "a.zip"), {
+        "meta.xml": META_TAB,
+        "occurrence.txt": f"occurrenceID\tscientificName\nr1\tQuercus robur\nr2\t{long_name}\nr1\tQuercus again\nr3\tAbies alba\n",
+    })
+    schema = ObjectSchema.parse('{"type": "object", "required": ["scientificName"], '
+                                '"properties": {"scientificName": {"type": "string", "maxLength": 512}}}')
+    # the store already holds test/r3
+    store = spark.createDataFrame([("0:test/r3", "test/r3", '{"id":"test/r3"}')], "row_key string, handle string, value string")
+    outcomes = import_archive_files(spark, folder, store, schema).cache()
+    got = {(r.handle, r.line_no): r.outcome for r in outcomes.collect()}
+    assert got == {("test/r1", 2): "created", ("test/r2", 3): "invalid", ("test/r1", 4): "conflict", ("test/r3", 5): "conflict"}
+    created = {r.handle: json.loads(r.value) for r in import_delta(outcomes).collect()}
+    assert list(created) == ["test/r1"]
+    assert created["test/r1"]["content"] == {"scientificName": "Quercus robur"}
+    assert created["test/r1"]["metadata"]["createdBy"] == "admin"
