@@ -204,3 +204,17 @@ def _parses(v):
         return True
     except (TypeError, ValueError):
         return False
+
+
+def test_specimen_validation_and_dataset_report(spark, data_dir):
+    want, per_dataset = {}, defaultdict(lambda: [0, 0])
+    for k, r in specimens(data_dir).items():
+        name = r["scientificName"]
+        errors = ["required:scientificName"] if name is None else (["maxLength:scientificName"] if len(name) > 512 else [])
+        want[PREFIX + str(k)] = (not errors, errors)
+        per_dataset[r["datasetKey"]][0] += 1
+        per_dataset[r["datasetKey"]][1] += 1 if errors else 0
+    got = {r.id: (r.valid, list(r.errors)) for r in runs.run_validate_occurrence_objects(spark, data_dir).collect()}
+    assert got == want
+    report = {r.datasetKey: [r.specimens, r.invalid] for r in runs.run_dataset_publication_report(spark, data_dir).collect()}
+    assert report == dict(per_dataset)
