@@ -25,6 +25,8 @@ PLACES = 1 << 15
 UNKNOWN = "und"
 # Texts scored by one matrix product.
 BATCH = 128
+# Texts to learn from at most, whatever the number of languages.
+MOST_SAMPLES = 20_000
 
 
 @functools.cache
@@ -99,11 +101,12 @@ def train(rows: np.ndarray, labels: list[str], landmarks: int = 400, ridge: floa
 
 
 def sample(labelled: DataFrame, per_language: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """Up to ``per_language`` texts of each language, chosen by hash of the id."""
+    """Up to ``per_language`` texts of each language, chosen by hash of the id; at most ``MOST_SAMPLES`` in all."""
     order = Window.partitionBy("lang").orderBy("h", "id")
     ids = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("h"))
     chosen = ids.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-    return labelled.join(chosen.select(F.col("id").alias(id_col)).distinct(), id_col, "left_semi").select(text_col, lang_col)
+    chosen = chosen.orderBy("n", "h", "id").limit(MOST_SAMPLES).select(F.col("id").alias(id_col))
+    return labelled.join(F.broadcast(chosen), id_col, "left_semi").select(text_col, lang_col)
 
 
 def fit(labelled: DataFrame, per_language: int = 500, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:

@@ -189,7 +189,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame, per_class: int = 5_000, id_col
     order = Window.partitionBy("quality").orderBy(F.xxhash64(id_col), id_col)
     usable = labels.where(F.col("quality").isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, "quality").distinct()
     chosen = usable.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_class).drop("n")
-    known = text_statistics(docs.select(id_col, text_col).join(chosen, id_col), text_col).where(~base_failed())
+    sample = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)  # at most 2 * per_class ids
+    known = text_statistics(sample, text_col).where(~base_failed())
     found = sorted(known.select("quality", *FEATURES, F.xxhash64(id_col).alias("h")).collect(), key=lambda r: r["h"])
     rows = {f: np.array([r[f] for r in found], float) for f in FEATURES}
     return learn_rules(rows, np.array([r["quality"] == 0 for r in found], bool))
