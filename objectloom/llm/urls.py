@@ -9,8 +9,9 @@ few small filters inside a plain expression, without a join.
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,12 +140,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url
     """
     if len(rules) > MOST_RULES:
         raise ValueError(f"{len(rules)} rules; at most {MOST_RULES} fit the filters sent to every task")
-    spark = pages.sparkSession
     parts = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     keys = candidate_keys(F.col("host"), F.col("path"), sorted({len(r.path) for r in rules}) or [0])
     # A url's key may name a longer host or a longer path; only keys that occur matter.
     universe = parts.select(F.explode(keys).alias("key")).distinct()
-    table = spark.createDataFrame([(r.key, r.verdict) for r in rules], "key string, verdict string")
+    listed = F.from_json(F.lit(json.dumps([asdict(r) | {"key": r.key} for r in rules])), "array<struct<key:string,verdict:string>>")
+    table = pages.sparkSession.range(1).select(F.inline(listed))
     universe = saved(universe, "url_keys")
     named = build_cascade(universe, table.select("key"))
     blocked = build_cascade(universe.join(table, "key", "left_semi"), table.where("verdict = 'block'").select("key"))
