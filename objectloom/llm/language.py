@@ -125,7 +125,8 @@ def fit(labelled: DataFrame, per_language: int = 500, id_col: str = "doc_id", te
         return None
     chosen.sort(key=lambda r: (r["lang"], bytes(r["bits"])))
     rows = np.stack([np.unpackbits(np.frombuffer(r["bits"], np.uint8)) for r in chosen]).astype(np.float32)
-    return train(rows / np.sqrt(rows.sum(1, keepdims=True)), [r["lang"] for r in chosen])
+    rows /= np.sqrt(rows.sum(1, keepdims=True))
+    return train(rows, [r["lang"] for r in chosen])
 
 
 def predict(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
