@@ -10,7 +10,6 @@ from objectloom.functions.keys import (
     unpadded_row_key,
     unsalt,
 )
-from objectloom.functions.text import number_text
 
 __all__ = [
     "epoch_ms_to_compact",
@@ -23,5 +22,4 @@ __all__ = [
     "salt_width",
     "unpadded_row_key",
     "unsalt",
-    "number_text",
 ]

@@ -2,30 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType
 
+def plain_decimal_sql(text: str) -> str:
+    """SQL that writes a number given as ``5.0E-4`` in plain decimals, ``0.0005``.
 
-def double_text(x: Column) -> Column:
-    """Shortest round-trip decimal text of a double, without an exponent
-    for the magnitudes coordinates take.
-
-    Spark prints doubles below 1e-3 in scientific form (``5.0E-4``); those are
-    rewritten as plain decimals (``0.0005``) so the text reads the same as in
-    the JSON content.
+    ``text`` is SQL for the number's shortest exact text. Its digits are moved,
+    not computed anew, so none gets lost.
     """
-    plain = F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,20)").cast("string"), "0+$", ""),
-        "\\.$",
-        ".0",
-    )
-    small = (F.abs(x) < F.lit(1e-3)) & (x != F.lit(0.0))
-    return F.when(small, plain).otherwise(x.cast("string"))
-
-
-def number_text(x: Column, data_type: DataType) -> Column:
-    """Text of a scalar column value: numbers in JSON form, text verbatim."""
-    if isinstance(data_type, (DoubleType, FloatType)):
-        return double_text(x.cast("double"))
-    return x.cast("string")
+    zeros = f"repeat('0', -CAST(substring_index({text}, 'E', -1) AS INT) - 1)"
+    digits = f"trim(TRAILING '0' FROM translate(substring_index({text}, 'E', 1), '-.', ''))"
+    return f"concat(CASE WHEN {text} LIKE '-%' THEN '-0.' ELSE '0.' END, {zeros}, {digits})"

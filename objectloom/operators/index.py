@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from objectloom import config
 from objectloom.functions.dates import epoch_ms_to_compact
+from objectloom.functions.text import plain_decimal_sql
 
 _JSON_OPTS = {"ignoreNullFields": "true"}
 CATCH_ALL = "internal.all"
@@ -109,9 +110,8 @@ def text_sql(ref: str, data_type) -> str:
 
     if isinstance(data_type, (DoubleType, FloatType)):
         x = f"CAST({ref} AS DOUBLE)"
-        plain = (f"regexp_replace(regexp_replace(CAST(CAST({x} AS DECIMAL(38,20)) AS STRING), '0+$', ''), "
-                 r"'\\.$', '.0')")
-        return f"CASE WHEN abs({x}) < 0.001 AND {x} != 0 THEN {plain} ELSE CAST({x} AS STRING) END"
+        text = f"CAST({x} AS STRING)"
+        return f"CASE WHEN abs({x}) < 0.001 AND {x} != 0 THEN {plain_decimal_sql(text)} ELSE {text} END"
     if isinstance(data_type, StringType):
         return ref
     return f"CAST({ref} AS STRING)"
@@ -275,9 +275,12 @@ def documents_from_json(
     """The ``es`` document of an object whose content is JSON text.
 
     Content keys and values come from a string map of the JSON object:
-    strings verbatim, numbers as their JSON text, nested values as JSON.
+    strings verbatim, numbers as their JSON text in plain decimals (as in
+    ``text_sql``; so is a string that reads like ``5.0E-4``), nested values as JSON.
     """
     m = F.map_filter(F.from_json(content_text, "map<string,string>"), lambda k, v: v.isNotNull())
+    plain = f"CASE WHEN v RLIKE '^-?[0-9][.][0-9]+E-[0-9]+$' THEN {plain_decimal_sql('v')} ELSE v END"
+    m = F.call_function("transform_values", m, F.expr(f"(k, v) -> {plain}"))
     m = F.coalesce(m, F.create_map().cast("map<string,string>"))
     content_map = F.transform_values(F.transform_keys(m, lambda k, v: F.concat(F.lit("/"), k)), lambda k, v: F.array(v))
     sort_content = F.transform_values(

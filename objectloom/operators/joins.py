@@ -55,7 +55,9 @@ def one_row_per_key(df: DataFrame, key: str, pick: str, max_repeated: int = MAX_
     )
     if not fits_broadcast(repeated, max_repeated):
         # Too many repeated keys to broadcast: one aggregation over the rows.
-        return df.groupBy(key).agg(F.max(pick).alias(pick))
+        # Rows without a key are all kept, as they are below.
+        keyed = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(pick).alias(pick))
+        return keyed.unionByName(df.where(F.col(key).isNull()).select(key, pick))
     repeated = F.broadcast(repeated)
     unique = df.join(repeated, key, "left_anti")
     winners = df.join(repeated, key, "left_semi").groupBy(key).agg(F.max(pick).alias(pick))

@@ -52,21 +52,20 @@ def default_chunks(requests: DataFrame) -> int:
 
 
 def seq_chunks(requests: DataFrame, chunks: int, seq_col: str = "seq") -> Column:
-    """Chunk number of each request: which of ``chunks`` equal-width ranges
-    of ``seq`` it falls in.
+    """Chunk number of each request: which of ``chunks`` ranges of ``seq`` it
+    falls in.
 
-    Only the smallest and largest ``seq`` reach the driver. The bucket is a
-    non-decreasing function of ``seq``, which is all the two-level scan
-    needs; a handle's requests spread over as many chunks as the span of
-    request order they cover.
+    Ranges hold about equally many requests whatever the gaps in ``seq``; only
+    their bounds reach the driver. The chunk is a non-decreasing function of
+    ``seq``, which is all the two-level scan needs.
     """
     if chunks <= 1:
         return F.lit(0)
-    lo, hi = requests.agg(F.min(seq_col), F.max(seq_col)).first()
-    if lo is None or lo == hi:
+    shares = [i / chunks for i in range(1, chunks)]
+    bounds = sorted(set(requests.agg(F.percentile_approx(seq_col, shares)).first()[0] or []))
+    if not bounds:
         return F.lit(0)
-    width = (hi - lo + 1) / chunks
-    return F.floor((F.col(seq_col) - F.lit(lo)).cast("double") / F.lit(width)).cast("int")
+    return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b < F.col(seq_col)))
 
 
 def sequence_requests(store_handles: DataFrame, requests: DataFrame, chunks: int | None = None) -> DataFrame:
@@ -152,10 +151,10 @@ def requests_of(requests: DataFrame, op: str) -> DataFrame:
     return requests.where(F.col("op") == op)
 
 
-def get_objects(store: DataFrame, gets: DataFrame, modulus: int | None = config.DEFAULT_MODULUS) -> DataFrame:
+def get_objects(store: DataFrame, gets: DataFrame, modulus: int | None = None) -> DataFrame:
     """``request_id, handle, value`` for each get; null when absent.
 
-    With a ``modulus`` the store is first restricted to the salts the
+    With the ``modulus`` that the store was written with, it is first restricted to the salts the
     requested handles fall in: a partition filter on a salted table and a
     pushed key-prefix filter on a dump. Only those few salts reach the
     driver.

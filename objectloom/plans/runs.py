@@ -27,10 +27,12 @@ from objectloom.operators.objects import (
     content_json,
     decode_objects,
     decoded_columns,
-    with_parsed,
+    handle_of,
     key_documents,
     key_objects,
+    metadata_struct,
     object_json,
+    with_parsed,
 )
 from objectloom.operators.records import (
     distinct_specimens,
@@ -95,18 +97,11 @@ def register_source(spark: SparkSession, data_dir: str) -> str:
     return db
 
 
-_STAGED: dict[tuple[str, str], str] = {}
-
-
 def staged_path(spark: SparkSession, data_dir: str) -> str:
-    """Staged pairs of the folder's occurrence table, generated once per
-    application and reused by every load that reads them."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    if key not in _STAGED:
-        path = new_work_dir(spark, "staged")
-        jobs.generate(spark, register_source(spark, data_dir), OCCURRENCE, path)
-        _STAGED[key] = path
-    return _STAGED[key]
+    """Freshly staged pairs of the folder's occurrence table."""
+    path = new_work_dir(spark, "staged")
+    jobs.generate(spark, register_source(spark, data_dir), OCCURRENCE, path)
+    return path
 
 
 def staged(spark: SparkSession, data_dir: str, columns=("co", "es")) -> DataFrame:
@@ -143,13 +138,15 @@ def run_encode_content(spark, data_dir):
 
 def run_assign_handles(spark, data_dir):
     """``recordKey, id``: each specimen's handle, prefix slash record id."""
-    return objects(spark, data_dir).select("recordKey", "id")
+    keys = distinct_specimens(occurrence(spark, data_dir), columns=["recordKey"])
+    return keys.select("recordKey", handle_of(config.HANDLE_PREFIX, F.col("recordKey")).alias("id"))
 
 
 def run_stamp_metadata(spark, data_dir):
     """``recordKey`` and the load's creator, modifier, times and transaction id."""
     m = F.col("metadata")
-    return objects(spark, data_dir).select(
+    keys = distinct_specimens(occurrence(spark, data_dir), columns=["recordKey"])
+    return keys.select("recordKey", metadata_struct(LoadStamp()).alias("metadata")).select(
         "recordKey",
         m.createdBy.alias("created_by"), m.createdOn.alias("created_on"),
         m.modifiedBy.alias("modified_by"), m.modifiedOn.alias("modified_on"),
@@ -569,7 +566,7 @@ def _stream_of(spark, data_dir, table):
     from objectloom.streaming.sources import file_stream
 
     schema = read_table(spark, data_dir, table).schema
-    return file_stream(spark, data_dir, schema, f"{table}.parquet", max_files_per_trigger=1)
+    return file_stream(spark, table_path(data_dir, table), schema, max_files_per_trigger=1)
 
 
 def run_stream_occurrence_publish(spark, data_dir):

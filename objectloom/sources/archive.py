@@ -5,11 +5,11 @@ delimiter, quote character, header lines, id column and declared fields. The
 archive's text (``archive_lines``) holds one row per line of every file.
 
 Core lines are split with a regular expression built from the archive's own
-delimiter and quote character: a delimiter splits only where an even number
-of quote characters follows, so delimiters inside quoted fields stay.
-Wrapped fields are then unwrapped and doubled quotes collapse to one. All of
-it is built-in expressions, so lines of one archive spread over as many
-tasks as the archive needs.
+delimiter and quote character. A field that starts with a quote and whose
+closing quote stands before a delimiter or the end is read as a whole, with
+delimiters inside it, and unwrapped; any other quote is plain text. All of it
+is built-in expressions, so lines of one archive spread over as many tasks as
+the archive needs.
 """
 
 from __future__ import annotations
@@ -28,26 +28,20 @@ def _regex_literal(c: Column) -> Column:
     return F.concat(F.lit("\\Q"), c, F.lit("\\E"))
 
 
-def _class_escaped(c: Column) -> Column:
-    return F.regexp_replace(c, "([\\\\\\]\\[\\^\\-])", "\\\\$1")
-
-
-def split_pattern(sep: Column, quote: Column) -> Column:
-    """Regex that matches a delimiter lying outside quoted fields."""
-    q = _regex_literal(quote)
-    qc = _class_escaped(quote)
-    not_q = F.concat(F.lit("[^"), qc, F.lit("]*"))
-    outside = F.concat(
-        F.lit("(?=(?:"), not_q, q, not_q, q, F.lit(")*"), not_q, F.lit("$)")
-    )
-    return F.concat(_regex_literal(sep), outside)
+def field_pattern(sep: Column, quote: Column) -> Column:
+    """Regex of one field after its delimiter. Its loops give nothing back, so
+    it takes linear time and no stack, however many fields or quotes a line has."""
+    s, q = _regex_literal(sep), _regex_literal(quote)
+    inside = F.concat(F.lit("(?:(?!"), q, F.lit(").)*+"))
+    wrapped = F.concat(q, inside, F.lit("(?:"), q, q, inside, F.lit(")*+"), q, F.lit("(?="), s, F.lit("|\\z)"))
+    return F.concat(F.lit("(?s)"), s, F.lit("("), wrapped, F.lit("|(?:(?!"), s, F.lit(").)*+)"))
 
 
 def split_line(line: Column, sep: Column, quote: Column) -> Column:
     """Fields of one delimited line, quoted fields unwrapped."""
     quoted = F.coalesce(quote, F.lit("")) != ""
     plain = F.split(line, _regex_literal(sep), -1)
-    with_quotes = F.split(line, split_pattern(sep, quote), -1)
+    with_quotes = F.regexp_extract_all(F.concat(sep, line), field_pattern(sep, quote), F.lit(1))
 
     def unwrap(f: Column) -> Column:
         wrapped = (F.length(f) >= 2) & f.startswith(quote) & f.endswith(quote)
@@ -66,26 +60,15 @@ def core_records(meta: DataFrame, lines: DataFrame) -> DataFrame:
     """``archive_id, line_no, record_id, fields, values`` and descriptor
     columns, one row per core record.
 
-    Only each archive's core file is read; header lines and empty lines are
-    skipped; a line that appears twice counts once.
+    Only lines of core files are used; header lines and empty lines are skipped.
     """
     m = meta.select(
         "archive_id", "core_file", "fields_terminated_by", "fields_enclosed_by",
         "ignore_header_lines", "id_index", "fields", "received_at",
     )
-    # A line stored twice under the same archive, file and number is a copy;
-    # only such copies are shuffled to keep one, other lines stream through.
-    from objectloom.operators.records import distinct_rows_by_key
-
-    distinct_lines = distinct_rows_by_key(
-        lines.select("archive_id", "file_name", "line_no", "line"), ["archive_id", "file_name", "line_no"]
-    )
-    joined = distinct_lines.join(_meta_side(m), "archive_id")
-    core = joined.where(
-        (F.col("file_name") == F.col("core_file"))
-        & (F.col("line_no") > F.coalesce(F.col("ignore_header_lines"), F.lit(0)))
-        & (F.col("line") != "")
-    )
+    named = lines.select("archive_id", F.col("file_name").alias("core_file"), "line_no", "line").where(F.col("line") != "")
+    core = named.join(_meta_side(m), ["archive_id", "core_file"])
+    core = core.where(F.col("line_no") > F.coalesce(F.col("ignore_header_lines"), F.lit(0)))
     values = split_line(F.col("line"), F.col("fields_terminated_by"), F.col("fields_enclosed_by"))
     core = core.withColumn("values", values)
     return core.withColumn("record_id", F.get(F.col("values"), F.col("id_index")))

@@ -55,13 +55,15 @@ def documents_of_store(store: DataFrame) -> DataFrame:
     """``doc_id, es`` of every stored object that parses as a JSON object,
     indexed at its own modification time."""
     d = decoded_columns()
-    rows = with_parsed(store, "value").select(F.col("handle"), *[c.alias(n) for n, c in d.items()])
+    # Content as it is written: a parsed value would turn -33.0 into -33.
+    text = F.get_json_object("value", "$.content").alias("content_text")
+    rows = with_parsed(store, "value").select(F.col("handle"), text, *[c.alias(n) for n, c in d.items()])
     meta = {
         "createdBy": F.col("created_by"), "createdOn": F.col("created_on"),
         "modifiedBy": F.col("modified_by"), "modifiedOn": F.col("modified_on"), "txnId": F.col("txn_id"),
     }
     assert set(meta) == set(METADATA_KEYS)
-    es = documents_from_json(F.col("id"), F.col("type"), F.col("content"), meta, F.col("modified_on"))
+    es = documents_from_json(F.col("id"), F.col("type"), F.col("content_text"), meta, F.col("modified_on"))
     return rows.where(F.col("parsed")).select(F.col("handle").alias("doc_id"), es.alias("es"))
 
 

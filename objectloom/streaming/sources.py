@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, name_glob: str | None = None,
                 max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Stream the files of ``folder`` (only those matching ``name_glob``).
+    """Stream the files of ``folder``, or one file (only those matching ``name_glob``).
 
     New files are picked up as they land; each file is read once, and the
     progress is kept in the query's checkpoint.
@@ -18,4 +18,5 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, name_glob:
         r = r.option("pathGlobFilter", name_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.load(folder)
+    # A stream takes a single file only from a pattern; this one matches just the path itself.
+    return r.load(f"{folder[:-1]}[{folder[-1]}]")

@@ -7,7 +7,9 @@ import datetime
 
 import pytest
 
-from objectloom.sources.archive import core_records, handle_conflicts, read_archive_records
+from pyspark.sql import functions as F
+
+from objectloom.sources.archive import core_records, handle_conflicts, read_archive_records, split_line
 
 DWC = "http://rs.tdwg.org/dwc/terms/"
 META = (
@@ -91,3 +93,12 @@ def test_split_inverts_csv_writer(spark):
         assert got == rows
 
     check()
+
+
+def test_only_wrapped_fields_are_quoted(spark):
+    """Made-up lines: stray quotes, separators in quotes, and very many quoted fields."""
+    many = ",".join(['"a""b,c"'] * 10_000)
+    lines = {'x,5" b,c': ["x", '5" b', "c"], '"a,b",c': ["a,b", "c"], '"a" b,"c': ['"a" b', '"c'], ",,": ["", "", ""], many: ['a"b,c'] * 10_000}
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    found = df.select("i", split_line(F.col("line"), F.lit(","), F.lit('"')).alias("v")).orderBy("i").collect()
+    assert [r["v"] for r in found] == list(lines.values())

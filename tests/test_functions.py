@@ -3,6 +3,7 @@
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from objectloom.functions import (
     epoch_ms_to_compact,
@@ -15,7 +16,7 @@ from objectloom.functions import (
     unpadded_row_key,
     unsalt,
 )
-from objectloom.functions.text import double_text
+from objectloom.operators.index import text_sql
 
 
 def jvm_hash28(s: str) -> int:
@@ -122,8 +123,9 @@ def test_dates_ignore_session_zone(spark, zone):
     assert [tuple(r) for r in got] == [(d[1], d[2]) for d in DATES]
 
 
-def test_double_text(spark):
-    vals = [0.0005, 0.0001, -0.0003, 0.0, 46.2103, -33.0, 179.9999, None]
-    df = spark.createDataFrame([(v,) for v in vals], "d double")
-    got = [r[0] for r in df.select(double_text(F.col("d"))).collect()]
-    assert got == ["0.0005", "0.0001", "-0.0003", "0.0", "46.2103", "-33.0", "179.9999", None]
+def test_small_numbers_keep_their_digits(spark):
+    vals = [0.0005, 0.0001, -0.0003, 0.0, 46.2103, -33.0, 179.9999, 1.3116706635363587e-05, 4.9e-324, None]
+    df = spark.createDataFrame([(v,) for v in vals], "d double").selectExpr(text_sql("d", DoubleType()))
+    got = [r[0] for r in df.collect()]
+    assert got[:8] == ["0.0005", "0.0001", "-0.0003", "0.0", "46.2103", "-33.0", "179.9999", "0.000013116706635363587"]
+    assert float(got[8]) == 4.9e-324 and "E" not in got[8] and got[9] is None

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from objectloom.operators import requests as rq
+from objectloom.plans import runs
 from objectloom.plans.jobs import generate_pairs
 from objectloom.sources.store import store_from_cells
 from objectloom.sources.tables import read_table
@@ -71,3 +72,24 @@ def test_request_stream_late_rows(spark, sf001, scratch, with_index):
         expected = {r.doc_id: r.es for r in documents_of_store(batch).collect()}
         assert set(idx) == set(expected)
         assert all(json.loads(idx[k]) == json.loads(expected[k]) for k in expected)
+
+
+def test_streams_read_every_file_of_a_table(spark, sf0001, scratch):
+    """A table kept as a folder of files gives what the single file gives."""
+    for name in ("stored_cells", "object_requests", "object_types", "occurrence"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        (table.repartition(3) if name in ("object_requests", "occurrence") else table.coalesce(1)).write.parquet(f"{scratch}/{name}.parquet")
+    for run in (runs.run_stream_object_requests, runs.run_stream_index_sync, runs.run_stream_occurrence_publish):
+        folder, single = run(spark, scratch), run(spark, sf0001)
+        assert folder.count() > 0
+        assert folder.exceptAll(single).count() == single.exceptAll(folder).count() == 0
+    batch = runs.run_apply_object_requests(spark, scratch).select("handle", "value")
+    assert batch.exceptAll(runs.run_stream_object_requests(spark, scratch).select("handle", "value")).count() == 0
+
+
+def test_stored_numbers_are_indexed_as_generated_ones(spark):
+    """Made-up coordinates, small and whole, in a stored object."""
+    value = '{"id":"a/1","type":"T","content":{"x":-33.0,"y":0.0005,"z":1.3116706635363587E-5},"metadata":{"modifiedOn":1}}'
+    doc = documents_of_store(spark.createDataFrame([("a/1", value)], "handle string, value string")).first()["es"]
+    found = json.loads(doc)
+    assert [found[k] for k in ("/x", "/y", "/z")] == [["-33.0"], ["0.0005"], ["0.000013116706635363587"]]
