@@ -72,20 +72,23 @@ def build_objects(
     stamp: LoadStamp = LoadStamp(),
     handle_field: str | None = None,
     basis: str = config.SPECIMEN_BASIS,
+    per: str | None = None,
 ) -> DataFrame:
     """Specimen rows to objects: ``recordKey, id, type, content, metadata``.
 
-    One object per distinct specimen record. Content is a struct of the
+    One object per distinct specimen record, or, with ``per``, per record and
+    value of that column, which is kept in front. Content is a struct of the
     published columns; null fields are left out when it is written as JSON.
     With ``handle_field`` the handle is also copied into that content
     property.
     """
-    specimens = distinct_specimens(source, basis)
+    specimens = distinct_specimens(source, basis, per=per)
     cols = published_columns(specimens)
     handle = handle_of(prefix, F.col(config.RECORD_KEY))
     if handle_field:
         cols = [handle.alias(handle_field)] + [c for c in cols]
     return specimens.select(
+        *([per] if per else []),
         F.col(config.RECORD_KEY),
         handle.alias("id"),
         F.lit(object_type).alias("type"),

@@ -121,8 +121,8 @@ def distinct_rows_by_key(df: DataFrame, key: str | list[str], max_repeated: int
 
 
 def distinct_specimens(df: DataFrame, basis: str = config.SPECIMEN_BASIS, key: str = config.RECORD_KEY,
-                       columns: list[str] | None = None) -> DataFrame:
-    """One row per specimen record id, holding ``columns`` (by default the
+                       columns: list[str] | None = None, per: str | None = None) -> DataFrame:
+    """One row per specimen record id (and value of column ``per``), holding ``columns`` (by default the
     published source columns).
 
     Rows that share a record id are exact copies, so removing repeated rows
@@ -131,15 +131,15 @@ def distinct_specimens(df: DataFrame, basis: str = config.SPECIMEN_BASIS, key: s
     columns the job needs are read.
     """
     cols = columns if columns is not None else [src for src, _ in config.PUBLISHED_COLUMNS]
-    if key not in cols:
-        cols = [key] + list(cols)
+    keys = [key] if per is None else [per, key]
+    cols = [k for k in keys if k not in cols] + list(cols)
     specimens = require_record_key(filter_specimens(df, basis), key).select(*cols)
     if df.isStreaming:
         # A stream remembers the ids it has published in its state store.
-        return specimens.dropDuplicates([key])
-    if cols == [key]:
+        return specimens.dropDuplicates(keys)
+    if cols == keys:
         return specimens.distinct()
-    return distinct_rows_by_key(specimens, key)
+    return distinct_rows_by_key(specimens, keys)
 
 
 def format_event_dates(df: DataFrame) -> DataFrame:

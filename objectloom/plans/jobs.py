@@ -12,22 +12,25 @@ object JSON and the index document come from the same row, with no join.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from objectloom import config
 from objectloom.functions.hashing import salt_of
 from objectloom.functions.keys import padded_row_key
-from objectloom.operators.index import document_of
+from objectloom.operators.compare import source_changes
+from objectloom.operators.index import document_of, documents_of_store
 from objectloom.operators.objects import LoadStamp, build_objects, content_json, decoded_columns, object_json, with_parsed
 from objectloom.operators.records import check_source_columns
 from objectloom.operators.joins import one_row_per_key, store_rows_for
 from objectloom.operators.requests import apply_delta, merge_delta
 from objectloom.operators.validate import ObjectSchema, struct_content_errors, with_validity
 from objectloom.sources import staged as staged_io
-from objectloom.sources.bulk import read_bulk_files, write_index
+from objectloom.sources.bulk import read_bulk_files, write_bulk_deletes, write_bulk_files, write_index
 from objectloom.sources.catalog import scan_table
-from objectloom.sources.store import read_object_table, write_object_table
+from objectloom.sources.store import read_object_table, write_delta, write_object_table
 from objectloom.sources.archive import archive_objects, core_records
 
 
@@ -233,6 +236,29 @@ def reconcile(store: DataFrame, source: DataFrame, prefix: str = config.HANDLE_P
     return j.select("handle", record_key.alias("recordKey"), status.alias("status"))
 
 
+def sync_with_source(spark: SparkSession, store: DataFrame, source: DataFrame, root: str,
+                     modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
+    """Bring store and index in line with the source (see ``source_changes``).
+
+    Below ``root`` this writes the changes, the store delta they make, bulk
+    files with the documents of created and replaced objects, and a delete line
+    for each document that goes. Returns the changes read back; a run on the
+    resulting store finds every object unchanged. A rerun replaces its output.
+    """
+    path = os.path.join(root, "changes")
+    source_changes(store, source).write.mode("overwrite").parquet(path)
+    changes = spark.read.parquet(path)
+    written = F.col("action").isin("created", "replaced")
+    gone = changes.where(F.col("action") == "deleted")
+    delta = changes.where(F.col("action") != "unchanged").select(
+        "handle", padded_row_key(F.col("handle"), modulus).alias("row_key"), "value", written.alias("present")
+    )
+    write_delta(delta, os.path.join(root, "store"), 0)
+    write_bulk_files(documents_of_store(changes.where(written)), os.path.join(root, "index"), mode="overwrite")
+    write_bulk_deletes(gone, os.path.join(root, "index-deletes"), "handle", mode="overwrite")
+    return changes
+
+
 def import_archives(meta: DataFrame, lines: DataFrame, store: DataFrame, schema: ObjectSchema,
                     object_type: str = config.OBJECT_TYPE, stamp: LoadStamp = LoadStamp(),
                     modulus: int = config.DEFAULT_MODULUS) -> DataFrame:

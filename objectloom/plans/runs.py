@@ -20,6 +20,7 @@ from objectloom import config
 from objectloom.functions.hashing import salt_of
 from objectloom.functions.keys import key_salt, key_salt_error, padded_row_key, unpadded_row_key, unsalt
 from objectloom.operators import index as idx
+from objectloom.operators.compare import snapshot_diff, source_changes
 from objectloom.operators import layout, requests as rq
 from objectloom.operators.objects import (
     LoadStamp,
@@ -57,7 +58,14 @@ from objectloom.sources.archive import (
 )
 from objectloom.sources.bulk import read_bulk_files, write_bulk_files
 from objectloom.sources.catalog import register_table, scan_table
-from objectloom.sources.store import list_handles, merged_store, read_object_table, store_from_cells, write_delta
+from objectloom.sources.store import (
+    list_handles,
+    merged_store,
+    move_to_modulus,
+    read_object_table,
+    store_from_cells,
+    write_delta,
+)
 from objectloom.sources.tables import read_table, table_path
 
 OCCURRENCE = "occurrence"
@@ -394,6 +402,24 @@ def run_reconcile_store_with_source(spark, data_dir):
     return jobs.reconcile(store(spark, data_dir), occurrence(spark, data_dir))
 
 
+def run_resalt_object_table(spark, data_dir, modulus: int = 16):
+    """``old_key, handle, salt, row_key, value``: the store moved to a table with 16 salts."""
+    target = os.path.join(new_work_dir(spark, "resalted"), "table")
+    move_to_modulus(_cells(spark, data_dir), target, modulus)
+    moved = spark.read.parquet(target)
+    return moved.select("old_key", F.col("id").alias("handle"), "salt", "row_key", F.col("co").alias("value"))
+
+
+def run_store_snapshot_diff(spark, data_dir):
+    """``handle, change, old_value, new_value``: what the next snapshot adds, removes and changes."""
+    return snapshot_diff(store(spark, data_dir), store_from_cells(read_table(spark, data_dir, "stored_cells_next")))
+
+
+def run_sync_store_with_source(spark, data_dir):
+    """``handle, action, value``: store and index brought in line with the occurrence table."""
+    return jobs.sync_with_source(spark, store(spark, data_dir), occurrence(spark, data_dir), new_work_dir(spark, "sync"))
+
+
 # --------------------------------------------------------- requests
 
 def _ops(spark, data_dir, op):
@@ -579,6 +605,16 @@ def run_stream_occurrence_publish(spark, data_dir):
     return published(spark, os.path.join(root, "pairs"))
 
 
+def run_stream_publish_lag(spark, data_dir):
+    """``delivery, rows_read, objects_published, oldest_unpublished`` of a continuous publish of ``occurrence_feed``."""
+    from objectloom.streaming.deliveries import publish_lag, start_delivery_publish
+
+    root = new_work_dir(spark, "deliveries")
+    feed = _stream_of(spark, data_dir, "occurrence_feed")
+    start_delivery_publish(feed, root, os.path.join(root, "checkpoint")).awaitTermination()
+    return publish_lag(spark, root)
+
+
 def _request_sync(spark, data_dir, with_index):
     from objectloom.streaming.requests import start_request_sync
 

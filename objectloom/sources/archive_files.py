@@ -3,11 +3,14 @@
 A zip cannot be split, so each archive is opened by one task, on an
 executor, straight from the storage that holds it: only the paths reach the
 tasks (the ``binaryFile`` listing is read without its content column), and
-each task streams its archive's lines out in bounded batches. The output is
+each task streams its archive's records out in bounded batches. The output is
 the pair of tables the archive operators read: one descriptor row per
-archive (from ``meta.xml``) and one row per line of each data file. Every
-later step (splitting fields, choosing the core file, de-duplicating lines)
-runs as ordinary Spark stages over many tasks.
+archive (from ``meta.xml``) and one row per record of each data file; a record
+takes several lines where a quoted value does. Every later step (splitting
+fields, choosing the core file) runs as ordinary Spark stages over many tasks.
+
+An archive that cannot be used does not stop the others: its descriptor row
+says why in ``error`` and it has no lines.
 """
 
 from __future__ import annotations
@@ -16,22 +19,25 @@ import io
 import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from objectloom.sources.archive import core_records, record_terms
+
 META_SCHEMA = (
     "archive_id bigint, archive_name string, core_file string, core_row_type string, encoding string, "
     "fields_terminated_by string, lines_terminated_by string, fields_enclosed_by string, "
     "ignore_header_lines int, id_index int, "
     "fields array<struct<idx:int,term:string,default_value:string>>, extension_files array<string>, "
-    "received_at timestamp"
+    "received_at timestamp, error string"
 )
 META_COLUMNS = [
     "archive_id", "archive_name", "core_file", "core_row_type", "encoding", "fields_terminated_by",
     "lines_terminated_by", "fields_enclosed_by", "ignore_header_lines", "id_index", "fields",
-    "extension_files", "received_at",
+    "extension_files", "received_at", "error",
 ]
 LINES_SCHEMA = "archive_id bigint, file_name string, line_no bigint, line string"
 # Lines emitted per Arrow batch: bounds a task's memory whatever the archive size.
@@ -96,27 +102,43 @@ def parse_descriptor(xml_bytes: bytes) -> dict:
         "id_index": int(id_el.get("index")) if id_el is not None and id_el.get("index") is not None else None,
         "fields": fields,
         "extension_files": [loc for ext in _children(root, "extension") if (loc := _location(ext))],
-        "encoding_by_file": {
-            **{_location(core): core.get("encoding", "UTF-8")},
-            **{_location(e): e.get("encoding", "UTF-8") for e in _children(root, "extension")},
-        },
-        "lines_by_file": {
-            **{_location(core): _unescape(core.get("linesTerminatedBy"), "\n")},
-            **{_location(e): _unescape(e.get("linesTerminatedBy"), "\n") for e in _children(root, "extension")},
-        },
     }
 
 
+def file_formats(xml_bytes: bytes) -> dict[str, tuple[str, str, str, str]]:
+    """Encoding, line end, separator and quote of each data file that ``meta.xml`` names."""
+    root = ET.fromstring(xml_bytes)
+    return {
+        _location(part): (
+            part.get("encoding") or "UTF-8", _unescape(part.get("linesTerminatedBy"), "\n") or "\n",
+            _unescape(part.get("fieldsTerminatedBy"), ","), _unescape(part.get("fieldsEnclosedBy"), ""),
+        )
+        for part in _children(root, "core") + _children(root, "extension")
+    }
+
+
+def _descriptor_of(path: str) -> tuple[bytes | None, dict]:
+    """The descriptor's text and fields, or no text and the ``error`` that an unusable archive has."""
+    try:
+        with _open(path) as raw, zipfile.ZipFile(raw) as z:
+            if "meta.xml" not in z.namelist():
+                return None, {"error": "no_descriptor"}
+            xml_bytes = z.read("meta.xml")
+    except (zipfile.BadZipFile, ValueError):
+        return None, {"error": "not_a_zip"}
+    try:
+        return xml_bytes, parse_descriptor(xml_bytes)
+    except (ET.ParseError, ValueError):
+        return None, {"error": "bad_descriptor"}
+
+
 def _descriptors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for path, archive_id, received in zip(batch["path"], batch["archive_id"], batch["modificationTime"]):
-            with _open(path) as raw, zipfile.ZipFile(raw) as z:
-                d = parse_descriptor(z.read("meta.xml"))
-            d.pop("encoding_by_file")
-            d.pop("lines_by_file")
-            out.append({"archive_id": archive_id, "archive_name": path.rsplit("/", 1)[-1], "received_at": received, **d})
-        yield pd.DataFrame(out, columns=META_COLUMNS)
+            _, d = _descriptor_of(path)
+            out.append(dict.fromkeys(META_COLUMNS) | {"archive_id": archive_id, "archive_name": path.rsplit("/", 1)[-1], "received_at": received, **d})
+        yield pd.DataFrame(out, columns=META_COLUMNS, dtype=object)
 
 
 def _split_lines(stream, encoding: str, terminator: str) -> Iterator[str]:
@@ -131,45 +153,100 @@ def _split_lines(stream, encoding: str, terminator: str) -> Iterator[str]:
         yield pending
 
 
+def _leaves_value_open(line: str, inside: bool, separator: str, quote: str) -> bool:
+    """Whether a quoted value is still open at the end of ``line``, given whether one was at its start."""
+    at = 0
+    while True:
+        if not inside and line.startswith(quote, at):
+            inside, at = True, at + len(quote)
+        if inside:
+            end = line.find(quote, at)
+            if end < 0:
+                return True
+            at = end + len(quote)
+            if line.startswith(quote, at):  # a doubled quote is part of the value
+                at += len(quote)
+                continue
+            inside = False
+        following = line.find(separator, at)
+        if following < 0:
+            return False
+        at = following + len(separator)
+
+
+def whole_records(lines: Iterator[str], terminator: str, separator: str, quote: str) -> Iterator[str]:
+    """Lines joined into records wherever a quoted value spans them.
+
+    A quote that never closes holds the rest of its file in memory.
+    """
+    held: list[str] = []
+    for line in lines:
+        if quote and (held or quote in line) and _leaves_value_open(line, bool(held), separator, quote):
+            held.append(line)
+        elif held:
+            yield terminator.join([*held, line])
+            held = []
+        else:
+            yield line
+    if held:  # the last quote never closes: its lines are plain text
+        yield from held
+
+
 def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["archive_id", "file_name", "line_no", "line"]
     for batch in batches:
         for path, archive_id in zip(batch["path"], batch["archive_id"]):
+            xml_bytes, _ = _descriptor_of(path)
+            if xml_bytes is None:
+                continue
             with _open(path) as raw, zipfile.ZipFile(raw) as z:
-                d = parse_descriptor(z.read("meta.xml"))
-                for name in [d["core_file"]] + d["extension_files"]:
-                    if name not in z.namelist():
+                held = set(z.namelist())
+                for name, (encoding, terminator, separator, quote) in file_formats(xml_bytes).items():
+                    if name not in held:
                         continue
-                    buf = []
                     with z.open(name) as member:
-                        lines = _split_lines(member, d["encoding_by_file"].get(name) or "UTF-8", d["lines_by_file"].get(name) or "\n")
-                        for no, line in enumerate(lines, start=1):
-                            buf.append((archive_id, name, no, line))
-                            if len(buf) >= BATCH_LINES:
-                                yield pd.DataFrame(buf, columns=["archive_id", "file_name", "line_no", "line"])
-                                buf = []
-                    if buf:
-                        yield pd.DataFrame(buf, columns=["archive_id", "file_name", "line_no", "line"])
+                        lines = _split_lines(member, encoding, terminator)
+                        records = enumerate(whole_records(lines, terminator, separator, quote), start=1)
+                        while buf := [(archive_id, name, no, r) for no, r in islice(records, BATCH_LINES)]:
+                            yield pd.DataFrame(buf, columns=columns)
 
 
-def list_archives(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def list_archives(spark: SparkSession, paths: str | list[str], archive_id: Column | None = None) -> DataFrame:
     """``path, archive_id, modificationTime`` of every archive file.
 
-    The archive id is a 64-bit hash of the path, so it is stable across runs
-    and needs no global numbering.
+    The archive id is ``archive_id``, an expression over ``path``, or else a
+    64-bit hash of the path: stable across runs, with no global numbering.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(paths)
-    return listing.select("path", F.xxhash64("path").alias("archive_id"), "modificationTime")
+    number = F.xxhash64("path") if archive_id is None else archive_id
+    return listing.select("path", number.alias("archive_id"), "modificationTime")
 
 
-def read_archive_files(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
+def read_archive_files(spark: SparkSession, paths: str | list[str],
+                       archive_id: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """``(archive_meta, archive_lines)`` of the zipped archives at ``paths``.
 
-    One task per archive unzips it where it is stored; lines leave the task
-    in batches of ``BATCH_LINES``.
+    One task per archive unzips it where it is stored; records leave the task
+    in batches of ``BATCH_LINES``. ``line_no`` counts records.
     """
-    archives = list_archives(spark, paths)
+    archives = list_archives(spark, paths, archive_id)
     n = max(1, int(spark.sparkContext.defaultParallelism))
     spread = archives.repartition(n, "path")
     meta = spread.mapInPandas(_descriptors, META_SCHEMA)
     lines = spread.mapInPandas(_lines, LINES_SCHEMA)
     return meta, lines
+
+
+def archive_file_terms(spark: SparkSession, paths: str | list[str], archive_id: Column | None = None) -> DataFrame:
+    """``archive_id, record_no, record_id, term, value, error`` of zipped archives.
+
+    One row per core record and declared term. ``record_no`` counts the core
+    file's records after its header. An archive that cannot be used has one row
+    that holds only its id and the error.
+    """
+    meta, lines = read_archive_files(spark, paths, archive_id)
+    first = F.coalesce(F.col("ignore_header_lines"), F.lit(0))
+    records = core_records(meta, lines).withColumn("line_no", F.col("line_no") - first)
+    terms = record_terms(records).withColumnRenamed("line_no", "record_no").withColumn("error", F.lit(None).cast("string"))
+    unusable = meta.where(F.col("error").isNotNull()).select("archive_id", "error")
+    return terms.unionByName(unusable, allowMissingColumns=True)

@@ -52,6 +52,12 @@ def write_bulk_files(docs: DataFrame, path: str, writers: int = config.INDEX_WRI
     entries.select("entry").repartition(writers).write.mode(mode).text(path)
 
 
+def write_bulk_deletes(ids: DataFrame, path: str, id_col: str = "doc_id", mode: str = "errorifexists") -> None:
+    """Write one ``{"delete":{"_id":...}}`` line for each document to remove."""
+    action = F.to_json(F.struct(F.struct(F.col(id_col).alias("_id")).alias("delete")))
+    ids.select(action.alias("entry")).write.mode(mode).text(path)
+
+
 def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, entry`` back from bulk files.
 

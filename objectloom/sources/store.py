@@ -48,15 +48,32 @@ def write_object_table(objects: DataFrame, path: str, modulus: int = config.DEFA
     """
     check_modulus(modulus)
     table = salted(objects.select(F.col(id_col).alias("id"), F.col(value_col).alias("co")), modulus, pad)
-    table = range_sorted(table.select("salt", "row_key", "id", "co"), ["salt", "row_key"], partitions)
-    table.write.mode(mode).partitionBy("salt").parquet(path)
-    spark = objects.sparkSession
+    _write_salted(table.select("salt", "row_key", "id", "co"), path, modulus, pad, partitions, mode)
+
+
+def _write_salted(table: DataFrame, path: str, modulus: int, pad: bool, partitions: int | None, mode: str) -> None:
+    """Write rows with ``salt`` and ``row_key`` split by salt and sorted by key, and record the layout."""
+    range_sorted(table, ["salt", "row_key"], partitions).write.mode(mode).partitionBy("salt").parquet(path)
     layout = {"modulus": modulus, "pad": pad, "width": salt_width(modulus) if pad else None}
-    spark.createDataFrame([(json.dumps(layout),)], "layout string").coalesce(1).write.mode("overwrite").text(
+    table.sparkSession.createDataFrame([(json.dumps(layout),)], "layout string").coalesce(1).write.mode("overwrite").text(
         os.path.join(path, LAYOUT_DIR)
     )
 
 
+def move_to_modulus(store: DataFrame, path: str, modulus: int, partitions: int | None = None) -> None:
+    """Write every row of a store (``row_key, value``) to a new table at
+    ``path`` with ``modulus`` salts.
+
+    The handle behind the old key decides the new salt, so a wrong or unpadded
+    old salt is corrected. Rows keep their old key in ``old_key`` and their
+    value as it is; none are merged, also when two old keys name one handle.
+    The old table is only read, and an existing ``path`` is an error.
+    """
+    rows = store.select(F.col("row_key").alias("old_key"), unsalt(F.col("row_key")).alias("id"), F.col("value").alias("co"))
+    table = salted(rows, modulus).select("salt", "row_key", "id", "co", "old_key")
+    _write_salted(table, path, modulus, True, partitions, "errorifexists")
+
+
 def table_layout(spark: SparkSession, path: str) -> dict:
     rows = spark.read.text(os.path.join(path, LAYOUT_DIR)).collect()
     if len(rows) != 1:
@@ -81,11 +98,7 @@ def write_store_snapshot(store: DataFrame, path: str, modulus: int = config.DEFA
     salt and sorted by key like the object table."""
     t = store.select(F.col("handle").alias("id"), F.col("value").alias("co"), F.col("row_key"))
     t = t.withColumn("salt", salt_of(F.col("id"), modulus))
-    t = range_sorted(t.select("salt", "row_key", "id", "co"), ["salt", "row_key"])
-    t.write.mode("errorifexists").partitionBy("salt").parquet(path)
-    store.sparkSession.createDataFrame(
-        [(json.dumps({"modulus": modulus, "pad": True, "width": salt_width(modulus)}),)], "layout string"
-    ).coalesce(1).write.text(os.path.join(path, LAYOUT_DIR))
+    _write_salted(t.select("salt", "row_key", "id", "co"), path, modulus, True, None, "errorifexists")
 
 
 def read_store_snapshot(spark: SparkSession, path: str) -> DataFrame:

@@ -26,10 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from objectloom import config
-from objectloom.operators.index import METADATA_KEYS, documents_from_json
+from objectloom.operators.index import documents_of_store
 from objectloom.operators.joins import store_rows_for
 from objectloom.sources.store import delta_path, merged_store, write_delta
-from objectloom.operators.objects import decoded_columns, with_parsed
 from objectloom.operators.requests import final_store, sequence_requests
 
 REQUEST_COLUMNS = ("request_id", "seq", "handle", "op", "object_json")
@@ -51,22 +50,6 @@ def _index_deltas(root: str) -> str:
     return os.path.join(root, "index_deltas")
 
 
-def documents_of_store(store: DataFrame) -> DataFrame:
-    """``doc_id, es`` of every stored object that parses as a JSON object,
-    indexed at its own modification time."""
-    d = decoded_columns()
-    # Content as it is written: a parsed value would turn -33.0 into -33.
-    text = F.get_json_object("value", "$.content").alias("content_text")
-    rows = with_parsed(store, "value").select(F.col("handle"), text, *[c.alias(n) for n, c in d.items()])
-    meta = {
-        "createdBy": F.col("created_by"), "createdOn": F.col("created_on"),
-        "modifiedBy": F.col("modified_by"), "modifiedOn": F.col("modified_on"), "txnId": F.col("txn_id"),
-    }
-    assert set(meta) == set(METADATA_KEYS)
-    es = documents_from_json(F.col("id"), F.col("type"), F.col("content_text"), meta, F.col("modified_on"))
-    return rows.where(F.col("parsed")).select(F.col("handle").alias("doc_id"), es.alias("es"))
-
-
 def _apply_epoch(spark: SparkSession, base_store: DataFrame, root: str, batch: DataFrame, epoch: int,
                  modulus: int, with_index: bool) -> None:
     batch = batch.select(*REQUEST_COLUMNS).withColumn("bucket", _bucket(F.col("handle")))

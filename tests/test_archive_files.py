@@ -3,6 +3,8 @@
 import os
 import zipfile
 
+from pyspark.sql import functions as F
+
 from objectloom.sources.archive import read_archive_records
 from objectloom.sources.archive_files import read_archive_files
 
@@ -98,3 +100,24 @@ def test_import_from_zips(spark, scratch):
     assert list(created) == ["test/r1"]
     assert created["test/r1"]["content"] == {"scientificName": "Quercus robur"}
     assert created["test/r1"]["metadata"]["createdBy"] == "admin"
+
+
+def test_records_span_lines_and_unusable_archives_are_reported(spark, scratch):
+    from objectloom.sources.archive_files import archive_file_terms
+
+    folder = os.path.join(scratch, "inbox")
+    os.makedirs(folder)
+    make_zip(os.path.join(folder, "1.zip"), {
+        "meta.xml": META_CSV,
+        "core.csv": '"Pinus\r\nsp. ""x"",\r\n",p1\r\n5" tall,p2\r\n"",p3\r\n"open,p4\r\nplain,p5\r\n',
+    })
+    make_zip(os.path.join(folder, "2.zip"), {"core.csv": "a,b\r\n"})
+    make_zip(os.path.join(folder, "3.zip"), {"meta.xml": "<archive"})
+    with open(os.path.join(folder, "4.zip"), "w") as f:
+        f.write("no archive")
+    rows = archive_file_terms(spark, folder, F.regexp_extract("path", r"(\d+)\.zip$", 1).cast("long")).collect()
+    names = [(r.record_no, r.record_id, r.value) for r in rows if r.term == "scientificName"]
+    assert sorted(names) == [(1, "p1", 'Pinus\r\nsp. "x",\r\n'), (2, "p2", '5" tall'), (3, "p3", ""),
+                             (4, "p4", '"open'), (5, "p5", "plain")]
+    errors = {r.archive_id: (r.error, r.record_no, r.term) for r in rows if r.error}
+    assert errors == {2: ("no_descriptor", None, None), 3: ("bad_descriptor", None, None), 4: ("not_a_zip", None, None)}

@@ -12,7 +12,8 @@ from objectloom.plans.jobs import generate_pairs
 from objectloom.sources.store import store_from_cells
 from objectloom.sources.tables import read_table
 from objectloom.streaming.publish import published, start_publish
-from objectloom.streaming.requests import current_index, current_store, documents_of_store, start_request_sync
+from objectloom.operators.index import documents_of_store
+from objectloom.streaming.requests import current_index, current_store, start_request_sync
 from objectloom.streaming.sources import file_stream
 
 
@@ -93,3 +94,25 @@ def test_stored_numbers_are_indexed_as_generated_ones(spark):
     doc = documents_of_store(spark.createDataFrame([("a/1", value)], "handle string, value string")).first()["es"]
     found = json.loads(doc)
     assert [found[k] for k in ("/x", "/y", "/z")] == [["-33.0"], ["0.0005"], ["0.000013116706635363587"]]
+
+
+def test_deliveries_are_reported_once_however_they_arrive(spark, sf001, scratch):
+    from objectloom.streaming.deliveries import publish_lag, start_delivery_publish
+    from objectloom.streaming.sources import file_stream
+
+    feed = spark.read.parquet(os.path.join(sf001, "occurrence_feed.parquet"))
+    inbox, root = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    first, second = feed.randomSplit([0.5, 0.5], 7)
+    for part in (first, second):  # the second start resumes where the first stopped
+        part.repartition(2).write.mode("append").parquet(inbox)
+        stream = file_stream(spark, inbox, feed.schema, max_files_per_trigger=1)
+        start_delivery_publish(stream, root, os.path.join(scratch, "checkpoint")).awaitTermination()
+    rows = feed.select("delivery", "recordKey", "basisOfRecord", "lastInterpreted").collect()
+    specimens = [r for r in rows if r.basisOfRecord == "PRESERVED_SPECIMEN"]
+    expected = {
+        d: (sum(r.delivery == d for r in rows), len({r.recordKey for r in specimens if r.delivery == d}),
+            min((r.lastInterpreted for r in specimens if r.delivery > d), default=None))
+        for d in {r.delivery for r in rows}
+    }
+    got = [(r.delivery, tuple(r)[1:]) for r in publish_lag(spark, root).collect()]
+    assert len(got) == len(expected) and dict(got) == expected
