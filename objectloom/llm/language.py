@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from objectloom.llm.sampling import first_by_hash
 from objectloom.sources.tables import read_table
 
 LONGEST = 4
@@ -102,10 +103,9 @@ def train(rows: np.ndarray, labels: list[str], landmarks: int = 400, ridge: floa
 
 def sample(labelled: DataFrame, per_language: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
     """Up to ``per_language`` texts of each language, chosen by hash of the id; at most ``MOST_SAMPLES`` in all."""
-    order = Window.partitionBy("lang").orderBy("h", "id")
-    ids = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("h"))
-    chosen = ids.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-    chosen = chosen.orderBy("n", "h", "id").limit(MOST_SAMPLES).select(F.col("id").alias(id_col))
+    ids = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
+    chosen = first_by_hash(ids, "lang", per_language, "id")
+    chosen = chosen.orderBy("n", F.xxhash64("id"), "id").limit(MOST_SAMPLES).select(F.col("id").alias(id_col))
     return labelled.join(F.broadcast(chosen), id_col, "left_semi").select(text_col, lang_col)
 
 

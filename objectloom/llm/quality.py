@@ -11,9 +11,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from objectloom.llm.sampling import first_by_hash
 from objectloom.sources.tables import read_table
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -186,9 +187,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame, per_class: int = 5_000, id_col
     of their id, and of these the ones that pass the base check. Without labels
     there are no rules.
     """
-    order = Window.partitionBy("quality").orderBy(F.xxhash64(id_col), id_col)
     usable = labels.where(F.col("quality").isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, "quality").distinct()
-    chosen = usable.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_class).drop("n")
+    chosen = first_by_hash(usable, "quality", per_class, id_col).drop("n")
     sample = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)  # at most 2 * per_class ids
     known = text_statistics(sample, text_col).where(~base_failed())
     found = sorted(known.select("quality", *FEATURES, F.xxhash64(id_col).alias("h")).collect(), key=lambda r: r["h"])

@@ -112,3 +112,20 @@ def test_mixture_meets_its_targets(spark):
     for column, share in (("source", 0.2), ("lang", 0.5)):
         for r in drawn.groupBy(column).agg(F.sum("n_tokens").alias("t")).collect():
             assert abs(r["t"] / total - share) < 0.02, r
+
+
+def test_samples_hold_the_first_hashes_of_each_group(spark):
+    from pyspark.sql import functions as F
+
+    from objectloom.llm.sampling import first_by_hash
+
+    rows = spark.range(30_000).select("id", F.when(F.col("id") % 100 == 0, "rare").when(F.col("id") % 7 > 0, "hot").alias("g"))
+    rows = rows.withColumn("h", F.xxhash64("id")).cache()
+    expected = {}
+    for r in sorted(rows.where("g IS NOT NULL").collect(), key=lambda r: (r.h, r.id)):
+        expected.setdefault(r.g, []).append(r.id)
+    for most in (1, 20, 400):
+        got = {}
+        for r in first_by_hash(rows, "g", most, "id").orderBy("g", "n").collect():
+            got.setdefault(r.g, []).append(r.id)
+        assert got == {g: ids[:most] for g, ids in expected.items()}
