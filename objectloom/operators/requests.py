@@ -184,19 +184,12 @@ def objects_exist(store: DataFrame, asks: DataFrame) -> DataFrame:
     )
 
 
-def _first_seq_wins(requests: DataFrame, order: str = "seq") -> DataFrame:
-    return requests.groupBy("handle").agg(F.min(order).alias("_first"))
-
-
-def create_objects(store: DataFrame, creates: DataFrame, order: str = "seq") -> DataFrame:
-    """``request_id, handle, outcome``: the first create of an absent handle
-    is ``created``; later creates and creates of stored handles are
-    ``conflict``. Computed with a per-handle minimum (map-side combined)."""
-    keys = store_rows_for(store.select("handle"), creates).distinct().withColumn("_stored", F.lit(True))
-    first = _first_seq_wins(creates, order)
-    r = creates.join(first, "handle").join(keys, "handle", "left")
-    created = F.col("_stored").isNull() & (F.col(order) == F.col("_first"))
-    return r.select("request_id", "handle", F.when(created, "created").otherwise("conflict").alias("outcome"), *[c for c in creates.columns if c not in ("request_id", "handle")])
+def create_objects(store: DataFrame, creates: DataFrame) -> DataFrame:
+    """``request_id, handle, outcome`` and the other columns: the first create
+    of an absent handle is ``created``; later creates and creates of stored
+    handles are ``conflict``."""
+    r = sequence_requests(store, creates.withColumn("op", F.lit("create")))
+    return r.select("request_id", "handle", "outcome", *[c for c in creates.columns if c not in ("request_id", "handle")])
 
 
 def update_objects(store: DataFrame, updates: DataFrame) -> DataFrame:
@@ -217,11 +210,8 @@ def update_objects(store: DataFrame, updates: DataFrame) -> DataFrame:
 def delete_objects(store: DataFrame, deletes: DataFrame) -> DataFrame:
     """``request_id, handle, outcome``: the first delete of a stored handle
     is ``deleted``, any other delete ``not_found``."""
-    keys = store_rows_for(store.select("handle"), deletes).distinct().withColumn("_stored", F.lit(True))
-    first = _first_seq_wins(deletes)
-    r = deletes.join(first, "handle").join(keys, "handle", "left")
-    ok = F.col("_stored").isNotNull() & (F.col("seq") == F.col("_first"))
-    return r.select("request_id", "handle", F.when(ok, "deleted").otherwise("not_found").alias("outcome"), "seq")
+    r = sequence_requests(store, deletes.withColumn("op", F.lit("delete")))
+    return r.select("request_id", "handle", "outcome", "seq")
 
 
 def merge_delta(batch: DataFrame, modulus: int = config.DEFAULT_MODULUS) -> DataFrame:

@@ -61,20 +61,16 @@ def write_bulk_deletes(ids: DataFrame, path: str, id_col: str = "doc_id", mode:
 def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, entry`` back from bulk files.
 
-    Action and document lines are told apart by shape (documents never carry
-    a top-level ``index`` key) and paired by the id both name.
+    JSON text holds no line feed, so a line feed before an action always ends
+    an entry: files are split there and each row holds a whole one.
     """
-    lines = spark.read.text(path)
-    is_action = F.col("value").startswith('{"index":')
-    actions = lines.where(is_action).select(
-        F.get_json_object("value", "$.index._id").alias("doc_id"), F.col("value").alias("action")
-    )
-    bodies = lines.where(~is_action & (F.length("value") > 0)).select(
-        F.get_json_object("value", "$.id[0]").alias("doc_id"), F.col("value").alias("doc")
-    )
-    return actions.join(bodies, "doc_id").select(
-        "doc_id", F.concat(F.col("action"), F.lit("\n"), F.col("doc")).alias("entry")
-    )
+    action = '{"index":'
+    rows = spark.read.option("lineSep", "\n" + action).text(path).where(F.col("value") != "")
+    text = F.rtrim(F.col("value"), F.lit("\n"))
+    # Only the first entry of a file still has the start of its action.
+    entry = F.when(text.startswith(action), text).otherwise(F.concat(F.lit(action), text))
+    doc_id = F.get_json_object(F.substring_index(F.col("entry"), "\n", 1), "$.index._id")
+    return rows.select(entry.alias("entry")).select(doc_id.alias("doc_id"), "entry")
 
 
 def write_index(docs: DataFrame, target: str, fmt: str = "bulk", options: dict[str, str] | None = None,

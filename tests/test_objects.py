@@ -155,3 +155,17 @@ def test_duplicate_records(spark):
     )
     got = {r.recordKey: (r.copies, r.identical) for r in duplicate_records(df).collect()}
     assert got == {1: (2, True), 2: (2, False)}
+
+
+def test_bulk_files_give_back_every_entry(spark, scratch):
+    """Repeated ids, documents without an id and awkward text each stay one row."""
+    import os
+
+    from objectloom.sources.bulk import bulk_entries, read_bulk_files, write_bulk_files
+
+    rows = [("a", '{"id":["a"],"t":["x\\\\n{\\"index\\":"]}'), ("a", '{"id":["a"],"t":["2"]}'), (None, '{"t":["no id"]}'), ("é\"", "{}")]
+    docs = spark.createDataFrame(rows, "doc_id string, es string")
+    path = os.path.join(scratch, "bulk")
+    write_bulk_files(docs, path, writers=2)
+    key = lambda r: (r.doc_id or "", r.entry)
+    assert sorted(map(key, read_bulk_files(spark, path).collect())) == sorted(map(key, bulk_entries(docs).collect()))
