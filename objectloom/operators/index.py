@@ -318,22 +318,6 @@ def documents_of_store(store: DataFrame) -> DataFrame:
     return rows.where(F.col("parsed")).select(F.col("handle").alias("doc_id"), es.alias("es"))
 
 
-def field_census(documents: DataFrame, es_col: str = "es") -> DataFrame:
-    """``field, documents, max_chars`` over a set of JSON documents whose
-    fields are not known in advance (documents already staged or indexed).
-
-    Each document is exploded into its fields; the counts are plain
-    aggregations with map-side combining, so a field present in every
-    document costs one partial count per task before the shuffle.
-    """
-    m = F.from_json(F.col(es_col), "map<string,array<string>>")
-    exploded = documents.select(F.explode(m).alias("field", "values"))
-    return exploded.groupBy("field").agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.max(F.array_max(F.transform(F.col("values"), lambda x: F.length(x)))).cast("int").alias("max_chars"),
-    )
-
-
 def index_field_census(objects: DataFrame, indexed_ms=config.LOAD_TIME_MS, version=config.INDEX_VERSION,
                        limit: int = config.SORT_LIMIT) -> DataFrame:
     """``field, documents, max_chars`` over the documents of struct-content

@@ -253,23 +253,6 @@ def delete_delta(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def store_after_creates(store: DataFrame, outcomes: DataFrame, value_col: str = "object_json",
-                        modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
-    return apply_delta(store, create_delta(outcomes, value_col, modulus))
-
-
-def store_after_updates(store: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Updated rows keep their stored row key."""
-    final = outcomes.where(F.col("final")).select("handle", F.col("object_json").alias("value"))
-    kept = store_rows_except(store, final).select("row_key", "handle", "value")
-    changed = store_rows_for(store.select("row_key", "handle"), final).join(final, "handle")
-    return kept.unionByName(changed.select("row_key", "handle", "value"))
-
-
-def store_after_deletes(store: DataFrame, outcomes: DataFrame) -> DataFrame:
-    return apply_delta(store, delete_delta(outcomes))
-
-
 # The request semantics written as SQL over a dump of the store and a
 # request batch; independent checks of the operators above.
 _STORE_SQL = """store AS (

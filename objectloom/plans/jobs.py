@@ -25,7 +25,7 @@ from objectloom.operators.index import document_of, documents_of_store
 from objectloom.operators.objects import LoadStamp, build_objects, content_json, decoded_columns, object_json, with_parsed
 from objectloom.operators.records import check_source_columns
 from objectloom.operators.joins import one_row_per_key, store_rows_for
-from objectloom.operators.requests import apply_delta, merge_delta
+from objectloom.operators.requests import merge_delta
 from objectloom.operators.validate import ObjectSchema, struct_content_errors, with_validity
 from objectloom.sources import staged as staged_io
 from objectloom.sources.bulk import read_bulk_files, write_bulk_deletes, write_bulk_files, write_index
@@ -191,24 +191,11 @@ def reload_delta(source: DataFrame, modulus: int = config.DEFAULT_MODULUS,
     return merge_delta(batch, modulus)
 
 
-def reload_merge(store: DataFrame, source: DataFrame, modulus: int = config.DEFAULT_MODULUS,
-                 stamp: LoadStamp = LoadStamp()) -> DataFrame:
-    """The store with every specimen's freshly generated object loaded over
-    it; other stored objects, even unparseable ones, stay as they are."""
-    return apply_delta(store, reload_delta(source, modulus, stamp))
-
-
 def changed_since(source: DataFrame, since) -> DataFrame:
     """Source rows re-interpreted after ``since`` (pushed to the scan)."""
     return source.where(F.col("lastInterpreted") > F.lit(since).cast("timestamp"))
 
 
-def incremental_publish(store: DataFrame, source: DataFrame, since, modulus: int = config.DEFAULT_MODULUS,
-                        stamp: LoadStamp = LoadStamp()) -> DataFrame:
-    """The store with specimens re-interpreted after ``since`` merged in."""
-    return reload_merge(store, changed_since(source, since), modulus, stamp)
-
-
 def reconcile(store: DataFrame, source: DataFrame, prefix: str = config.HANDLE_PREFIX) -> DataFrame:
     """``handle, recordKey, status``: missing, orphan, stale or current.
 

@@ -20,7 +20,7 @@ from objectloom import config
 from objectloom.functions.hashing import salt_of
 from objectloom.functions.keys import key_salt, key_salt_error, padded_row_key, unpadded_row_key, unsalt
 from objectloom.operators import index as idx
-from objectloom.operators.compare import snapshot_diff, source_changes
+from objectloom.operators.compare import snapshot_diff
 from objectloom.operators import layout, requests as rq
 from objectloom.operators.objects import (
     LoadStamp,
@@ -348,12 +348,6 @@ def run_list_objects(spark, data_dir):
     return rows.where(F.col("parsed")).drop("parsed")
 
 
-def unparseable_count(spark, data_dir) -> int:
-    """Stored values that do not parse as a JSON object (the listing's report)."""
-    d = decoded_columns()
-    return with_parsed(_cells(spark, data_dir)).where(~d["parsed"]).count()
-
-
 def run_decode_objects(spark, data_dir):
     """Every stored value parsed into object columns, ``parsed`` false for invalid JSON."""
     return decode_objects(_cells(spark, data_dir).select("row_key", "value")).select(
