@@ -9,7 +9,7 @@ salt in order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from objectloom import config
@@ -20,12 +20,20 @@ def partition_by_salt(df: DataFrame, modulus: int = config.DEFAULT_MODULUS, salt
     """Exactly ``modulus`` partitions with salt ``i`` in partition ``i``.
 
     Rows whose salt is null or outside ``[0, modulus)`` have no region and
-    are left out.
+    are left out; ``rows_without_region`` counts them.
     """
     check_modulus(modulus)
-    s = F.col(salt_col)
-    valid = df.where(s.isNotNull() & (s >= 0) & (s < modulus))
-    return valid.repartitionById(modulus, s)
+    return df.where(has_region(salt_col, modulus)).repartitionById(modulus, F.col(salt_col))
+
+
+def has_region(salt_col: str, modulus: int) -> Column:
+    """Whether a row's salt is one of ``0 .. modulus - 1``."""
+    return F.coalesce(F.col(salt_col).between(0, modulus - 1), F.lit(False))
+
+
+def rows_without_region(df: DataFrame, modulus: int = config.DEFAULT_MODULUS, salt_col: str = "salt") -> DataFrame:
+    """``salt, rows`` for every salt, null included, that no region holds."""
+    return df.where(~has_region(salt_col, modulus)).groupBy(salt_col).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def sort_by_row_key(df: DataFrame, salt_col: str = "salt", key_col: str = "row_key") -> DataFrame:
@@ -38,10 +46,6 @@ def sort_by_row_key(df: DataFrame, salt_col: str = "salt", key_col: str = "row_k
 TARGET_PARTITION_BYTES = 512 * 1024 * 1024
 
 
-# Upper bound on range partitions (100 TB at the target size is ~200,000).
-MAX_PARTITIONS = 1_000_000
-
-
 def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     """Range partitions for ``df``: its estimated size over ``target_bytes``,
     never fewer than the session's shuffle partitions. When the optimizer
@@ -55,7 +59,7 @@ def partitions_for(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) ->
         return base
     if size >= unknown:
         return base
-    return int(min(MAX_PARTITIONS, max(base, -(-size // target_bytes))))
+    return max(base, -(-size // target_bytes))
 
 
 def range_sorted(df: DataFrame, cols: list[str], partitions: int | None = None) -> DataFrame:
@@ -66,6 +70,16 @@ def range_sorted(df: DataFrame, cols: list[str], partitions: int | None = None)
     return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
 
 
+def range_sorted_once(df: DataFrame, cols: list[str], pick: str, partitions: int | None = None) -> DataFrame:
+    """``range_sorted`` with one row for each value of ``cols``: the one with
+    the largest ``pick``. Rows with equal keys lie in the same range next to
+    each other, so repeats are dropped there without a further shuffle."""
+    n = partitions or partitions_for(df)
+    order = Window.partitionBy(*cols).orderBy(F.desc(pick))
+    numbered = df.repartitionByRange(n, *cols).withColumn("_n", F.row_number().over(order))
+    return numbered.where(F.col("_n") == 1).drop("_n")
+
+
 def rank_within(df: DataFrame, order_cols: list[str], group_col: str | None = None,
                 partitions: int | None = None, out: str = "position") -> DataFrame:
     """0-based rank of each row in ``order_cols`` order, within ``group_col``

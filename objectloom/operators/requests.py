@@ -194,17 +194,16 @@ def create_objects(store: DataFrame, creates: DataFrame) -> DataFrame:
 
 def update_objects(store: DataFrame, updates: DataFrame) -> DataFrame:
     """``request_id, handle, outcome, final``: updates of stored handles
-    succeed; the last by ``seq`` is the body the store ends with."""
-    keys = store_rows_for(store.select("handle"), updates).distinct().withColumn("_stored", F.lit(True))
-    last = updates.groupBy("handle").agg(F.max("seq").alias("_last"))
-    r = updates.join(last, "handle").join(keys, "handle", "left")
-    ok = F.col("_stored").isNotNull()
-    return r.select(
-        "request_id", "handle",
-        F.when(ok, "updated").otherwise("not_found").alias("outcome"),
-        (ok & (F.col("seq") == F.col("_last"))).alias("final"),
-        "seq", "object_json",
-    )
+    succeed; the last by ``seq`` is the body the store ends with.
+
+    The last update of a handle is matched by handle and ``seq`` together, so
+    the updates of a hot handle stay spread over many tasks.
+    """
+    r = sequence_requests(store, updates.withColumn("op", F.lit("update")))
+    last = updates.groupBy("handle").agg(F.max("seq").alias("seq")).withColumn("_last", F.lit(True))
+    r = r.join(last, ["handle", "seq"], "left")
+    final = F.col("write_ok") & F.col("_last").isNotNull()
+    return r.select("request_id", "handle", "outcome", final.alias("final"), "seq", "object_json")
 
 
 def delete_objects(store: DataFrame, deletes: DataFrame) -> DataFrame:

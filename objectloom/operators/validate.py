@@ -31,8 +31,8 @@ from pyspark.sql.types import (
     MapType,
 )
 
-# Most registered types a validation job accepts; type catalogs are tiny.
-MAX_TYPES = 10_000
+# Most registered types whose names and schemas are brought to the driver.
+MAX_TYPES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,14 @@ def load_schemas(object_types: DataFrame) -> dict[str, ObjectSchema]:
     return {r.type_name: ObjectSchema.parse(r.schema_json) for r in rows}
 
 
+def types_by_schema(schemas: dict[str, ObjectSchema]) -> list[tuple[list[str], ObjectSchema]]:
+    """Types that share a schema, so that each schema is checked by one expression."""
+    groups: dict[str, tuple[list[str], ObjectSchema]] = {}
+    for name, schema in schemas.items():
+        groups.setdefault(repr(schema), ([], schema))[0].append(name)
+    return list(groups.values())
+
+
 _STATIC = {
     "string": (StringType,),
     "integer": (IntegerType, LongType, ShortType),
@@ -172,10 +180,10 @@ def stored_object_validity(df: DataFrame, schemas: dict[str, ObjectSchema], valu
         "_content",
         F.coalesce(F.try_variant_get(F.col(PARSED), "$.content", "variant"), F.parse_json(F.lit("{}"))),
     )
-    by_type = F.array(F.lit("unknown_type"))
-    for name, schema in schemas.items():
-        by_type = F.when(F.col("_type") == F.lit(name), variant_content_errors(F.col("_content"), schema)).otherwise(by_type)
-    errors = F.when(F.col(PARSED).isNull(), F.array(F.lit("parse"))).otherwise(by_type)
+    errors = F.when(F.col(PARSED).isNull(), F.array(F.lit("parse")))
+    for names, schema in types_by_schema(schemas):
+        errors = errors.when(F.col("_type").isin(names), variant_content_errors(F.col("_content"), schema))
+    errors = errors.otherwise(F.array(F.lit("unknown_type")))
     return with_validity(parsed, errors).drop(PARSED, VALID_JSON, "_type", "_content")
 
 

@@ -13,6 +13,7 @@ object JSON and the index document come from the same row, with no join.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +25,12 @@ from objectloom.operators.compare import source_changes
 from objectloom.operators.index import document_of, documents_of_store
 from objectloom.operators.objects import LoadStamp, build_objects, content_json, decoded_columns, object_json, with_parsed
 from objectloom.operators.records import check_source_columns
-from objectloom.operators.joins import one_row_per_key, store_rows_for
-from objectloom.operators.requests import merge_delta
+from objectloom.operators.joins import store_rows_for
 from objectloom.operators.validate import ObjectSchema, struct_content_errors, with_validity
 from objectloom.sources import staged as staged_io
 from objectloom.sources.bulk import read_bulk_files, write_bulk_deletes, write_bulk_files, write_index
 from objectloom.sources.catalog import scan_table
-from objectloom.sources.store import read_object_table, write_delta, write_object_table
+from objectloom.sources.store import commit_delta, last_commit, read_object_table, write_delta, write_object_table
 from objectloom.sources.archive import archive_objects, core_records
 
 
@@ -90,7 +90,7 @@ def load_table(spark: SparkSession, staged_path: str, table_path: str, fmt: str
     read; one object is kept per id."""
     co = staged_io.read_staged(spark, staged_path, fmt, columns=("co",))
     keyed = co.select(F.get_json_object(F.col("co"), "$.id").alias("id"), F.col("co"))
-    write_object_table(one_row_per_key(keyed, "id", "co"), table_path, modulus, pad)
+    write_object_table(keyed, table_path, modulus, pad, once=True)
 
 
 def load_staged(spark: SparkSession, staged_path: str, index_target: str | None, table_path: str | None,
@@ -151,19 +151,17 @@ def publish_valid(source: DataFrame, schema: ObjectSchema, staged_path: str, qua
                   fmt: str = "avro", stamp: LoadStamp = LoadStamp()) -> DataFrame:
     """Stage the valid specimen objects and set invalid ones apart, with
     their errors, in ``quarantine_path``. Returns the validation result read
-    back from both folders."""
-    checked = specimen_validation(source, schema).cache()
-    try:
-        valid = checked.where(F.col("valid"))
-        pairs = valid.select(
-            object_json(valid).alias("co"),
-            document_of(valid, stamp.time_ms).alias("es"),
-        )
-        staged_io.write_staged(pairs, staged_path, fmt)
-        bad = checked.where(~F.col("valid")).select("id", "errors", content_json(F.col("content")).alias("content"))
-        bad.write.mode("errorifexists").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
+    back from both folders.
+
+    The source is read once for each folder: checking a row again costs less
+    than keeping the content of every specimen until both are written.
+    """
+    checked = specimen_validation(source, schema)
+    valid = checked.where(F.col("valid"))
+    pairs = valid.select(object_json(valid).alias("co"), document_of(valid, stamp.time_ms).alias("es"))
+    staged_io.write_staged(pairs, staged_path, fmt)
+    bad = checked.where(~F.col("valid")).select("id", "errors", content_json(F.col("content")).alias("content"))
+    bad.write.mode("errorifexists").parquet(quarantine_path)
     spark = source.sparkSession
     ok = staged_io.read_staged(spark, staged_path, fmt, ("co",)).select(
         F.get_json_object("co", "$.id").alias("id"), F.lit(True).alias("valid"), F.array().cast("array<string>").alias("errors")
@@ -185,10 +183,12 @@ def dataset_report(validation: DataFrame) -> DataFrame:
 def reload_delta(source: DataFrame, modulus: int = config.DEFAULT_MODULUS,
                  stamp: LoadStamp = LoadStamp()) -> DataFrame:
     """Store delta that loads every specimen's freshly generated object,
-    with no existence check."""
+    with no existence check. Specimens are distinct, so no object moves."""
     objects = build_objects(source, stamp=stamp)
-    batch = objects.select(F.col("id").alias("handle"), object_json(objects).alias("object_json"), F.lit(0).alias("seq"))
-    return merge_delta(batch, modulus)
+    return objects.select(
+        F.col("id").alias("handle"), padded_row_key(F.col("id"), modulus).alias("row_key"),
+        object_json(objects).alias("value"), F.lit(True).alias("present"),
+    )
 
 
 def changed_since(source: DataFrame, since) -> DataFrame:
@@ -196,6 +196,27 @@ def changed_since(source: DataFrame, since) -> DataFrame:
     return source.where(F.col("lastInterpreted") > F.lit(since).cast("timestamp"))
 
 
+def publish_changes(spark: SparkSession, source: DataFrame, base: str, root: str, since: str | None = None,
+                    modulus: int = config.DEFAULT_MODULUS, stamp: LoadStamp = LoadStamp()) -> str | None:
+    """Merge the specimens interpreted after ``since`` into the store below ``root``.
+
+    Without ``since`` the run goes on from the watermark that the last one
+    recorded; the first takes every specimen. ``base`` is the dump or object
+    table that a new store starts from. Returns the new watermark, the latest
+    interpretation seen, which is recorded together with the changes. It is
+    read before them, so a row that arrives meanwhile is published again
+    rather than missed.
+    """
+    last = last_commit(spark, root) or {"version": -1, "base": base}
+    since = since or last.get("watermark")
+    changed = changed_since(source, since) if since else source
+    micros = changed.agg(F.unix_micros(F.max("lastInterpreted"))).first()[0]
+    if micros is not None:
+        since = (datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)).isoformat()
+    commit_delta(reload_delta(changed, modulus, stamp), root, last["version"] + 1, last["base"], watermark=since)
+    return since
+
+
 def reconcile(store: DataFrame, source: DataFrame, prefix: str = config.HANDLE_PREFIX) -> DataFrame:
     """``handle, recordKey, status``: missing, orphan, stale or current.
 
@@ -261,15 +282,13 @@ def import_archives(meta: DataFrame, lines: DataFrame, store: DataFrame, schema:
     objs = archive_objects(core_records(meta, lines))
     content_type = objs.schema["content"].dataType
     objs = with_validity(objs, struct_content_errors(F.col("content"), content_type, schema))
-    order = F.struct("received_at", "archive_id", "line_no")
-    first = objs.where(F.col("valid")).groupBy("handle").agg(F.min(order).alias("_first"))
-    keys = store_rows_for(store.select("handle"), objs).distinct().withColumn("_stored", F.lit(True))
-    r = objs.join(first, "handle", "left").join(keys, "handle", "left")
-    outcome = (
-        F.when(~F.col("valid"), "invalid")
-        .when(F.col("_stored").isNull() & (order == F.col("_first")), "created")
-        .otherwise("conflict")
-    )
+    # Records are matched by handle and place together, so those of a handle
+    # that many archives name stay spread over many tasks.
+    objs = objs.withColumn("_place", F.struct("received_at", "archive_id", "line_no"))
+    first = objs.where(F.col("valid")).groupBy("handle").agg(F.min("_place").alias("_place"))
+    new = first.join(store_rows_for(store.select("handle"), objs), "handle", "left_anti")
+    r = objs.join(new.withColumn("_new", F.lit(True)), ["handle", "_place"], "left")
+    outcome = F.when(~F.col("valid"), "invalid").when(F.col("_new"), "created").otherwise("conflict")
     r = r.withColumn("outcome", outcome)
     obj = r.select(
         "*",
@@ -296,11 +315,9 @@ def import_delta(outcomes: DataFrame, modulus: int = config.DEFAULT_MODULUS) ->
 def salt_balance(store: DataFrame) -> DataFrame:
     """``salt, type, objects, share`` of a store.
 
-    The share divides by the table's row count over the aggregated rows
-    (at most one per salt and type), so the window that totals them never
-    sees the objects themselves.
+    The share divides by the table's row count, which a second scan reads
+    without any column.
     """
-    from pyspark.sql import Window
     from objectloom.functions.keys import key_salt
 
     typed = store.select(
@@ -308,7 +325,7 @@ def salt_balance(store: DataFrame) -> DataFrame:
         F.try_variant_get(F.try_parse_json(F.col("value")), "$.type", "string").alias("type"),
     )
     counts = typed.groupBy("salt", "type").agg(F.count(F.lit(1)).alias("objects"))
-    total = F.sum("objects").over(Window.partitionBy(F.lit(1)))
+    total = store.agg(F.count(F.lit(1))).scalar()
     return counts.select("salt", "type", "objects", (F.col("objects") / total).alias("share"))
 
 

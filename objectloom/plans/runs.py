@@ -59,12 +59,12 @@ from objectloom.sources.archive import (
 from objectloom.sources.bulk import read_bulk_files, write_bulk_files
 from objectloom.sources.catalog import register_table, scan_table
 from objectloom.sources.store import (
+    commit_delta,
+    committed_store,
     list_handles,
-    merged_store,
     move_to_modulus,
     read_object_table,
     store_from_cells,
-    write_delta,
 )
 from objectloom.sources.tables import read_table, table_path
 
@@ -355,24 +355,30 @@ def run_decode_objects(spark, data_dir):
     )
 
 
+def _report_without_region(spark, rows, modulus):
+    """Write how many rows no region holds, by salt."""
+    layout.rows_without_region(rows, modulus).write.json(os.path.join(new_work_dir(spark, "without-region"), "report"))
+
+
 def run_partition_by_salt(spark, data_dir, modulus: int = config.DEFAULT_MODULUS):
     """``row_key, salt, partition``: stored rows routed to the partition of their salt."""
     c = _cells(spark, data_dir).select("row_key", key_salt(F.col("row_key")).alias("salt"))
+    _report_without_region(spark, c, modulus)
     parted = layout.partition_by_salt(c, modulus)
     return parted.select("row_key", "salt", F.spark_partition_id().alias("partition"))
 
 
 def run_sort_by_row_key(spark, data_dir, modulus: int = config.DEFAULT_MODULUS):
-    """Rank every stored row within its salt by row key and write one sorted
-    file set per salt; the rows are range-sorted once and written in that
-    order with their positions."""
+    """``salt, row_key, position``: one sorted file set per salt is written,
+    and the keys in it are ranked within their salt."""
     cells = _cells(spark, data_dir)
     s = cells.select("row_key", key_salt(F.col("row_key")).alias("salt"), "value")
-    s = s.where(F.col("salt").isNotNull() & (F.col("salt") < modulus))
-    ranked = layout.rank_within(s, ["row_key"], group_col="salt")
+    _report_without_region(spark, s, modulus)
     target = new_work_dir(spark, "sorted")
-    ranked.write.partitionBy("salt").parquet(target)
-    return spark.read.parquet(target).select("salt", "row_key", "position")
+    rows = s.where(layout.has_region("salt", modulus))
+    layout.range_sorted(rows, ["salt", "row_key"]).write.partitionBy("salt").parquet(target)
+    keys = spark.read.parquet(target).select("salt", "row_key")
+    return layout.rank_within(keys, ["row_key"], group_col="salt").select("salt", "row_key", "position")
 
 
 def run_salt_balance(spark, data_dir):
@@ -420,12 +426,11 @@ def _ops(spark, data_dir, op):
     return rq.requests_of(requests(spark, data_dir), op)
 
 
-def _commit(spark, base: DataFrame, delta: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Write a batch's store delta as a new version and return the store as
-    readers now see it (base plus delta)."""
-    root = root or new_work_dir(spark, name)
-    write_delta(delta, root, 0)
-    return merged_store(spark, base, root)
+def _commit(spark, data_dir, delta: DataFrame, name: str) -> str:
+    """Write a batch's changes as a new version of the store; returns its folder."""
+    root = os.path.join(new_work_dir(spark, name), "store")
+    commit_delta(delta, root, 0, table_path(data_dir, "stored_cells"))
+    return root
 
 
 def run_get_objects(spark, data_dir):
@@ -442,7 +447,7 @@ def run_create_objects(spark, data_dir):
     """``request_id, handle, outcome`` of the create requests; the store delta is written."""
     st = store(spark, data_dir)
     out = rq.create_objects(st, _ops(spark, data_dir, "create")).checkpoint(eager=True)
-    _commit(spark, st, rq.create_delta(out), "create")
+    _commit(spark, data_dir, rq.create_delta(out), "create")
     return out.select("request_id", "handle", "outcome")
 
 
@@ -450,7 +455,7 @@ def run_update_objects(spark, data_dir):
     """``request_id, handle, outcome, final`` of the update requests; the store delta is written."""
     st = store(spark, data_dir)
     out = rq.update_objects(st, _ops(spark, data_dir, "update")).checkpoint(eager=True)
-    _commit(spark, st, rq.update_delta(out), "update")
+    _commit(spark, data_dir, rq.update_delta(out), "update")
     return out.select("request_id", "handle", "outcome", "final")
 
 
@@ -458,14 +463,14 @@ def run_delete_objects(spark, data_dir):
     """``request_id, handle, outcome`` of the delete requests; the store delta is written."""
     st = store(spark, data_dir)
     out = rq.delete_objects(st, _ops(spark, data_dir, "delete")).checkpoint(eager=True)
-    _commit(spark, st, rq.delete_delta(out), "delete")
+    _commit(spark, data_dir, rq.delete_delta(out), "delete")
     return out.select("request_id", "handle", "outcome")
 
 
 def run_merge_objects(spark, data_dir):
     """``handle, value``: the store after bulk-loading the create and update bodies."""
     r = requests(spark, data_dir).where(F.col("op").isin("create", "update"))
-    return _commit(spark, store(spark, data_dir), rq.merge_delta(r), "merge").select("handle", "value")
+    return committed_store(spark, _commit(spark, data_dir, rq.merge_delta(r), "merge")).select("handle", "value")
 
 
 def _sequenced(spark, data_dir):
@@ -482,30 +487,23 @@ def run_apply_object_requests(spark, data_dir):
     """``row_key, handle, value``: the store after the whole batch; rejections are written."""
     seqd = _sequenced(spark, data_dir)
     seqd = seqd.checkpoint(eager=True)
-    root = new_work_dir(spark, "apply")
-    rq.rejected(seqd).write.parquet(os.path.join(root, "rejected"))
-    return _commit(spark, store(spark, data_dir), rq.batch_delta(seqd), "apply", os.path.join(root, "store"))
+    rq.rejected(seqd).write.parquet(new_work_dir(spark, "rejected"))
+    return committed_store(spark, _commit(spark, data_dir, rq.batch_delta(seqd), "apply"))
 
 
 def run_reload_occurrences_merge(spark, data_dir):
     """``row_key, handle, value``: the store with every specimen's new object loaded over it."""
-    return _commit(spark, store(spark, data_dir), jobs.reload_delta(occurrence(spark, data_dir)), "reload")
+    return committed_store(spark, _commit(spark, data_dir, jobs.reload_delta(occurrence(spark, data_dir)), "reload"))
 
 
-DEFAULT_SINCE = "2026-01-01T00:00:00Z"
+DEFAULT_SINCE = "1970-07-01T00:00:00Z"
 
 
 def run_incremental_publish_since(spark, data_dir, since: str = DEFAULT_SINCE):
     """``handle, value``: the store with specimens changed after ``since`` merged in."""
-    occ = occurrence(spark, data_dir)
     root = new_work_dir(spark, "incremental")
-    changed = jobs.changed_since(occ, since)
-    out = _commit(spark, store(spark, data_dir), jobs.reload_delta(changed), "incremental", os.path.join(root, "store"))
-    mark = changed.agg(
-        F.coalesce(F.max("lastInterpreted"), F.lit(since).cast("timestamp")).alias("watermark")
-    )
-    mark.write.json(os.path.join(root, "watermark"))
-    return out.select("handle", "value")
+    jobs.publish_changes(spark, occurrence(spark, data_dir), table_path(data_dir, "stored_cells"), root, since)
+    return committed_store(spark, root).select("handle", "value")
 
 
 # ----------------------------------------------------------- archives
@@ -559,7 +557,7 @@ def run_import_archives(spark, data_dir):
     root = new_work_dir(spark, "import")
     jobs.import_archives(meta, lines, store(spark, data_dir), sch).write.parquet(os.path.join(root, "outcomes"))
     outcomes = spark.read.parquet(os.path.join(root, "outcomes"))
-    write_delta(jobs.import_delta(outcomes), os.path.join(root, "store"), 0)
+    _commit(spark, data_dir, jobs.import_delta(outcomes), "imported")
     outcomes.where(F.col("outcome") != "created").write.parquet(os.path.join(root, "rejected"))
     return outcomes.select("handle", "archive_id", "line_no", "outcome")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from objectloom import config
 from objectloom.functions.hashing import check_modulus, salt_of
 from objectloom.functions.keys import padded_row_key, salt_width, unpadded_row_key, unsalt
-from objectloom.operators.layout import range_sorted
+from objectloom.operators.layout import range_sorted, range_sorted_once
 
 LAYOUT_DIR = "_layout"
 
@@ -36,8 +36,9 @@ def salted(objects: DataFrame, modulus: int, pad: bool = True, id_col: str = "id
 
 def write_object_table(objects: DataFrame, path: str, modulus: int = config.DEFAULT_MODULUS,
                        pad: bool = True, id_col: str = "id", value_col: str = "co",
-                       partitions: int | None = None, mode: str = "overwrite") -> None:
+                       partitions: int | None = None, mode: str = "overwrite", once: bool = False) -> None:
     """Write ``salt, row_key, id, co`` in files split by salt and sorted by key.
+    With ``once``, one object is kept per id.
 
     Rows are range-partitioned on ``(salt, row_key)``, so many tasks write at
     once and each file holds one contiguous, sorted key range of one salt;
@@ -48,12 +49,15 @@ def write_object_table(objects: DataFrame, path: str, modulus: int = config.DEFA
     """
     check_modulus(modulus)
     table = salted(objects.select(F.col(id_col).alias("id"), F.col(value_col).alias("co")), modulus, pad)
-    _write_salted(table.select("salt", "row_key", "id", "co"), path, modulus, pad, partitions, mode)
+    _write_salted(table.select("salt", "row_key", "id", "co"), path, modulus, pad, partitions, mode, once)
 
 
-def _write_salted(table: DataFrame, path: str, modulus: int, pad: bool, partitions: int | None, mode: str) -> None:
+def _write_salted(table: DataFrame, path: str, modulus: int, pad: bool, partitions: int | None, mode: str,
+                  once: bool = False) -> None:
     """Write rows with ``salt`` and ``row_key`` split by salt and sorted by key, and record the layout."""
-    range_sorted(table, ["salt", "row_key"], partitions).write.mode(mode).partitionBy("salt").parquet(path)
+    keys = ["salt", "row_key"]
+    rows = range_sorted_once(table, keys, "co", partitions) if once else range_sorted(table, keys, partitions)
+    rows.write.mode(mode).partitionBy("salt").parquet(path)
     layout = {"modulus": modulus, "pad": pad, "width": salt_width(modulus) if pad else None}
     table.sparkSession.createDataFrame([(json.dumps(layout),)], "layout string").coalesce(1).write.mode("overwrite").text(
         os.path.join(path, LAYOUT_DIR)
@@ -146,24 +150,60 @@ def write_delta(delta: DataFrame, root: str, version: int) -> None:
     delta.select(*DELTA_COLUMNS).write.mode("overwrite").parquet(delta_path(root, version))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+def commit_delta(delta: DataFrame, root: str, version: int, base: str, **facts) -> None:
+    """Write one batch's changes and then record that ``base`` with all deltas
+    up to ``version`` is the current store, along with any other ``facts``.
+
+    Until the record is there readers see the store before the batch, and a
+    rerun writes the same version again.
+    """
+    write_delta(delta, root, version)
+    record = json.dumps({"version": version, "base": base, **facts})
+    rows = delta.sparkSession.createDataFrame([(record,)], "record string").coalesce(1)
+    rows.write.mode("overwrite").text(os.path.join(root, "commits", f"version={version}"))
+
+
+def last_commit(spark: SparkSession, root: str) -> dict | None:
+    """The newest record that ``commit_delta`` wrote below ``root``, if any."""
+    versions = _versions(spark, os.path.join(root, "commits"))
+    if not versions:
+        return None
+    return json.loads(spark.read.text(os.path.join(root, "commits", f"version={max(versions)}")).first()[0])
+
+
+def committed_store(spark: SparkSession, root: str) -> DataFrame:
+    """``row_key, handle, value``: the store that the newest record below
+    ``root`` names. Its base is a dump or an object table."""
+    last = last_commit(spark, root)
+    if last is None:
+        raise FileNotFoundError(f"no store was committed below {root}")
+    dump = "value" in spark.read.parquet(last["base"]).columns
+    base = store_from_cells(spark.read.parquet(last["base"])) if dump else read_store_snapshot(spark, last["base"])
+    return merged_store(spark, base, root, last["version"])
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the ``version=<n>`` folders in ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return [int(n.removeprefix("version=")) for n in names if n.startswith("version=")]
 
 
 def latest_changes(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame | None:
     """Newest delta row per handle (largest version), or None without deltas.
 
     A map-side combined aggregation: a handle changed in many versions is
-    reduced in every task before the shuffle.
+    reduced in every task before the shuffle. A single version names each
+    handle once and is read as it is.
     """
     path = os.path.join(root, "deltas")
-    if not _exists(spark, path):
+    versions = [v for v in _versions(spark, path) if upto is None or v <= upto]
+    if not versions:
         return None
-    deltas = spark.read.parquet(path)
-    if upto is not None:
-        deltas = deltas.where(F.col("version") <= upto)
+    deltas = spark.read.parquet(path).where(F.col("version") <= max(versions))
+    if len(versions) == 1:
+        return deltas.select(*DELTA_COLUMNS)
     newest = deltas.groupBy("handle").agg(
         F.max_by(F.struct("row_key", "value", "present"), F.col("version")).alias("_d")
     )

@@ -50,3 +50,9 @@ def test_partition_counts_cover_empty_partitions(spark):
     df = spark.range(5).toDF("x")
     counts = {r.partition: r.documents for r in layout.partition_counts(layout.rebalance(df, 8), 8).collect()}
     assert sorted(counts) == list(range(8)) and sum(counts.values()) == 5
+
+
+def test_rows_without_region_are_counted(spark):
+    df = spark.createDataFrame([(0,), (2,), (3,), (3,), (-1,), (None,)], "salt int")
+    assert {r.salt: r.rows for r in layout.rows_without_region(df, 3).collect()} == {3: 2, -1: 1, None: 1}
+    assert layout.partition_by_salt(df, 3).count() == 2

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from objectloom import config
+from objectloom.operators.requests import java_hash28
 from objectloom.plans import runs
 
 FOLDERS = ["sf0.01", "odd"]
@@ -193,7 +194,7 @@ def test_incremental_merge_after_watermark(spark, data_dir):
             changed += 1
     assert changed > 0
     got = {}
-    for r in runs.run_incremental_publish_since(spark, data_dir, since="1970-07-01T00:00:00Z").collect():
+    for r in runs.run_incremental_publish_since(spark, data_dir).collect():
         got[r.handle] = json.loads(r.value) if _parses(r.value) else r.value
     assert got == want
 
@@ -218,3 +219,66 @@ def test_specimen_validation_and_dataset_report(spark, data_dir):
     assert got == want
     report = {r.datasetKey: [r.specimens, r.invalid] for r in runs.run_dataset_publication_report(spark, data_dir).collect()}
     assert report == dict(per_dataset)
+
+
+def stored_object(key, r):
+    """The object generated for a specimen row, as parsed JSON."""
+    meta = {"createdBy": "admin", "createdOn": config.LOAD_TIME_MS, "modifiedBy": "admin",
+            "modifiedOn": config.LOAD_TIME_MS, "txnId": config.LOAD_TXN_ID, "internalMetadata": {}}
+    return {"id": PREFIX + str(key), "type": "Occurrence", "content": content_of(r), "metadata": meta}
+
+
+def row_key(handle, modulus=3):
+    return f"{java_hash28(handle) % modulus}:{handle}"
+
+
+def test_staged_pairs_and_their_loads(spark, data_dir):
+    want = {PREFIX + str(k): stored_object(k, r) for k, r in specimens(data_dir).items()}
+    keyed = runs.run_key_staged_objects(spark, data_dir).collect()
+    assert len(keyed) == len(want) and {r.id: json.loads(r.co) for r in keyed} == want
+    table = runs.run_build_object_table(spark, data_dir).collect()
+    assert {(r.salt, r.row_key, r.id) for r in table} == {(int(row_key(h)[0]), row_key(h), h) for h in want}
+    assert len(table) == len(want) and {r.id: json.loads(r.co) for r in table} == want
+    documents = {r.id: json.loads(r.es) for r in runs.run_index_documents(spark, data_dir).collect()}
+    for rows_of in (runs.run_key_staged_documents(spark, data_dir), runs.run_index_staged_documents(spark, data_dir)):
+        found = rows_of.collect()
+        assert len(found) == len(want) and {r[0]: json.loads(r[1]) for r in found} == documents
+    loaded = runs.run_bulk_load_occurrences(spark, data_dir).collect()
+    assert sorted(map(tuple, loaded)) == sorted((h, row_key(h), True, True, True) for h in want)
+
+
+def test_reload_replaces_and_adds(spark, data_dir):
+    parsed = lambda v: json.loads(v) if _parses(v) else v
+    want = {c["row_key"].split(":", 1)[1]: parsed(c["value"]) for c in rows(data_dir, "stored_cells")}
+    want |= {PREFIX + str(k): stored_object(k, r) for k, r in specimens(data_dir).items()}
+    got = runs.run_reload_occurrences_merge(spark, data_dir).collect()
+    assert len(got) == len(want) and {r.handle: parsed(r.value) for r in got} == want
+    assert all(r.row_key == row_key(r.handle) for r in got if r.handle.startswith(PREFIX))
+
+
+def test_salt_reports(spark, data_dir):
+    cells = rows(data_dir, "stored_cells")
+    counts = Counter()
+    for c in cells:
+        value = json.loads(c["value"]) if _parses(c["value"]) else None
+        counts[int(c["row_key"].split(":", 1)[0]), value.get("type") if isinstance(value, dict) else None] += 1
+    got = {(r.salt, r.type): (r.objects, round(r.share, 9)) for r in runs.run_salt_balance(spark, data_dir).collect()}
+    assert got == {k: (n, round(n / len(cells), 9)) for k, n in counts.items()}
+    handles = Counter(int(row_key(PREFIX + str(k))[0]) for k in specimens(data_dir))
+    estimates = {r.salt: r.distinct_estimate for r in runs.run_approx_distinct_handles(spark, data_dir).collect()}
+    assert estimates.keys() == handles.keys()
+    assert all(abs(estimates[s] - n) <= max(2, 0.05 * n) for s, n in handles.items())
+
+
+def test_archive_objects(spark, data_dir):
+    want = {}
+    for m, line, vals in core_lines(data_dir):
+        names = [f for f in m["fields"] if f["term"].rsplit("/", 1)[-1] == "scientificName"]
+        name = None if not names else (names[0]["default_value"] if names[0]["idx"] is None else field(vals, names[0]["idx"]))
+        errors = ["required:scientificName"] if name is None else ["maxLength:scientificName"] if len(name) > 512 else []
+        want[line["archive_id"], line["line_no"]] = ("test/" + field(vals, m["id_index"]), errors, {} if name is None else {"scientificName": name})
+    valid = runs.run_validate_archive_objects(spark, data_dir).collect()
+    assert {(r.archive_id, r.line_no): (r.handle, r.errors, r.valid) for r in valid} == {k: (h, e, not e) for k, (h, e, _) in want.items()}
+    exported = {(r.archive_id, r.line_no): (r.handle, r.errors, json.loads(r.co)) for r in runs.run_export_archive_as_objects(spark, data_dir).collect()}
+    assert {k: (h, e, o["content"]) for k, (h, e, o) in exported.items()} == want
+    assert all(o["id"] == h and o["type"] == "Occurrence" for h, _, o in exported.values())

@@ -115,3 +115,9 @@ def test_strict_mode_fails_on_conflict(spark):
         out.collect()
     ok = rq.strict(rq.create_objects(store_of(spark, base), creates.where("handle = 'b'")))
     assert [r.outcome for r in ok.collect()] == ["created"]
+
+
+def test_updates_of_a_hot_handle(spark):
+    updates = [(i, 7 * i, "hot" if i % 5 else "gone", "update", f"v{i}") for i in range(300)]
+    got = {r.request_id: (r.outcome, r.final) for r in rq.update_objects(store_of(spark, {"hot": "A"}), spark.createDataFrame(updates, REQ)).collect()}
+    assert got == {i: ("updated", i == 299) if i % 5 else ("not_found", False) for i in range(300)}

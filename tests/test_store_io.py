@@ -153,3 +153,37 @@ def test_dedupe_fallbacks_when_repeats_are_many(spark):
     assert sorted(tuple(r) for r in distinct_rows_by_key(df, "k").collect()) == want
     assert sorted(tuple(r) for r in distinct_rows_by_key(df, "k", max_repeated=1).collect()) == want
     assert sorted(tuple(r) for r in one_row_per_key(df, "k", "v", max_repeated=1).collect()) == [(0, "v0"), (1, "v1"), (2, "v2"), (9, "x")]
+
+
+def test_table_load_keeps_one_object_per_id(spark, scratch):
+    from objectloom.plans.jobs import load_table
+    from objectloom.sources import staged as staged_io
+
+    pairs = [(json.dumps({"id": f"p/{i % 40}", "n": i // 40}), "{}") for i in range(100)]
+    staged_io.write_staged(spark.createDataFrame(pairs, "co string, es string"), os.path.join(scratch, "staged"))
+    load_table(spark, os.path.join(scratch, "staged"), os.path.join(scratch, "table"), modulus=4)
+    got = read_object_table(spark, os.path.join(scratch, "table"), 4).collect()
+    assert {r.id: json.loads(r.co)["n"] for r in got} == {f"p/{i}": 2 if i < 20 else 1 for i in range(40)}
+    assert len(got) == 40
+
+
+def test_changes_are_published_from_the_last_watermark(spark, scratch, sf0001):
+    from objectloom.plans import jobs
+    from objectloom.sources.store import committed_store, last_commit
+    from objectloom.sources.tables import read_table, table_path
+
+    source, base, root = read_table(spark, sf0001, "occurrence"), table_path(sf0001, "stored_cells"), os.path.join(scratch, "store")
+    cut = F.lit("1970-07-01T00:00:00Z").cast("timestamp")
+    early = source.where(F.col("lastInterpreted") <= cut)
+    mark = jobs.publish_changes(spark, early, base, root)
+    first = {r.handle: r.value for r in committed_store(spark, root).collect()}
+    jobs.publish_changes(spark, source, base, root)
+    delta = spark.read.parquet(os.path.join(root, "deltas", "version=1"))
+    newer = source.where((F.col("lastInterpreted") > F.lit(mark).cast("timestamp")) & (F.col("basisOfRecord") == "PRESERVED_SPECIMEN"))
+    assert delta.count() == newer.select("recordKey").distinct().count() > 0
+    second = {r.handle: r.value for r in committed_store(spark, root).collect()}
+    assert second == first | {r.handle: r.value for r in delta.collect()}
+    last = last_commit(spark, root)
+    assert (last["version"], last["base"]) == (1, base) and last["watermark"] > mark
+    assert jobs.publish_changes(spark, source, base, root) == last["watermark"]
+    assert spark.read.parquet(os.path.join(root, "deltas", "version=2")).count() == 0

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from objectloom.operators.validate import ObjectSchema, json_content_validity, stored_object_validity, struct_content_errors
+from objectloom.operators.validate import ObjectSchema, json_content_validity, stored_object_validity, struct_content_errors, types_by_schema
 
 OCCURRENCE = ObjectSchema.parse(json.dumps({
     "type": "object",
@@ -53,3 +53,11 @@ def test_struct_content(spark):
     t = df.select(content.alias("c")).schema["c"].dataType
     got = [list(r[0]) for r in df.select(struct_content_errors(content, t, OCCURRENCE)).collect()]
     assert got == [[], ["required:scientificName"], ["maxLength:scientificName"], []]
+
+
+def test_types_with_equal_schemas_are_checked_together(spark):
+    schemas = {f"Note{i}": NOTE for i in range(20_000)} | {"Occurrence": OCCURRENCE}
+    assert len(types_by_schema(schemas)) == 2
+    # made-up objects of the last of many types, and of none
+    df = spark.createDataFrame([('{"type":"Note19999","content":{"text":"toolong"}}',), ('{"type":"Note","content":{}}',)], "v string")
+    assert [r.errors for r in stored_object_validity(df, schemas, "v").collect()] == [["maxLength:text"], ["unknown_type"]]
