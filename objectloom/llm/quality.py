@@ -190,8 +190,9 @@ def fit_rules(docs: DataFrame, labels: DataFrame, per_class: int = 5_000, id_col
     usable = labels.where(F.col("quality").isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, "quality").distinct()
     chosen = first_by_hash(usable, "quality", per_class, id_col).drop("n")
     sample = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)  # at most 2 * per_class ids
-    known = text_statistics(sample, text_col).where(~base_failed())
-    found = sorted(known.select("quality", *FEATURES, F.xxhash64(id_col).alias("h")).collect(), key=lambda r: r["h"])
+    # As a filter in Spark the base check would move before the join and read every text.
+    known = text_statistics(sample, text_col).select("quality", *FEATURES, F.xxhash64(id_col).alias("h"), base_failed().alias("failed"))
+    found = sorted((r for r in known.collect() if not r["failed"]), key=lambda r: r["h"])
     rows = {f: np.array([r[f] for r in found], float) for f in FEATURES}
     return learn_rules(rows, np.array([r["quality"] == 0 for r in found], bool))
 
