@@ -16,6 +16,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def unused_prefix(df: DataFrame) -> str:
+    """What makes any name one that no column of ``df`` has, as it is longer than all of them."""
+    return "_" * max(map(len, df.columns))
+
+
 def star(links: DataFrame) -> DataFrame:
     """Replace each node's links by links from its neighbours to the smallest of them all.
 

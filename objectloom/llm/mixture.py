@@ -7,18 +7,23 @@ then kept with a probability in proportion to its three factors.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import mul
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from objectloom.llm.components import saved
+from objectloom.llm.components import saved, unused_prefix
 from objectloom.sources.tables import read_table
 
-# Values with a smaller share of all tokens are treated together, which bounds
-# each dimension to fifty values and one for the others.
-LEAST_SHARE = 0.02
-OTHERS = "(others)"
+# Up to this many cells are raked in the driver's memory, more of them by joins.
+CELLS = 500_000
+ROUNDS = 200
+CLOSE = 1e-6
 BYTES_PER_TOKEN = 4
 
 
@@ -35,86 +40,99 @@ class Dimension:
     power: float = 0.5
     targets: dict[str, float] = field(default_factory=dict)
 
-    def shares(self, tokens: dict[str, float]) -> dict[str, float]:
-        total = sum(tokens.values())
-        free = {v: (t / total) ** self.power for v, t in tokens.items() if v not in self.targets}
-        given = {v: self.targets[v] for v in tokens if v in self.targets}
-        rest = max(0.0, 1 - sum(given.values())) if given else 1.0
-        shares = given | {v: s * rest / sum(free.values()) for v, s in free.items()}
-        return {v: s / sum(shares.values()) for v, s in shares.items()}
-
-
-def rake(cells: dict[tuple[str, ...], float], shares: list[dict[str, float]], rounds: int = 200, close: float = 1e-6) -> list[dict[str, float]]:
-    """A factor for each value of each dimension, so that the tokens of
-    ``cells`` times their factors meet ``shares``; as close as can be where the
-    targets contradict each other."""
-    factors = [dict.fromkeys(s, 1.0) for s in shares]
-    total = sum(cells.values())
-    for _ in range(rounds):
+    def shares(self, cells: DataFrame, key: str) -> DataFrame:
+        """``key, share`` for each value of ``key`` that has tokens ``t`` in ``cells``."""
+        given = F.from_json(F.lit(json.dumps([{key: v, "given": s} for v, s in self.targets.items()])), f"array<struct<{key}:string,given:double>>")
+        given = cells.sparkSession.range(1).select(F.inline(given))
+        tokens = cells.groupBy(key).agg(F.sum("t").alias("t")).where("t > 0").join(given, key, "left")
+        total = tokens.agg(F.sum("t")).first()[0]
+        tokens = tokens.withColumn("free", F.when(F.col("given").isNull(), F.pow(F.col("t") / total, F.lit(self.power))))
+        named, free = tokens.agg(F.sum("given"), F.sum("free")).first()
+        rest = 1.0 if named is None else max(0.0, 1 - named)
+        whole = (named or 0.0) + (rest if free else 0.0)
+        return tokens.select(key, (F.coalesce("given", F.col("free") * (rest / (free or 1.0))) / whole).alias("share"))
+
+
+def rake(tokens: np.ndarray, values: list[np.ndarray], shares: list[np.ndarray]) -> np.ndarray:
+    """A weight for each cell, the product of a factor for each of its values, so
+    that the weighted tokens meet the shares; as close as can be where the
+    targets contradict each other. ``values`` numbers each dimension's values
+    and ``shares`` has their targets, both by cell."""
+    weight, total = np.ones(len(tokens)), tokens.sum()
+    for _ in range(ROUNDS):
         off = 0.0
-        for d, share in enumerate(shares):
-            now = dict.fromkeys(share, 0.0)
-            for cell, tokens in cells.items():
-                weight = tokens
-                for f, value in zip(factors, cell):
-                    weight *= f[value]
-                now[cell[d]] += weight
-            for value, target in share.items():
-                if now[value]:
-                    step = target * total / now[value]
-                    factors[d][value] *= step
-                    off = max(off, abs(step - 1))
-        if off < close:
+        for value, share in zip(values, shares):
+            now = np.bincount(value, tokens * weight)[value]
+            step = np.divide(share * total, now, out=np.ones(len(now)), where=now > 0)
+            weight *= step
+            off = max(off, np.abs(step - 1).max())
+        if off < CLOSE:
             break
-    return factors
+    return weight
 
 
-def lookup(column: Column, values: dict[str, float]) -> Column:
-    """The factor of ``column``'s value, or of the others."""
-    table = F.create_map(*(F.lit(x) for pair in values.items() for x in pair))
-    return F.coalesce(F.element_at(table, column), F.lit(values.get(OTHERS, 1.0)))
+def rake_by_joins(cells: DataFrame, keys: list[str], shares: list[DataFrame]) -> DataFrame:
+    """``cells`` with the ``weight`` that ``rake`` finds, for more cells than one machine holds."""
+    total = cells.agg(F.sum("t")).first()[0]
+    factors = [saved(s.withColumns({f"f_{k}": F.lit(1.0), "off": F.lit(0.0)}), "factors") for k, s in zip(keys, shares)]
+
+    def weighted() -> DataFrame:
+        joined = reduce(lambda c, i: c.join(factors[i].select(keys[i], f"f_{keys[i]}"), keys[i]), range(len(keys)), cells)
+        return joined.withColumn("weight", reduce(mul, (F.col(f"f_{k}") for k in keys)))
+
+    for _ in range(ROUNDS):
+        off = 0.0
+        for i, k in enumerate(keys):
+            now = weighted().groupBy(k).agg(F.sum(F.col("t") * F.col("weight")).alias("now"))
+            step = F.when(F.col("now") > 0, F.col("share") * total / F.col("now")).otherwise(1.0)
+            stepped = factors[i].join(now, k).select(k, "share", (F.col(f"f_{k}") * step).alias(f"f_{k}"), F.abs(step - 1).alias("off"))
+            factors[i] = saved(stepped, "factors")
+            off = max(off, factors[i].agg(F.max("off")).first()[0])
+        if off < CLOSE:
+            break
+    return weighted().select(*keys, "t", "weight")
+
+
+def cell_weights(cells: DataFrame, keys: list[str], dimensions: list[Dimension]) -> DataFrame:
+    """``cells`` (``keys`` and tokens ``t`` > 0) with the ``weight`` that brings every value to its share."""
+    shares = [d.shares(cells, k) for d, k in zip(dimensions, keys)]
+    if cells.count() > CELLS:
+        return saved(rake_by_joins(cells, keys, shares), "weights")
+    columns = [F.col("share").alias(f"s_{k}") for k in keys]
+    for k, s, c in zip(keys, shares, columns):
+        cells = cells.join(s.select(k, c), k)
+    table = cells.toArrow().combine_chunks().sort_by([(k, "ascending") for k in keys])
+    values = [np.unique(table[k].to_numpy(), return_inverse=True)[1] for k in keys]
+    weight = rake(table["t"].to_numpy().astype(float), values, [table[f"s_{k}"].to_numpy() for k in keys])
+    table = table.select([*keys, "t"]).append_column("weight", pa.array(weight))
+    return saved(cells.sparkSession.createDataFrame(table), "weights")
 
 
 def mix(docs: DataFrame, dimensions: list[Dimension], id_col: str = "doc_id", text_col: str = "text", seed: int = 7) -> DataFrame:
     """``docs`` with ``n_tokens`` (estimated), ``probability`` and ``sampled``.
 
-    The largest probability is 1: as much is kept as the targets allow. The
+    Every value of every dimension gets its share, however rare it is. The
+    largest probability is 1: as much is kept as the targets allow, so a rare
+    value that is to have a large share leaves little of the others. The
     choice follows from the id alone, so repeated rows stay or go together and
     a second run chooses the same. A null value of a dimension is a value of
     its own; null and empty texts have no tokens and change no share.
     """
     name = lambda d: F.coalesce(d.column.cast("string"), F.lit("(none)"))
     tokens = F.ceil(F.coalesce(F.octet_length(text_col), F.lit(0)) / BYTES_PER_TOKEN)
-    keys = [f"d{i}" for i in range(len(dimensions))]
+    new = unused_prefix(docs)
+    keys = [f"{new}{i}" for i in range(len(dimensions))]
     cells = docs.select(*(name(d).alias(k) for k, d in zip(keys, dimensions)), tokens.alias("t"))
-    cells = saved(cells.groupBy(*keys).agg(F.sum("t").alias("t")), "cells")
-    total = cells.agg(F.sum("t")).first()[0]
-    if not total:
+    cells = saved(cells.groupBy(*keys).agg(F.sum("t").alias("t")).where("t > 0"), "cells")
+    if cells.isEmpty():
         return docs.withColumns({"n_tokens": tokens, "probability": F.lit(1.0), "sampled": F.lit(True)})
-    named = []
-    for k in keys:
-        large = cells.groupBy(k).agg(F.sum("t").alias("t")).where(F.col("t") >= LEAST_SHARE * total)
-        named.append([r[k] for r in large.collect()])
-    pooled = [F.when(F.col(k).isin(v), F.col(k)).otherwise(OTHERS).alias(k) for k, v in zip(keys, named)]
-    rows = cells.select(*pooled, "t").groupBy(*keys).agg(F.sum("t").alias("t")).where("t > 0").collect()
-    table = {tuple(r[k] for k in keys): float(r["t"]) for r in sorted(rows)}
-    sums = [dict.fromkeys(sorted({c[i] for c in table}), 0.0) for i in range(len(keys))]
-    for cell, t in table.items():
-        for s, value in zip(sums, cell):
-            s[value] += t
-    factors = rake(table, [d.shares(s) for d, s in zip(dimensions, sums)])
-
-    def weight(cell: tuple[str, ...]) -> float:
-        product = 1.0
-        for f, value in zip(factors, cell):
-            product *= f[value]
-        return product
-
-    probability = F.lit(1 / max(map(weight, table)))
-    for d, f in zip(dimensions, factors):
-        probability *= lookup(name(d), f)
+    weights = cell_weights(cells, keys, dimensions)
+    largest = weights.agg(F.max("weight")).first()[0]
+    weights = weights.select(*keys, (F.col("weight") / largest).alias(f"{new}p"))
+    # Only documents without tokens are in no cell.
+    found = docs.withColumns({k: name(d) for k, d in zip(keys, dimensions)}).join(weights, keys, "left")
     draw = F.shiftrightunsigned(F.xxhash64(id_col, F.lit(seed)), 11) / float(1 << 53)
-    mixed = docs.withColumns({"n_tokens": tokens, "probability": F.least(probability, F.lit(1.0))})
+    mixed = found.withColumns({"n_tokens": tokens, "probability": F.coalesce(f"{new}p", F.lit(1.0))}).drop(*keys, f"{new}p")
     return mixed.withColumn("sampled", draw < F.col("probability"))
 
 

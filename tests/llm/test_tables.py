@@ -6,6 +6,7 @@ import io
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from objectloom.llm import mixture, topk, urls, warc
@@ -114,6 +115,25 @@ def test_mixture_meets_its_targets(spark):
             assert abs(r["t"] / total - share) < 0.02, r
 
 
+@pytest.mark.parametrize("cells", [mixture.CELLS, 0])
+def test_rare_values_get_their_shares(spark, monkeypatch, cells):
+    """A hot source and a tail of small ones, one of them with a target."""
+    monkeypatch.setattr(mixture, "CELLS", cells)
+    tail = F.concat(F.lit("small"), F.floor(F.sqrt(F.col("id") % 1000)).cast("string"))
+    docs = spark.range(20_000).select(
+        F.col("id").alias("doc_id"), F.lit("four words of text").alias("text"),
+        F.when(F.col("id") % 1000 > 100, "hot").otherwise(tail).alias("source"), F.when(F.col("id") % 3 > 0, "en").otherwise("fr").alias("lang"),
+    )
+    dimensions = [mixture.Dimension("source", F.col("source"), 0, {"small3": 0.3}), mixture.Dimension("lang", F.col("lang"), 0)]
+    mixed = mixture.mix(docs, dimensions)
+    weight = F.sum(F.col("n_tokens") * F.col("probability"))
+    total = mixed.agg(weight).first()[0]
+    shares = {r[0]: r[1] / total for r in mixed.groupBy("source").agg(weight).collect()}
+    assert len(shares) == 12
+    assert all(abs(s - (0.3 if v == "small3" else 0.7 / 11)) < 1e-4 for v, s in shares.items()), shares
+    assert all(abs(r[1] / total - 0.5) < 1e-4 for r in mixed.groupBy("lang").agg(weight).collect())
+
+
 def test_samples_hold_the_first_hashes_of_each_group(spark):
     from pyspark.sql import functions as F
 
