@@ -16,8 +16,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from objectloom.llm.components import connected_components, saved
+from objectloom.llm.components import connected_components, saved, unused_prefix
 from objectloom.sources.tables import read_table
 
 SEED = 42
@@ -47,13 +48,15 @@ def fingerprint(text: str | None, words: int) -> int:
     return int(np.packbits(set_bits, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
+def fingerprints(docs: DataFrame, words: int, id: Column, text_col: str) -> DataFrame:
+    rows = docs.select(id.alias("id"), F.col(text_col))
+
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             found = pa.array([fingerprint(t, words) for t in b.column(1).to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays([b.column(0), found], names=["id", "bits"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col)).mapInArrow(each, "id long, bits long")
+    return rows.mapInArrow(each, StructType([rows.schema["id"], StructField("bits", LongType())]))
 
 
 def segment_keys(bits: Column, distance: int) -> tuple[Column, Column]:
@@ -135,6 +138,15 @@ def near_links(bits: DataFrame, distance: int) -> DataFrame:
     return dealt.mapInArrow(link, "a long, b long")
 
 
+def smallest_ids(marked: DataFrame, distance: int) -> DataFrame:
+    """``bits, component_id`` for every fingerprint: the smallest id of its group."""
+    nodes = marked.groupBy("bits").agg(F.min("id").alias("least"))
+    groups = connected_components(near_links(nodes.select("bits"), distance)).withColumnRenamed("node", "bits")
+    grouped = nodes.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    firsts = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
+    return grouped.join(firsts, "component").select("bits", "component_id")
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``<id_col>, fingerprint, component_id`` for every row of ``docs``.
 
@@ -144,21 +156,32 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, id_col:
     linked like any other; repeated rows are listed each; further columns are
     ignored.
     """
-    marked = saved(fingerprints(docs, words, id_col, text_col), "fingerprints")
-    nodes = marked.groupBy("bits").agg(F.min("id").alias("least"))
-    groups = connected_components(near_links(nodes.select("bits"), distance)).withColumnRenamed("node", "bits")
-    grouped = nodes.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
-    firsts = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = grouped.join(firsts, "component").select("bits", "component_id")
-    return marked.join(found, "bits").select(
+    marked = saved(fingerprints(docs, words, F.col(id_col).cast("long"), text_col), "fingerprints")
+    return marked.join(smallest_ids(marked, distance), "bits").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
-def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without near duplicates: of each group the row with the smallest id stays."""
-    kept = near_duplicates(docs, id_col=id_col, **options).where(F.col("component_id") == F.col(id_col)).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi")
+def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, distance: int = 4) -> DataFrame:
+    """``docs`` without near duplicates: exactly one row of each group stays.
+
+    It is the one with the smallest id; rows without an id come last. Rows that
+    share an id are told apart by their texts, and of those with equal texts
+    any one stays.
+    """
+    new = unused_prefix(docs)
+    id, text = F.col(id_col).cast("long"), F.coalesce(text_col, F.lit("")).cast("binary")
+    row = F.struct(id.isNull().alias("no_id"), F.coalesce(id, F.lit(0)).alias("id"), F.md5(text).alias("text"))
+    marked = saved(fingerprints(docs, words, row, text_col), "fingerprints")
+    firsts = smallest_ids(marked, distance).select(F.col("component_id").alias("id")).distinct()
+    kept = marked.join(firsts, "id").groupBy("id").agg(F.count("*").alias("n"))
+    kept = saved(kept.select(F.col("id").alias(f"{new}row"), F.col("n").alias(f"{new}n")), "kept")
+    found = docs.withColumn(f"{new}row", row).join(kept, f"{new}row")
+    repeated = F.col(f"{new}n") > 1
+    once = found.where(~repeated)
+    if not kept.where(repeated).isEmpty():
+        once = once.unionByName(found.where(repeated).dropDuplicates([f"{new}row"]))
+    return once.select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
