@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from objectloom.llm.components import saved
+from objectloom.operators.layout import rank_within
 from objectloom.sources.tables import read_table
 
 # Bytes of text hashed at a time; positions within fit the low bits of a packed anchor.
@@ -332,6 +333,21 @@ def by_bucket(rows: DataFrame, buckets: int):
     return rows.withColumn("bucket", F.pmod("id", F.lit(buckets))).groupBy("bucket")
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``id``, a number for each document (``given``, ``bytes``) in the order of ``given``.
+
+    That is the given id itself unless different texts share one.
+    """
+    id, text = F.coalesce("given", F.lit(NO_ID)), F.xxhash64("bytes")
+    texts = rows.groupBy(id.alias("id")).agg(F.min(text).alias("least"), F.max(text).alias("most"))
+    if texts.where("least < most").isEmpty():
+        return rows.withColumn("id", id)
+    rows = rows.withColumns({"id": id, "digest": F.md5("bytes")})
+    ranked = rank_within(rows.select("id", "digest").distinct(), ["id", "digest"])
+    joined = rows.join(ranked, ["id", "digest"]).drop("id", "digest").withColumnRenamed("position", "id")
+    return saved(joined, "numbered")
+
+
 def cut_repeats(
     docs: DataFrame,
     length: int = 100,
@@ -347,15 +363,17 @@ def cut_repeats(
     Returns ``<id_col>, n_bytes, n_removed, n_spans, kept`` (the remaining
     bytes) per row, and the columns named by ``carried`` as one struct. With
     ``whole_characters`` a character that was cut in part is not kept. A null
-    text is empty, and texts shorter than ``length`` stay whole. Ids tell
-    documents apart: rows that repeat an id are one document, each listed with
-    the same result.
+    text is empty, and texts shorter than ``length`` stay whole. Rows that
+    repeat both id and text are one document, each listed with the same result.
+    Different texts with one id are documents of their own, in an order that
+    follows from the texts; those without an id come before all others.
     """
     rows = docs.select(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
+        F.col(id_col).cast("long").alias("given"),
         F.coalesce(text_col, F.lit("")).cast("binary").alias("bytes"),
         *([F.struct(*carried).alias("carried")] if carried else []),
     )
+    rows = numbered(rows)
     fresh, buckets = original_windows(rows.select("id", "bytes"), length)
 
     def cut(texts: pa.Table, originals: pa.Table) -> pa.Table:
@@ -375,12 +393,12 @@ def cut_repeats(
             out.append((size, removed, spans, text))
         columns = dict(zip(("n_bytes", "n_removed", "n_spans"), (pa.array([r[i] for r in out], pa.int64()) for i in range(3))))
         columns["kept"] = pa.array([r[3] for r in out], pa.binary())
-        return pa.table({"id": texts["id"], **columns, **({"carried": texts["carried"]} if carried else {})})
+        return pa.table({"id": texts["given"], **columns, **({"carried": texts["carried"]} if carried else {})})
 
     schema = StructType.fromDDL("id long, n_bytes long, n_removed long, n_spans long, kept binary")
     schema = StructType([*schema, *(f for f in rows.schema if f.name == "carried")])
     found = by_bucket(rows, buckets).cogroup(fresh.groupBy("bucket")).applyInArrow(cut, schema)
-    return found.withColumn("id", F.nullif("id", F.lit(NO_ID))).withColumnRenamed("id", id_col)
+    return found.withColumnRenamed("id", id_col)
 
 
 def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
