@@ -44,8 +44,9 @@ def url_host(url: Column) -> Column:
 
 
 def url_path(url: Column) -> Column:
-    """What follows the host up to ``?``, ``#`` or the end; empty without ``://``."""
-    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(/[^?#]*)", 1), F.lit(""))
+    """What follows the host up to ``?``, ``#`` or the end; empty without ``://``.
+    The first ``://`` counts, also where a later part holds another url."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^(?>.*?://)[^/?#]*(/[^?#]*)", 1), F.lit(""))
 
 
 def candidate_keys(host: Column, path: Column, lengths: list[int]) -> Column:

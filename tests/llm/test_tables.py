@@ -48,6 +48,7 @@ def test_url_verdicts(spark, sf001):
     made_up = [
         None, "", "example.com/en/", "http://", "http://com", "HTTP://A.Example.COM/en/x?y#z", "http://www.example.com/en/", "x://net/es/://q",
         "http://badexample.com/en/", "http://a.net/fr", "http://a.net/fr/?", "http://a..com/", "http://com:80/", "http://net#/es/", "http://É.NET/es/\n",
+        "https://a.com?next=https://b.net/fr/x", "http://a.net#x://b.net/es/",
     ]
     pages = read_table(spark, sf001, "pages").select("page_id", "url")
     odd = spark.createDataFrame([(-i, u) for i, u in enumerate(made_up, 1)], "page_id long, url string")
