@@ -18,27 +18,32 @@ starts somewhere earlier. Texts are dealt into blocks of a few megabytes:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import repeat
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+from itertools import compress
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from objectloom.llm.repeats import numbered, smallest_within
+from objectloom.llm.repeats import Arrays, numbered, packed_rows, smallest_within, unpacked
 from objectloom.sources.tables import read_table
 
 # Bytes of text in a block, which one task holds in memory.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 PLACE = np.uint64(0xFFFFFFFF)
-WORD_SEEDS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+# A window's digest and place, as they are packed for a shuffle.
+PLACED = [("doc", np.int64), ("at", np.uint32)]
+WINDOW = [("high", np.uint64), ("low", np.uint64), *PLACED]
 
 
 class Words:
-    """The words of some documents one after another, with a hash of each word."""
+    """The words of some documents one after another, in order of the documents' ids."""
 
     def __init__(self, table: pa.Table):
         order = np.argsort(table["id"].to_numpy(), kind="stable")
@@ -50,12 +55,13 @@ class Words:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.words = [w for doc in split for w in doc]
 
-    def hashes(self, seed: int) -> np.ndarray:
-        known: dict[bytes, int] = {}
-        for w in self.words:
-            if w not in known:
-                known[w] = xxhash.xxh3_64_intdigest(w, seed)
-        return np.fromiter(map(known.__getitem__, self.words), np.uint64, len(self.words))
+    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Two hashes of each word."""
+        known = dict.fromkeys(self.words)
+        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, known)), np.uint64).reshape(-1, 2)
+        known.update(zip(known, range(len(known))))
+        at = np.fromiter(map(known.__getitem__, self.words), np.int64, len(self.words))
+        return digests[at, 0], digests[at, 1]
 
     def windows(self, length: int) -> np.ndarray:
         """Where a window starts that lies within one document."""
@@ -74,78 +80,73 @@ def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
         words = words[:-step] * mix + words[step:]
         words ^= words >> np.uint64(31)
         have += step
-    return words * np.uint64(WORD_SEEDS[0])
+    return words * np.uint64(0x9E3779B97F4A7C15)
 
 
-def named_phrases(words: Words, length: int, phrase: int) -> Iterator[tuple[bytes, int]]:
-    """The phrases that the windows of ``words`` name, and at how many places."""
+def named_phrases(words: Words, length: int, phrase: int) -> tuple[np.ndarray, list[bytes]]:
+    """A hash and the text of each phrase that the windows of ``words`` name;
+    one named at several places is listed that often."""
     windows = words.windows(length)
     if not len(windows):
-        return
-    grams = run_hashes(words.hashes(WORD_SEEDS[0]), phrase)
+        return np.empty(0, np.uint64), []
+    grams = run_hashes(words.hashes()[0], phrase)
     # Of equal hashes within a window the first counts, in every copy of the window.
     packed = (grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64)
-    places = np.unique(smallest_within(packed, length - phrase + 1)[windows] & PLACE)
-    counts: dict[bytes, int] = {}
-    for at in places.tolist():
-        text = b" ".join(words.words[at : at + phrase])
-        counts[text] = counts.get(text, 0) + 1
-    yield from counts.items()
-
-
-def located(words: Words, phrases: list[bytes], phrase: int) -> np.ndarray:
-    """Where one of ``phrases`` starts, by streaming all documents through their automaton."""
-    numbers: dict[bytes, int] = {}
-    book = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    places = np.unique(smallest_within(packed, length - phrase + 1)[windows] & PLACE).astype(np.int64)
+    return grams[places], [b" ".join(words.words[at : at + phrase]) for at in places.tolist()]
+
+
+def located(words: Words, phrases: Iterable[bytes]) -> np.ndarray:
+    """The words with which one of ``phrases`` ends, by streaming all documents through their automaton."""
+    book = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     for text in phrases:
-        book.add_word(tuple(numbers.setdefault(w, len(numbers) + 1) for w in text.split()), 1)
+        # One character for each byte, and a space on both sides so that only whole words match.
+        book.add_word(f" {text.decode('latin-1')} ", 1)
     if not len(book):
         return np.empty(0, np.int64)
     book.make_automaton()
-    found = []
-    for start, size in zip(words.starts.tolist(), words.sizes.tolist()):
-        if size >= phrase:
-            text = tuple(map(numbers.get, words.words[start : start + size], repeat(0)))
-            found.extend(start + end - phrase + 1 for end, _ in book.iter(text))
-    return np.array(found, np.int64)
+    # A phrase found across the border of two documents lies in no window and does no harm.
+    text = f" {b' '.join(words.words).decode('latin-1')} "
+    ends = np.fromiter((end for end, _ in book.iter(text)), np.int64)
+    return np.searchsorted(np.cumsum(np.fromiter(map(len, words.words), np.int64) + 1), ends)
 
 
-def candidate_windows(words: Words, phrases: list[bytes], length: int, phrase: int) -> dict[str, np.ndarray]:
-    """Windows with a recurring phrase. Of equal ones the first has its digest
-    (``high, low``) and ``n`` = 0; the others are listed as runs of ``n`` windows."""
+def candidate_windows(words: Words, phrases: Iterable[bytes], length: int, phrase: int) -> tuple[Arrays, np.ndarray]:
+    """Windows that hold one of ``phrases`` (``WINDOW``), and which of them have an equal one before."""
     seen = np.zeros(len(words.words) + 1, np.int64)
-    seen[located(words, phrases, phrase) + 1] = 1
-    seen = np.cumsum(seen)
-    windows = words.windows(length)
-    windows = windows[seen[windows + length - phrase + 1] > seen[windows]]
-    if not len(windows):
-        return {k: np.empty(0, np.int64) for k in ("doc", "at", "n", "high", "low")}
-    high, low = (run_hashes(words.hashes(s), length)[windows].view(np.int64) for s in WORD_SEEDS)
+    seen[located(words, phrases) + 1] = 1
+    seen = np.cumsum(seen)  # phrases that end before each word
+    at = words.windows(length)
+    at = at[seen[at + length] > seen[at + phrase - 1]]
+    if not len(at):
+        return {name: np.empty(0, kind) for name, kind in WINDOW}, np.empty(0, bool)
+    high, low = (run_hashes(h, length)[at] for h in words.hashes())
     order = np.lexsort((low, high))
-    new = np.r_[True, (high[order][1:] != high[order][:-1]) | (low[order][1:] != low[order][:-1])]
-    first = np.zeros(len(windows), bool)
-    first[order[new]] = True
-    own = np.searchsorted(words.starts + words.sizes, windows, "right")
-    again = np.flatnonzero(~first)
-    cut = np.r_[True, (windows[again][1:] != windows[again][:-1] + 1) | (own[again][1:] != own[again][:-1])]
-    heads = again[cut] if len(again) else again
-    n = np.r_[np.zeros(first.sum(), np.int64), np.diff(np.r_[np.flatnonzero(cut), len(again)]) if len(again) else again]
-    rows = np.r_[np.flatnonzero(first), heads]
-    # Runs need not meet anything: their place stands for a digest, which spreads them.
-    high[heads], low[heads] = windows[heads], words.docs[own[heads]]
-    return {"doc": words.docs[own[rows]], "at": windows[rows] - words.starts[own[rows]], "n": n, "high": high[rows], "low": low[rows]}
-
-
-def covered(size: int, at: np.ndarray, n: np.ndarray, length: int) -> np.ndarray:
-    """Which of ``size`` words lie in the runs of ``n`` windows that start at ``at``."""
+    again = np.zeros(len(at), bool)
+    again[order[1:]] = (high[order][1:] == high[order][:-1]) & (low[order][1:] == low[order][:-1])
+    own = np.searchsorted(words.starts + words.sizes, at, "right")
+    return {"high": high, "low": low, "doc": words.docs[own], "at": at - words.starts[own]}, again
+
+
+def not_first(windows: Arrays) -> np.ndarray:
+    """Which windows occur in a smaller document, or further up in the same one."""
+    order = np.lexsort((windows["at"], windows["doc"], windows["low"], windows["high"]))
+    high, low = windows["high"][order], windows["low"][order]
+    again = np.zeros(len(order), bool)
+    again[order[1:]] = (high[1:] == high[:-1]) & (low[1:] == low[:-1])
+    return again
+
+
+def covered(size: int, at: np.ndarray, length: int) -> np.ndarray:
+    """Which of ``size`` words lie in the windows that start at ``at``."""
     edges = np.zeros(size + 1, np.int64)
     np.add.at(edges, at, 1)
-    np.add.at(edges, at + n + length - 1, -1)
+    np.add.at(edges, at.astype(np.int64) + length, -1)
     return np.cumsum(edges[:-1]) > 0
 
 
 def cut_repeated_phrases(
-    docs: DataFrame, length: int = 20, phrase: int = 8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, length: int = 20, phrase: int = 6, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Remove every word covered by a window of ``length`` words that also starts earlier.
 
@@ -163,45 +164,76 @@ def cut_repeated_phrases(
         F.col(id_col).cast("long").alias("given"), F.coalesce(text_col, F.lit("")).cast("binary").alias("bytes")
     )
     size = rows.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    block = F.pmod(F.xxhash64("id"), F.lit(1 + size // BLOCK_BYTES)).alias("block")
+    buckets = 1 + size // BLOCK_BYTES
+    block = F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("block")
     # Used three times below with the same columns, so that the texts are shuffled once.
     blocks = numbered(rows).select(block, "given", "id", "bytes").groupBy("block")
 
     def name(texts: pa.Table) -> pa.Table:
-        found = list(named_phrases(Words(texts), length, phrase))
-        columns = [pa.array([p for p, _ in found], pa.binary()), pa.array([n for _, n in found], pa.int64())]
-        return pa.table([pa.repeat(texts["block"][0], len(found)), *columns], ["block", "phrase", "n"])
-
-    def locate(texts: pa.Table, phrases: pa.Table) -> pa.Table:
-        block = pa.scalar(texts["block"][0].as_py() if texts.num_rows else 0, pa.int64())
-        found = candidate_windows(Words(texts), phrases["phrase"].to_pylist(), length, phrase)
-        return pa.table({"block": pa.repeat(block, len(found["at"])), **found})
+        hashes, phrases = named_phrases(Words(texts), length, phrase)
+        lists = defaultdict(list)
+        for bucket, text in zip((hashes % np.uint64(buckets)).tolist(), phrases):
+            lists[bucket].append(text)
+        packed = [zstandard.compress(b"\n".join(texts), 1) for texts in lists.values()]
+        columns = [pa.array(list(lists), pa.int64()), pa.repeat(texts["block"][0], len(lists)), pa.array(packed, pa.binary())]
+        return pa.table(columns, ["bucket", "block", "phrases"])
+
+    def confirm(named: pa.Table) -> pa.Table:
+        counts = Counter()
+        for packed in named["phrases"]:
+            counts.update(zstandard.decompress(packed.as_py()).split(b"\n"))
+        kept = []
+        for packed in named["phrases"]:
+            texts = dict.fromkeys(zstandard.decompress(packed.as_py()).split(b"\n"))
+            kept.append(zstandard.compress(b"\n".join(t for t in texts if counts[t] > 1), 1))
+        return pa.table([named["block"], pa.array(kept, pa.binary())], ["block", "phrases"])
+
+    def locate(texts: pa.Table, recurring: pa.Table) -> pa.Table:
+        lists = (zstandard.decompress(packed.as_py()).split(b"\n") for packed in recurring["phrases"])
+        windows, again = candidate_windows(Words(texts), (t for texts in lists for t in texts if t), length, phrase)
+        parts = []
+        for known in (False, True):  # repeats within the block are certain and have no need of a digest
+            some = {k: v[again == known] for k, v in windows.items()}
+            bucket = (some["doc"] if known else some["high"]).view(np.uint64) % np.uint64(buckets)
+            some |= {"high": some["high"][:0], "low": some["low"][:0]} if known else {}
+            part = packed_rows(bucket.astype(np.int64), some, PLACED if known else WINDOW)
+            for name in ("high", "low") if known else ():
+                part = part.append_column(name, pa.array([b""] * part.num_rows, pa.binary()))
+            part = part.append_column("known", pa.array([known] * part.num_rows, pa.bool_()))
+            parts.append(part.select(["bucket", "high", "low", "doc", "at", "known"]))
+        table = pa.Table.from_batches(parts)
+        return table.append_column("block", pa.repeat(texts["block"][0], table.num_rows))
+
+    def settle(table: pa.Table) -> pa.Table:
+        known, open = table.filter(table["known"]), table.filter(pc.invert(table["known"]))
+        windows = unpacked(open, WINDOW)
+        block = np.repeat(open["block"].to_numpy(), pc.divide(pc.binary_length(open["at"]), 4).to_numpy())
+        again = not_first(windows)
+        found = packed_rows(block[again], {k: windows[k][again] for k, _ in PLACED}, PLACED)
+        found = pa.Table.from_batches([found]).rename_columns(["block", "doc", "at"])
+        return pa.concat_tables([found, known.select(["block", "doc", "at"])])
 
     def cut(texts: pa.Table, repeats: pa.Table) -> pa.Table:
-        doc = repeats["doc"].to_numpy()
-        order = np.argsort(doc, kind="stable")
-        doc, at, n = doc[order], repeats["at"].to_numpy()[order], repeats["n"].to_numpy()[order]
+        repeats = unpacked(repeats, PLACED)
+        order = np.argsort(repeats["doc"], kind="stable")
+        doc, at = repeats["doc"][order], repeats["at"][order]
         ids = texts["id"].to_numpy()
         out = []
         for text, a, b in zip(texts["bytes"].to_pylist(), np.searchsorted(doc, ids), np.searchsorted(doc, ids, "right")):
             words = text.split()
             total = len(words)
             if b > a:
-                gone = covered(total, at[a:b], n[a:b], length)
-                words = [w for w, g in zip(words, gone.tolist()) if not g]
+                words = list(compress(words, ~covered(total, at[a:b], length)))
             out.append((total, total - len(words), b" ".join(words)))
         kinds = {"n_words": pa.int64(), "n_removed": pa.int64(), "kept": pa.binary()}
         return pa.table({id_col: texts["given"], **{k: pa.array([r[i] for r in out], t) for i, (k, t) in enumerate(kinds.items())}})
 
-    named = blocks.applyInArrow(name, "block long, phrase binary, n long")
-    recurring = named.withColumn("places", F.sum("n").over(Window.partitionBy("phrase"))).where("places > 1")
-    windows = blocks.cogroup(recurring.select("block", "phrase").groupBy("block")).applyInArrow(
-        locate, "block long, doc long, at long, n long, high long, low long"
+    named = blocks.applyInArrow(name, "bucket long, block long, phrases binary")
+    recurring = named.groupBy("bucket").applyInArrow(confirm, "block long, phrases binary")
+    windows = blocks.cogroup(recurring.groupBy("block")).applyInArrow(
+        locate, "bucket long, high binary, low binary, doc binary, at binary, known boolean, block long"
     )
-    place = F.struct("doc", "at")
-    first = F.min(F.when(F.col("n") == 0, place)).over(Window.partitionBy("high", "low"))
-    repeats = windows.withColumn("first", first).where((F.col("n") > 0) | (place > F.col("first")))
-    repeats = repeats.select("block", "doc", "at", F.greatest("n", F.lit(1)).alias("n"))
+    repeats = windows.groupBy("bucket").applyInArrow(settle, "block long, doc binary, at binary")
     result = blocks.cogroup(repeats.groupBy("block")).applyInArrow(
         cut, f"`{id_col}` long, n_words long, n_removed long, kept binary"
     )
