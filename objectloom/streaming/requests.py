@@ -1,88 +1,121 @@
 """Apply store requests as they stream in, and keep the index in step.
 
-Requests may arrive out of ``seq`` order. Each micro-batch (epoch):
-
-1. appends its requests to a request log folder for that epoch;
-2. takes the handles the batch touches and recomputes their state from the
-   base store plus every logged request of those handles, in ``seq`` order,
-   with the batch request engine (so a late request is placed correctly);
-3. writes, per touched handle, the new row or a tombstone as the store
-   delta of that epoch (see ``objectloom.sources.store``), and the same for
-   index documents.
-
-Every epoch folder is overwritten when an epoch is replayed after a stop,
-and its content depends only on the log, so a restart gives the same store.
-Requests logged twice are applied once (a request id names one request, so
-repeated log rows are removed with a hash distinct).
-Readers merge the base with the newest delta of each handle.
+Requests may arrive out of ``seq`` order, long after others of their handle. A
+keyed state in RocksDB holds what can still matter of each handle's requests:
+
+- the last delete;
+- every create after it, as a late delete may leave any of them the first;
+- the last update.
+
+What the handle holds follows from these, and from whether the base store has it
+as long as no delete was seen. So an epoch reads and writes the state of the
+handles it touches, however many requests came before. Each epoch writes a row or
+a tombstone per touched handle as one store delta (see ``objectloom.sources.store``)
+and the same for index documents. Replaying an epoch after a stop starts from the
+state before it and replaces its delta, and a request that comes twice changes
+nothing.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from objectloom import config
+from objectloom.functions.keys import padded_row_key
 from objectloom.operators.index import documents_of_store
 from objectloom.operators.joins import store_rows_for
 from objectloom.sources.store import delta_path, merged_store, write_delta
-from objectloom.operators.requests import final_store, sequence_requests
 
-REQUEST_COLUMNS = ("request_id", "seq", "handle", "op", "object_json")
-# Hash buckets of the request log. Each epoch's log rows are sorted by
-# bucket, so a pushed ``bucket IN (...)`` filter lets an epoch skip the row
-# groups of buckets it does not touch.
-LOG_BUCKETS = 256
-
-
-def _bucket(handle):
-    return F.pmod(F.xxhash64(handle), F.lit(LOG_BUCKETS)).cast("int")
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+WRITES = ("create", "update", "delete")
+EVENT = "handle string, op string, seq long, object_json string"
+STATE = "deleted long, updated long, update_body string, created array<long>, create_bodies array<string>"
+EFFECT = "handle string, deleted boolean, updated boolean, update_body string, created boolean, create_body string"
+
+
+def _reduced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of each handle's writes the last delete, the creates after it and the last update."""
+    for events in batches:
+        last = events[events["op"] != "create"].sort_values("seq").drop_duplicates(["handle", "op"], keep="last")
+        deleted = last[last["op"] == "delete"].set_index("handle")["seq"]
+        creates = events[events["op"] == "create"]
+        yield pd.concat([last, creates[~(creates["seq"] < creates["handle"].map(deleted))]])
+
+
+def _remember(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add new writes to a handle's state and say what the handle holds now."""
+    deleted, updated, update_body, created = None, None, None, {}
+    if state.exists:
+        deleted, updated, update_body, seqs, bodies = state.get
+        created = dict(zip(seqs, bodies))
+    for batch in batches:
+        for op, seq, body in zip(batch["op"], batch["seq"].tolist(), batch["object_json"]):
+            if op == "create":
+                created[seq] = body
+            elif op == "delete":
+                deleted = seq if deleted is None else max(seq, deleted)
+            elif updated is None or seq > updated:
+                updated, update_body = seq, body
+    seqs = sorted(seq for seq in created if deleted is None or seq > deleted)
+    state.update((deleted, updated, update_body, seqs, [created[seq] for seq in seqs]))
+    body = None
+    if seqs:  # the first create counts, and an update only after it
+        body = update_body if updated is not None and updated > seqs[0] else created[seqs[0]]
+    row = (key[0], deleted is not None, updated is not None, update_body, bool(seqs), body)
+    yield pd.DataFrame([row], columns=["handle", "deleted", "updated", "update_body", "created", "create_body"])
+
+
+def request_effects(requests: DataFrame) -> DataFrame:
+    """A stream of what each handle touched by ``requests`` holds (``EFFECT``).
+
+    If the base store lacks the handle, or a delete was seen, it holds
+    ``create_body`` where ``created``, else nothing. If the base store has it, it
+    holds ``update_body`` where ``updated``, else the stored object. Each task
+    reduces its own rows first, so a hot handle sends few rows from each.
+    """
+    writes = requests.where(F.col("op").isin(*WRITES)).select("handle", "op", F.col("seq").cast("long"), "object_json")
+    return writes.mapInPandas(_reduced, EVENT).groupBy("handle").applyInPandasWithState(
+        _remember, EFFECT, STATE, "update", GroupStateTimeout.NoTimeout
+    )
 
 
-def _log(root: str) -> str:
-    return os.path.join(root, "log")
+def resolve_effects(effects: DataFrame, base_store: DataFrame, modulus: int) -> DataFrame:
+    """``handle, row_key, value, present`` of each handle that differs from the base store."""
+    stored = store_rows_for(base_store.select("handle"), effects).distinct().withColumn("stored", F.lit(True))
+    rows = effects.join(stored, "handle", "left")
+    kept = F.col("stored").isNotNull() & ~F.col("deleted")
+    present = kept | F.col("created")
+    changed = F.when(kept, F.col("updated")).otherwise(F.col("created") | F.col("deleted"))
+    return rows.where(changed).select(
+        "handle",
+        F.when(present, padded_row_key(F.col("handle"), modulus)).alias("row_key"),
+        F.when(kept, F.col("update_body")).when(F.col("created"), F.col("create_body")).alias("value"),
+        present.alias("present"),
+    )
 
 
 def _index_deltas(root: str) -> str:
     return os.path.join(root, "index_deltas")
 
 
-def _apply_epoch(spark: SparkSession, base_store: DataFrame, root: str, batch: DataFrame, epoch: int,
-                 modulus: int, with_index: bool) -> None:
-    batch = batch.select(*REQUEST_COLUMNS).withColumn("bucket", _bucket(F.col("handle")))
-    batch.sortWithinPartitions("bucket").write.mode("overwrite").parquet(os.path.join(_log(root), f"epoch={epoch}"))
-    batch = spark.read.parquet(os.path.join(_log(root), f"epoch={epoch}"))
-    buckets = [r[0] for r in batch.select("bucket").distinct().collect()]
-    log = (
-        spark.read.parquet(_log(root))
-        .where((F.col("epoch") <= epoch) & F.col("bucket").isin(buckets))
-        .select(*REQUEST_COLUMNS)
-    )
-    # The epoch's inputs are reused by several small jobs (bounds, size
-    # checks, the write); they are cached for the epoch and released after.
-    touched = batch.select("handle").distinct().cache()
-    history = log.join(touched, "handle", "left_semi").distinct().cache()
-    base = store_rows_for(base_store, touched).cache()
-    sequenced = sequence_requests(base.select("handle"), history, chunks=4).cache()
-    try:
-        state = final_store(base, sequenced, modulus)
-        state = state.join(touched, "handle", "left_semi")
-        delta = touched.join(state, "handle", "left").select(
-            "handle", "row_key", "value", F.col("row_key").isNotNull().alias("present")
-        )
-        write_delta(delta, root, epoch)
-    finally:
-        for df in (sequenced, base, history, touched):
-            df.unpersist()
-    delta = spark.read.parquet(delta_path(root, epoch))
+def _apply_epoch(base_store: DataFrame, root: str, effects: DataFrame, epoch: int, modulus: int, with_index: bool) -> None:
+    spark = effects.sparkSession
+    # Written first, so that the state is read and updated once for the jobs below.
+    path = os.path.join(root, "effects", f"epoch={epoch}")
+    effects.write.mode("overwrite").parquet(path)
+    write_delta(resolve_effects(spark.read.parquet(path), base_store, modulus), root, epoch)
     if with_index:
-        present = delta.where(F.col("present")).select("handle", "value")
-        docs = documents_of_store(present)
-        idx = touched.select(F.col("handle").alias("doc_id")).join(docs, "doc_id", "left")
-        idx.write.mode("overwrite").parquet(os.path.join(_index_deltas(root), f"epoch={epoch}"))
+        delta = spark.read.parquet(delta_path(root, epoch))
+        docs = documents_of_store(delta.where("present").select("handle", "value"))
+        docs = delta.select(F.col("handle").alias("doc_id")).join(docs, "doc_id", "left")
+        docs.write.mode("overwrite").parquet(os.path.join(_index_deltas(root), f"epoch={epoch}"))
 
 
 def start_request_sync(spark: SparkSession, base_store: DataFrame, request_stream: DataFrame, root: str,
@@ -98,12 +131,20 @@ def start_request_sync(spark: SparkSession, base_store: DataFrame, request_strea
         if not _exists(spark, base_docs):
             documents_of_store(base_store).write.parquet(base_docs)
 
-    def on_batch(df: DataFrame, epoch: int) -> None:
-        _apply_epoch(spark, base_store, root, df, epoch, modulus, with_index)
+    def on_batch(effects: DataFrame, epoch: int) -> None:
+        _apply_epoch(base_store, root, effects, epoch, modulus, with_index)
 
-    w = request_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    w = request_effects(request_stream).writeStream.foreachBatch(on_batch).outputMode("update")
+    w = w.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    # A query keeps the state store it was started with.
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, ROCKSDB)
+    try:
+        return w.start()
+    finally:
+        spark.conf.set(name, before)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -75,6 +75,27 @@ def test_request_stream_late_rows(spark, sf001, scratch, with_index):
         assert all(json.loads(idx[k]) == json.loads(expected[k]) for k in expected)
 
 
+def test_late_requests_change_what_earlier_ones_did(spark, scratch):
+    """Made-up requests; each list is one delivery. A late delete makes way for a create that was a conflict."""
+    deliveries = [
+        [("a", "create", 5, "a5"), ("a", "create", 9, "a9"), ("b", "update", 4, "b4"), ("c", "create", 8, "c8"), ("d", "delete", 2, None)],
+        [("a", "delete", 7, None), ("b", "update", 3, "b3"), ("c", "create", 1, "c1"), ("c", "update", 6, "c6"), ("d", "create", 1, "d1")],
+        [("a", "create", 9, "a9"), ("b", "delete", 5, None), ("c", "update", 9, "c9"), ("d", "update", 3, "d3"), ("e", "get", 1, None)],
+    ]
+    base = spark.createDataFrame([("0:b", "b", "b0"), ("0:d", "d", "d0"), ("0:e", "e", "e0")], "row_key string, handle string, value string")
+    schema = spark.createDataFrame([], "handle string, op string, seq long, object_json string").schema
+    held = []
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/inbox")
+        start_request_sync(spark, base, file_stream(spark, f"{scratch}/inbox", schema), f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+        held.append({r.handle: r.value for r in current_store(spark, base, f"{scratch}/out").collect()})
+    assert held == [
+        {"a": "a5", "b": "b4", "c": "c8", "e": "e0"},
+        {"a": "a9", "b": "b4", "c": "c6", "e": "e0"},
+        {"a": "a9", "c": "c9", "e": "e0"},
+    ]
+
+
 def test_streams_read_every_file_of_a_table(spark, sf0001, scratch):
     """A table kept as a folder of files gives what the single file gives."""
     for name in ("stored_cells", "object_requests", "object_types", "occurrence"):
