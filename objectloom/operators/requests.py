@@ -22,6 +22,8 @@ aggregation.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,7 +59,8 @@ def seq_chunks(requests: DataFrame, chunks: int, seq_col: str = "seq") -> Column
 
     Ranges hold about equally many requests whatever the gaps in ``seq``; only
     their bounds reach the driver. The chunk is a non-decreasing function of
-    ``seq``, which is all the two-level scan needs.
+    ``seq``, which is all the two-level scan needs. Its bounds are searched by
+    halving, so that many ranges cost a request little more than a few.
     """
     if chunks <= 1:
         return F.lit(0)
@@ -65,7 +68,14 @@ def seq_chunks(requests: DataFrame, chunks: int, seq_col: str = "seq") -> Column
     bounds = sorted(set(requests.agg(F.percentile_approx(seq_col, shares)).first()[0] or []))
     if not bounds:
         return F.lit(0)
-    return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b < F.col(seq_col)))
+    # One literal, made from text: an array of many single literals takes long to build.
+    bound = F.from_json(F.lit(json.dumps(bounds)), "array<bigint>")
+    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
+
+    def halved(below: Column, step: Column) -> Column:
+        return F.when(F.get(bound, below + step - 1) < F.col(seq_col), below + step).otherwise(below)
+
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), halved)
 
 
 def sequence_requests(store_handles: DataFrame, requests: DataFrame, chunks: int | None = None) -> DataFrame:

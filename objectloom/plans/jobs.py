@@ -30,7 +30,7 @@ from objectloom.operators.validate import ObjectSchema, struct_content_errors, w
 from objectloom.sources import staged as staged_io
 from objectloom.sources.bulk import read_bulk_files, write_bulk_deletes, write_bulk_files, write_index
 from objectloom.sources.catalog import scan_table
-from objectloom.sources.store import commit_delta, last_commit, read_object_table, write_delta, write_object_table
+from objectloom.sources.store import base_store, commit_delta, committed_store, last_commit, read_object_table, write_object_table
 from objectloom.sources.archive import archive_objects, core_records
 
 
@@ -244,26 +244,31 @@ def reconcile(store: DataFrame, source: DataFrame, prefix: str = config.HANDLE_P
     return j.select("handle", record_key.alias("recordKey"), status.alias("status"))
 
 
-def sync_with_source(spark: SparkSession, store: DataFrame, source: DataFrame, root: str,
+def sync_with_source(spark: SparkSession, base: str, source: DataFrame, root: str,
                      modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
     """Bring store and index in line with the source (see ``source_changes``).
 
-    Below ``root`` this writes the changes, the store delta they make, bulk
-    files with the documents of created and replaced objects, and a delete line
-    for each document that goes. Returns the changes read back; a run on the
-    resulting store finds every object unchanged. A rerun replaces its output.
+    ``base`` is the dump or object table that a new store starts from; later
+    runs go on from the store that the last one committed below ``root`` (see
+    ``committed_store``). Each run adds a version: the changes, bulk files with
+    the documents of created and replaced objects, a delete line for each
+    document that goes, and last the store delta with its record. A run that was
+    stopped before the record is done again by the next one. Returns the changes
+    read back; without changes of the source every object is unchanged.
     """
-    path = os.path.join(root, "changes")
-    source_changes(store, source).write.mode("overwrite").parquet(path)
-    changes = spark.read.parquet(path)
+    last = last_commit(spark, root) or {"version": -1, "base": base}
+    version = last["version"] + 1
+    store = committed_store(spark, root) if version else base_store(spark, base)
+    changed, index, deletes = (os.path.join(root, part, f"version={version}") for part in ("changes", "index", "index-deletes"))
+    source_changes(store, source).write.mode("overwrite").parquet(changed)
+    changes = spark.read.parquet(changed)
     written = F.col("action").isin("created", "replaced")
-    gone = changes.where(F.col("action") == "deleted")
+    write_bulk_files(documents_of_store(changes.where(written)), index, mode="overwrite")
+    write_bulk_deletes(changes.where(F.col("action") == "deleted"), deletes, "handle", mode="overwrite")
     delta = changes.where(F.col("action") != "unchanged").select(
         "handle", padded_row_key(F.col("handle"), modulus).alias("row_key"), "value", written.alias("present")
     )
-    write_delta(delta, os.path.join(root, "store"), 0)
-    write_bulk_files(documents_of_store(changes.where(written)), os.path.join(root, "index"), mode="overwrite")
-    write_bulk_deletes(gone, os.path.join(root, "index-deletes"), "handle", mode="overwrite")
+    commit_delta(delta, root, version, last["base"])
     return changes
 
 

@@ -417,7 +417,7 @@ def run_store_snapshot_diff(spark, data_dir):
 
 def run_sync_store_with_source(spark, data_dir):
     """``handle, action, value``: store and index brought in line with the occurrence table."""
-    return jobs.sync_with_source(spark, store(spark, data_dir), occurrence(spark, data_dir), new_work_dir(spark, "sync"))
+    return jobs.sync_with_source(spark, table_path(data_dir, "stored_cells"), occurrence(spark, data_dir), new_work_dir(spark, "sync"))
 
 
 # --------------------------------------------------------- requests

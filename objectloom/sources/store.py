@@ -171,15 +171,20 @@ def last_commit(spark: SparkSession, root: str) -> dict | None:
     return json.loads(spark.read.text(os.path.join(root, "commits", f"version={max(versions)}")).first()[0])
 
 
+def base_store(spark: SparkSession, path: str) -> DataFrame:
+    """``row_key, handle, value`` of a store kept as a dump or as an object table."""
+    if "value" in spark.read.parquet(path).columns:
+        return store_from_cells(spark.read.parquet(path))
+    return read_store_snapshot(spark, path)
+
+
 def committed_store(spark: SparkSession, root: str) -> DataFrame:
     """``row_key, handle, value``: the store that the newest record below
     ``root`` names. Its base is a dump or an object table."""
     last = last_commit(spark, root)
     if last is None:
         raise FileNotFoundError(f"no store was committed below {root}")
-    dump = "value" in spark.read.parquet(last["base"]).columns
-    base = store_from_cells(spark.read.parquet(last["base"])) if dump else read_store_snapshot(spark, last["base"])
-    return merged_store(spark, base, root, last["version"])
+    return merged_store(spark, base_store(spark, last["base"]), root, last["version"])
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:

@@ -5,9 +5,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from objectloom import config
 from objectloom.operators.compare import snapshot_diff, source_changes
 from objectloom.plans import jobs, runs
-from objectloom.sources.store import merged_store, move_to_modulus, read_object_table, store_from_cells
+from objectloom.sources.store import committed_store, move_to_modulus, read_object_table, store_from_cells
 from objectloom.sources.tables import read_table
 
 STORE = "handle string, value string"
@@ -53,7 +54,9 @@ def test_store_follows_source(spark, sf0001, scratch):
     rows = [(handles[0], respelt), (handles[1], "{broken"), (handles[2], '{"type":"Occurrence","content":{}}'),
             (prefix + "/gone", "{}"), ("test/other", "{}")]
     base = spark.createDataFrame([("0:" + h, h, v) for h, v in rows], "row_key string, " + STORE)
-    changes = {r.handle: (r.action, r.value) for r in jobs.sync_with_source(spark, base, source, scratch).collect()}
+    dump, root = os.path.join(scratch, "dump"), os.path.join(scratch, "synced")
+    base.select("row_key", "value").write.parquet(dump)
+    changes = {r.handle: (r.action, r.value) for r in jobs.sync_with_source(spark, dump, source, root).collect()}
     assert changes[handles[0]] == ("unchanged", respelt)
     assert changes[handles[1]] == ("replaced", fresh[handles[1]])
     assert changes[handles[2]] == ("replaced", fresh[handles[2]])
@@ -61,15 +64,28 @@ def test_store_follows_source(spark, sf0001, scratch):
     assert "test/other" not in changes
     assert {h for h, (a, _) in changes.items() if a == "created"} == set(handles[3:])
 
-    after = merged_store(spark, base, os.path.join(scratch, "store"))
+    after = committed_store(spark, root)
     assert {r.handle for r in after.collect()} == set(handles) | {"test/other"}
     assert {r.action for r in source_changes(after, source).select("action").distinct().collect()} == {"unchanged"}
-    documents = runs.read_bulk_files(spark, os.path.join(scratch, "index"))
+    documents = runs.read_bulk_files(spark, os.path.join(root, "index", "version=0"))
     assert {r.doc_id for r in documents.collect()} == set(handles[1:])
-    assert [r.value for r in spark.read.text(os.path.join(scratch, "index-deletes")).collect()] == [
+    assert [r.value for r in spark.read.text(os.path.join(root, "index-deletes", "version=0")).collect()] == [
         json.dumps({"delete": {"_id": prefix + "/gone"}}, separators=(",", ":"))]
 
 
+def test_later_syncs_go_on_from_the_last_one(spark, sf0001, scratch):
+    """A run without changes keeps the store, and so does one after specimens were withdrawn."""
+    source = read_table(spark, sf0001, "occurrence")
+    fewer = source.where("recordKey % 3 > 0")
+    dump = os.path.join(sf0001, "stored_cells.parquet")
+    others = store_from_cells(spark.read.parquet(dump)).where(~F.col("handle").startswith(config.HANDLE_PREFIX + "/")).count()
+    for rows, actions in ((source, None), (source, {"unchanged"}), (fewer, {"unchanged", "deleted"}), (source, {"unchanged", "created"})):
+        changes = jobs.sync_with_source(spark, dump, rows, scratch)
+        assert actions is None or {r.action for r in changes.select("action").distinct().collect()} == actions
+        specimens = rows.where("basisOfRecord = 'PRESERVED_SPECIMEN'").select("recordKey").distinct().count()
+        assert committed_store(spark, scratch).count() == specimens + others
+
+
 def test_table_moves_to_more_salts(spark, scratch):
     keys = ["1:test/1", "7:test/1", "test/2", "01:a:b ", "2:É/x"]
     cells = spark.createDataFrame([(k, "{" + k) for k in keys], "row_key string, value string")
