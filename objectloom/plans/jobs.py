@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from objectloom import config
@@ -27,7 +27,9 @@ from objectloom.operators.objects import LoadStamp, build_objects, content_json,
 from objectloom.operators.records import check_source_columns
 from objectloom.operators.joins import store_rows_for
 from objectloom.operators.validate import ObjectSchema, struct_content_errors, with_validity
+from objectloom.session import saved
 from objectloom.sources import staged as staged_io
+from objectloom.sources.archive_files import read_archive_files
 from objectloom.sources.bulk import read_bulk_files, write_bulk_deletes, write_bulk_files, write_index
 from objectloom.sources.catalog import scan_table
 from objectloom.sources.store import base_store, commit_delta, committed_store, last_commit, read_object_table, write_object_table
@@ -287,6 +289,8 @@ def import_archives(meta: DataFrame, lines: DataFrame, store: DataFrame, schema:
     objs = archive_objects(core_records(meta, lines))
     content_type = objs.schema["content"].dataType
     objs = with_validity(objs, struct_content_errors(F.col("content"), content_type, schema))
+    # Written once, as several steps below read them: lines are split only here.
+    objs = saved(objs, "archive-objects")
     # Records are matched by handle and place together, so those of a handle
     # that many archives name stay spread over many tasks.
     objs = objs.withColumn("_place", F.struct("received_at", "archive_id", "line_no"))
@@ -376,12 +380,40 @@ FROM spec FULL OUTER JOIN st ON spec.handle = st.handle
 """
 
 
-def import_archive_files(spark: SparkSession, paths, store: DataFrame, schema: ObjectSchema,
+def import_archive_files(spark: SparkSession, paths, base: str, root: str, schema: ObjectSchema,
                          object_type: str = config.OBJECT_TYPE, stamp: LoadStamp = LoadStamp(),
-                         modulus: int = config.DEFAULT_MODULUS) -> DataFrame:
-    """``import_archives`` over zipped Darwin Core archives at ``paths``,
-    unpacked on the executors."""
-    from objectloom.sources.archive_files import read_archive_files
-
-    meta, lines = read_archive_files(spark, paths)
-    return import_archives(meta, lines, store, schema, object_type, stamp, modulus)
+                         modulus: int = config.DEFAULT_MODULUS, archive_id: Column | None = None) -> DataFrame:
+    """Import zipped Darwin Core archives into the store below ``root``, and say what became of each file.
+
+    Every file at ``paths`` is tried, whatever its name. Archives are imported in
+    order of their id (see ``list_archives``), not of the files' times, which
+    only tell when they were copied. ``base`` is the dump or object table that a
+    new store starts from; later runs go on from the last committed version, so
+    importing the same files again creates nothing. Each run keeps its outcomes,
+    rejected records and their reasons included, in ``<root>/imports/version=<n>``.
+
+    Returns ``file_name, status, records, created, conflicts, invalid``. A file
+    that cannot be used has the status ``unusable`` and no records.
+    """
+    meta, lines = read_archive_files(spark, paths, archive_id)
+    last = last_commit(spark, root) or {"version": -1, "base": base}
+    version = last["version"] + 1
+    store = committed_store(spark, root) if version else base_store(spark, base)
+    path = os.path.join(root, "imports", f"version={version}")
+    undated = meta.withColumn("received_at", F.lit(None).cast("timestamp"))
+    import_archives(undated, lines, store, schema, object_type, stamp, modulus).write.mode("overwrite").parquet(path)
+    outcomes = spark.read.parquet(path)
+    commit_delta(import_delta(outcomes, modulus), root, version, last["base"])
+
+    def count(outcome: str) -> Column:
+        return F.count_if(F.col("outcome") == outcome)
+
+    counts = outcomes.groupBy("archive_id").agg(
+        F.count("*").alias("records"), count("created").alias("created"), count("conflict").alias("conflicts"),
+        count("invalid").alias("invalid"),
+    )
+    # An unusable file may have the id of another one.
+    files = meta.select(F.col("archive_name").alias("file_name"), F.when(F.col("error").isNull(), F.col("archive_id")).alias("archive_id"))
+    status = F.when(F.col("archive_id").isNull(), "unusable").otherwise("imported")
+    numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("records", "created", "conflicts", "invalid")]
+    return files.join(counts, "archive_id", "left").select("file_name", status.alias("status"), *numbers)
