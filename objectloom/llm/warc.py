@@ -25,12 +25,13 @@ from objectloom.sources.tables import read_table
 
 ARCHIVE_BYTES = 256 << 20
 READ_BYTES = 1 << 20
-# No header of a record may be longer; a longer one counts as damage.
-HEADER_BYTES = 1 << 20
+# Packed bytes that are unpacked at a time.
+STEP_BYTES = 1 << 16
 DATE = "1970-01-01T00:00:00Z"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MEMBER_START = re.compile(rb"\x1f\x8b\x08")
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+HEADER_END = re.compile(rb"\r\n\r\n")
 RECORDS = (
     "archive string, position long, length long, problem string, record_id string, record_type string, "
     "target_uri string, payload_digest string, payload_bytes long, refers_to string, payload binary"
@@ -65,15 +66,17 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
 
     Returns the written archives (``archive``, ``records``). Of rows with equal
     payloads the one with the smallest id holds the payload, the others revisit
-    it. A null page is an empty payload; a null url leaves the field out.
+    it. A null page is an empty payload; a null url leaves the field out. Rows
+    without an id, and rows whose id another one has too, are stored like all others.
     """
     spark = pages.sparkSession
     rows = pages.select(
         F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html")
     )
-    digests = rows.select("id", F.sha1("html").alias("digest"))
+    rows = rows.withColumn("digest", F.sha1("html"))
+    digests = rows.select("id", "digest")
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"))
-    revisits = digests.join(firsts, "digest").where("id > first").select("id", "first").distinct()
+    revisits = digests.join(firsts, "digest").where("id > first").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(path)
@@ -101,49 +104,94 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
             yield closed()
 
     listing = new_work_dir(spark, "archives")
-    rows.join(revisits, "id", "left").mapInArrow(write, "archive string, records long").write.parquet(listing)
+    linked = rows.join(revisits, ["id", "digest"], "left").select("id", "url", "html", "first")
+    linked.mapInArrow(write, "archive string, records long").write.parquet(listing)
     return spark.read.parquet(listing)
 
 
 class ByteSource:
-    """Random access to a file of any size, a window at a time."""
+    """Access to a file of any size through a buffer, so that going on from where
+    the last access ended reads the file once."""
 
     def __init__(self, file):
-        self.file, self.size = file, file.size()
+        self.file, self.size, self.start, self.held = file, file.size(), 0, b""
 
     def at(self, position: int, n: int) -> bytes:
-        self.file.seek(position)
-        return self.file.read(max(0, min(n, self.size - position)))
+        n = max(0, min(n, self.size - position))
+        if position < self.start or position + n > self.start + len(self.held):
+            self.file.seek(position)
+            self.start, self.held = position, self.file.read(max(n, READ_BYTES))
+        return self.held[position - self.start : position - self.start + n]
 
     def search(self, pattern: re.Pattern, position: int) -> Iterator[int]:
         """Positions of ``pattern`` from ``position`` on."""
+        step = 1 << 12
         while position < self.size:
-            part = self.at(position, READ_BYTES + 16)
-            for m in pattern.finditer(part):
-                if m.start() < READ_BYTES:
+            for m in pattern.finditer(self.at(position, step + 16)):
+                if m.start() < step:
                     yield position + m.start()
-            position += READ_BYTES
+            position, step = position + step, min(2 * step, READ_BYTES)
 
 
 class Damaged(Exception):
     """A record that fails a check."""
 
 
-def unpack_member(source: ByteSource, position: int, most: int | None = None) -> tuple[bytes, int]:
-    """The gzip member at ``position`` and where it ends, or its first ``most`` bytes."""
-    d, parts, at = zlib.decompressobj(31), [], position
-    while not d.eof:
-        data = source.at(at, READ_BYTES if most is None else 4096)
-        if not data:
-            raise Damaged("the archive ends within a member")
-        at += len(data)
-        try:
-            parts.append(d.decompress(data, most or 0))
-        except zlib.error as e:
-            raise Damaged(f"unreadable member: {e}") from None
-        if most:
-            break
-    return b"".join(parts), at - len(d.unused_data)
+class Unreadable(Damaged):
+    """A gzip member that cannot be unpacked any further."""
+
+
+class Member:
+    """The bytes that a gzip member unpacks to, as far as they are asked for.
+    ``position`` is how far the archive has been read for them."""
+
+    def __init__(self, source: ByteSource, position: int):
+        self.source, self.position, self.held, self.unpacker = source, position, bytearray(), zlib.decompressobj(31)
+
+    def has(self, n: int) -> bool:
+        """Whether ``n`` more bytes follow, which are then held."""
+        while len(self.held) < n and not self.unpacker.eof:
+            data = self.source.at(self.position, STEP_BYTES)
+            if not data:
+                raise Unreadable("the archive ends within a member")
+            try:
+                self.held += self.unpacker.decompress(data)
+            except zlib.error as e:
+                raise Unreadable(f"unreadable member: {e}") from None
+            self.position += len(data) - len(self.unpacker.unused_data)
+        return len(self.held) >= n
+
+    def find(self, pattern: re.Pattern, start: int = 0) -> int:
+        """Where ``pattern`` is next, or -1."""
+        while True:
+            if found := pattern.search(self.held, start):
+                return found.start()
+            start = max(start, len(self.held) - 16)
+            if not self.has(len(self.held) + 1):
+                return -1
+
+    def record(self, with_payload: bool) -> dict:
+        """The record that comes next; one that fails a check stays in place."""
+        self.has(10)
+        split = self.find(HEADER_END) if VERSION_LINE.match(self.held) else -1
+        stop = split + 4 + block_length(self.held[: max(split, 0)])
+        if not self.has(stop + 4) or self.held[stop : stop + 4] != b"\r\n\r\n":
+            raise Damaged("the record's length is wrong")
+        fields = parse_record(bytes(self.held[:split]), bytes(self.held[split + 4 : stop]), with_payload)
+        del self.held[: stop + 4]
+        return fields
+
+    def skip(self) -> None:
+        """Go on to the next version line, or to the member's end."""
+        found = self.find(VERSION_LINE, 1)
+        del self.held[: found if found > 0 else len(self.held)]
+
+
+def block_length(head: bytes) -> int:
+    told = re.search(rb"(?i)\r\nContent-Length: *(\d+)", head)
+    if not told:
+        raise Damaged("no record header")
+    return int(told[1])
 
 
 def parse_record(head: bytes, block: bytes, with_payload: bool) -> dict:
@@ -171,47 +219,71 @@ def parse_record(head: bytes, block: bytes, with_payload: bool) -> dict:
     }
 
 
-def record_at(source: ByteSource, position: int, packed: bool, with_payload: bool) -> tuple[dict, int]:
-    """The record at ``position`` and where it ends; raises ``Damaged``."""
-    if packed:
-        data, end = unpack_member(source, position)
-    else:
-        data, end = source.at(position, HEADER_BYTES), 0
-    split = data.find(b"\r\n\r\n", 0, HEADER_BYTES)
-    length = re.search(rb"(?i)\r\nContent-Length: *(\d+)", data[: max(split, 0)])
-    if not VERSION_LINE.match(data) or not length:
-        raise Damaged("no record header")
-    stop = split + 4 + int(length[1])
-    if not packed:
-        end = position + stop + 4
-        if end > source.size:
-            raise Damaged("the archive ends within a record")
-        data = source.at(position, stop + 4)
-    if data[stop:] != b"\r\n\r\n":
+def record_at(source: ByteSource, position: int, with_payload: bool) -> tuple[dict, int]:
+    """The record at ``position`` of an unpacked archive and where it ends; raises ``Damaged``."""
+    split = next(source.search(HEADER_END, position), 0) if VERSION_LINE.match(source.at(position, 10)) else 0
+    head = source.at(position, split - position)
+    start = split + 4
+    stop = start + block_length(head)
+    if stop + 4 > source.size:
+        raise Damaged("the archive ends within a record")
+    block = source.at(start, stop + 4 - start)
+    if block[-4:] != b"\r\n\r\n":
         raise Damaged("the record's length is wrong")
-    return parse_record(data[:split], data[split + 4 : stop], with_payload), end
+    return parse_record(head, block[:-4], with_payload), stop + 4
 
 
 def next_start(source: ByteSource, position: int, packed: bool) -> int:
-    """Where the next record starts that looks valid, or the archive's end."""
+    """Where the next record or member starts that looks valid, or the archive's end."""
     for at in source.search(MEMBER_START if packed else VERSION_LINE, position):
         if not packed:
             return at
         try:
-            if VERSION_LINE.match(unpack_member(source, at, 16)[0]):
+            member = Member(source, at)
+            if member.has(10) and VERSION_LINE.match(member.held):
                 return at
         except Damaged:
             pass
     return source.size
 
 
+def member_records(source: ByteSource, position: int, with_payload: bool) -> Iterator[dict]:
+    """Records and gaps of the gzip member at ``position``, which holds one record or many."""
+    member, at = Member(source, position), position
+    while True:
+        try:
+            try:
+                fields = member.record(with_payload)
+            except Unreadable:
+                raise
+            except Damaged as e:
+                fields = {"problem": str(e)}
+                member.skip()
+            more, end = member.has(1), member.position
+        except Unreadable as e:
+            more, end, fields = False, next_start(source, max(at, position + 1), True), {"problem": str(e)}
+        yield {"position": at, "length": end - at, **fields}
+        at = end
+        if not more:
+            return
+
+
 def salvage(source: ByteSource, with_payload: bool = True) -> Iterator[dict]:
-    """Records and gaps of one archive, in order; together they cover every byte."""
+    """Records and gaps of one archive, in order; together they cover every byte.
+
+    Of records that share a gzip member, ``position`` and ``length`` say how the
+    reading of the packed bytes went on, and can be 0 bytes apart.
+    """
     packed = source.at(0, 2) == b"\x1f\x8b" or not VERSION_LINE.match(source.at(0, 16)) and next_start(source, 0, True) < source.size
     at = 0
     while at < source.size:
+        if packed:
+            for fields in member_records(source, at, with_payload):
+                yield fields
+                at = fields["position"] + fields["length"]
+            continue
         try:
-            fields, end = record_at(source, at, packed, with_payload)
+            fields, end = record_at(source, at, with_payload)
         except Damaged as e:
             end = next_start(source, at + 1, packed)
             fields = {"problem": str(e)}
@@ -249,7 +321,10 @@ def read_warc(archives: DataFrame, with_payload: bool = True) -> DataFrame:
 def run_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, read the archives back and list what they hold."""
     archives = write_warc(read_table(spark, data_dir, "pages"), new_work_dir(spark, "warc"))
-    page = lambda c: F.substring_index(c, ":", -1).cast("long")
-    return read_warc(archives, with_payload=False).where("problem IS NULL").select(
-        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    page = lambda c: F.substring_index(c, ":", -1).try_cast("long")
+    # These archives are whole: a gap would be a lost page, so it ends the job.
+    gap = F.raise_error(F.concat_ws(" ", F.lit("gap in"), "archive", F.lit("at"), "position", "problem"))
+    return read_warc(archives, with_payload=False).select(
+        F.when(F.col("problem").isNotNull(), gap).otherwise(page("record_id")).alias("page_id"),
+        "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"),
     )

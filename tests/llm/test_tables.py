@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import os
 import re
 
 import numpy as np
@@ -102,6 +103,52 @@ def test_damaged_archives_are_salvaged():
         assert sum(r["length"] for r in found) == len(data)
 
 
+class Counted(Bytes):
+    read_bytes = 0
+
+    def read(self, n=-1):
+        data = super().read(n)
+        self.read_bytes += len(data)
+        return data
+
+
+def test_archives_are_read_once():
+    """Many small records and a few large ones, one with a very long url."""
+    import gzip
+
+    urls = ["http://a.example/"] * 3_000 + ["http://a.example/" + "x" * 2_000_000]
+    records = [warc.warc_record(f"urn:page:{i}", url, os.urandom(3_000_000 if i % 1_500 == 7 else 900), None) for i, url in enumerate(urls)]
+    plain = b"".join(records)
+    for data in (plain, b"".join(gzip.compress(r, 1) for r in records), gzip.compress(plain, 1)):
+        file = Counted(data)
+        found = list(warc.salvage(warc.ByteSource(file), with_payload=False))
+        assert [r.get("record_id") for r in found] == [f"urn:page:{i}" for i in range(len(urls))]
+        assert sum(r["length"] for r in found) == len(data)
+        assert found[-1]["target_uri"] == urls[-1]
+        assert file.read_bytes < 2 * len(data)
+
+
+def test_damage_within_a_member_costs_one_record():
+    """An archive packed as a whole; the test breaks one payload before packing it."""
+    import gzip
+
+    records = [warc.warc_record(f"urn:page:{i}", None, f"page {i} ".encode() * 50, None) for i in range(6)]
+    records[2] = records[2].replace(b"page 2 page 2", b"page 2 page 3", 1)
+    found = list(warc.salvage(warc.ByteSource(Bytes(gzip.compress(b"".join(records))))))
+    assert [r.get("record_id") for r in found] == [None if i == 2 else f"urn:page:{i}" for i in range(6)]
+    assert [r["problem"] for r in found if "problem" in r] == ["the payload differs from its digest"]
+
+
+def test_pages_that_share_an_id_or_have_none_are_kept(spark):
+    rows = [(1, "a"), (1, "b"), (2, "b"), (2, "a"), (None, "b"), (None, "c")]
+    pages = spark.createDataFrame([(i, None, h) for i, h in rows], "page_id long, url string, html string")
+    found = warc.read_warc(warc.write_warc(pages, warc.new_work_dir(spark, "warc"))).collect()
+    assert all(r["problem"] is None for r in found)
+    held = sorted((r["record_id"], bytes(r["payload"]).decode()) for r in found if r["record_type"] == "response")
+    assert held == [("urn:page:1", "a"), ("urn:page:1", "b"), ("urn:page:None", "b"), ("urn:page:None", "c")]
+    assert sorted((r["record_id"], r["refers_to"]) for r in found if r["refers_to"]) == [("urn:page:2", "urn:page:1")] * 2
+
+
 def test_mixture_meets_its_targets(spark):
     docs = spark.range(60_000).select(
         F.col("id").alias("doc_id"), F.repeat(F.lit("word "), (F.col("id") % 7 + 10).cast("int")).alias("text"),
