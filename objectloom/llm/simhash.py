@@ -143,7 +143,8 @@ def smallest_ids(marked: DataFrame, distance: int) -> DataFrame:
     nodes = marked.groupBy("bits").agg(F.min("id").alias("least"))
     groups = connected_components(near_links(nodes.select("bits"), distance)).withColumnRenamed("node", "bits")
     grouped = nodes.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
-    firsts = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
+    # Saved, so that the join below is on its own and Spark can split a component with very many rows.
+    firsts = saved(grouped.groupBy("component").agg(F.min("least").alias("component_id")), "firsts")
     return grouped.join(firsts, "component").select("bits", "component_id")
 
 
