@@ -164,6 +164,15 @@ def bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
     return np.mod(values.astype(np.int64), buckets)
 
 
+def mixed(ids):
+    """Ids with their higher bits mixed into the lower ones, so that ids with a common
+    factor spread over all buckets. Takes an array or a column."""
+    if isinstance(ids, np.ndarray):
+        return ids ^ (ids >> 7) ^ (ids >> 17) ^ (ids >> 31)
+    parts = [F.shiftright(ids, bits) for bits in (7, 17, 31)]
+    return ids.bitwiseXOR(parts[0]).bitwiseXOR(parts[1]).bitwiseXOR(parts[2])
+
+
 def column_sort(texts: np.ndarray, first: np.ndarray, n: np.ndarray, length: int) -> np.ndarray:
     """Which windows of texts lined up in columns are repeats of one further up.
 
@@ -244,7 +253,9 @@ def covered_bytes(size: int, at: np.ndarray, n: np.ndarray, length: int) -> np.n
 def original_windows(rows: DataFrame, length: int) -> tuple[DataFrame, int]:
     """Packed rows (``FRESH``) with the windows of each document that occur
     nowhere earlier, by bucket of the document; and the number of buckets.
-    ``rows`` has ``id`` and ``bytes``."""
+    ``rows`` has ``id`` and ``bytes``; any other columns are only there so that
+    the rows are shuffled once for this and for what the caller does with them."""
+    bare = rows.select("id", "bytes")
     sc = rows.sparkSession.sparkContext
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
@@ -269,7 +280,7 @@ def original_windows(rows: DataFrame, length: int) -> tuple[DataFrame, int]:
             "n": pa.array([size, int(n.sum()), *n[often]], pa.int64()),
         })
 
-    counts = saved(rows.mapInArrow(census, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "anchors")
+    counts = saved(bare.mapInArrow(census, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "anchors")
     found = {r["key"]: r["n"] for r in counts.where((F.col("key") < 0) | (F.col("n") >= COMMON)).collect()}
     size, pieces = found.pop(-1, 0), found.pop(-2, 0)
     # At most one common anchor for each COMMON pieces of the corpus.
@@ -301,11 +312,11 @@ def original_windows(rows: DataFrame, length: int) -> tuple[DataFrame, int]:
         parts = []
         for differ in (False, True):
             some = {k: v[alike == differ] for k, v in part.items()}
-            b = packed_rows(bucket_of(some["doc"], doc_buckets), some, PIECE)
+            b = packed_rows(bucket_of(mixed(some["doc"]), doc_buckets), some, PIECE)
             parts.append(b.append_column("differ", pa.array([differ] * b.num_rows, pa.bool_())))
         return pa.Table.from_batches(parts)
 
-    gathered = rows.mapInArrow(cut, schema_of(PIECE)).groupBy("bucket")
+    gathered = bare.mapInArrow(cut, schema_of(PIECE)).groupBy("bucket")
     compared = saved(gathered.applyInArrow(compare, schema_of(PIECE) + ", differ boolean"), "pieces")
     alone = compared.where("NOT differ").select("bucket", *(n for n, _ in FRESH))
 
@@ -319,7 +330,7 @@ def original_windows(rows: DataFrame, length: int) -> tuple[DataFrame, int]:
     def line_up(table: pa.Table) -> pa.Table:
         p = {k: table[k].to_numpy() for k in ("key", "doc", "at", "n", "anchor")}
         fresh = fresh_in_groups(p, table["passage"].to_pylist(), length)
-        return pa.Table.from_batches([packed_rows(bucket_of(fresh["doc"], doc_buckets), fresh, FRESH)])
+        return pa.Table.from_batches([packed_rows(bucket_of(mixed(fresh["doc"]), doc_buckets), fresh, FRESH)])
 
     wanted = compared.where("differ").drop("differ")
     passages = by_bucket(rows, doc_buckets).cogroup(wanted.groupBy("bucket")).applyInArrow(
@@ -330,7 +341,7 @@ def original_windows(rows: DataFrame, length: int) -> tuple[DataFrame, int]:
 
 def by_bucket(rows: DataFrame, buckets: int):
     """Documents grouped as ``bucket_of`` deals their ids."""
-    return rows.withColumn("bucket", F.pmod("id", F.lit(buckets))).groupBy("bucket")
+    return rows.withColumn("bucket", F.pmod(mixed(F.col("id")), F.lit(buckets))).groupBy("bucket")
 
 
 def numbered(rows: DataFrame) -> DataFrame:
@@ -374,7 +385,7 @@ def cut_repeats(
         *([F.struct(*carried).alias("carried")] if carried else []),
     )
     rows = numbered(rows)
-    fresh, buckets = original_windows(rows.select("id", "bytes"), length)
+    fresh, buckets = original_windows(rows, length)
 
     def cut(texts: pa.Table, originals: pa.Table) -> pa.Table:
         p = unpacked(originals, FRESH)
