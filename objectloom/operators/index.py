@@ -267,20 +267,22 @@ def index_documents(objects: DataFrame, indexed_ms=config.LOAD_TIME_MS, version=
 def documents_from_json(
     id_col: Column,
     type_col: Column,
-    content_text: Column,
+    content_col: str,
     metadata: dict[str, Column],
     indexed_ms: Column,
     version: str = config.INDEX_VERSION,
     limit: int = config.SORT_LIMIT,
 ) -> Column:
-    """The ``es`` document of an object whose content is JSON text.
+    """The ``es`` document of an object whose content is JSON text in ``content_col``.
 
     Content keys and values come from a string map of the JSON object:
     strings verbatim, numbers as their JSON text in plain decimals (as in
-    ``text_sql``; so is a string that reads like ``5.0E-4``), nested values as JSON.
+    ``text_sql``), nested values as JSON.
     """
-    m = F.map_filter(F.from_json(content_text, "map<string,string>"), lambda k, v: v.isNotNull())
-    plain = f"CASE WHEN v RLIKE '^-?[0-9][.][0-9]+E-[0-9]+$' THEN {plain_decimal_sql('v')} ELSE v END"
+    m = F.map_filter(F.from_json(content_col, "map<string,string>"), lambda k, v: v.isNotNull())
+    # Only a value that reads like 5.0E-4 is parsed again, to tell a number from a string.
+    number = f"schema_of_variant(from_json(`{content_col}`, 'map<string,variant>')[k]) <> 'STRING'"
+    plain = f"CASE WHEN v RLIKE '^-?[0-9][.][0-9]+E-[0-9]+$' AND {number} THEN {plain_decimal_sql('v')} ELSE v END"
     m = F.call_function("transform_values", m, F.expr(f"(k, v) -> {plain}"))
     m = F.coalesce(m, F.create_map().cast("map<string,string>"))
     content_map = F.transform_values(F.transform_keys(m, lambda k, v: F.concat(F.lit("/"), k)), lambda k, v: F.array(v))
@@ -314,7 +316,7 @@ def documents_of_store(store: DataFrame) -> DataFrame:
         "modifiedBy": F.col("modified_by"), "modifiedOn": F.col("modified_on"), "txnId": F.col("txn_id"),
     }
     assert set(meta) == set(METADATA_KEYS)
-    es = documents_from_json(F.col("id"), F.col("type"), F.col("content_text"), meta, F.col("modified_on"))
+    es = documents_from_json(F.col("id"), F.col("type"), "content_text", meta, F.col("modified_on"))
     return rows.where(F.col("parsed")).select(F.col("handle").alias("doc_id"), es.alias("es"))
 
 

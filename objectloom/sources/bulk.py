@@ -79,8 +79,8 @@ def write_index(docs: DataFrame, target: str, fmt: str = "bulk", options: dict[s
 
     ``fmt="bulk"`` writes bulk files to ``target`` (the default: it needs no
     index connector). Any other format is handed to Spark's writer with
-    ``options``, keyed by ``doc_id``, so an installed index connector can
-    take the documents directly; a repeated id then replaces the document.
+    ``options`` as rows of ``doc_id`` and ``es``; it must take the document as
+    JSON text from ``es``.
     """
     if fmt == "bulk":
         write_bulk_files(docs, target, writers, mode, dedupe)

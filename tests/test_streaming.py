@@ -110,11 +110,11 @@ def test_streams_read_every_file_of_a_table(spark, sf0001, scratch):
 
 
 def test_stored_numbers_are_indexed_as_generated_ones(spark):
-    """Made-up coordinates, small and whole, in a stored object."""
-    value = '{"id":"a/1","type":"T","content":{"x":-33.0,"y":0.0005,"z":1.3116706635363587E-5},"metadata":{"modifiedOn":1}}'
+    """Made-up coordinates, small and whole, in a stored object; text that reads like one stays as it is."""
+    value = '{"id":"a/1","type":"T","content":{"x":-33.0,"y":0.0005,"z":1.3116706635363587E-5,"t":"5.0E-4"},"metadata":{"modifiedOn":1}}'
     doc = documents_of_store(spark.createDataFrame([("a/1", value)], "handle string, value string")).first()["es"]
     found = json.loads(doc)
-    assert [found[k] for k in ("/x", "/y", "/z")] == [["-33.0"], ["0.0005"], ["0.000013116706635363587"]]
+    assert [found[k] for k in ("/x", "/y", "/z", "/t")] == [["-33.0"], ["0.0005"], ["0.000013116706635363587"], ["5.0E-4"]]
 
 
 def test_deliveries_are_reported_once_however_they_arrive(spark, sf001, scratch):
