@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from objectloom.llm import language, mixture, packing, quality, repeats, simhash, tokens, topk, urls, warc
+from objectloom.llm import language, manifest, mixture, packing, phrases, quality, repeats, simhash, tokens, topk, urls, warc
 from objectloom.session import new_work_dir
 
 COLUMNS = "doc_id long, text string, lang string, source string, id long, bits long, key string, n long, length long, kept string"
@@ -45,6 +45,8 @@ OPERATORS = {
     "urls": lambda d: urls.judge_urls(d, urls.SITE_RULES, "doc_id", "text"),
     "warc": round_trip,
     "mixture": lambda d: mixture.mix(d, mixture.corpus_dimensions()),
+    "phrases": phrases.cut_repeated_phrases,
+    "manifest": lambda d: manifest.proofs(manifest.build_manifest(d, manifest.row_digest(["doc_id", "text"]), "lang", "doc_id")),
     "tokens": lambda d: tokens.count_tokens(d, byte_file()),
 }
 
