@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from objectloom.session import new_work_dir
@@ -21,6 +23,23 @@ def unused_prefix(df: DataFrame) -> str:
     return "_" * max(map(len, df.columns))
 
 
+def named(column: str) -> Column:
+    """The column of exactly this name, which may hold dots and backticks."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
+def rows_where(flag: str, docs: DataFrame, judge: Callable[[DataFrame], DataFrame], added: Iterable[str]) -> DataFrame:
+    """The rows of ``docs`` for which ``judge`` sets ``flag``, with their own columns unchanged.
+
+    ``added`` names the columns that ``judge`` sets. Where ``docs`` has such a
+    column, spelt in any case, ``judge`` replaces it; a copy takes its place again.
+    """
+    new, added = unused_prefix(docs), {a.lower() for a in added}
+    aside = {c: f"{new}{i}" for i, c in enumerate(docs.columns) if c.lower() in added}
+    judged = judge(docs.withColumns({a: named(c) for c, a in aside.items()})).where(F.col(flag))
+    return judged.select(*(named(aside.get(c, c)).alias(c) for c in docs.columns))
+
+
 def star(links: DataFrame) -> DataFrame:
     """Replace each node's links by links from its neighbours to the smallest of them all.
 

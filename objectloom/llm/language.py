@@ -88,25 +88,39 @@ class LanguageModel:
         return np.clip((rows @ self.places + 1) / 2, 0, 1)
 
 
-def train(rows: np.ndarray, labels: list[str], landmarks: int = 400, ridge: float = 1e-3) -> LanguageModel:
-    """Fit one-versus-rest ridge regression; ``labels`` need not be balanced."""
+def from_bits(bits: np.ndarray) -> np.ndarray:
+    """The rows of ``presence`` behind packed bits."""
+    rows = np.unpackbits(bits, axis=1).astype(np.float32)
+    return rows / np.sqrt(rows.sum(1, keepdims=True))
+
+
+def train(bits: np.ndarray, labels: list[str], landmarks: int = 400, ridge: float = 1e-3) -> LanguageModel:
+    """Fit one-versus-rest ridge regression; ``labels`` need not be balanced.
+
+    ``bits`` has the packed n-gram places of each text. Only the landmarks and
+    one batch of texts are unpacked at a time.
+    """
     languages = sorted(set(labels))
     target = np.array([[1 if x == y else -1 for y in languages] for x in labels], np.float64)
-    chosen = rows[np.linspace(0, len(rows) - 1, min(landmarks, len(rows))).astype(int)]
-    similar = (rows @ chosen.T).astype(np.float64)
+    chosen = from_bits(bits[np.linspace(0, len(bits) - 1, min(landmarks, len(bits))).astype(int)])
+    similar = np.concatenate([from_bits(bits[i : i + BATCH]) @ chosen.T for i in range(0, len(bits), BATCH)]).astype(np.float64)
     among = (chosen @ chosen.T).astype(np.float64)
     # Every language weighs the same, however many samples it has.
-    weight = np.array([1 / labels.count(x) for x in labels])[:, None] * len(rows) / len(languages)
-    normal = similar.T @ (similar * weight) + ridge * len(rows) * among + 1e-6 * np.eye(len(chosen))
+    weight = np.array([1 / labels.count(x) for x in labels])[:, None] * len(bits) / len(languages)
+    normal = similar.T @ (similar * weight) + ridge * len(bits) * among + 1e-6 * np.eye(len(chosen))
     return LanguageModel(languages, chosen, np.linalg.solve(normal, similar.T @ (target * weight)).astype(np.float32))
 
 
 def sample(labelled: DataFrame, per_language: int, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """Up to ``per_language`` texts of each language, chosen by hash of the id; at most ``MOST_SAMPLES`` in all."""
+    """Up to ``per_language`` texts of each language, chosen by hash of the id; at most ``MOST_SAMPLES`` in all.
+
+    Rows that share an id give one text, the largest.
+    """
     ids = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
     chosen = first_by_hash(ids, "lang", per_language, "id")
     chosen = chosen.orderBy("n", F.xxhash64("id"), "id").limit(MOST_SAMPLES).select(F.col("id").alias(id_col))
-    return labelled.join(F.broadcast(chosen), id_col, "left_semi").select(text_col, lang_col)
+    rows = labelled.select(id_col, F.struct(text_col, lang_col).alias("row")).join(F.broadcast(chosen), id_col, "left_semi")
+    return rows.groupBy(id_col).agg(F.max("row").alias("row")).select(f"row.{text_col}", f"row.{lang_col}")
 
 
 def fit(labelled: DataFrame, per_language: int = 500, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
@@ -124,9 +138,7 @@ def fit(labelled: DataFrame, per_language: int = 500, id_col: str = "doc_id", te
     if not chosen:
         return None
     chosen.sort(key=lambda r: (r["lang"], bytes(r["bits"])))
-    rows = np.stack([np.unpackbits(np.frombuffer(r["bits"], np.uint8)) for r in chosen]).astype(np.float32)
-    rows /= np.sqrt(rows.sum(1, keepdims=True))
-    return train(rows, [r["lang"] for r in chosen])
+    return train(np.stack([np.frombuffer(r["bits"], np.uint8) for r in chosen]), [r["lang"] for r in chosen])
 
 
 def predict(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -8,6 +8,7 @@ then kept with a probability in proportion to its three factors.
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import mul
@@ -17,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from objectloom.llm.components import saved, unused_prefix
+from objectloom.llm.components import rows_where, saved, unused_prefix
 from objectloom.sources.tables import read_table
 
 # Up to this many cells are raked in the driver's memory, more of them by joins.
 CELLS = 500_000
 ROUNDS = 200
 CLOSE = 1e-6
+log = logging.getLogger(__name__)
 BYTES_PER_TOKEN = 4
 
 
@@ -53,6 +55,12 @@ class Dimension:
         return tokens.select(key, (F.coalesce("given", F.col("free") * (rest / (free or 1.0))) / whole).alias("share"))
 
 
+def report_distance(off: float) -> None:
+    """Say so when raking ended before every value had its share."""
+    if off >= CLOSE:
+        log.warning("after %d rounds a share still misses its target by %.2g of itself; targets may contradict each other", ROUNDS, off)
+
+
 def rake(tokens: np.ndarray, values: list[np.ndarray], shares: list[np.ndarray]) -> np.ndarray:
     """A weight for each cell, the product of a factor for each of its values, so
     that the weighted tokens meet the shares; as close as can be where the
@@ -68,6 +76,7 @@ def rake(tokens: np.ndarray, values: list[np.ndarray], shares: list[np.ndarray])
             off = max(off, np.abs(step - 1).max())
         if off < CLOSE:
             break
+    report_distance(off)
     return weight
 
 
@@ -90,6 +99,7 @@ def rake_by_joins(cells: DataFrame, keys: list[str], shares: list[DataFrame]) ->
             off = max(off, factors[i].agg(F.max("off")).first()[0])
         if off < CLOSE:
             break
+    report_distance(off)
     return weighted().select(*keys, "t", "weight")
 
 
@@ -116,7 +126,8 @@ def mix(docs: DataFrame, dimensions: list[Dimension], id_col: str = "doc_id", te
     value that is to have a large share leaves little of the others. The
     choice follows from the id alone, so repeated rows stay or go together and
     a second run chooses the same. A null value of a dimension is a value of
-    its own; null and empty texts have no tokens and change no share.
+    its own; null and empty texts have no tokens and change no share. Columns of
+    ``docs`` that have the three names are replaced; ``drawn_documents`` keeps them.
     """
     name = lambda d: F.coalesce(d.column.cast("string"), F.lit("(none)"))
     tokens = F.ceil(F.coalesce(F.octet_length(text_col), F.lit(0)) / BYTES_PER_TOKEN)
@@ -136,6 +147,11 @@ def mix(docs: DataFrame, dimensions: list[Dimension], id_col: str = "doc_id", te
     return mixed.withColumn("sampled", draw < F.col("probability"))
 
 
+def drawn_documents(docs: DataFrame, dimensions: list[Dimension], id_col: str = "doc_id", text_col: str = "text", seed: int = 7) -> DataFrame:
+    """The documents that ``mix`` samples, with their own columns unchanged."""
+    return rows_where("sampled", docs, lambda d: mix(d, dimensions, id_col, text_col, seed), ["n_tokens", "probability", "sampled"])
+
+
 def text_form(text: Column) -> Column:
     """What kind of text it is, for corpora that name no topics: a short note,
     a list of short lines, or prose in one or several paragraphs."""

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from objectloom.llm.components import rows_where, unused_prefix
 from objectloom.llm.sampling import first_by_hash
 from objectloom.sources.tables import read_table
 
@@ -68,8 +69,10 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with the columns ``COUNTS`` and ``FEATURES`` of each whole text.
 
     Words are what white space separates. A null or empty text has no words
-    and every statistic is 0.
+    and every statistic is 0. Columns of ``docs`` that have these names are replaced.
     """
+    new = unused_prefix(docs)
+    w, c = f"{new}w", f"{new}c"
     text = F.col(text_col)
     solid = F.translate(F.coalesce(text, F.lit("")), SPACE, "")
     whole = lambda w: F.struct(
@@ -82,22 +85,22 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.regexp_count(s, F.lit(r"\p{Lu}")).alias("upper"),
     )
     counted = docs.withColumns(
-        {"_w": let(split_words(text), whole), "_c": let(solid, chars), "n_dup_lines": repeated_lines(text).cast("long")}
+        {w: let(split_words(text), whole), c: let(solid, chars), "n_dup_lines": repeated_lines(text).cast("long")}
     )
-    words, n = F.greatest(F.col("_w.n_words"), F.lit(1)), F.greatest(F.col("_c.word_chars"), F.lit(1))
+    words, n = F.greatest(F.col(f"{w}.n_words"), F.lit(1)), F.greatest(F.col(f"{c}.word_chars"), F.lit(1))
     return counted.withColumns(
         {
-            "n_words": F.col("_w.n_words"),
-            "word_chars": F.col("_c.word_chars"),
-            "n_symbols": F.col("_c.n_symbols"),
-            "n_repeat_words": F.col("_w.n_repeat_words"),
-            "symbols_per_word": F.col("_c.n_symbols") / words,
-            "repeat_share": F.col("_w.n_repeat_words") / words,
-            "upper_share": F.col("_c.upper") / n,
-            "mean_word": F.col("_c.word_chars") / words,
+            "n_words": F.col(f"{w}.n_words"),
+            "word_chars": F.col(f"{c}.word_chars"),
+            "n_symbols": F.col(f"{c}.n_symbols"),
+            "n_repeat_words": F.col(f"{w}.n_repeat_words"),
+            "symbols_per_word": F.col(f"{c}.n_symbols") / words,
+            "repeat_share": F.col(f"{w}.n_repeat_words") / words,
+            "upper_share": F.col(f"{c}.upper") / n,
+            "mean_word": F.col(f"{c}.word_chars") / words,
             "dup_lines_per_word": F.col("n_dup_lines") / words,
         }
-    ).drop("_w", "_c")
+    ).drop(w, c)
 
 
 @dataclass(frozen=True)
@@ -213,11 +216,17 @@ def judge_documents(docs: DataFrame, rules: list[Rule], text_col: str = "text")
 
     ``rule`` is the number of the learned rule that rejects the document, else
     0. Null and empty texts fail the base check; repeated rows are judged each.
+    Columns of ``docs`` that have these names are replaced; ``good_documents`` keeps them.
     """
     judged = text_statistics(docs, text_col).withColumns({"base_failed": base_failed(), "rule": verdict(rules)})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0))
 
 
+def good_documents(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
+    """The documents that ``judge_documents`` keeps, with their own columns unchanged."""
+    return rows_where("kept", docs, lambda d: judge_documents(d, rules, text_col), [*COUNTS, *FEATURES, "base_failed", "rule", "kept"])
+
+
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and verdict of every document, by rules learned from the labelled ones."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

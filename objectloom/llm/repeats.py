@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from objectloom.llm.components import saved
+from objectloom.llm.components import named, saved
 from objectloom.operators.layout import rank_within
 from objectloom.sources.tables import read_table
 
@@ -382,7 +382,7 @@ def cut_repeats(
     rows = docs.select(
         F.col(id_col).cast("long").alias("given"),
         F.coalesce(text_col, F.lit("")).cast("binary").alias("bytes"),
-        *([F.struct(*carried).alias("carried")] if carried else []),
+        *([F.struct(*map(named, carried)).alias("carried")] if carried else []),
     )
     rows = numbered(rows)
     fresh, buckets = original_windows(rows, length)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from objectloom.llm.components import connected_components, saved, unused_prefix
+from objectloom.llm.components import connected_components, named, saved, unused_prefix
 from objectloom.sources.tables import read_table
 
 SEED = 42
@@ -182,7 +182,7 @@ def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     once = found.where(~repeated)
     if not kept.where(repeated).isEmpty():
         once = once.unionByName(found.where(repeated).dropDuplicates([f"{new}row"]))
-    return once.select(*docs.columns)
+    return once.select(*map(named, docs.columns))
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

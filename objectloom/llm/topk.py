@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from objectloom.sources.tables import read_table
@@ -24,14 +24,17 @@ QUERY_ROWS = 1_024
 EXACT = 2**53
 
 
-def quantize(vectors: DataFrame, scale: int, id_col: str, vector_col: str) -> DataFrame:
-    """``id, v`` with ``v`` = floor(scale * component); rows without a whole, finite vector are left out."""
+def quantize(vectors: DataFrame, is_query: Column, scale: int, id_col: str, vector_col: str) -> DataFrame:
+    """``id, v, asked`` with ``v`` = floor(scale * component), once for each id.
+
+    Rows without an id or a whole, finite vector are left out. Of rows that
+    share an id the largest vector counts, compared component by component.
+    """
     usable = F.forall(vector_col, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    return (
-        vectors.where(F.col(vector_col).isNotNull() & (F.size(vector_col) > 0))
-        .where(usable)
-        .select(F.col(id_col).cast("long").alias("id"), F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale)).alias("v"))
-    )
+    v = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale))
+    rows = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & (F.size(vector_col) > 0)).where(usable)
+    rows = rows.select(F.col(id_col).cast("long").alias("id"), v.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asked"))
+    return rows.groupBy("id").agg(F.max("v").alias("v"), F.max("asked").alias("asked"))
 
 
 def matrix(rows: pa.Array, width: int) -> np.ndarray:
@@ -71,26 +74,25 @@ def best_in_range(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
     return tuple(np.concatenate(c) for c in zip(*found))
 
 
-def search(vectors: DataFrame, is_query, k: int = 20, scale: int = 64, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def search(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` rows most similar to each query row: ``query_id, rank, <id_col>, score``.
 
     ``is_query`` is a condition on the rows; every row but the query's own is a
-    candidate. Scores are inner products of ``floor(scale * component)``; ties
+    candidate, and rows that share an id count as one. Scores are inner products of ``floor(scale * component)``; ties
     go to the smaller id. Vectors that are null, empty, or hold a null or a
     non-finite component take no part; shorter vectors count as filled up with
     zeros. Queries and candidates meet in blocks: each task scores one block
     of queries against one range of ids and returns at most ``k`` rows a query.
     """
-    used = quantize(vectors.where(F.col(id_col).isNotNull()), scale, id_col, vector_col)
-    asked = quantize(vectors.where(is_query), scale, id_col, vector_col)
-    size = used.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width")).first()
+    used = quantize(vectors, is_query, scale, id_col, vector_col)
+    size = used.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width"), F.count_if("asked").alias("asked")).first()
     ranges = max(1, -(-size["n"] // RANGE_ROWS))
-    groups = max(1, -(-asked.count() // QUERY_ROWS))
+    groups = max(1, -(-size["asked"] // QUERY_ROWS))
     width = size["width"] or 1
     # Hashed ids deal rows evenly; within a task they are put in order of id.
     part = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = asked.select("id", "v", part(groups, 1).alias("g"), each(ranges).alias("r"))
+    left = used.where("asked").select("id", "v", part(groups, 1).alias("g"), each(ranges).alias("r"))
     right = used.select("id", "v", each(groups).alias("g"), part(ranges, 2).alias("r"))
 
     def best(queries: pa.Table, rows: pa.Table) -> pa.Table:

@@ -76,3 +76,15 @@ def test_vectors_with_odd_components(spark):
     one = 64 * 64
     assert found == [(6, 1, 7, 5 * one), (6, 2, 8, 3 * one), (7, 1, 6, 5 * one), (7, 2, 8, 3 * one), (8, 1, 6, 3 * one), (8, 2, 7, 3 * one)]
     assert topk.search(df.where("vec_id = 1"), F.lit(True)).collect() == []
+
+
+def test_vectors_that_share_an_id_count_once(spark):
+    rows = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 5.0]), (1, None), (2, [3.0, 0.0]), (None, [9.0, 9.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = topk.search(df, F.col("vec_id") % 20 == 0, k=5, scale=1).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(20, 1, 2, 3), (20, 2, 1, 2)]
+
+
+def test_a_repeated_id_is_one_sample(spark):
+    df = spark.createDataFrame([(1, "a", "en")] * 500 + [(1, "b", "en"), (2, "c", "fr")], "doc_id long, text string, lang string")
+    assert sorted(map(tuple, language.sample(df, 1_000, "doc_id", "text", "lang").collect())) == [("b", "en"), ("c", "fr")]
