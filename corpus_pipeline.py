@@ -20,7 +20,7 @@ from objectloom.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     rules = quality.fit_rules(docs, read_table(spark, data_dir, "labels"))
-    return quality.judge_documents(docs, rules).where("kept").select(*docs.columns)
+    return quality.good_documents(docs, rules)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,12 +31,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that an earlier document or place already holds."""
     cut = repeats.without_repeats(docs)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw documents so that no source or language outweighs the others."""
-    return mixture.mix(docs, mixture.corpus_dimensions()).where("sampled").select(*docs.columns)
+    return mixture.drawn_documents(docs, mixture.corpus_dimensions())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
