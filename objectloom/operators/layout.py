@@ -9,6 +9,8 @@ salt in order.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,6 +82,23 @@ def range_sorted_once(df: DataFrame, cols: list[str], pick: str, partitions: int
     return numbered.where(F.col("_n") == 1).drop("_n")
 
 
+def bounds_below(key: Column, bounds: list, kind: str) -> Column:
+    """How many of the sorted ``bounds`` are less than ``key``, found by halving.
+
+    ``kind`` is the SQL type of the bounds, numbers or text.
+    """
+    if not bounds:
+        return F.lit(0)
+    # One literal, made from text: an array of many single literals takes long to build.
+    bound = F.from_json(F.lit(json.dumps(bounds)), f"array<{kind}>")
+    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
+
+    def halved(below: Column, step: Column) -> Column:
+        return F.when(F.get(bound, below + step - 1) < key, below + step).otherwise(below)
+
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), halved)
+
+
 def rank_within(df: DataFrame, order_cols: list[str], group_col: str | None = None,
                 partitions: int | None = None, out: str = "position") -> DataFrame:
     """0-based rank of each row in ``order_cols`` order, within ``group_col``
@@ -122,18 +141,57 @@ def partition_counts(df: DataFrame, partitions: int) -> DataFrame:
     )
 
 
+# Sampled keys that narrow a search for ranks in one pass, and different keys that one task puts in order.
+PIVOTS = 2_000
+ORDERED_KEYS = 100_000
+
+
+def keys_at_ranks(keys: DataFrame, ranks: list[int], key_col: str = "row_key") -> DataFrame:
+    """``rank, key`` for each of the 0-based ``ranks`` of a text column in
+    order; a repeated key takes as many ranks as it has rows, nulls take none.
+
+    The keys are never sorted as a whole. A sample of the different keys cuts
+    them into ranges, and the size of each range tells which ones hold the
+    ranks; those are cut again until each has few different keys. Each pass
+    reads the keys alone and shuffles only counts, so a key that most rows
+    share costs no more than others.
+    """
+    rows = keys.select(F.col(key_col).alias("key")).where(F.col("key").isNotNull())
+    bounds: list[str] = []
+    while True:
+        ranged = rows.withColumn("part", bounds_below(F.col("key"), bounds, "string"))
+        sizes = ranged.groupBy("part").agg(F.count("*").alias("n"), F.approx_count_distinct("key").alias("different"))
+        start, targets, wide = 0, [], {}
+        for size in sorted(sizes.collect()):
+            within = [(size.part, r - start, r) for r in ranks if start <= r < start + size.n]
+            targets += within
+            start += size.n
+            if within and size.different > ORDERED_KEYS:
+                wide[size.part] = size.different
+        if not wide:
+            break
+        share = PIVOTS / sum(wide.values())
+        drawn = F.xxhash64("key") / 2.0**64 + 0.5 < share
+        pivots = ranged.where(F.col("part").isin(list(wide)) & drawn).select("key").distinct().collect()
+        edges = {bounds[i] for part, _, _ in targets for i in (part - 1, part) if 0 <= i < len(bounds)}
+        bounds = sorted(edges | {r.key for r in pivots}, key=str.encode)
+    wanted = keys.sparkSession.createDataFrame(targets, "part int, place long, rank long")
+    counts = ranged.where(F.col("part").isin(sorted({t[0] for t in targets}))).groupBy("part", "key").agg(F.count("*").alias("n"))
+    upto = counts.withColumn("upto", F.sum("n").over(Window.partitionBy("part").orderBy("key")))
+    found = upto.join(F.broadcast(wanted), "part").where((F.col("place") < F.col("upto")) & (F.col("place") >= F.col("upto") - F.col("n")))
+    return found.select("rank", "key")
+
+
 def split_points(keys: DataFrame, regions: int = 12, key_col: str = "row_key") -> DataFrame:
     """``ordinal, split_key``: the keys at ranks ``floor(k * n / regions)``
-    for ``k = 1 .. regions - 1``, chosen exactly from a distributed sort."""
+    for ``k = 1 .. regions - 1``, exactly; see ``keys_at_ranks``."""
     if regions < 1:
         raise ValueError("regions must be at least 1")
-    ranked = rank_within(keys.select(key_col), [key_col])
-    n = ranked.count()
+    n = keys.where(F.col(key_col).isNotNull()).count()
     # Several ordinals share a rank when the table has fewer rows than regions.
     targets = [((k * n) // regions, k) for k in range(1, regions)] if n else []
     if not targets:
         return keys.sparkSession.createDataFrame([], "ordinal int, split_key string")
-    mapping = keys.sparkSession.createDataFrame(targets, "position long, ordinal int")
-    return ranked.join(F.broadcast(mapping), "position").select(
-        F.col("ordinal"), F.col(key_col).alias("split_key")
-    )
+    mapping = keys.sparkSession.createDataFrame(targets, "rank long, ordinal int")
+    found = keys_at_ranks(keys, sorted({rank for rank, _ in targets}), key_col)
+    return found.join(F.broadcast(mapping), "rank").select("ordinal", F.col("key").alias("split_key"))

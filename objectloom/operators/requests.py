@@ -22,8 +22,6 @@ aggregation.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +29,7 @@ from objectloom import config
 from objectloom.functions.hashing import salt_of
 from objectloom.functions.keys import padded_row_key
 from objectloom.operators.joins import store_rows_except, store_rows_for
+from objectloom.operators.layout import bounds_below
 
 OUTCOMES = {
     "get": ("found", "missing"),
@@ -66,16 +65,7 @@ def seq_chunks(requests: DataFrame, chunks: int, seq_col: str = "seq") -> Column
         return F.lit(0)
     shares = [i / chunks for i in range(1, chunks)]
     bounds = sorted(set(requests.agg(F.percentile_approx(seq_col, shares)).first()[0] or []))
-    if not bounds:
-        return F.lit(0)
-    # One literal, made from text: an array of many single literals takes long to build.
-    bound = F.from_json(F.lit(json.dumps(bounds)), "array<bigint>")
-    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
-
-    def halved(below: Column, step: Column) -> Column:
-        return F.when(F.get(bound, below + step - 1) < F.col(seq_col), below + step).otherwise(below)
-
-    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), halved)
+    return bounds_below(F.col(seq_col), bounds, "bigint")
 
 
 def sequence_requests(store_handles: DataFrame, requests: DataFrame, chunks: int | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Validate object content against a registered type's JSON Schema.
 
 Only the keywords object types use are checked: ``type``, ``required``,
-``properties`` and ``maxLength`` (in Unicode code points). A schema is small
-and parsed once on the driver into column predicates; the data itself never
-leaves the executors. Each check that fails adds one code to ``errors``:
+``properties`` and ``maxLength`` (in Unicode code points). Where all content is
+of one type, its schema is parsed once on the driver into column predicates;
+stored objects of many types are joined to the table of their schemas. Each check that fails adds one code to ``errors``:
 ``parse``, ``unknown_type``, ``required:<name>``, ``type:<name>`` or
 ``maxLength:<name>``, sorted. A root that is not an object fails ``type:``.
 """
@@ -15,6 +15,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from objectloom.operators.joins import bounded_broadcast
 from objectloom.operators.objects import PARSED, VALID_JSON, is_object, with_parsed
 from pyspark.sql.types import (
     BooleanType,
@@ -31,6 +33,8 @@ from pyspark.sql.types import (
     MapType,
 )
 
+# Most types whose schemas are broadcast to every task.
+MAX_BROADCAST_TYPES = 50_000
 # Most registered types whose names and schemas are brought to the driver.
 MAX_TYPES = 1_000_000
 
@@ -64,12 +68,9 @@ def load_schemas(object_types: DataFrame) -> dict[str, ObjectSchema]:
     return {r.type_name: ObjectSchema.parse(r.schema_json) for r in rows}
 
 
-def types_by_schema(schemas: dict[str, ObjectSchema]) -> list[tuple[list[str], ObjectSchema]]:
-    """Types that share a schema, so that each schema is checked by one expression."""
-    groups: dict[str, tuple[list[str], ObjectSchema]] = {}
-    for name, schema in schemas.items():
-        groups.setdefault(repr(schema), ([], schema))[0].append(name)
-    return list(groups.values())
+# The checked keywords of a schema, as columns.
+RULES = "struct<type:string,required:array<string>,properties:map<string,struct<type:string,maxLength:bigint>>>"
+KINDS = ("string", "integer", "number", "boolean", "object", "array", "null")
 
 
 _STATIC = {
@@ -170,21 +171,62 @@ def json_content_validity(df: DataFrame, content_col: str, schema: ObjectSchema)
     return with_validity(parsed, errors).drop("_content")
 
 
-def stored_object_validity(df: DataFrame, schemas: dict[str, ObjectSchema], value_col: str = "value") -> DataFrame:
+def fits(want: Column, kind: Column) -> Column:
+    """Whether a value's kind is the type named in the column ``want``; names that are no JSON type fit all."""
+    ok = F.lit(True)
+    for name in KINDS:
+        ok = F.when(want == name, F.coalesce(_kind_ok(name, kind), F.lit(False))).otherwise(ok)
+    return ok
+
+
+def rule_errors(content: Column, rules: Column) -> Column:
+    """Errors of variant ``content`` by the ``RULES`` in another column."""
+    obj = is_object(content)
+    fields = F.when(obj, F.try_variant_get(content, "$", "map<string,variant>"))
+    root = F.when(~F.when(rules["type"] == "object", obj).otherwise(fits(rules["type"], _variant_kind(content))), F.lit("type:"))
+    missing = F.filter(rules["required"], lambda name: ~F.map_contains_key(fields, name))
+
+    def broken(rule: Column) -> Column:
+        name, value = rule["key"], F.element_at(fields, rule["key"])
+        kind = _variant_kind(value)
+        too_long = (kind == "STRING") & (F.length(F.try_variant_get(value, "$", "string")) > rule["value"]["maxLength"])
+        return F.array(
+            F.when(~fits(rule["value"]["type"], kind), F.concat(F.lit("type:"), name)),
+            F.when(too_long, F.concat(F.lit("maxLength:"), name)),
+        )
+
+    present = F.filter(F.map_entries(rules["properties"]), lambda rule: F.map_contains_key(fields, rule["key"]))
+    none = F.array().cast("array<string>")
+    found = F.concat(
+        F.array(root),
+        F.coalesce(F.transform(missing, lambda name: F.concat(F.lit("required:"), name)), none),
+        F.coalesce(F.flatten(F.transform(present, broken)), none),
+    )
+    return F.array_sort(F.array_compact(found))
+
+
+def stored_object_validity(df: DataFrame, object_types: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``valid`` and ``errors`` for stored object JSON, checked against
     the schema of the type it names. Each value is parsed once; content that
-    is missing is checked as an empty object."""
+    is missing is checked as an empty object.
+
+    Schemas are rows of ``object_types`` (``type_name, schema_json``) that are
+    joined to the objects, so the plan stays the same however many types there
+    are. They are broadcast when few enough. Of schemas for one type the
+    largest text counts.
+    """
+    once = object_types.groupBy("type_name").agg(F.max("schema_json").alias("schema_json"))
+    types = once.select(F.col("type_name").alias("_type"), F.from_json("schema_json", RULES).alias("_rules"))
     parsed = with_parsed(df, value_col)
     parsed = parsed.withColumn("_type", F.try_variant_get(F.col(PARSED), "$.type", "string"))
-    parsed = parsed.withColumn(
-        "_content",
-        F.coalesce(F.try_variant_get(F.col(PARSED), "$.content", "variant"), F.parse_json(F.lit("{}"))),
+    parsed = parsed.join(bounded_broadcast(types, MAX_BROADCAST_TYPES), "_type", "left")
+    content = F.coalesce(F.try_variant_get(F.col(PARSED), "$.content", "variant"), F.parse_json(F.lit("{}")))
+    errors = (
+        F.when(F.col(PARSED).isNull(), F.array(F.lit("parse")))
+        .when(F.col("_rules").isNull(), F.array(F.lit("unknown_type")))
+        .otherwise(rule_errors(F.col("_content"), F.col("_rules")))
     )
-    errors = F.when(F.col(PARSED).isNull(), F.array(F.lit("parse")))
-    for names, schema in types_by_schema(schemas):
-        errors = errors.when(F.col("_type").isin(names), variant_content_errors(F.col("_content"), schema))
-    errors = errors.otherwise(F.array(F.lit("unknown_type")))
-    return with_validity(parsed, errors).drop(PARSED, VALID_JSON, "_type", "_content")
+    return with_validity(parsed.withColumn("_content", content), errors).drop(PARSED, VALID_JSON, "_type", "_rules", "_content")
 
 
 def with_validity(df: DataFrame, errors: Column) -> DataFrame:

@@ -393,8 +393,8 @@ def run_region_split_points(spark, data_dir, regions: int = 12):
 
 def run_validate_stored_objects(spark, data_dir):
     """``row_key, valid, errors``: every stored object checked against its type."""
-    sch = schemas(spark, data_dir)
-    return stored_object_validity(_cells(spark, data_dir).select("row_key", "value"), sch).select("row_key", "valid", "errors")
+    types = read_table(spark, data_dir, "object_types")
+    return stored_object_validity(_cells(spark, data_dir).select("row_key", "value"), types).select("row_key", "valid", "errors")
 
 
 def run_reconcile_store_with_source(spark, data_dir):

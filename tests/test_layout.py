@@ -1,5 +1,6 @@
 """Exact distributed ranks, split points and partition routing."""
 
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -56,3 +57,17 @@ def test_rows_without_region_are_counted(spark):
     df = spark.createDataFrame([(0,), (2,), (3,), (3,), (-1,), (None,)], "salt int")
     assert {r.salt: r.rows for r in layout.rows_without_region(df, 3).collect()} == {3: 2, -1: 1, None: 1}
     assert layout.partition_by_salt(df, 3).count() == 2
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.text(alphabet="ab/10Zé\U0001f600\"", max_size=3), min_size=1, max_size=150), st.integers(min_value=0, max_value=120))
+def test_keys_at_ranks_with_repeated_keys(spark, keys, hot):
+    """Few keys a task, so that the ranges are cut several times."""
+    keys += [keys[0]] * hot
+    ordered = sorted(keys, key=str.encode)
+    ranks = sorted({0, len(keys) // 3, len(keys) // 2, len(keys) - 1})
+    df = spark.createDataFrame([(k,) for k in [*keys, None]], "row_key string")
+    with pytest.MonkeyPatch.context() as m:
+        m.setattr(layout, "ORDERED_KEYS", 8)
+        m.setattr(layout, "PIVOTS", 6)
+        assert {r["rank"]: r.key for r in layout.keys_at_ranks(df, ranks).collect()} == {r: ordered[r] for r in ranks}

@@ -4,36 +4,40 @@ import json
 
 from pyspark.sql import functions as F
 
-from objectloom.operators.validate import ObjectSchema, json_content_validity, stored_object_validity, struct_content_errors, types_by_schema
+from objectloom.operators.validate import ObjectSchema, json_content_validity, stored_object_validity, struct_content_errors
 
-OCCURRENCE = ObjectSchema.parse(json.dumps({
+OCCURRENCE_JSON = json.dumps({
     "type": "object",
     "properties": {"id": {"type": "string"}, "scientificName": {"type": "string", "maxLength": 512}},
     "required": ["scientificName"],
-}))
-NOTE = ObjectSchema.parse('{"type": "object", "properties": {"text": {"type": "string", "maxLength": 5}}}')
+})
+OCCURRENCE = ObjectSchema.parse(OCCURRENCE_JSON)
+NOTE_JSON = '{"type": "object", "properties": {"text": {"type": "string", "maxLength": 5}}}'
+TYPES = "type_name string, schema_json string"
+
+
+CASES = [
+    ('{"scientificName":"Quercus robur"}', []),
+    ('{"scientificName":"Quercus robur","extra":1}', []),
+    ("{}", ["required:scientificName"]),
+    ('{"scientificName":7}', ["type:scientificName"]),
+    ('{"scientificName":null}', ["type:scientificName"]),
+    (json.dumps({"scientificName": "é" * 512}), []),
+    (json.dumps({"scientificName": "é" * 513}), ["maxLength:scientificName"]),
+    ("[]", ["type:"]),
+    ("not json", ["parse"]),
+    ('{"scientificName":"","id":5}', ["type:id"]),
+]
 
 
 def test_json_content_cases(spark):
-    cases = [
-        ('{"scientificName":"Quercus robur"}', []),
-        ('{"scientificName":"Quercus robur","extra":1}', []),
-        ("{}", ["required:scientificName"]),
-        ('{"scientificName":7}', ["type:scientificName"]),
-        ('{"scientificName":null}', ["type:scientificName"]),
-        (json.dumps({"scientificName": "é" * 512}), []),
-        (json.dumps({"scientificName": "é" * 513}), ["maxLength:scientificName"]),
-        ("[]", ["type:"]),
-        ("not json", ["parse"]),
-        ('{"scientificName":"","id":5}', ["type:id"]),
-    ]
-    df = spark.createDataFrame([(c,) for c, _ in cases], "c string")
+    df = spark.createDataFrame([(c,) for c, _ in CASES], "c string")
     got = [list(r.errors) for r in json_content_validity(df, "c", OCCURRENCE).collect()]
-    assert got == [e for _, e in cases]
+    assert got == [e for _, e in CASES]
 
 
 def test_stored_objects_by_type(spark):
-    schemas = {"Occurrence": OCCURRENCE, "Note": NOTE}
+    types = spark.createDataFrame([("Occurrence", OCCURRENCE_JSON), ("Note", NOTE_JSON)], TYPES)
     values = [
         ('{"id":"x","type":"Occurrence","content":{"scientificName":"a"}}', []),
         ('{"id":"x","type":"Occurrence","content":{}}', ["required:scientificName"]),
@@ -42,9 +46,10 @@ def test_stored_objects_by_type(spark):
         ('{"id":"x","type":"Occ', ["parse"]),
         ('{"id":"x","type":"Occurrence"}', ["required:scientificName"]),
     ]
+    values += [('{"type":"Occurrence","content":%s}' % c, e) for c, e in CASES if e != ["parse"]]
     df = spark.createDataFrame([(v,) for v, _ in values], "v string")
-    got = [list(r.errors) for r in stored_object_validity(df, schemas, "v").collect()]
-    assert got == [e for _, e in values]
+    got = {r.v: r.errors for r in stored_object_validity(df, types, "v").collect()}
+    assert got == dict(values)
 
 
 def test_struct_content(spark):
@@ -55,9 +60,11 @@ def test_struct_content(spark):
     assert got == [[], ["required:scientificName"], ["maxLength:scientificName"], []]
 
 
-def test_types_with_equal_schemas_are_checked_together(spark):
-    schemas = {f"Note{i}": NOTE for i in range(20_000)} | {"Occurrence": OCCURRENCE}
-    assert len(types_by_schema(schemas)) == 2
-    # made-up objects of the last of many types, and of none
-    df = spark.createDataFrame([('{"type":"Note19999","content":{"text":"toolong"}}',), ('{"type":"Note","content":{}}',)], "v string")
-    assert [r.errors for r in stored_object_validity(df, schemas, "v").collect()] == [["maxLength:text"], ["unknown_type"]]
+def test_many_different_schemas(spark):
+    """Each type allows one character more than the one before."""
+    schema = F.concat(F.lit('{"type":"object","required":["text"],"properties":{"text":{"type":"string","maxLength":'), F.col("id"), F.lit("}}}"))
+    types = spark.range(10_000).select(F.concat(F.lit("Note"), "id").alias("type_name"), schema.alias("schema_json"))
+    value = F.concat(F.lit('{"type":"Note'), F.col("id"), F.lit('","content":{"text":"'), F.repeat(F.lit("x"), F.lit(5_000)), F.lit('"}}'))
+    objects = spark.range(0, 10_100, 50).select("id", value.alias("value"))
+    got = {r.id: r.errors for r in stored_object_validity(objects, types).collect()}
+    assert got == {i: ["unknown_type"] if i >= 10_000 else ["maxLength:text"] if i < 5_000 else [] for i in range(0, 10_100, 50)}
