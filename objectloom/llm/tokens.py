@@ -21,9 +21,23 @@ from objectloom.sources.tables import read_table
 
 # How the byte-level pre-tokenizer splits text.
 PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?{LETTER}+| ?{NUMBER}+| ?{OTHER}+|\s+(?!\S)|\s+")
+# Before a single space between two common characters: no piece reaches across,
+# and how one side is cut does not depend on the other.
+SAFE_CUT = re.compile("(?<=[!-~¡-ɏ])(?= [!-~¡-ɏ])")
 CACHE_ENTRIES = 500_000
 
 
+def common_and_odd(text: str) -> tuple[str, str]:
+    """``text`` in two: the parts in common characters, and those around any other character.
+
+    Both have together as many tokens as the text.
+    """
+    common, odd = [], []
+    for part in SAFE_CUT.split(text):
+        (odd if UNCOMMON.search(part) else common).append(part)
+    return "".join(common), "".join(odd)
+
+
 def whole_tokens(spec: str) -> list[str]:
     """Vocabulary strings that, encoded alone, give exactly one token."""
     tok = load_tokenizer(spec)
@@ -55,10 +69,14 @@ def text_counter(spec: str, whole: Iterable[str]):
     special = added_strings(tok)
     count_of = PieceCounts(tok.model, whole).__getitem__
 
+    def encoded(text: str) -> int:
+        return len(tok.encode(text, add_special_tokens=False).ids)
+
     def count(text: str) -> int:
-        if UNCOMMON.search(text) or any(s in text for s in special):
-            return len(tok.encode(text, add_special_tokens=False).ids)
-        return sum(map(count_of, PIECES.findall(text)))
+        if any(s in text for s in special):
+            return encoded(text)
+        common, odd = common_and_odd(text) if UNCOMMON.search(text) else (text, "")
+        return sum(map(count_of, PIECES.findall(common))) + (encoded(odd) if odd else 0)
 
     return count
 
