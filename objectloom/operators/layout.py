@@ -93,10 +93,13 @@ def bounds_below(key: Column, bounds: list, kind: str) -> Column:
     bound = F.from_json(F.lit(json.dumps(bounds)), f"array<{kind}>")
     steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
 
-    def halved(below: Column, step: Column) -> Column:
-        return F.when(F.get(bound, below + step - 1) < key, below + step).otherwise(below)
+    # The key goes along in the state: the optimizer may carry a step that names a column over to rows without it.
+    def halved(state: Column, step: Column) -> Column:
+        below = F.when(F.get(bound, state.below + step - 1) < state.key, state.below + step).otherwise(state.below)
+        return F.struct(below.alias("below"), state.key.alias("key"))
 
-    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), halved)
+    start = F.struct(F.lit(0).alias("below"), key.alias("key"))
+    return F.aggregate(F.array(*map(F.lit, steps)), start, halved, lambda state: state.below)
 
 
 def rank_within(df: DataFrame, order_cols: list[str], group_col: str | None = None,

@@ -1,5 +1,9 @@
 """Store request batches against a one-request-at-a-time dict model."""
 
+import os
+import subprocess
+import sys
+
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -121,3 +125,21 @@ def test_updates_of_a_hot_handle(spark):
     updates = [(i, 7 * i, "hot" if i % 5 else "gone", "update", f"v{i}") for i in range(300)]
     got = {r.request_id: (r.outcome, r.final) for r in rq.update_objects(store_of(spark, {"hot": "A"}), spark.createDataFrame(updates, REQ)).collect()}
     assert got == {i: ("updated", i == 299) if i % 5 else ("not_found", False) for i in range(300)}
+
+
+FIRST_BATCH = """
+from objectloom.operators.requests import sequence_requests
+from objectloom.session import build_session
+
+spark = build_session("local[2]", **{"spark.sql.shuffle.partitions": "4"})
+batch = spark.sql("SELECT id AS request_id, id AS seq, CAST(id % 3 AS STRING) AS handle, 'create' AS op, '{}' AS object_json FROM range(40)")
+done = sequence_requests(spark.sql("SELECT '0' AS handle"), batch)
+print("created", sorted(r.seq for r in done.where("outcome = 'created'").collect()))
+"""
+
+
+def test_the_first_batch_of_an_application_is_applied():
+    """The optimizer treats the first plan of an application differently, so this one gets a process of its own."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    ran = subprocess.run([sys.executable, "-c", FIRST_BATCH], cwd=root, capture_output=True, text=True, timeout=300)
+    assert "created [1, 2]" in ran.stdout, ran.stderr[-2000:]
