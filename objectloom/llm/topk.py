@@ -24,16 +24,21 @@ QUERY_ROWS = 1_024
 EXACT = 2**53
 
 
-def quantize(vectors: DataFrame, is_query: Column, scale: int, id_col: str, vector_col: str) -> DataFrame:
-    """``id, v, asked`` with ``v`` = floor(scale * component), once for each id.
-
-    Rows without an id or a whole, finite vector are left out. Of rows that
-    share an id the largest vector counts, compared component by component.
-    """
+def quantize(vectors: DataFrame, scale: int, id_col: str, vector_col: str, *more: Column) -> DataFrame:
+    """``id, v`` and the columns ``more`` of every row, with ``v`` = floor(scale * component);
+    rows without a whole, finite vector are left out."""
     usable = F.forall(vector_col, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     v = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale))
-    rows = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & (F.size(vector_col) > 0)).where(usable)
-    rows = rows.select(F.col(id_col).cast("long").alias("id"), v.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asked"))
+    rows = vectors.where(F.col(vector_col).isNotNull() & (F.size(vector_col) > 0)).where(usable)
+    return rows.select(F.col(id_col).cast("long").alias("id"), v.alias("v"), *more)
+
+
+def once_per_id(vectors: DataFrame, is_query: Column, scale: int, id_col: str, vector_col: str) -> DataFrame:
+    """``id, v, asked`` of the rows that have an id (see ``quantize``), once for each id.
+
+    Of rows that share an id the largest vector counts, compared component by component.
+    """
+    rows = quantize(vectors.where(F.col(id_col).isNotNull()), scale, id_col, vector_col, F.coalesce(is_query, F.lit(False)).alias("asked"))
     return rows.groupBy("id").agg(F.max("v").alias("v"), F.max("asked").alias("asked"))
 
 
@@ -84,7 +89,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, i
     zeros. Queries and candidates meet in blocks: each task scores one block
     of queries against one range of ids and returns at most ``k`` rows a query.
     """
-    used = quantize(vectors, is_query, scale, id_col, vector_col)
+    used = once_per_id(vectors, is_query, scale, id_col, vector_col)
     size = used.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width"), F.count_if("asked").alias("asked")).first()
     ranges = max(1, -(-size["n"] // RANGE_ROWS))
     groups = max(1, -(-size["asked"] // QUERY_ROWS))
