@@ -50,3 +50,10 @@ def test_odd_vectors_and_vectors_without_variance(spark):
     assert sorted((r["vec_id"], r["component"], r["n"], round(abs(r["whitened"]), 9), round(r["explained"], 9)) for r in found) == [
         (6, 1, 2, 1, 1), (7, 1, 2, 1, 1), (8, 1, 2, 1, 1)
     ]
+
+
+def test_rows_that_share_an_id_or_have_none_are_all_answered(spark):
+    rows = [(1, [1, 0]), (1, [3, 0]), (None, [3, 0]), (None, None)]
+    found = whitening.whitened_components(vectors(spark, rows)).collect()
+    assert sorted((r["vec_id"] or 0, r["component"], r["n"], r["deviation"]) for r in found) == [(0, 1, 2, 128**2), (1, 1, 2, 128**2), (1, 1, 2, 128**2)]
+    assert len({round(r["whitened"], 9) for r in found}) == 2
