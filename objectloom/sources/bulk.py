@@ -39,7 +39,7 @@ def one_per_id(docs: DataFrame) -> DataFrame:
 
 def write_bulk_files(docs: DataFrame, path: str, writers: int = config.INDEX_WRITERS, mode: str = "errorifexists",
                      dedupe: bool = False) -> None:
-    """Write the bulk entries of ``docs`` as text files over ``writers``
+    """Write the bulk entries of ``docs`` as gzipped text files over ``writers``
     evenly filled files.
 
     An index keeps the last document it receives for an id, so documents
@@ -49,7 +49,8 @@ def write_bulk_files(docs: DataFrame, path: str, writers: int = config.INDEX_WRI
     files of an earlier run, so a rerun never duplicates documents.
     """
     entries = bulk_entries(one_per_id(docs) if dedupe else docs)
-    entries.select("entry").repartition(writers).write.mode(mode).text(path)
+    # Dealt by hash, as dealing in turn would sort the texts first.
+    entries.select("entry").repartition(writers, "entry").write.mode(mode).text(path, compression="gzip")
 
 
 def write_bulk_deletes(ids: DataFrame, path: str, id_col: str = "doc_id", mode: str = "errorifexists") -> None:
