@@ -12,7 +12,7 @@ from objectloom.operators.requests import get_objects
 from objectloom.sources import staged
 from objectloom.sources.bulk import bulk_entries, read_bulk_files, write_bulk_files
 from objectloom.sources.catalog import register_table, scan_table
-from objectloom.sources.store import read_object_table, write_object_table
+from objectloom.sources.store import read_object_table, write_delta, write_object_table
 
 
 def objects(spark, n=300):
@@ -187,3 +187,20 @@ def test_changes_are_published_from_the_last_watermark(spark, scratch, sf0001):
     assert (last["version"], last["base"]) == (1, base) and last["watermark"] > mark
     assert jobs.publish_changes(spark, source, base, root) == last["watermark"]
     assert spark.read.parquet(os.path.join(root, "deltas", "version=2")).count() == 0
+
+
+def test_texts_are_written_compressed(spark, scratch):
+    objs = objects(spark)
+    files = {name: os.path.join(scratch, name) for name in ("staged", "bulk", "table", "store")}
+    staged.write_staged(objs.select("co", F.col("co").alias("es")), files["staged"])
+    write_bulk_files(objs.select(F.col("id").alias("doc_id"), F.col("co").alias("es")), files["bulk"], writers=2)
+    write_object_table(objs, files["table"])
+    delta = objs.select(F.col("id").alias("handle"), F.col("id").alias("row_key"), F.col("co").alias("value"), F.lit(True).alias("present"))
+    write_delta(delta, files["store"], 0)
+    for path in glob.glob(os.path.join(files["staged"], "*.avro")):
+        with open(path, "rb") as f:
+            assert b"zstandard" in f.read(500)
+    assert len(glob.glob(os.path.join(files["bulk"], "*.txt.gz"))) == 2
+    for pattern in ("table/salt=*/*.parquet", "store/deltas/version=0/*.parquet"):
+        written = glob.glob(os.path.join(scratch, pattern))
+        assert written and all(path.endswith(".zstd.parquet") for path in written)
