@@ -5,7 +5,7 @@ job. Record ids already published are remembered in the streaming state
 store (``dropDuplicates``), so a copy arriving later is not written again.
 The file sink commits each micro-batch in its own log: after a stop, the
 query resumes from its checkpoint and readers see every pair exactly once.
-For very many record ids, run the session with the RocksDB state store.
+The ids are kept on disk, in RocksDB.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from objectloom.operators.objects import LoadStamp
 from objectloom.plans.jobs import generate_pairs
+from objectloom.streaming.sources import start_with_state_on_disk
 
 
 def start_publish(occurrence_stream: DataFrame, out_path: str, checkpoint: str,
@@ -24,7 +25,7 @@ def start_publish(occurrence_stream: DataFrame, out_path: str, checkpoint: str,
     pairs = generate_pairs(occurrence_stream, stamp)
     w = pairs.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 minute")
-    return w.start(out_path)
+    return start_with_state_on_disk(occurrence_stream.sparkSession, w, out_path)
 
 
 def published(spark: SparkSession, out_path: str) -> DataFrame:

@@ -32,8 +32,8 @@ from objectloom.functions.keys import padded_row_key
 from objectloom.operators.index import documents_of_store
 from objectloom.operators.joins import store_rows_for
 from objectloom.sources.store import delta_path, merged_store, write_delta
+from objectloom.streaming.sources import start_with_state_on_disk
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 WRITES = ("create", "update", "delete")
 EVENT = "handle string, op string, seq long, object_json string"
 STATE = "deleted long, updated long, update_body string, created array<long>, create_bodies array<string>"
@@ -137,14 +137,7 @@ def start_request_sync(spark: SparkSession, base_store: DataFrame, request_strea
     w = request_effects(request_stream).writeStream.foreachBatch(on_batch).outputMode("update")
     w = w.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    # A query keeps the state store it was started with.
-    name = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(name)
-    spark.conf.set(name, ROCKSDB)
-    try:
-        return w.start()
-    finally:
-        spark.conf.set(name, before)
+    return start_with_state_on_disk(spark, w)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -5,6 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQueryListener
 
 from objectloom.operators import requests as rq
 from objectloom.plans import runs
@@ -137,3 +138,28 @@ def test_deliveries_are_reported_once_however_they_arrive(spark, sf001, scratch)
     }
     got = [(r.delivery, tuple(r)[1:]) for r in publish_lag(spark, root).collect()]
     assert len(got) == len(expected) and dict(got) == expected
+
+
+@pytest.mark.parametrize("table, run", [("occurrence", runs.run_stream_occurrence_publish), ("object_requests", runs.run_stream_object_requests)])
+def test_waiting_files_are_taken_in_one_epoch(spark, sf0001, scratch, table, run):
+    split_into(os.path.join(sf0001, f"{table}.parquet"), os.path.join(scratch, f"{table}.parquet"), "part", 3)
+    if table == "object_requests":
+        os.symlink(os.path.join(sf0001, "stored_cells.parquet"), os.path.join(scratch, "stored_cells.parquet"))
+    epochs = []
+
+    class Epochs(StreamingQueryListener):
+        def onQueryStarted(self, event): pass
+        def onQueryTerminated(self, event): pass
+        def onQueryProgress(self, event):
+            epochs.append((event.progress.numInputRows, [s.customMetrics for s in event.progress.stateOperators]))
+
+    listener = Epochs()
+    spark.streams.addListener(listener)
+    try:
+        run(spark, scratch).count()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+    finally:
+        spark.streams.removeListener(listener)
+    read = [(rows, state) for rows, state in epochs if rows]
+    assert [rows for rows, _ in read] == [pq.read_table(os.path.join(sf0001, f"{table}.parquet")).num_rows]
+    assert any(name.startswith("rocksdb") for name in read[0][1][0])
