@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from objectloom import config
+from objectloom.session import settings
 
 
 def bulk_entries(docs: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def one_per_id(docs: DataFrame) -> DataFrame:
 
 
 def write_bulk_files(docs: DataFrame, path: str, writers: int = config.INDEX_WRITERS, mode: str = "errorifexists",
-                     dedupe: bool = False) -> None:
+                     dedupe: bool = False, from_files: bool = False) -> None:
     """Write the bulk entries of ``docs`` as gzipped text files over ``writers``
     evenly filled files.
 
@@ -47,10 +48,23 @@ def write_bulk_files(docs: DataFrame, path: str, writers: int = config.INDEX_WRI
     they are; ``dedupe`` keeps one document per id first for other inputs.
     The default mode fails when ``path`` exists; ``overwrite`` replaces the
     files of an earlier run, so a rerun never duplicates documents.
+
+    ``from_files`` says that ``docs`` come straight from files, as staged pairs
+    do. Each writer then reads an equal share of these, so no text is shuffled;
+    only files too small for that are dealt out by row.
     """
-    entries = bulk_entries(one_per_id(docs) if dedupe else docs)
-    # Dealt by hash, as dealing in turn would sort the texts first.
-    entries.select("entry").repartition(writers, "entry").write.mode(mode).text(path, compression="gzip")
+    entries = bulk_entries(one_per_id(docs) if dedupe else docs).select("entry")
+    shares = {
+        "spark.sql.files.minPartitionNum": str(writers),
+        "spark.sql.files.maxPartitionBytes": "1g",
+        "spark.sql.files.openCostInBytes": "1m",  # no share is smaller
+    }
+    with settings(docs.sparkSession, shares if from_files and not dedupe else {}) as held:
+        if held and entries.rdd.getNumPartitions() >= writers:
+            dealt = entries.coalesce(writers)
+        else:  # by hash, as dealing in turn would sort the texts first
+            dealt = entries.repartition(writers, "entry")
+        dealt.write.mode(mode).text(path, compression="gzip")
 
 
 def write_bulk_deletes(ids: DataFrame, path: str, id_col: str = "doc_id", mode: str = "errorifexists") -> None:
@@ -75,7 +89,8 @@ def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_index(docs: DataFrame, target: str, fmt: str = "bulk", options: dict[str, str] | None = None,
-                writers: int = config.INDEX_WRITERS, mode: str = "overwrite", dedupe: bool = False) -> None:
+                writers: int = config.INDEX_WRITERS, mode: str = "overwrite", dedupe: bool = False,
+                from_files: bool = False) -> None:
     """Load documents into an index.
 
     ``fmt="bulk"`` writes bulk files to ``target`` (the default: it needs no
@@ -84,7 +99,7 @@ def write_index(docs: DataFrame, target: str, fmt: str = "bulk", options: dict[s
     JSON text from ``es``.
     """
     if fmt == "bulk":
-        write_bulk_files(docs, target, writers, mode, dedupe)
+        write_bulk_files(docs, target, writers, mode, dedupe, from_files)
         return
     keyed = one_per_id(docs) if dedupe else docs.select(F.get_json_object(F.col("es"), "$.id[0]").alias("doc_id"), "es")
     keyed.repartition(writers).write.format(fmt).options(**(options or {})).mode("append").save(target)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from objectloom.operators.requests import get_objects
+from objectloom.plans import runs
 from objectloom.sources import staged
 from objectloom.sources.bulk import bulk_entries, read_bulk_files, write_bulk_files
 from objectloom.sources.catalog import register_table, scan_table
@@ -204,3 +205,17 @@ def test_texts_are_written_compressed(spark, scratch):
     for pattern in ("table/salt=*/*.parquet", "store/deltas/version=0/*.parquet"):
         written = glob.glob(os.path.join(scratch, pattern))
         assert written and all(path.endswith(".zstd.parquet") for path in written)
+
+
+@pytest.mark.parametrize("run", [runs.run_index_staged_documents])
+def test_staged_documents_reach_their_writers_without_a_shuffle(spark, scratch, monkeypatch, run):
+    """Documents that were staged in one file stay together."""
+    docs = spark.range(0, 640, 1, 160).select(F.lit("{}").alias("co"), F.format_string('{"id":["%d"]}', "id").alias("es"))
+    staged.write_staged(docs, os.path.join(scratch, "staged"))
+    monkeypatch.setattr(runs, "staged_path", lambda *_: os.path.join(scratch, "staged"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    found = run(spark, scratch).select("doc_id", F.input_file_name().alias("file")).collect()
+    assert sorted(int(r.doc_id) for r in found) == list(range(640))
+    assert len({r.file for r in found}) == 80
+    assert len({(int(r.doc_id) // 4, r.file) for r in found}) == 160
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
