@@ -207,7 +207,7 @@ def test_texts_are_written_compressed(spark, scratch):
         assert written and all(path.endswith(".zstd.parquet") for path in written)
 
 
-@pytest.mark.parametrize("run", [runs.run_index_staged_documents])
+@pytest.mark.parametrize("run", [runs.run_index_staged_documents, runs.run_write_index_bulk_files])
 def test_staged_documents_reach_their_writers_without_a_shuffle(spark, scratch, monkeypatch, run):
     """Documents that were staged in one file stay together."""
     docs = spark.range(0, 640, 1, 160).select(F.lit("{}").alias("co"), F.format_string('{"id":["%d"]}', "id").alias("es"))
