@@ -22,10 +22,10 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from objectloom import config
 from objectloom.functions.keys import padded_row_key
@@ -49,27 +49,32 @@ def _reduced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([last, creates[~(creates["seq"] < creates["handle"].map(deleted))]])
 
 
-def _remember(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new writes to a handle's state and say what the handle holds now."""
-    deleted, updated, update_body, created = None, None, None, {}
-    if state.exists:
-        deleted, updated, update_body, seqs, bodies = state.get
+class _Writes(StatefulProcessor):
+    """Adds new writes to a handle's state and says what the handle holds now."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("writes", STATE)
+
+    def handleInputRows(self, key: tuple[str], rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        deleted, updated, update_body, seqs, bodies = self.state.get() or (None, None, None, [], [])
         created = dict(zip(seqs, bodies))
-    for batch in batches:
-        for op, seq, body in zip(batch["op"], batch["seq"].tolist(), batch["object_json"]):
+        for _, op, seq, body in rows:
             if op == "create":
                 created[seq] = body
             elif op == "delete":
                 deleted = seq if deleted is None else max(seq, deleted)
             elif updated is None or seq > updated:
                 updated, update_body = seq, body
-    seqs = sorted(seq for seq in created if deleted is None or seq > deleted)
-    state.update((deleted, updated, update_body, seqs, [created[seq] for seq in seqs]))
-    body = None
-    if seqs:  # the first create counts, and an update only after it
-        body = update_body if updated is not None and updated > seqs[0] else created[seqs[0]]
-    row = (key[0], deleted is not None, updated is not None, update_body, bool(seqs), body)
-    yield pd.DataFrame([row], columns=["handle", "deleted", "updated", "update_body", "created", "create_body"])
+        seqs = sorted(seq for seq in created if deleted is None or seq > deleted)
+        self.state.update((deleted, updated, update_body, seqs, [created[seq] for seq in seqs]))
+        body = None
+        if seqs:  # the first create counts, and an update only after it
+            body = update_body if updated is not None and updated > seqs[0] else created[seqs[0]]
+        yield Row(handle=key[0], deleted=deleted is not None, updated=updated is not None, update_body=update_body,
+                  created=bool(seqs), create_body=body)
+
+    def close(self) -> None:
+        pass
 
 
 def request_effects(requests: DataFrame) -> DataFrame:
@@ -81,9 +86,7 @@ def request_effects(requests: DataFrame) -> DataFrame:
     reduces its own rows first, so a hot handle sends few rows from each.
     """
     writes = requests.where(F.col("op").isin(*WRITES)).select("handle", "op", F.col("seq").cast("long"), "object_json")
-    return writes.mapInPandas(_reduced, EVENT).groupBy("handle").applyInPandasWithState(
-        _remember, EFFECT, STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    return writes.mapInPandas(_reduced, EVENT).groupBy("handle").transformWithState(_Writes(), EFFECT, "update", "none")
 
 
 def resolve_effects(effects: DataFrame, base_store: DataFrame, modulus: int) -> DataFrame:
