@@ -41,9 +41,11 @@ LOW = 24
 # tasks report anchors they see this often.
 COMMON = 20_000
 REPORTED = 32
-# Pieces, and bytes of text, that one task handles at a time.
-BUCKET_PIECES = 1_000_000
-BUCKET_BYTES = 32 << 20
+# Pieces, and bytes of text, that one task handles at a time. Such a group is held several
+# times over, by Spark and in Python, and a task sorts all groups that fall to it together:
+# many small ones spread evenly and need little memory.
+BUCKET_PIECES = 250_000
+BUCKET_BYTES = 8 << 20
 LINED_UP = 4_096
 NO_ID = -(1 << 63)
 PIECE = [("key", np.uint64), ("text", np.uint64), ("doc", np.int64), ("at", np.uint32), ("n", np.uint16), ("anchor", np.uint16)]
@@ -147,8 +149,9 @@ def packed_rows(bucket: np.ndarray, arrays: Arrays, fields: list) -> pa.RecordBa
     cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(bucket) else np.empty(0, int)
     columns = {"bucket": pa.array(bucket[cuts], pa.int64())}
     for name, kind in fields:
-        parts = np.split(arrays[name][order].astype(kind), cuts[1:]) if len(cuts) else []
-        columns[name] = pa.array([p.tobytes() for p in parts], pa.binary())
+        values = arrays[name].astype(kind, copy=False)[order]
+        ends = (np.r_[cuts, len(bucket)] * values.itemsize).astype(np.int32)
+        columns[name] = pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(ends), pa.py_buffer(values)])
     return pa.RecordBatch.from_pydict(columns)
 
 
